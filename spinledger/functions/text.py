@@ -2,6 +2,8 @@
 
 import re
 import unicodedata
+from functools import reduce
+from operator import and_
 
 import pandas as pd
 from pyspark.sql import Column
@@ -10,9 +12,9 @@ from pyspark.sql import functions as F
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def has_text(name: str) -> Column:
-    """True where the column is neither null nor empty, otherwise false."""
-    return F.col(name).isNotNull() & (F.col(name) != "")
+def has_text(*names: str) -> Column:
+    """True where none of the columns is null or empty, otherwise false."""
+    return reduce(and_, (F.col(name).isNotNull() & (F.col(name) != "") for name in names))
 
 
 def whole_number(text: Column) -> Column:

@@ -9,10 +9,11 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.functions.text import has_text
 from spinledger.learning.models import store
 from spinledger.operators.joins import join_on
 from spinledger.operators.ranking import number_all, top
-from spinledger.operators.sessions import named_plays, transitions
+from spinledger.operators.sessions import transitions
 from spinledger.operators.staging import count_plays
 from spinledger.plans.steps import side_by_side
 from spinledger.schemas import TRACK
@@ -27,7 +28,7 @@ def _dot(left: Column | str, right: Column | str) -> Column:
 
 def _numbered_tracks(scrobbles: DataFrame, keep: Keep) -> DataFrame:
     """Tracks with a positive `id`, and a negative `artist_id` that the tracks of one artist share."""
-    tracks = number_all(count_plays(named_plays(scrobbles, TRACK), *TRACK), TRACK, "id", keep)
+    tracks = number_all(count_plays(scrobbles.where(has_text(*TRACK)), *TRACK), TRACK, "id", keep)
     artists = tracks.groupBy("artist_name").agg((-F.min("id")).alias("artist_id"))
     return keep(join_on(tracks, artists, ["artist_name"]))
 
@@ -71,4 +72,5 @@ def nearest_tracks(embeddings: DataFrame, queue: list[tuple[str, str]], count: i
     anchors = embeddings.where(queued).agg(F.collect_list("embedding")).scalar()
     closeness = F.aggregate("anchors", F.lit(0.0), lambda total, anchor: total + _dot(anchor, "embedding"))
     others = embeddings.where(~queued).withColumn("anchors", anchors).where(F.size("anchors") > 0)
-    return top(others.select(*TRACK, (closeness / F.size("anchors")).alias("similarity")), count, "similarity", TRACK)
+    ranked = top(others.withColumn("similarity", closeness / F.size("anchors")), count, "similarity", TRACK)
+    return ranked.select("position", *TRACK, "similarity")

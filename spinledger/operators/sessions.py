@@ -87,9 +87,7 @@ def session_changes(known: DataFrame, fresh: DataFrame, gap: int = GAP_SECONDS)
 
 def named_plays(scrobbles: DataFrame, names: Sequence[str]) -> DataFrame:
     """Timed scrobbles in which all of `names` are neither null nor empty."""
-    for name in names:
-        scrobbles = scrobbles.where(has_text(name))
-    return timed(scrobbles).select("listener_id", "played_at_ts", *names)
+    return timed(scrobbles).where(has_text(*names)).select("listener_id", "played_at_ts", *names)
 
 
 def transitions(scrobbles: DataFrame, names: Sequence[str], gap: int = GAP_SECONDS) -> DataFrame:

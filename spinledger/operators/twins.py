@@ -33,8 +33,7 @@ def twin_listeners(
     scrobbles: DataFrame, keep: Keep, min_tracks: int = MIN_TRACKS, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """Pairs of listeners with their exact `shared_tracks` and Jaccard `similarity`. Some below 0.7 are missed."""
-    named = scrobbles.where(has_text("artist_name") & has_text("track_name"))
-    tracks = keep(named.select("listener_id", *TRACK).distinct())
+    tracks = keep(scrobbles.where(has_text(*TRACK)).select("listener_id", *TRACK).distinct())
     sets = keep(_summarise_sets(tracks).where(F.col("size") >= min_tracks))
     firsts = sets.groupBy("fingerprint").agg(F.min("listener_id").alias("representative"))
     members = keep(join_on(sets.drop("sample"), firsts, ["fingerprint"]).drop("fingerprint"))

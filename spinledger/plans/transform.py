@@ -87,6 +87,7 @@ def stale_models(version: Version, names: Collection[str] = MODELS) -> list[str]
 def build_models(warehouse: Warehouse, settings: ModelSettings | None = None, only: Collection[str] = MODELS) -> None:
     """Rebuild the models in full, with the settings of the last build unless others are given.
 
+    Staged plays that lag behind the raw tables are rebuilt even if `only` names just marts.
     If staging fails, nothing changes. A mart that fails keeps its old table while the others are committed,
     and the failures are then raised together.
     """
@@ -94,7 +95,7 @@ def build_models(warehouse: Warehouse, settings: ModelSettings | None = None, on
         if settings is not None:
             _adopt(change, settings)
         tables = [name for name in only if name not in ModelSettings.of(change).views]
-        if STAGED_PLAYS in tables:
+        if STAGED_PLAYS in tables or stale_models(change, [STAGED_PLAYS]):
             _rebuild(change, STAGED_PLAYS)
         failures = _attempt(change, {name: partial(_rebuild, change, name) for name in tables if name in MARTS})
     _raise_together(failures)

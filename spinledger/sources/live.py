@@ -6,6 +6,7 @@ remaining requests, which a second pass works off, so even one very long history
 
 import http.client
 import os
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,9 @@ Transport = Callable[[str, Mapping[str, str | int]], tuple[int | None, str | Non
 
 _ANSWERS_PER_BATCH = 100
 
+# Tasks carry this module's code with them, so the executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def http_get(endpoint: str, parameters: Mapping[str, str | int], timeout: float = 30) -> tuple[int | None, str | None]:
     """The default transport. It reports failures as values, because an exception could quote the key."""
@@ -121,5 +126,5 @@ class LivePages(PagedSource):
 
     def _fetch(self, requests: DataFrame, scratch: Scratch) -> DataFrame:
         """Answers are stored at once, so that no later step asks the service again."""
-        shared_out = requests.repartition(self.connections, "listener_id", "page_no")
+        shared_out = requests.repartition(self.connections, *PAGE).sortWithinPartitions(*PAGE)
         return scratch.keep(shared_out.mapInArrow(self.service.answer, schemas.API_PAGES))

@@ -4,11 +4,13 @@ import math
 from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.sources.dataset import INPUT_SCHEMAS
+from spinledger.sources.files import Files
 
 
 def _sort_key(value):
@@ -73,3 +75,29 @@ def settings(spark: SparkSession, values: dict[str, str]):
 def files_under(root: str | Path) -> dict[Path, int]:
     """Every file below `root` with the time it was last changed."""
     return {path: path.stat().st_mtime_ns for path in Path(root).rglob("*") if path.is_file()}
+
+
+class Stopped(RuntimeError):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def failing(owner, name: str, when=lambda *arguments: True, times: int | None = None, afterwards: bool = False):
+    """Make calls of a function raise `Stopped`, before they run or `afterwards`. Gives the list of those calls."""
+    original, failed = getattr(owner, name), []
+
+    def fail_or_call(*arguments, **options):
+        if not when(*arguments) or len(failed) == times:
+            return original(*arguments, **options)
+        failed.append(arguments)
+        if afterwards:
+            original(*arguments, **options)
+        raise Stopped(name)
+
+    with mock.patch.object(owner, name, fail_or_call):
+        yield failed
+
+
+def stopped_before_commit():
+    """Stops jobs after they have written their data, just before the new version would appear."""
+    return failing(Files, "create_text")
