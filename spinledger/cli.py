@@ -142,6 +142,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job.catch_up(args.inbox, warehouse)
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the data folders that the latest versions no longer read. Nothing is deleted."""
+    print(*Warehouse(spark, args.warehouse).unused_folders(args.keep_versions), sep="\n")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
     query = QUERIES[args.name]
@@ -158,9 +163,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _add_source(job: argparse.ArgumentParser) -> None:
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--pages", help="Parquet table of recorded answers")
-    source.add_argument("--endpoint", help=f"URL of the live service; executors read the key from {Service.key_variable}")
+    source.add_argument("--endpoint", help=f"URL of the live service; its key is read from {Service.key_variable}")
     job.add_argument("--listeners", help="Parquet table of listeners")
-    job.add_argument("--connections", type=int, default=LivePages.connections, help="tasks that ask the service at once")
+    job.add_argument("--connections", type=int, default=LivePages.connections, help="tasks that fetch at once")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -215,7 +220,10 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--exports", help="folder of export deliveries")
 
     job = add("stream", _stream, "inbox", "warehouse", names=list(STREAMS))
-    job.add_argument("--every", metavar="INTERVAL", help="keep running, with a trigger at this interval, e.g. '5 minutes'")
+    job.add_argument("--every", metavar="INTERVAL", help="keep running and trigger this often, e.g. '5 minutes'")
+
+    job = add("unused", _unused, "warehouse")
+    job.add_argument("--keep-versions", type=int, default=2, help="how many versions must stay readable")
 
     job = add("query", _query, "tables", names=list(QUERIES))
     job.add_argument("--output", help="new folder for the result; without it the first rows are shown")

@@ -38,9 +38,9 @@ def _contexts(steps: DataFrame, tracks: DataFrame) -> DataFrame:
     following = join_on(steps, ids, TRACK).select("next.*", "id", "artist_id", "transitions")
     pairs = join_on(following, ids.toDF(*TRACK, "next_id", "next_artist_id"), TRACK)
     sightings = [("id", "next_id"), ("id", "next_artist_id"), ("next_id", "id"), ("next_id", "artist_id")]
-    around = F.array(*(F.struct(F.col(track).alias("track"), F.col(context).alias("context")) for track, context in sightings))
+    around = [F.struct(F.col(track).alias("track"), F.col(context).alias("context")) for track, context in sightings]
     return (
-        pairs.select(F.inline(around), "transitions")
+        pairs.select(F.inline(F.array(*around)), "transitions")
         .union(tracks.select("id", "artist_id", "play_count"))
         .groupBy("track", "context")
         .agg(F.log1p(F.sum("transitions")).alias("strength"))
@@ -52,7 +52,9 @@ def learn_embeddings(scrobbles: DataFrame, folder: str, dimensions: int = DIMENS
     spark = scrobbles.sparkSession
     with Scratch(spark) as scratch:
         tracks, steps = side_by_side(
-            spark, lambda: _numbered_tracks(scrobbles, scratch.keep), lambda: scratch.keep(transitions(scrobbles, TRACK))
+            spark,
+            lambda: _numbered_tracks(scrobbles, scratch.keep),
+            lambda: scratch.keep(transitions(scrobbles, TRACK)),
         )
         if tracks.isEmpty():
             vectors = tracks.withColumn("features", F.lit(None).cast("array<float>"))

@@ -61,5 +61,6 @@ def predict_lapses(plays: DataFrame, cut: date, folder: str) -> Outcome:
         examples = scratch.keep(_examples(plays, cut))
         train_classifier(examples.where("days_back > 0"), _features(), "lapsed", folder)
         scored = with_probability(examples.where("days_back = 0"), _features(), folder)
-        scored = store(scored.select("listener_id", "recent_plays", "idle_days", "lapsed", "probability"), folder, "predictions")
-    return report(scored, folder, classifier_quality(scored, "lapsed"))
+        answers = scored.select("listener_id", "recent_plays", "idle_days", "lapsed", "probability")
+        stored = store(answers, folder, "predictions")
+    return report(stored, folder, classifier_quality(stored, "lapsed"))

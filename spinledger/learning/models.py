@@ -46,7 +46,9 @@ def feature_vector(features: Sequence[Column]) -> Column:
 def train_classifier(examples: DataFrame, features: Sequence[Column], label: str, folder: str) -> None:
     """Fit and save a logistic regression. A faint prior for both outcomes keeps it defined for any examples."""
     weighted = examples.select(
-        feature_vector(features).alias("features"), F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight")
+        feature_vector(features).alias("features"),
+        F.col(label).cast("double").alias("label"),
+        F.lit(1.0).alias("weight"),
     )
     prior = examples.sparkSession.range(0, 2, 1, 1).select(
         feature_vector([F.lit(0)] * len(features)), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
@@ -63,7 +65,10 @@ def with_probability(rows: DataFrame, features: Sequence[Column], folder: str) -
 
 
 def classifier_quality(scored: DataFrame, label: str) -> dict:
-    """Rows, positives, and the area under the ROC curve at four decimals; None without both outcomes."""
+    """Rows, positives, and the area under the ROC curve, which is None without both outcomes.
+
+    Probabilities are counted at four decimals, so at most 10,001 rows have to be put in order.
+    """
     levels = scored.groupBy(F.round("probability", 4).alias("level")).agg(
         F.count_if(label).alias("yes"), F.count_if(~F.col(label)).alias("no")
     )

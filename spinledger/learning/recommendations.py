@@ -31,7 +31,8 @@ def train(heard: DataFrame, folder: str, keep: Keep) -> None:
     def neighbours() -> None:
         liked = keep(favourites(heard))
         expected = F.col("source_fans") ** (1 - _POPULARITY_DISCOUNT) * F.col("target_fans") ** _POPULARITY_DISCOUNT
-        ties = with_fan_counts(shared_fans(liked), liked).select("source", "target", (F.col("weight") / expected).alias("pull"))
+        pull = (F.col("weight") / expected).alias("pull")
+        ties = with_fan_counts(shared_fans(liked), liked).select("source", "target", pull)
         store(top(ties, _NEIGHBOURS, "pull", ["target"], per=["source"]).drop("position"), folder, "neighbours")
 
     def popularity() -> None:
@@ -67,8 +68,8 @@ def recommend(heard: DataFrame, folder: str, keep: Keep, count: int = RECOMMENDA
         .agg(F.sum(F.log1p("play_count") * F.col("pull")).alias("score"))
     )
     personal = keep(_best(votes.join(heard, _PAIR, "left_anti"), count))
-    served = personal.where(F.col("position") == count)
-    fillers = _popular_unheard(join_on(heard, served.select("listener_id"), ["listener_id"], "left_anti"), folder, count)
+    served = personal.where(F.col("position") == count).select("listener_id")
+    fillers = _popular_unheard(join_on(heard, served, ["listener_id"], "left_anti"), folder, count)
     return _best(personal.union(fillers).groupBy(*_PAIR).agg(F.max("score").alias("score")), count)
 
 

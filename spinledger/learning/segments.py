@@ -20,7 +20,7 @@ _CELLS = [*(("hour", hour) for hour in range(24)), *(("weekday", weekday) for we
 
 def listening_profiles(plays: DataFrame, min_plays: int = MIN_PLAYS) -> DataFrame:
     """The `profile` of every listener with enough plays for it to mean something."""
-    fractions = [F.count_if(F.col(part) == value) / F.count("*") for part, value in _CELLS]
+    fractions = [F.expr(f"count_if({part} = {value}) / count(*)") for part, value in _CELLS]
     return (
         timed(plays)
         .select("listener_id", F.hour("played_at").alias("hour"), F.weekday("played_date").alias("weekday"))
@@ -46,7 +46,8 @@ def segment_listeners(plays: DataFrame, folder: str, segments: int = SEGMENTS, m
     with Scratch(plays.sparkSession) as scratch:
         members = _with_segment(scratch.keep(listening_profiles(plays, min_plays)), segments)
         mean = F.array(*(F.avg(F.col("profile")[cell]) for cell in range(len(_CELLS))))
-        means = store(members.groupBy("segment").agg(F.count("*").alias("size"), mean.alias("mean_profile")), folder, "segments")
+        described = members.groupBy("segment").agg(F.count("*").alias("size"), mean.alias("mean_profile"))
+        means = store(described, folder, "segments")
         squares = F.zip_with("profile", "mean_profile", lambda own, usual: (own - usual) ** 2)
         distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("distance")
         placed = members.join(F.broadcast(means), "segment").select("listener_id", "play_count", "segment", distance)

@@ -6,6 +6,7 @@ regression over the smoothed rates and the time of day.
 
 import math
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def _with_features(starts: DataFrame, folder: str, counted: bool) -> tuple[DataF
 def train(starts: DataFrame, folder: str) -> None:
     """Learn from timed `exports.track_starts` and save the model to a new folder."""
     counts = {name: _count_skips(starts, name, key) for name, key in {"overall": (), **_GRAINS}.items()}
-    side_by_side(starts.sparkSession, *(lambda name=name: store(counts[name], folder, name) for name in counts))
+    side_by_side(starts.sparkSession, *(partial(store, rows, folder, name) for name, rows in counts.items()))
     examples, features = _with_features(starts, folder, counted=True)
     with Scratch(starts.sparkSession) as scratch:
         train_classifier(scratch.keep(examples), features, "skipped", folder)

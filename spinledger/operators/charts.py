@@ -5,7 +5,7 @@ Every function covers the plays dated `start` to `end` inclusive, or all timed p
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import day_name, day_no, hour_label, month_start
@@ -18,19 +18,15 @@ def _counted(plays: DataFrame, start: date | None, end: date | None) -> DataFram
     return in_range(plays, start, end).withColumns({"play_count": F.lit(1), "hour_of_day": F.hour("played_at")})
 
 
-def _observed_months(counted: DataFrame) -> Column:
-    """The months with any play as one array, whose length the calendar bounds."""
-    months = counted.select(month_start("played_date").alias("month")).distinct()
-    return months.agg(F.collect_list("month")).scalar()
-
-
 def _in_every_month(rows: DataFrame, counted: DataFrame) -> DataFrame:
-    return rows.withColumn("months", _observed_months(counted)).select(*rows.columns, F.explode("months").alias("month"))
+    """Each row once per `month` with any play. The calendar bounds the list of those months."""
+    months = counted.select(month_start("played_date").alias("month")).distinct().agg(F.collect_list("month"))
+    return rows.withColumn("months", months.scalar()).select(*rows.columns, F.explode("months").alias("month"))
 
 
 def kpis(plays: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """One row with the six headline figures and the first and last day."""
-    return _counted(plays, start, end).agg(*panels.kpi_measures(), *panels.date_bound_measures())
+    return panels.kpis(_counted(plays, start, end))
 
 
 def artist_leaderboard(
@@ -72,7 +68,7 @@ def weekday_hour_matrix(plays: DataFrame, start: date | None = None, end: date |
     """Always seven rows, Monday first, with a column for each clock hour."""
     weekdays = plays.sparkSession.range(1).select(panels.every_weekday())
     filled = weekdays.join(panels.hours_by_weekday(_counted(plays, start, end)), "day_no", "left")
-    return filled.select(*panels.heatmap_columns()).orderBy("day_no")
+    return panels.heatmap(filled).orderBy("day_no")
 
 
 def artist_trend(

@@ -90,7 +90,7 @@ class Dashboard:
 
     def kpis(self) -> DataFrame:
         """One row per request with the six headline figures; zero counts and null averages without plays."""
-        figures = self.covered(*panels.TRACK_NAMES).groupBy(*SCOPE).agg(*panels.kpi_measures())
+        figures = panels.kpis(self.covered(*panels.TRACK_NAMES), SCOPE)
         answered = join_on(self.requests, figures, SCOPE, "left").fillna(0, list(panels.KPI_COUNTS))
         return answered.select("request_id", *panels.KPI_COUNTS, *panels.KPI_AVERAGES)
 
@@ -117,7 +117,7 @@ class Dashboard:
         """Seven rows per request, one per weekday, with a column for each clock hour."""
         cells = panels.hours_by_weekday(self.covered("hour_of_day"), SCOPE)
         grid = self.requests.select("*", panels.every_weekday())
-        return join_on(grid, cells, [*SCOPE, "day_no"], "left").select("request_id", *panels.heatmap_columns())
+        return panels.heatmap(join_on(grid, cells, [*SCOPE, "day_no"], "left"), "request_id")
 
     def artist_trend(self) -> DataFrame:
         """Monthly plays of each request's `trend_n` most played artists."""

@@ -75,7 +75,7 @@ def audit_files(parsed: DataFrame) -> DataFrame:
     return parsed.select(*FILE, "status", rows_read, *map(count, ["malformed", "no_artist", "skipped", "kept"]))
 
 
-def judge_deliveries(parsed: DataFrame) -> DataFrame:
+def check_deliveries(parsed: DataFrame) -> DataFrame:
     """One row per delivery, with a `reason` that is null if it is sound."""
     fault = F.when(F.col("status").isin("unreadable", "malformed"), F.concat_ws(" is ", "file_name", "status"))
     no_music = F.when(F.bool_and(F.col("status") == "ignored"), "no music files")
@@ -87,19 +87,19 @@ def latest(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("listener_id").agg(F.max("received_at").alias("received_at"))
 
 
-def latest_sound(judged: DataFrame) -> DataFrame:
-    """Of judged deliveries, each listener's latest sound one."""
-    return latest(judged.where(F.col("reason").isNull()))
+def latest_sound(checked: DataFrame) -> DataFrame:
+    """Of checked deliveries, each listener's latest sound one."""
+    return latest(checked.where(F.col("reason").isNull()))
 
 
-def choose_deliveries(judged: DataFrame, in_force: DataFrame) -> DataFrame:
-    """Judged deliveries with `chosen`: true for a latest sound one that is newer than the delivery in force."""
-    offered = latest_sound(judged).withColumnRenamed("received_at", "offered_at")
+def choose_deliveries(checked: DataFrame, in_force: DataFrame) -> DataFrame:
+    """Checked deliveries with `chosen`: true for a latest sound one that is newer than the delivery in force."""
+    offered = latest_sound(checked).withColumnRenamed("received_at", "offered_at")
     current = in_force.withColumnRenamed("received_at", "in_force_at")
     is_newer = F.col("in_force_at").isNull() | (F.col("offered_at") > F.col("in_force_at"))
     winners = offered.join(current, "listener_id", "left").where(is_newer)
     chosen = F.col("received_at").eqNullSafe(F.col("offered_at")).alias("chosen")
-    return join_on(judged, winners, ["listener_id"], "left").select(*judged.columns, chosen)
+    return join_on(checked, winners, ["listener_id"], "left").select(*checked.columns, chosen)
 
 
 def records_of(parsed: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def as_raw_table(exports: DataFrame) -> DataFrame:
 
 def refresh_diff(stored: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per listener with a sound delivery, how many rows a refresh would leave unchanged, add and lose."""
-    deliveries = latest_sound(judge_deliveries(parsed))
+    deliveries = latest_sound(check_deliveries(parsed))
     old = join_on(stored, deliveries, ["listener_id"], "left_semi").select(*RAW_COLUMNS, F.lit(True).alias("is_old"))
     new = kept_rows(parsed, deliveries).select(*RAW_COLUMNS, F.lit(False).alias("is_old"))
     common = F.least("old", "new")
@@ -146,7 +146,7 @@ def refresh_diff(stored: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def track_starts(parsed: DataFrame) -> DataFrame:
     """The records of the latest sound deliveries that have an artist and a length, marked as `skipped` or not."""
-    records = records_of(parsed, latest_sound(judge_deliveries(parsed)))
+    records = records_of(parsed, latest_sound(check_deliveries(parsed)))
     started = records.where((F.col("outcome") != "no_artist") & F.col("ms_played").isNotNull())
     return started.select("listener_id", *TRACK, "played_at", (F.col("outcome") == "skipped").alias("skipped"))
 

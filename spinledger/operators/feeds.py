@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinledger.functions.clock import epoch_seconds, time_bucket, time_buckets
+from spinledger.functions.clock import clock_time, epoch_seconds, time_bucket, time_buckets
 from spinledger.functions.dates import month_start
 from spinledger.operators.joins import join_on
 from spinledger.operators.staging import stage_exports, stage_scrobbles, timed
@@ -14,41 +14,79 @@ from spinledger.schemas import EXPORT_FEED, SCROBBLE_FEED, TRACK
 # How far a scrobble may lie from the estimated start of the export row that it matches.
 MATCH_SECONDS = 60
 
-_MATCH_BUCKET_SECONDS = 2048
+_MATCH_BUCKET_SECONDS = 4096
+_COPIES_PER_TASK = 100_000
 _MEDIAN_BAND = 2**16
 
 
-def cross_feed_matches(scrobbles: DataFrame, exports: DataFrame, tolerance: int = MATCH_SECONDS) -> DataFrame:
-    """Every export row with its estimated `start_ts` and the time of the nearest scrobble of the same play.
+def _aligned(scrobbles: DataFrame, exports: DataFrame, tolerance: int) -> DataFrame:
+    """The distinct rows of both feeds, each with its `copies`, its `start_ts` and the nearest `scrobble_ts`.
 
-    The earlier scrobble wins a tie. Scrobble times are gathered per listener, track and half hour, with a
-    margin of `tolerance`. That set is bounded by its seconds, and an export row needs exactly one of them,
-    so repeats on either side never multiply.
+    The feeds are sorted into one sequence per listener, track and hour or so, in which the scrobbles nearest
+    to a row are its neighbours. Scrobbles within `tolerance` of another bucket are lent to that one too.
     """
-    key = ["listener_id", *TRACK, "bucket"]
-    time, start = F.col("played_at_ts"), F.col("start_ts")
-    nearby = (
-        timed(scrobbles)
-        .dropna(subset=list(TRACK))
-        .withColumn("bucket", F.explode(time_buckets(time - tolerance, time + tolerance, _MATCH_BUCKET_SECONDS)))
-        .groupBy(*key)
-        .agg(F.collect_set(time).alias("times"))
+    start = F.col("start_ts")
+    estimated_start = epoch_seconds(F.col("played_at")) - F.floor(F.col("ms_played") / 1000)
+    exported = exports.withColumns({"source": F.lit(EXPORT_FEED), "start_ts": estimated_start})
+    scrobbled = timed(scrobbles).select(
+        "listener_id", *TRACK, F.lit(SCROBBLE_FEED).alias("source"), F.col("played_at_ts").alias("start_ts")
+    )
+    both = exported.unionByName(scrobbled, allowMissingColumns=True)
+
+    is_named = F.col("artist_name").isNotNull() & F.col("track_name").isNotNull()
+    is_candidate = (F.col("source") == SCROBBLE_FEED) & is_named
+    margin = F.when(is_candidate, tolerance).otherwise(0)
+    # Rows without a start match nothing, so they are scattered instead of sharing the null bucket.
+    bucket = F.coalesce("bucket", F.xxhash64("ms_played", "played_at"))
+    in_order = Window.partitionBy("bucket", "listener_id", *TRACK).orderBy("start_ts")
+    earlier, later = F.col("earlier"), F.col("later")
+    earlier_wins = start - earlier <= F.least(later - start, F.lit(tolerance))
+    nearest = F.when(earlier_wins, earlier).when(later - start <= tolerance, later)
+    return (
+        both.groupBy(*both.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("bucket", F.explode_outer(time_buckets(start - margin, start + margin, _MATCH_BUCKET_SECONDS)))
+        .withColumns({"bucket": bucket, "candidate": F.when(is_candidate, start)})
+        .select(
+            "*",
+            F.expr("lag(candidate) IGNORE NULLS").over(in_order).alias("earlier"),
+            F.expr("lead(candidate) IGNORE NULLS").over(in_order).alias("later"),
+        )
+        .where(start.isNull() | (F.col("bucket") == time_bucket(start, _MATCH_BUCKET_SECONDS)))
+        .withColumn("scrobble_ts", nearest)
     )
-    nearest = F.array_min(F.transform("times", lambda at: F.struct(F.abs(at - start).alias("off"), at.alias("at"))))
+
+
+def _repeated(counted: DataFrame) -> DataFrame:
+    """Each row `copies` times. A very common row is first cut into portions for different tasks."""
+    rest = F.col("copies") - F.col("portion")
     return (
-        exports.withColumn("start_ts", epoch_seconds(F.col("played_at")) - F.floor(F.col("ms_played") / 1000))
-        .withColumn("bucket", time_bucket(start, _MATCH_BUCKET_SECONDS))
-        .transform(join_on, nearby, key, "left")
-        .withColumn("nearest", nearest)
-        .select(*exports.columns, start, F.when(F.col("nearest.off") <= tolerance, F.col("nearest.at")).alias("scrobble_ts"))
+        counted.withColumn("portion", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_TASK))))
+        .repartition(*counted.columns, "portion")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(rest, F.lit(_COPIES_PER_TASK)))))
+        .drop("copies", "portion", "copy")
     )
 
 
+def cross_feed_matches(scrobbles: DataFrame, exports: DataFrame, tolerance: int = MATCH_SECONDS) -> DataFrame:
+    """Every export row with its estimated `start_ts` and the time of the nearest scrobble of the same play.
+
+    The scrobble must have the same listener and names and lie within `tolerance`. The earlier wins a tie.
+    """
+    matched = _aligned(scrobbles, exports, tolerance).where(F.col("source") == EXPORT_FEED)
+    return _repeated(matched.select(*exports.columns, "start_ts", "scrobble_ts", "copies"))
+
+
 def deduplicated_plays(scrobbles: DataFrame, exports: DataFrame, tolerance: int = MATCH_SECONDS) -> DataFrame:
     """Each timed scrobble once, and once each export row that no scrobble records."""
-    columns = ["listener_id", "source", "played_at_ts", *TRACK, "ms_played"]
-    unmatched = cross_feed_matches(scrobbles, exports, tolerance).where(F.col("scrobble_ts").isNull())
-    return stage_scrobbles(scrobbles).select(*columns).union(stage_exports(unmatched).select(*columns)).distinct()
+    ended = epoch_seconds(F.col("played_at"))
+    is_scrobble = F.col("source") == SCROBBLE_FEED
+    time = F.when(is_scrobble, F.col("start_ts")).otherwise(ended).alias("played_at_ts")
+    return (
+        _aligned(scrobbles, exports.withColumn("played_at", clock_time(ended)), tolerance)
+        .where(is_scrobble | F.col("scrobble_ts").isNull())
+        .select("listener_id", "source", time, *TRACK, "ms_played")
+    )
 
 
 def feed_coverage(plays: DataFrame) -> DataFrame:

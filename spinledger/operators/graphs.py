@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregates.
 
 Edges are rows of `source`, `target` and, where it matters, `weight`. No node's neighbours are ever gathered
-in a list, and every iteration is stored with `keep`, so a lost executor costs at most one of them.
+in a list, and iterations are stored with `keep` as they go, so a lost executor costs only the last few.
 """
 
 from itertools import count
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from spinledger.operators.joins import join_on
 from spinledger.sources.scratch import Keep
 
+_ITERATIONS_PER_KEEP = 5
+
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their `label`; those without one stay."""
@@ -32,8 +34,8 @@ def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     for seed in count():
         if edges.isEmpty():
             break
-        lesser = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in edges.columns))
-        ends = edges.select(F.explode(F.array("source", "target")).alias("node"), lesser.alias("lesser"))
+        hashed = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in edges.columns]
+        ends = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*hashed).alias("lesser"))
         moves.append(keep(ends.groupBy("node").agg(F.min("lesser")["node"].alias("label"))))
         edges = keep(_relabel(_relabel(edges, "source", moves[-1]), "target", moves[-1]).where(is_link).distinct())
 
@@ -44,27 +46,47 @@ def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, keep: Keep, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank `score` of each `node`. Nodes without outgoing edges spread their score over all.
+    """Weighted PageRank `score` of each non-null `node`. Nodes without outgoing edges spread theirs over all.
 
-    A score is what flows in along edges plus a base that all nodes share. Scores sum to 1, so the base is
-    whatever the edges don't carry, and only the inflow has to be computed.
+    A score is what flows in along edges plus a base that all nodes share. The base is kept as the inflow of
+    an extra, null node, so an iteration is one join and one sum, and no total has to be fetched in between.
     """
-    nodes, edges = keep(nodes), keep(edges)
-    node_count = max(nodes.count(), 1)
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
-    # Partitioned by source and cached, the edges stay where they are while the scores come to them.
-    shares = keep(join_on(edges, leaving, ["source"]).select("source", "target", share)).repartition("source").persist()
-    inflow, base = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0), 1 / node_count
+    nodes = keep(nodes)
+    even_share = 1 / max(nodes.count(), 1)
+    # Cached in the partitioning of the join, the edges stay where they are while the inflows come to them.
+    shares = keep(_flow_shares(nodes, keep(edges), damping, even_share)).repartition("source").persist()
+    base_node = F.struct(F.lit(None).cast(nodes.schema["node"].dataType).alias("node"))
+    inflows = nodes.sparkSession.range(1).select(base_node.alias("source"), F.lit(even_share).alias("inflow"))
+    passed_on = F.sum(F.col("share") * F.col("inflow")).alias("inflow")
     try:
-        for _ in range(iterations):
-            sent = F.col("share") * (F.coalesce("inflow", F.lit(0.0)) + base)
-            flows = shares.join(inflow, F.col("source") == F.col("node"), "left")
-            inflow = keep(flows.groupBy(F.col("target").alias("node")).agg(F.sum(sent).alias("inflow")))
-            base = (1 - (inflow.agg(F.sum("inflow")).first()[0] or 0)) / node_count
+        for remaining in reversed(range(iterations)):
+            flows = shares.join(inflows.hint("shuffle_hash"), "source")
+            inflows = flows.groupBy("target").agg(passed_on).withColumnRenamed("target", "source")
+            if remaining % _ITERATIONS_PER_KEEP == 0:
+                inflows = keep(inflows)
     finally:
         shares.unpersist()
-    return nodes.join(inflow, "node", "left").select("node", (F.coalesce("inflow", F.lit(0.0)) + base).alias("score"))
+    inflows = inflows.select("source.node", "inflow")
+    base = inflows.where(F.col("node").isNull()).agg(F.sum("inflow")).scalar()
+    return nodes.join(inflows, "node", "left").select("node", (F.coalesce("inflow", F.lit(0.0)) + base).alias("score"))
+
+
+def _flow_shares(nodes: DataFrame, edges: DataFrame, damping: float, even_share: float) -> DataFrame:
+    """The `share` of a source's inflow that reaches a target. Nodes are wrapped in structs, so that null joins."""
+    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
+    along_edges = join_on(edges, leaving, ["source"]).select(
+        "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
+    )
+    spread = F.when(F.col("leaving").isNull(), 1.0).otherwise(1 - damping) * even_share
+    into_base = nodes.toDF("source").join(leaving, "source", "left").select("source", F.lit(None), spread)
+    # Every node also passes on the base, so each share counts once more for the null node.
+    return (
+        along_edges.union(into_base)
+        .withColumn("source", F.explode(F.array("source", F.lit(None))))
+        .groupBy("source", "target")
+        .agg(F.sum("share").alias("share"))
+        .withColumns({end: F.struct(F.col(end).alias("node")) for end in ("source", "target")})
+    )
 
 
 def communities(edges: DataFrame, keep: Keep, max_sweeps: int = 30, settled: float = 0.995) -> DataFrame:

@@ -42,19 +42,29 @@ def sum_plays(counted: DataFrame, *keys: Column | str) -> DataFrame:
     return counted.groupBy(*keys).agg(F.sum("play_count").alias("play_count"))
 
 
-def kpi_measures() -> list[Column]:
-    """The six headline aggregates. Titles count whatever their artist; averages skip silent days and months."""
-    plays = F.coalesce(F.sum("play_count"), F.lit(0))
-    days = F.count_distinct("played_date")
-    months = F.count_distinct(month_start("played_date"))
-    return [
-        plays.alias("total_plays"),
-        F.count_distinct("artist_name").alias("unique_artists"),
-        F.count_distinct("track_name").alias("unique_tracks"),
-        days.alias("active_days"),
-        F.round(F.try_divide(plays, days), 1).alias("avg_per_day"),
-        F.round(F.try_divide(plays, months), 1).alias("avg_per_month"),
-    ]
+def kpis(counted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The six headline figures and the date bounds. Titles count whatever their artist.
+
+    The averages divide by the days and months that have plays. Grouping sets list the distinct artists, titles
+    and dates from three copies of each row, where separate distinct counts would make five.
+    """
+    listed = ("artist_name", "track_name", "played_date")
+    plays = F.coalesce(F.sum(F.when(F.col("played_date").isNotNull(), F.col("play_count"))), F.lit(0))
+    days, months = F.count("played_date"), F.count_distinct(month_start("played_date"))
+    return (
+        counted.groupingSets([(*per, column) for column in listed], *per, *listed)
+        .agg(F.sum("play_count").alias("play_count"))
+        .groupBy(*per)
+        .agg(
+            plays.alias("total_plays"),
+            F.count("artist_name").alias("unique_artists"),
+            F.count("track_name").alias("unique_tracks"),
+            days.alias("active_days"),
+            F.round(F.try_divide(plays, days), 1).alias("avg_per_day"),
+            F.round(F.try_divide(plays, months), 1).alias("avg_per_month"),
+            *date_bound_measures(),
+        )
+    )
 
 
 def date_bound_measures() -> list[Column]:
@@ -74,11 +84,8 @@ def share_of(total: Column) -> Column:
 
 def hours_by_weekday(counted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per `day_no` with plays, and one column of counts for each `hour_of_day`."""
-    cells = [
-        F.sum(F.when(F.col("hour_of_day") == hour, F.col("play_count"))).alias(name)
-        for hour, name in enumerate(HOUR_COLUMNS)
-    ]
-    return counted.groupBy(*per, day_no("played_date").alias("day_no")).agg(*cells)
+    cells = [f"sum(if(hour_of_day = {hour}, play_count, 0)) AS {name}" for hour, name in enumerate(HOUR_COLUMNS)]
+    return counted.groupBy(*per, day_no("played_date").alias("day_no")).agg(*map(F.expr, cells))
 
 
 def every_weekday() -> Column:
@@ -86,13 +93,10 @@ def every_weekday() -> Column:
     return F.explode(F.sequence(F.lit(1), F.lit(len(WEEKDAYS)))).alias("day_no")
 
 
-def heatmap_columns() -> list[Column]:
-    """A finished row of the weekday by hour matrix, with 0 in empty cells."""
-    return [
-        F.col("day_no").cast("long"),
-        day_name(F.col("day_no")).alias("day_of_week"),
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in HOUR_COLUMNS),
-    ]
+def heatmap(grid: DataFrame, *carried: str) -> DataFrame:
+    """Finish weekdays that were outer-joined to `hours_by_weekday`: name the day and put 0 in empty cells."""
+    weekday = day_name(F.col("day_no")).alias("day_of_week")
+    return grid.fillna(0, list(HOUR_COLUMNS)).select(*carried, F.col("day_no").cast("long"), weekday, *HOUR_COLUMNS)
 
 
 def artist_histories(counted: DataFrame, per: Sequence[str] = ()) -> DataFrame:

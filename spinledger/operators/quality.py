@@ -1,18 +1,19 @@
 """Not-null and uniqueness tests on any table, reported as rows instead of raised."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.schemas import FEEDS, SCROBBLE_KEY
 
+_GROUP = "check_group"
+
 
 def repeated_keys(table: DataFrame, key: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """The values of `key` that occur more than once, with their `copies`. Keys with a null are ignored."""
-    complete = reduce(Column.__and__, (F.col(column).isNotNull() for column in key))
-    counted = table.where(complete).groupBy(*dict.fromkeys([*per, *key])).agg(F.count("*").alias("copies"))
+    counted = table.dropna(subset=list(key)).groupBy(*per, *key).agg(F.count("*").alias("copies"))
     return counted.where(F.col("copies") > 1)
 
 
@@ -28,42 +29,48 @@ def run_checks(
     `unique` maps a label to the columns of a key. `expected_groups` are reported even without rows. A test
     that names a missing column fails with null `violations`, and the others still run.
     """
-    present = set(table.columns)
-    grouped = table.withColumn("check_group", F.col(per) if per else F.lit("all"))
-    tests = [("not_null", column, [column]) for column in not_null]
-    tests += [("unique", label, key) for label, key in (unique or {}).items()]
-    runnable = {f"test_{number}": test for number, test in enumerate(tests) if present.issuperset(test[2])}
-
-    nulls = [
-        F.count_if(F.col(label).isNull()).alias(slot) for slot, (kind, label, _) in runnable.items() if kind == "not_null"
-    ]
-    tallies = [grouped.groupBy("check_group").agg(F.count("*").alias("rows_checked"), *nulls)]
-    tallies += [
-        repeated_keys(grouped, key, ["check_group"]).select("check_group", F.lit(1).alias(slot))
-        for slot, (kind, _, key) in runnable.items()
-        if kind == "unique"
-    ]
-    if groups := (list(expected_groups) if per else ["all"]):
-        tallies.append(table.sparkSession.range(1).select(F.explode(F.lit(groups)).alias("check_group")))
-    totals = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tallies)
-        .groupBy("check_group")
-        .agg(*(F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in ["rows_checked", *runnable]))
+    if per is None:
+        whole = table.withColumn("whole_table", F.lit(True))
+        return run_checks(whole, not_null, unique, "whole_table", [True]).drop("whole_table")
+
+    grouped, present = table.withColumn(_GROUP, F.col(per)), set(table.columns)
+    null_counts, tallies, results = [], [], []
+    for column in not_null:
+        tally = f"violations_{len(results)}" if column in present else None
+        results.append(_result("not_null", column, tally))
+        if tally:
+            null_counts.append(F.count_if(F.col(column).isNull()).alias(tally))
+    for label, key in (unique or {}).items():
+        tally = f"violations_{len(results)}" if present.issuperset(key) else None
+        results.append(_result("unique", label, tally))
+        if tally:
+            tallies.append(repeated_keys(grouped, key, [_GROUP]).select(_GROUP, F.lit(1).alias(tally)))
+
+    # All not-null tests and the row count share one pass.
+    tallies.append(grouped.groupBy(_GROUP).agg(F.count("*").alias("rows_checked"), *null_counts))
+    if expected_groups:
+        tallies.append(table.sparkSession.range(1).select(F.explode(F.lit(list(expected_groups))).alias(_GROUP)))
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+        .groupBy(F.col(_GROUP).alias(per))
+        .agg(F.array(*results).alias("results"))
+        .select(per, F.inline("results"))
     )
 
-    def result(number: int, kind: str, label: str) -> Column:
-        slot = f"test_{number}"
-        violations = F.col(slot) if slot in runnable else F.lit(None).cast("long")
-        return F.struct(
-            F.lit(kind).alias("check_name"),
-            F.lit(label).alias("column_name"),
-            F.col("rows_checked"),
-            violations.alias("violations"),
-            violations.eqNullSafe(0).alias("passed"),
-        )
-
-    results = F.inline(F.array(*(result(number, kind, label) for number, (kind, label, _) in enumerate(tests))))
-    return totals.select(F.col("check_group").alias(per), results) if per else totals.select(results)
+
+def _total(tally: str) -> Column:
+    return F.coalesce(F.sum(tally), F.lit(0))
+
+
+def _result(check: str, label: str, tally: str | None) -> Column:
+    violations = _total(tally) if tally else F.lit(None).cast("long")
+    return F.struct(
+        F.lit(check).alias("check_name"),
+        F.lit(label).alias("column_name"),
+        _total("rows_checked").alias("rows_checked"),
+        violations.alias("violations"),
+        violations.eqNullSafe(0).alias("passed"),
+    )
 
 
 def check_plays(plays: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ def top(rows: DataFrame, limit: int, measure: str, ties: Sequence[str], per: Seq
     """
     order = [F.desc(measure), *(F.asc_nulls_last(name) for name in ties)]
     if not per:
+        # The window below then has no partition key, but sees only these few rows.
         rows = rows.orderBy(*order).limit(limit)
     numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
     return numbered.where(F.col("position") <= limit).withColumn("position", F.col("position").cast("long"))

@@ -1,7 +1,7 @@
 """From pages of the scrobbling service to complete extract runs and their records.
 
 A page is *good* if it came with status 200 and a readable body. A run *needs* pages 1 to N, where N is the
-page count that page 1 announced, and is *complete* if all of them are good. Runs are judged from small
+page count that page 1 announced, and is *complete* if all of them are good. Runs are assessed from small
 per-page facts, so the pages of a long run never have to meet in one task.
 """
 

@@ -64,7 +64,7 @@ def watermarks(scrobbles: DataFrame, earlier: DataFrame | None = None) -> DataFr
     )
 
 
-def judge_batches(records: DataFrame) -> DataFrame:
+def tally_batches(records: DataFrame) -> DataFrame:
     """One row per batch of flattened records, with its counts and its newest time."""
     return records.groupBy(*BATCH).agg(
         F.count("*").alias("rows_read"),
@@ -75,7 +75,7 @@ def judge_batches(records: DataFrame) -> DataFrame:
 
 
 def with_watermark(batches: DataFrame, marks: DataFrame) -> DataFrame:
-    """Judged batches with the `watermark` that each meets when a listener's batches load in arrival order.
+    """Tallied batches with the `watermark` that each meets when a listener's batches load in arrival order.
 
     An accepted batch leaves the watermark at its own newest time or higher, whatever it adds. That makes
     the sequence of loads a running maximum over one row per batch, with no loop and no window over records.
@@ -105,7 +105,7 @@ def rejected_records(records: DataFrame, batches: DataFrame) -> DataFrame:
 def audit_load(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """Account for every landed record: per batch, what an incremental load adds, drops and rejects."""
     records = flatten(landed)
-    batches = with_watermark(judge_batches(records), watermarks(stored))
+    batches = with_watermark(tally_batches(records), watermarks(stored))
     facts = ["watermark", "rows_read", "now_playing", "malformed"]
     so_far = Window.partitionBy("listener_id").orderBy("landed_at")
     remaining = F.col("rows_read") - F.col("now_playing") - F.col("not_newer")

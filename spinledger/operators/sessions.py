@@ -6,7 +6,7 @@ per slot, which the calendar bounds, is ever looked at across slots.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.clock import time_bucket
@@ -23,10 +23,6 @@ SUCCESSORS = 5
 _SLOTS_PER_STRETCH = 12
 
 
-def _span_measures() -> list[Column]:
-    return [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("play_count").alias("play_count")]
-
-
 def spans(plays: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """The first and last time and the plays of each listener's slots. A slot is too short to hold a break."""
     time = F.col("played_at_ts")
@@ -56,7 +52,7 @@ def listening_sessions(plays: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     )
     heard = timed(plays).select("listener_id", time_bucket(F.col("played_at_ts"), gap).alias("slot"), "artist_name")
     return (
-        join_on(heard, slots, ["listener_id", "slot"])
+        join_on(heard, slots, ["slot", "listener_id"])
         .groupBy("listener_id", "session_no", "start_ts", "end_ts", "play_count")
         .agg(F.count_distinct("artist_name").alias("unique_artists"))
     )
@@ -72,7 +68,13 @@ def session_changes(known: DataFrame, fresh: DataFrame, gap: int = GAP_SECONDS)
     return (
         number_sessions(pieces, gap)
         .groupBy("listener_id", "session_no")
-        .agg(*_span_measures(), old_starts.alias("old_starts"), F.bool_or("is_fresh").alias("changed"))
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("play_count").alias("play_count"),
+            old_starts.alias("old_starts"),
+            F.bool_or("is_fresh").alias("changed"),
+        )
         .where("changed")
         .withColumn("key", F.explode(F.array_union(F.array("start_ts"), "old_starts")))
         .select(
@@ -97,23 +99,21 @@ def transitions(scrobbles: DataFrame, names: Sequence[str], gap: int = GAP_SECON
     play of a stretch is also lent to the stretch before, whose last play needs it as a neighbour.
     """
     width = gap * _SLOTS_PER_STRETCH
-    time = F.col("play.played_at_ts")
-    plays = (
-        named_plays(scrobbles, names)
-        .distinct()
-        .select("listener_id", F.struct("played_at_ts", *names).alias("play"))
-        .withColumn("stretch", time_bucket(time, width))
-    )
+    time, play = F.col("played_at_ts"), F.struct("played_at_ts", *names)
+    plays = named_plays(scrobbles, names).withColumn("stretch", time_bucket(time, width))
     lent = (
         plays.where(F.pmod(time, F.lit(width)) < gap)
-        .groupBy("listener_id", (F.col("stretch") - 1).alias("stretch"))
-        .agg(F.min("play").alias("play"))
+        .groupBy((F.col("stretch") - 1).alias("stretch"), "listener_id")
+        .agg(F.min(play).alias("first"))
+        .select("stretch", "listener_id", "first.*")
     )
+    in_order = Window.partitionBy("stretch", "listener_id").orderBy("played_at_ts", *names)
     return (
-        plays.unionByName(lent)
-        .withColumn("next", F.lead("play").over(Window.partitionBy("listener_id", "stretch").orderBy("play")))
+        plays.distinct()
+        .unionByName(lent)
+        .withColumn("next", F.lead(play).over(in_order))
         .where(F.col("next.played_at_ts") - time <= gap)
-        .groupBy(*(F.col("play")[name].alias(name) for name in names), F.col("next").dropFields("played_at_ts").alias("next"))
+        .groupBy(*names, F.col("next").dropFields("played_at_ts").alias("next"))
         .agg(F.count("*").alias("transitions"))
     )
 

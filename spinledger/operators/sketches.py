@@ -88,11 +88,9 @@ def play_length_quantiles(exports: DataFrame, accuracy: int = 1000) -> DataFrame
     """Each artist's 10th, 50th and 90th percentile of listened lengths, off by at most 1 / `accuracy` in rank."""
     percents = (10, 50, 90)
     quantiles = F.percentile_approx("ms_played", [percent / 100 for percent in percents], accuracy)
-    return (
-        exports.dropna(subset=["artist_name", "ms_played"])
-        .groupBy("artist_name")
-        .agg(F.count("*").alias("play_count"), *(quantiles[i].alias(f"p{percent}_ms") for i, percent in enumerate(percents)))
-    )
+    columns = [quantiles[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)]
+    measured = exports.dropna(subset=["artist_name", "ms_played"])
+    return measured.groupBy("artist_name").agg(F.count("*").alias("play_count"), *columns)
 
 
 def audience_overlap(plays: DataFrame, artists: int = TOP_ARTISTS) -> DataFrame:

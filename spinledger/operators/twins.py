@@ -3,7 +3,7 @@
 1. Each listener's tracks are dealt by hash into bins, and only the least hash per bin is kept (one
    permutation hashing; Li, Owen and Zhang, 2012). That sample is small however large the set.
 2. Listeners with identical sets are represented by one of them, so a crowd of copies costs nothing more.
-3. Representatives whose samples agree on all bins of some band are candidates.
+3. Representatives whose samples agree on all bins of at least two bands are candidates.
 4. The shared tracks of the candidates are counted by a join.
 """
 
@@ -20,7 +20,9 @@ from spinledger.sources.scratch import Keep
 MIN_TRACKS = 20
 MIN_SIMILARITY = 0.5
 
-# Sets of similarity s agree on some band with probability 1 - (1 - s**6)**64: 99.97% at 0.7 and 0.006% at 0.1.
+# Sets of similarity s agree on a band with probability s**6. Two of 64 bands then agree for 99.7% of the
+# pairs at 0.7, for 0.1% at 0.3, and for two in a billion at 0.1.
+_AGREEING_BANDS = 2
 _BANDS = 64
 _BAND_WIDTH = 6
 _BINS = 512
@@ -39,9 +41,11 @@ def twin_listeners(
     members = keep(join_on(sets.drop("sample"), firsts, ["fingerprint"]).drop("fingerprint"))
 
     representatives = sets.join(members.where("listener_id = representative"), "listener_id", "left_semi")
-    buckets = keep(representatives.select("listener_id", "size", F.explode(_band_keys(F.col("sample"))).alias("bucket")))
+    bucket = F.explode(_band_keys(F.col("sample"))).alias("bucket")
+    buckets = keep(representatives.select("listener_id", "size", bucket))
     comparable = F.least("size_a", "size_b") >= min_similarity * F.greatest("size_a", "size_b")
-    candidates = _meeting(buckets, "bucket").where(comparable).distinct()
+    meetings = _meeting(buckets, "bucket").where(comparable)
+    candidates = keep(meetings.groupBy(*meetings.columns).count().where(F.col("count") >= _AGREEING_BANDS))
     similar = _measure(candidates, tracks).where(F.col("similarity") >= min_similarity)
 
     for side in _PAIR:
@@ -96,7 +100,8 @@ def _meeting(listeners: DataFrame, key: str) -> DataFrame:
     Only near copies meet in numbers, and each of their pairs belongs in the result. A crowded key is
     therefore not capped but cut into tiles, and every two tiles are joined under a key of their own.
     """
-    crowds = listeners.groupBy(key).count().where("count > 1").select(key, F.ceil(F.col("count") / _TILE).alias("tiles"))
+    tiles = F.ceil(F.col("count") / _TILE).alias("tiles")
+    crowds = listeners.groupBy(key).count().where(F.col("count") > 1).select(key, tiles)
     tiled = join_on(listeners, crowds, [key]).withColumn("tile", F.pmod(F.xxhash64("listener_id"), "tiles"))
 
     def side(own: str, other: str) -> DataFrame:
@@ -113,10 +118,13 @@ def _meeting(listeners: DataFrame, key: str) -> DataFrame:
 
 
 def _measure(candidates: DataFrame, tracks: DataFrame) -> DataFrame:
-    shared = F.count("*")
+    """Count the tracks that both listeners of a pair have. Only the candidates' tracks are looked at."""
+    sides = candidates.withColumn("listener_id", F.explode(F.array(*_PAIR)))
+    shared = F.count_if(F.col("count") == 2)
     return (
-        join_on(tracks.withColumnRenamed("listener_id", "listener_a"), candidates, ["listener_a"])
-        .join(tracks.withColumnRenamed("listener_id", "listener_b"), ["listener_b", *TRACK])
-        .groupBy(*_PAIR, "size_a", "size_b")
-        .agg(shared.alias("shared_tracks"), (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity"))
+        join_on(tracks, sides.select(*_PAIR, "listener_id"), ["listener_id"])
+        .groupBy(*_PAIR, *TRACK)
+        .count()
+        .groupBy(*_PAIR)
+        .agg(shared.alias("shared_tracks"), (shared / F.count("*")).alias("similarity"))
     )

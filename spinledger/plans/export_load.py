@@ -59,17 +59,17 @@ def accept_deliveries(change: Change, files: DataFrame) -> None:
     """Check whole deliveries, quarantine the unsound, and take in those newer than the one in force."""
     with Scratch(change.spark) as scratch:
         parsed = scratch.keep(exports.parse_files(files))
-        judged = scratch.keep(exports.choose_deliveries(exports.judge_deliveries(parsed), deliveries_in_force(change)))
-        accepted, rejected = judged.agg(F.count_if("chosen"), F.count("reason")).first()
+        checked = scratch.keep(exports.choose_deliveries(exports.check_deliveries(parsed), deliveries_in_force(change)))
+        accepted, rejected = checked.agg(F.count_if("chosen"), F.count("reason")).first()
 
         steps = [partial(append_unseen, change, FILE_LOG, exports.audit_files(parsed), exports.FILE)]
         if accepted:
-            chosen = judged.where("chosen").select(*DELIVERY)
+            chosen = checked.where("chosen").select(*DELIVERY)
             steps.append(partial(change.append, ACCEPTED_DELIVERIES, chosen))
             steps.append(partial(change.append, INCOMING_EXPORTS, exports.kept_rows(parsed, chosen)))
         if rejected:
             log.warning("%d deliveries are unsound; see the table %s in %s", rejected, REJECTED_DELIVERIES, change.root)
-            unsound = join_on(files, judged.where(F.col("reason").isNotNull()).drop("chosen"), DELIVERY)
+            unsound = join_on(files, checked.where(F.col("reason").isNotNull()).drop("chosen"), DELIVERY)
             steps.append(partial(append_unseen, change, REJECTED_DELIVERIES, unsound, DELIVERY))
         side_by_side(change.spark, *steps)
 

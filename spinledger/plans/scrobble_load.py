@@ -62,7 +62,7 @@ def load_scrobbles(warehouse: Warehouse, landed: DataFrame) -> LoadReport:
 def _bootstrap(change: Change, landed: DataFrame) -> BatchCounts:
     records = scrobbles.flatten(landed)
     with Scratch(change.spark) as scratch:
-        batches = scratch.keep(scrobbles.judge_batches(records))
+        batches = scratch.keep(scrobbles.tally_batches(records))
         return _store(change, records, batches, scrobbles.first_rows(records, batches), worth_writing=F.lit(True))
 
 
@@ -71,7 +71,7 @@ def append_newer(change: Change, landed: DataFrame) -> BatchCounts:
     records = scrobbles.flatten(landed)
     marks = current_watermarks(change)
     with Scratch(change.spark) as scratch:
-        batches = scratch.keep(scrobbles.with_watermark(scrobbles.judge_batches(records), marks))
+        batches = scratch.keep(scrobbles.with_watermark(scrobbles.tally_batches(records), marks))
         adds_rows = scrobbles.is_after("watermark", time="newest_ts")
         return _store(change, records, batches, scrobbles.new_rows(records, batches), worth_writing=adds_rows)
 

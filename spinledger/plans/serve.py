@@ -14,6 +14,9 @@ from spinledger.sources.warehouse import Version, Warehouse
 
 DATE_BOUNDS = "date_bounds"
 
+# Up to this many requests, their listeners' ids are broadcast, so that no other play leaves its scan.
+FEW_REQUESTS = 2_000_000
+
 # Each result table, the panel that fills it, and its column in `rows_per_request`.
 PANELS = {
     "kpis": (Dashboard.kpis, "kpi_rows"),
@@ -26,13 +29,15 @@ PANELS = {
 }
 
 
-def serve_dashboard(snapshot: Snapshot, requests: DataFrame, output: Warehouse, listeners: DataFrame | None = None) -> None:
-    """Replace the tables in `output` with one per panel, all from the same version of the plays.
+def serve_dashboard(snapshot: Snapshot, requests: DataFrame, output: Warehouse) -> None:
+    """Replace the tables in `output`: one per panel, and the date bounds of the listeners asked about.
 
-    Date bounds are written for `listeners`, by default for those who have a request.
+    All are answered from the same version of the plays and committed together.
     """
+    listeners = requests.select("listener_id").distinct()
     plays = snapshot.read(STAGED_PLAYS)
-    listeners = requests.select("listener_id").distinct() if listeners is None else listeners
+    if requests.count() <= FEW_REQUESTS:
+        plays = plays.join(F.broadcast(listeners), "listener_id", "left_semi")
     with Scratch(output.spark) as scratch, output.change() as change:
         dashboard = Dashboard.of(plays, requests).shared(scratch.keep)
         results = {name: panel(dashboard) for name, (panel, _) in PANELS.items()}

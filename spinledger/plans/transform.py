@@ -96,8 +96,8 @@ def build_models(warehouse: Warehouse, settings: ModelSettings | None = None, on
             _adopt(change, settings)
         tables = [name for name in only if name not in ModelSettings.of(change).views]
         if STAGED_PLAYS in tables or stale_models(change, [STAGED_PLAYS]):
-            _rebuild(change, STAGED_PLAYS)
-        failures = _attempt(change, {name: partial(_rebuild, change, name) for name in tables if name in MARTS})
+            _write(change, STAGED_PLAYS, _definition(change, STAGED_PLAYS))
+        failures = _write_marts(change, {name: _definition(change, name) for name in tables if name in MARTS})
     _raise_together(failures)
 
 
@@ -109,23 +109,32 @@ def refresh_models(warehouse: Warehouse, only: Collection[str] = MODELS, rewrite
     of it, which keeps the number of files down.
     """
     with Scratch(warehouse.spark) as scratch, warehouse.change() as change:
-        steps, increments = {}, {}
-        for name in stale_models(change, {STAGED_PLAYS, *only}):
-            appended = change.appended_since(name, RAW_SCROBBLES)
-            if appended is None or not all(change.is_current(name, source) for source in _EXPORT_SOURCES):
-                step = partial(_rebuild, change, name)
-            else:
-                seen = tuple(change.tables[name].built_from[RAW_SCROBBLES])
-                increment = increments.setdefault(seen, _Increment(change, appended, scratch))
-                step = increment.upsert(name) if name in MARTS else partial(increment.restage, rewrite_months)
-            if name in MARTS:
-                steps[name] = step
-            else:
-                step()
-        failures = _attempt(change, steps)
+        increments = _increments(change, scratch)
+        stale = stale_models(change, {STAGED_PLAYS, *only})
+        if STAGED_PLAYS in increments:
+            increments[STAGED_PLAYS].restage(rewrite_months)
+        elif STAGED_PLAYS in stale:
+            _write(change, STAGED_PLAYS, _definition(change, STAGED_PLAYS))
+        contents = {
+            name: increments[name].merged(name) if name in increments else _definition(change, name)
+            for name in stale
+            if name in MARTS
+        }
+        failures = _write_marts(change, contents)
     _raise_together(failures)
 
 
+def _increments(change: Change, scratch: Scratch) -> dict[str, "_Increment"]:
+    """The models that lack only appended scrobbles. Those that lack the same ones share an increment."""
+    by_last_seen, increments = {}, {}
+    for name in stale_models(change):
+        appended = change.appended_since(name, RAW_SCROBBLES)
+        if appended is not None and all(change.is_current(name, source) for source in _EXPORT_SOURCES):
+            seen = tuple(change.tables[name].built_from[RAW_SCROBBLES])
+            increments[name] = by_last_seen.setdefault(seen, _Increment(change, appended, scratch))
+    return increments
+
+
 class _Increment:
     """Newly loaded scrobbles, and the facts about them that several models need."""
 
@@ -154,14 +163,12 @@ class _Increment:
             self._change.append(STAGED_PLAYS, self._plays)
         self._change.mark_built_from(STAGED_PLAYS, *_SOURCES)
 
-    def upsert(self, name: str) -> Callable[[], None]:
-        """The step that merges the new plays into a mart. They must have been staged already."""
+    def merged(self, name: str) -> DataFrame:
+        """A mart with the new plays merged into it. They must have been staged already."""
         mart = self._change.read(name)
         if name == LISTENING_DURATION:
-            merged = marts.upsert_daily(mart, self._plays)
-        else:
-            merged = marts.upsert_listening(mart, MARTS[name].key, self._plays, self._staged_on_same_days)
-        return partial(_write, self._change, name, merged)
+            return marts.upsert_daily(mart, self._plays)
+        return marts.upsert_listening(mart, MARTS[name].key, self._plays, self._staged_on_same_days)
 
 
 def _adopt(change: Change, settings: ModelSettings) -> None:
@@ -176,10 +183,6 @@ def _adopt(change: Change, settings: ModelSettings) -> None:
     change.notes[_SETTINGS_NOTE] = {**vars(settings), "views": list(settings.views)}
 
 
-def _rebuild(change: Change, name: str) -> None:
-    _write(change, name, _definition(change, name))
-
-
 def _write(change: Change, name: str, rows: DataFrame) -> None:
     if name == STAGED_PLAYS:
         change.replace(name, rows, partition_by=PLAYED_MONTH)
@@ -189,16 +192,18 @@ def _write(change: Change, name: str, rows: DataFrame) -> None:
     change.mark_built_from(name, *_SOURCES)
 
 
-def _attempt(change: Change, steps: dict[str, Callable[[], None]]) -> list[Exception]:
+def _write_marts(change: Change, contents: dict[str, DataFrame]) -> list[Exception]:
+    """Write the marts side by side and return the failures, so that the others can still be committed."""
+
     def attempt(name: str) -> Exception | None:
         try:
-            steps[name]()
+            _write(change, name, contents[name])
         except Exception as failure:
             failure.add_note(f"while building {name}")
             return failure
         return None
 
-    outcomes = side_by_side(change.spark, *(partial(attempt, name) for name in steps))
+    outcomes = side_by_side(change.spark, *(partial(attempt, name) for name in contents))
     return [failure for failure in outcomes if failure is not None]
 
 

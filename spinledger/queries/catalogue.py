@@ -6,7 +6,7 @@ from spinledger.operators import affinity, artists, sessions
 from spinledger.queries.inputs import stored_plays
 from spinledger.schemas import TRACK
 from spinledger.sources.dataset import Dataset
-from spinledger.sources.scratch import Scratch, keep
+from spinledger.sources.scratch import keep, keep_result
 
 
 def artist_name_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,12 +16,12 @@ def artist_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def artist_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Artist names united through chains of shared catalogue ids."""
-    return artists.identity_clusters(Dataset(spark, folder).scrobbles(), Scratch(spark).keep)
+    return keep_result(artists.identity_clusters, Dataset(spark, folder).scrobbles())
 
 
 def artist_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Artists ranked by how listening flows to them from other artists."""
-    return artists.flow_rank(Dataset(spark, folder).scrobbles(), Scratch(spark).keep)
+    return keep_result(artists.flow_rank, Dataset(spark, folder).scrobbles())
 
 
 def track_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,9 +36,9 @@ def similar_artists(spark: SparkSession, folder: str) -> DataFrame:
 
 def artist_scenes(spark: SparkSession, folder: str) -> DataFrame:
     """Artists grouped into scenes whose members share fans."""
-    return affinity.artist_scenes(stored_plays(spark, folder), Scratch(spark).keep)
+    return keep_result(affinity.artist_scenes, stored_plays(spark, folder))
 
 
 def artist_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """All sets of artists that many listeners have among their favourites together."""
-    return affinity.artist_bundles(stored_plays(spark, folder), Scratch(spark).keep)
+    return keep_result(affinity.artist_bundles, stored_plays(spark, folder))

@@ -5,7 +5,8 @@ from spinledger.queries.inputs_sql import PLAYS
 ARTIST_NAME_VARIANTS = rf"""
 WITH {PLAYS},
 spellings AS (
-    SELECT artist_name, trim(regexp_replace(lower(nfc_normalize(artist_name)), '[ \t\r\n]+', ' ', 'g'), ' ') AS folded_name,
+    SELECT artist_name,
+           trim(regexp_replace(lower(nfc_normalize(artist_name)), '[ \t\r\n]+', ' ', 'g'), ' ') AS folded_name,
            count(*) AS play_count
     FROM plays GROUP BY artist_name
 )
@@ -24,7 +25,9 @@ reached(artist_name, other) AS (
     SELECT r.artist_name, b.artist_name
     FROM reached r JOIN ids a ON a.artist_name = r.other JOIN ids b ON b.artist_mbid = a.artist_mbid
 ),
-clustered AS (SELECT artist_name, play_count, min(other) AS root FROM spellings JOIN reached USING (artist_name) GROUP BY ALL)
+clustered AS (
+    SELECT artist_name, play_count, min(other) AS root FROM spellings JOIN reached USING (artist_name) GROUP BY ALL
+)
 SELECT artist_name, play_count,
        first(artist_name) OVER (PARTITION BY root ORDER BY play_count DESC, artist_name) AS canonical_name,
        count(*) OVER (PARTITION BY root) AS cluster_names,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spinledger.operators import sketches, twins
 from spinledger.queries.inputs import empty_warehouse, stored_plays
 from spinledger.sources.dataset import Dataset
-from spinledger.sources.scratch import Scratch
+from spinledger.sources.scratch import keep_result
 
 
 def approx_rolling_audience(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,4 +37,4 @@ def approx_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_twin_listeners(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of accounts with nearly the same tracks, such as two that one player feeds."""
-    return twins.twin_listeners(Dataset(spark, folder).scrobbles(), Scratch(spark).keep)
+    return keep_result(twins.twin_listeners, Dataset(spark, folder).scrobbles())

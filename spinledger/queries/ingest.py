@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spinledger.operators import exports, runs, scrobbles
 from spinledger.plans import export_load, extract, scrobble_load
 from spinledger.queries.inputs import empty_warehouse, stored_warehouse
+from spinledger.schemas import EXPORT_FEED, SCROBBLE_FEED
 from spinledger.sources.dataset import Dataset
 from spinledger.sources.landing import read_landed, write_landed
 from spinledger.sources.pages import RecordedPages, lower_bounds
@@ -69,6 +70,19 @@ def load_exports(spark: SparkSession, folder: str) -> DataFrame:
     return export_load.raw_exports(warehouse.current())
 
 
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Run both loads, and give per feed the records that were read and the rows that are stored afterwards."""
+    data, warehouse = Dataset(spark, folder), stored_warehouse(spark, folder)
+    scrobbled = scrobble_load.load_scrobbles(warehouse, data.read("landed_scrobbles"))
+    exported = export_load.load_exports(warehouse, data.read("export_files"))
+    feeds = [
+        (SCROBBLE_FEED, F.lit(scrobbled.rows_read), scrobbled.rows_stored),
+        (EXPORT_FEED, F.coalesce(F.sum("rows_read"), F.lit(0)), exported.rows_stored),
+    ]
+    rows = [F.struct(F.lit(feed), read.cast("long"), F.lit(stored).cast("long")) for feed, read, stored in feeds]
+    return exported.files.select(F.inline(F.array(*rows))).toDF("feed", "rows_read", "rows_stored")
+
+
 def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file, whether it is readable and how many records each load filter drops."""
     return exports.audit_files(exports.parse_files(Dataset(spark, folder).read("export_files")))
@@ -82,4 +96,5 @@ def export_refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def skip_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often each track is skipped, from the export records that the load throws away."""
-    return exports.skip_rates(exports.track_starts(keep(exports.parse_files(Dataset(spark, folder).read("export_files")))))
+    parsed = keep(exports.parse_files(Dataset(spark, folder).read("export_files")))
+    return exports.skip_rates(exports.track_starts(parsed))

@@ -83,6 +83,13 @@ SELECT listener_id, artist_name, track_name, ms_played, ms_played / 1000 AS seco
 FROM refreshed
 """
 
+LOAD_AUDIT = f"""
+WITH {LANDED}, {added_from("landed")}, {DELIVERED}
+SELECT 'lastfm' AS feed, (SELECT count(*) FROM landed) AS rows_read, (SELECT count(*) FROM loaded) AS rows_stored
+UNION ALL
+SELECT 'spotify', (SELECT count(*) FROM export_records), (SELECT count(*) FROM refreshed)
+"""
+
 EXPORT_FILE_AUDIT = f"""
 WITH {DELIVERED},
 counted AS (

@@ -23,5 +23,6 @@ def empty_warehouse(spark: SparkSession, purpose: str = "warehouse") -> Warehous
 def stored_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A fresh warehouse whose raw tables start as the stored ones, as far as the folder has them."""
     data, warehouse = Dataset(spark, folder), empty_warehouse(spark)
-    adopt_tables(warehouse, *(data.path(name) if data.has(name) else None for name in ("stored_scrobbles", "stored_exports")))
+    paths = (data.path(name) if data.has(name) else None for name in ("stored_scrobbles", "stored_exports"))
+    adopt_tables(warehouse, *paths)
     return warehouse

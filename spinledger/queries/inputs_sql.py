@@ -36,17 +36,17 @@ timed AS (SELECT * FROM plays WHERE played_at IS NOT NULL)"""
 def added_from(records: str, stored: str = "stored_scrobbles") -> str:
     """`batches` with their watermark, the `added` rows of an incremental load, and the `loaded` table."""
     return f"""
-judged AS (
+checked AS (
     SELECT listener_id, landed_at, max(played_at_ts) AS newest, count(uts) = count(played_at_ts) AS accepted
     FROM {records} GROUP BY ALL
 ),
 batches AS (
     SELECT listener_id, landed_at, accepted, greatest(
         (SELECT max(s.played_at_ts) FROM {stored} s WHERE s.listener_id = b.listener_id),
-        (SELECT max(e.newest) FROM judged e
+        (SELECT max(e.newest) FROM checked e
          WHERE e.listener_id = b.listener_id AND e.landed_at < b.landed_at AND e.accepted)
     ) AS watermark
-    FROM judged b
+    FROM checked b
 ),
 added AS (
     SELECT {RAW_SCROBBLE_COLUMNS} FROM {records} JOIN batches USING (listener_id, landed_at)
@@ -141,7 +141,9 @@ latest_sound AS (
     GROUP BY ALL
 ),
 delivered AS (SELECT * FROM export_records JOIN latest_sound USING (listener_id, received_at)),
-new_exports AS (SELECT listener_id, artist_name, track_name, ms_played, played_at FROM delivered WHERE outcome = 'kept'),
+new_exports AS (
+    SELECT listener_id, artist_name, track_name, ms_played, played_at FROM delivered WHERE outcome = 'kept'
+),
 refreshed AS (
     SELECT * FROM new_exports
     UNION ALL BY NAME SELECT * FROM stored_exports ANTI JOIN latest_sound USING (listener_id)

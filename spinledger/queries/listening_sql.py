@@ -49,7 +49,8 @@ lengths AS (
     FROM stored_exports WHERE ms_played IS NOT NULL GROUP BY artist_name, track_name
 ),
 lasting AS (
-    SELECT *, if(source = 'lastfm', middle, ms_played) AS ms FROM timed LEFT JOIN lengths USING (artist_name, track_name)
+    SELECT *, if(source = 'lastfm', middle, ms_played) AS ms
+    FROM timed LEFT JOIN lengths USING (artist_name, track_name)
 )
 SELECT listener_id, played_date, source, count(*) AS play_count, count(*) - count(ms) AS unknown_plays,
        CAST(coalesce(sum(ms), 0) AS BIGINT) AS ms_listened
@@ -58,7 +59,9 @@ FROM lasting GROUP BY ALL
 
 LISTENING_SESSIONS = f"""
 WITH {PLAYS},
-gaps AS (SELECT *, played_at_ts - lag(played_at_ts) OVER (PARTITION BY listener_id ORDER BY played_at_ts) AS gap FROM timed),
+gaps AS (
+    SELECT *, played_at_ts - lag(played_at_ts) OVER (PARTITION BY listener_id ORDER BY played_at_ts) AS gap FROM timed
+),
 numbered AS (
     SELECT *, 1 + count(*) FILTER (gap > 1800) OVER (PARTITION BY listener_id ORDER BY played_at_ts) AS session_no
     FROM gaps
@@ -172,7 +175,9 @@ FROM active JOIN members USING (listener_id) JOIN cohorts USING (cohort_month) G
 
 KPI_ROLLUP = f"""
 WITH {PLAYS},
-labelled AS (SELECT *, strftime(month, '%Y') AS in_year, strftime(month, '%Y-%m') AS in_month, source AS feed FROM timed)
+labelled AS (
+    SELECT *, strftime(month, '%Y') AS in_year, strftime(month, '%Y-%m') AS in_month, source AS feed FROM timed
+)
 SELECT coalesce(in_month, in_year, 'all') AS period, coalesce(feed, 'all') AS source, count(*) AS total_plays,
        count(DISTINCT listener_id) AS unique_listeners, count(DISTINCT artist_name) AS unique_artists,
        count(DISTINCT track_name) AS unique_tracks, count(DISTINCT played_date) AS active_days

@@ -81,7 +81,9 @@ FROM mart m LEFT JOIN gains g ON m.listener_id = g.listener_id
 
 RESTAGE_CHANGED_MONTHS = f"""
 WITH {LANDED}, {added_from("landed")}, {plays_of("loaded")},
-months AS (SELECT month, count(*) AS rows_after, count(DISTINCT listener_id) AS listeners_after FROM plays GROUP BY ALL),
+months AS (
+    SELECT month, count(*) AS rows_after, count(DISTINCT listener_id) AS listeners_after FROM plays GROUP BY ALL
+),
 gains AS (
     SELECT CAST(date_trunc('month', {home_time("played_at_ts")}) AS DATE) AS month, count(*) AS gained
     FROM added GROUP BY ALL

@@ -1,4 +1,4 @@
-"""Learned models. Where a model is judged on later plays, `cut` is the first day that it may not see."""
+"""Learned models. Where a model is measured on later plays, `cut` is the first day that it may not see."""
 
 from datetime import date
 

@@ -24,7 +24,8 @@ SELECT listener_id, artist_name, {LISTENING_MEASURES} FROM plays GROUP BY ALL
 
 STREAM_EXTRACT_RUNS = f"""
 WITH {EXTRACTED}
-SELECT listener_id, run_at, pages, count(landed_at) AS records, min(played_at_ts) AS min_uts, max(played_at_ts) AS max_uts
+SELECT listener_id, run_at, pages, count(landed_at) AS records,
+       min(played_at_ts) AS min_uts, max(played_at_ts) AS max_uts
 FROM (SELECT DISTINCT listener_id, run_at, pages FROM needed WHERE complete)
 LEFT JOIN extracted USING (listener_id, run_at) GROUP BY ALL
 """
@@ -64,7 +65,9 @@ gaps AS (
     SELECT *, played_at_ts - lag(played_at_ts) OVER (PARTITION BY listener_id ORDER BY played_at_ts) AS gap
     FROM scrobbles
 ),
-numbered AS (SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY listener_id ORDER BY played_at_ts) AS n FROM gaps)
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY listener_id ORDER BY played_at_ts) AS n FROM gaps
+)
 SELECT listener_id, min(played_at_ts) AS start_ts, max(played_at_ts) AS end_ts, count(*) AS play_count
 FROM numbered GROUP BY listener_id, n
 """

@@ -18,6 +18,7 @@ INPUT_SCHEMAS = {
     "export_files": schemas.EXPORT_FILES,
     "dashboard_requests": schemas.DASHBOARD_REQUESTS,
 }
+_JSON_TABLES = ("api_pages", "export_files")
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -40,7 +41,12 @@ class Dataset:
         return Files(self.spark, self.path(name)).exists(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        """A lone file may be one task's to read, so its JSON bodies are shared out before they are parsed."""
+        path = self.path(name)
+        rows = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+        if name in _JSON_TABLES and Files(self.spark, path).is_file(path):
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *rows.drop("body").columns)
+        return rows
 
     def scrobbles(self) -> DataFrame:
         return self.read("stored_scrobbles")

@@ -1,6 +1,6 @@
 """Delivered export files as they lie on disk."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A delivered file's path, with the listener, the time of arrival and the file's name as groups.
@@ -11,18 +11,19 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row of `schemas.EXPORT_FILES` per file under `folder/listener_id=.../received_at=.../`.
 
     A scan passes over files without content, but an empty music file is a cut-off one and has to spoil its
-    delivery. So the files are taken from the scan's listing, and those that gave no row get a null body.
+    delivery. So the files that the scan listed but gave no row for are added, with a null body.
     """
-    scan = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
-    listed = spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string")
-    found = scan.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
-    return _located(listed).join(_located(found), ["listener_id", "received_at", "file_name"], "left")
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    found = _located(scan.select("_metadata.file_path", F.col("content").cast("string")).toDF("path", "body"))
+    listed = _located(spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string"))
+    return listed.join(found, listed.columns, "left_anti").unionByName(found, allowMissingColumns=True)
 
 
 def _located(files: DataFrame) -> DataFrame:
-    def unescaped(text):
+    def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
+    # Paths come as URIs, and the folder's name has its colons escaped on top of that.
     listener, arrival, name = (unescaped(F.regexp_extract("path", _LAYOUT, group)) for group in (1, 2, 3))
     located = {
         "listener_id": listener.cast("long"),

@@ -9,7 +9,7 @@ class Files:
     """The Hadoop file system that holds `location`, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -19,6 +19,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
     def names(self, folder: str, pattern: str) -> list[str]:
         """The sorted names in `folder` that match a glob pattern."""
         return [status.getPath().getName() for status in self._glob(folder, pattern)]

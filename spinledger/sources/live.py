@@ -119,7 +119,7 @@ class LivePages(PagedSource):
         else:
             runs = join_on(runs, bounds, ["listener_id"], "left")
         first = self._fetch(runs.withColumn("page_no", F.lit(1)), scratch)
-        longer = parse_pages(first).where(F.col("good") & (F.col("total_pages") > 1)).select("listener_id", "total_pages")
+        longer = parse_pages(first).where("good AND total_pages > 1").select("listener_id", "total_pages")
         page_numbers = F.explode(F.sequence(F.lit(2), F.col("total_pages").try_cast("int")))
         rest = runs.join(longer, "listener_id").withColumn("page_no", page_numbers)
         return first.unionByName(self._fetch(rest, scratch))

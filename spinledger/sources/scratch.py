@@ -57,3 +57,9 @@ class Scratch:
 def keep(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that reads them several times or later."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+def keep_result(operator: Callable[[DataFrame, Keep], DataFrame], rows: DataFrame) -> DataFrame:
+    """Apply an operator that stores its steps, keep its result, and remove the steps."""
+    with Scratch(rows.sparkSession) as steps:
+        return keep(operator(rows, steps.keep))

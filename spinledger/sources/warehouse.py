@@ -28,6 +28,8 @@ JSON_READ_OPTIONS = {"mode": "FAILFAST"}
 _WRITE_OPTIONS = {"parquet": {}, "json": JSON_WRITE_OPTIONS}
 _READ_OPTIONS = {"parquet": {}, "json": JSON_READ_OPTIONS}
 
+_LISTINGS = "[0-9]*.json"
+
 
 class MissingTable(LookupError):
     """The warehouse has no table of that name."""
@@ -165,12 +167,8 @@ class Warehouse:
 
     def current(self) -> Version:
         """The latest version; number 0, without tables, if nothing was ever committed."""
-        latest = self._files.last_name(self._versions, "[0-9]*.json")
-        if latest is None:
-            return Version(self.spark, self.root)
-        stored = json.loads(self._files.read_text(f"{self._versions}/{latest}"))
-        tables = {name: Table(**table) for name, table in stored["tables"].items()}
-        return Version(self.spark, self.root, int(latest.removesuffix(".json")), tables, stored["notes"])
+        latest = self._files.last_name(self._versions, _LISTINGS)
+        return self._version(latest) if latest else Version(self.spark, self.root)
 
     def read(self, name: str, default_schema: StructType | str | None = None) -> DataFrame:
         """One table of the latest version. To read several consistently, hold on to `current()`."""
@@ -186,3 +184,26 @@ class Warehouse:
             tables = {name: dataclasses.asdict(table) for name, table in change.tables.items()}
             listing = json.dumps({"tables": tables, "notes": change.notes})
             self._files.create_text(f"{self._versions}/{change.number:012d}.json", listing)
+
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data folders that none of the latest versions reads, for the storage's retention policy to remove.
+
+        A running job's folders look unused too, so ask only while none is writing.
+        """
+        used = {
+            "/".join(folder.split("/")[:2])
+            for listing in self._files.names(self._versions, _LISTINGS)[-keep_versions:]
+            for table in self._version(listing).tables.values()
+            for folder in table.folders
+        }
+        written = (
+            f"{name}/{folder}"
+            for name in self._files.names(self.root, "[^_]*")
+            for folder in self._files.names(f"{self.root}/{name}", "write=*")
+        )
+        return [f"{self.root}/{folder}" for folder in written if folder not in used]
+
+    def _version(self, listing: str) -> Version:
+        stored = json.loads(self._files.read_text(f"{self._versions}/{listing}"))
+        tables = {name: Table(**table) for name, table in stored["tables"].items()}
+        return Version(self.spark, self.root, int(listing.removesuffix(".json")), tables, stored["notes"])

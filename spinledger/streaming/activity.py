@@ -1,7 +1,5 @@
 """Streams over landed scrobbles that count each scrobble once: the plain list, hours, trends and sessions."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +51,7 @@ def distinct_scrobbles(version: Version) -> DataFrame:
 
 
 def _on_time() -> Column:
-    """Judged by a scrobble's own arrival. An event-time watermark would let one dated ahead make others late."""
+    """Only a scrobble's own arrival counts. An event-time watermark would let one dated ahead make others late."""
     return F.col("landed_at") <= clock_time(F.col("played_at_ts") + LATE_AFTER_SECONDS)
 
 
@@ -73,6 +71,7 @@ def _new_scrobbles_and_listeners(landed: DataFrame) -> DataFrame:
 
 
 def _count_hours(change: Change, sightings: DataFrame) -> None:
+    """Add to the table of hours, which is small enough to write anew: the calendar bounds it."""
     with Scratch(change.spark) as scratch:
         sightings = scratch.keep(sightings)
         is_scrobble = F.col("is_scrobble")
@@ -102,15 +101,16 @@ def _update_trends(change: Change, scrobbles: DataFrame) -> None:
     """Add to the daily counts, and rank again only the windows that hold a day with new scrobbles."""
     seen = change.folders(_ARTIST_DAYS)
     change.append(_ARTIST_DAYS, count_plays(scrobbles, clock_date(F.col("played_at_ts")).alias("day"), "artist_name"))
-    days = change.read_beyond(_ARTIST_DAYS, seen).select("day").distinct().collect()
-    windows = {day - timedelta(back) for (day,) in days for back in range(TREND_DAYS)}
-    spanned = {start + timedelta(ahead) for start in windows for ahead in range(TREND_DAYS)}
+    new_days = change.read_beyond(_ARTIST_DAYS, seen).select("day").distinct()
+    # Ten-digit times span under 116,000 days, which bounds the broadcast.
+    changed = F.broadcast(new_days.select(_windows_of("day")).distinct())
+    counted = change.read(_ARTIST_DAYS).select("*", _windows_of("day")).join(changed, "window_start", "left_semi")
+    ranked = most_played(counted, ["artist_name"], TOP_ARTISTS, per=["window_start"])
+    change.replace(_TRENDING, trending_artists(change).join(changed, "window_start", "left_anti").unionByName(ranked))
+
 
-    changed = F.col("window_start").isin(windows)
-    starts = F.explode(F.array(*(F.date_sub("day", back) for back in range(TREND_DAYS))))
-    counted = change.read(_ARTIST_DAYS).where(F.col("day").isin(spanned)).withColumn("window_start", starts)
-    ranked = most_played(counted.where(changed), ["artist_name"], TOP_ARTISTS, per=["window_start"])
-    change.replace(_TRENDING, trending_artists(change).where(~changed).unionByName(ranked))
+def _windows_of(day: str) -> Column:
+    return F.explode(F.array(*(F.date_sub(day, back) for back in range(TREND_DAYS)))).alias("window_start")
 
 
 def _merge_daily_counts(warehouse: Warehouse) -> None:
@@ -144,7 +144,8 @@ def _update_sessions(change: Change, scrobbles: DataFrame) -> None:
     """Merge the new scrobbles' spans with their listeners' sessions, and log only the sessions that change."""
     with Scratch(change.spark) as scratch:
         fresh = scratch.keep(sessions.spans(scrobbles).drop("slot"))
-        known = join_on(SESSION_TABLE.read(change), fresh.select("listener_id").distinct(), ["listener_id"], "left_semi")
+        listeners = fresh.select("listener_id").distinct()
+        known = join_on(SESSION_TABLE.read(change), listeners, ["listener_id"], "left_semi")
         SESSION_TABLE.upsert(change, sessions.session_changes(known, fresh), deleted=F.col("superseded"))
 
 

@@ -8,8 +8,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,23 +73,23 @@ class StreamJob:
 
         Rows that arrived together stay together. The stream resumes from its checkpoint for every span.
         """
-        time = F.col(arrived_at)
-        first, last = archive.agg(epoch_seconds(F.min(time)), epoch_seconds(F.max(time))).first()
-        cuts = [] if first is None else sorted({first + (last + 1 - first) * step // steps for step in range(steps + 1)})
-        for start, end in zip(cuts, cuts[1:]):
-            deliver(archive.where((time >= clock_time(F.lit(start))) & (time < clock_time(F.lit(end)))), inbox)
+        for span in _spans(archive, F.col(arrived_at), steps):
+            deliver(span, inbox)
             self.take_in(inbox, warehouse)
         self.settle(warehouse)
 
     def _commit(self, warehouse: Warehouse, rows: DataFrame, number: int) -> None:
         note = f"last_trigger_of_{self.name}"
         with warehouse.change() as change:
-            if number > change.notes.get(note, -1):
+            committed = change.notes.get(note, -1)
+            if number > committed:
                 self.store(change, rows)
                 change.notes[note] = number
-            else:
+            elif number == committed:
                 # The stream's state advances only if the trigger's rows are computed.
                 rows.write.format("noop").mode("append").save()
+            else:
+                raise RuntimeError(f"the checkpoint of {self.name} is older than the tables in {warehouse.root}")
 
 
 def deliver(rows: DataFrame, inbox: str) -> None:
@@ -98,6 +99,15 @@ def deliver(rows: DataFrame, inbox: str) -> None:
     Files(rows.sparkSession, inbox).rename(f"{inbox}/_{name}", f"{inbox}/{name}")
 
 
+def _spans(archive: DataFrame, time: Column, steps: int) -> list[DataFrame]:
+    first, last = archive.agg(epoch_seconds(F.min(time)), epoch_seconds(F.max(time))).first()
+    if first is None:
+        return []
+    seconds = sorted({first + (last + 1 - first) * step // steps for step in range(steps + 1)})
+    cuts = [clock_time(F.lit(second)) for second in seconds]
+    return [archive.where((time >= start) & (time < end)) for start, end in pairwise(cuts)]
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset. A starting stream takes its own copy of them."""

@@ -116,63 +116,81 @@ STEPS = [0, 0, 1, 59, 60, 61, 1799, 1800, 1801, 3599, 3600, 3601, 5400]
 BAD_TIMES = ["", "n/a", "-5", "1.5", " 12", "12\n", "12345678901", "١٢"]
 
 
-def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
-    """A few hundred rows that crowd onto every boundary: ties, nulls, repeats, clock changes and broken JSON."""
-    chance = random.Random(seed)
-
-    def moment() -> int:
-        return chance.choice(MOMENTS) + chance.choice(STEPS)
+class _Dice(random.Random):
+    """Draws from so few values that they often collide."""
 
-    def names() -> tuple:
-        return chance.choice([("Alder", "Intro"), (chance.choice(ARTISTS), chance.choice(TITLES))] + [(chance.choice(ARTISTS), "Tide")])
+    def moment(self) -> int:
+        return self.choice(MOMENTS) + self.choice(STEPS)
 
-    def some_record() -> dict:
-        return record(chance.choice([moment(), moment(), MOMENTS[-1] + chance.choice(STEPS), None]), *names(), chance.choice(ALBUMS))
+    def names(self) -> tuple:
+        artist = self.choice(ARTISTS)
+        return self.choice([("Alder", "Intro"), (artist, "Tide"), (artist, self.choice(TITLES))])
 
-    scrobbles = [
-        scrobble(chance.choice([1, 1, 1, 2, 3, 4, 99]), moment(), *names(), chance.choice(ALBUMS), chance.choice([None, ""] * 20 + ["a", "b", "c"]))
-        for _ in range(500)
-    ]
-    scrobbles += [scrobble(1, None), scrobble(5, None), scrobble(6, 0), scrobble(4, 9_999_999_999), scrobble(10, 5, None)]
-    scrobbles += scrobbles[:30]
+    def record(self) -> dict:
+        time = self.choice([self.moment(), self.moment(), MOMENTS[-1] + self.choice(STEPS), None])
+        return record(time, *self.names(), self.choice(ALBUMS))
 
-    exports = [
-        export(chance.choice([1, 2, 7]), clock(moment() + 180), *names(), chance.choice([None, 30_001, 120_000, 180_000, 180_999, 240_000]))
-        for _ in range(200)
-    ]
-    exports += [export(1, None), export(8, None), export(2, "1969-12-31 23:59:59.5"), export(2, "2024-03-10 02:30")]
-    exports += [export(23, "2024-01-01 10:00"), export(21, "2024-01-01 10:00", ms=5), *exports[:15]]
-
-    landed = [
-        row
-        for listener in (1, 2, 5, 6, 9)
-        for landed_at in ("2025-03-25 11:00", "2025-03-25 12:00", "2025-03-25 12:00:00.000250", "2025-03-28 11:00", "2025-04-02 08:00")
-        for row in batch(listener, landed_at, *(some_record() for _ in range(chance.choice([1, 3, 14]))))
-    ]
-    landed += landed[::9]
-    for number, bad in enumerate(BAD_TIMES):
-        landed += batch(9, f"2025-03-24 0{number}:00", record(bad), record(1_900_000_000 + number))
-    landed += batch(11, "2025-03-24 09:00", None, {"name": "Intro"}, {"date": {"uts": None}})
-    landed += batch(11, "2025-03-30 09:00", record("0000000007"), {"date": {"uts": "8"}})
-    landed += batch(12, "2025-03-30 09:00", record("x"))
 
+def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
+    """A few hundred rows that crowd onto every boundary: ties, nulls, repeats, clock changes and broken JSON."""
+    dice = _Dice(seed)
+    exports = _exports(dice)
     return {
         "listeners": _listeners(),
-        "stored_scrobbles": scrobbles,
+        "stored_scrobbles": _scrobbles(dice),
         "stored_exports": exports,
-        "landed_scrobbles": landed,
-        "api_pages": _pages(some_record),
+        "landed_scrobbles": _landed(dice),
+        "api_pages": _pages(dice),
         "export_files": _export_files(exports),
-        "dashboard_requests": _requests(chance),
+        "dashboard_requests": _requests(dice),
     }
 
 
+def _scrobbles(dice: _Dice) -> list[tuple]:
+    listeners, ids = [1, 1, 1, 2, 3, 4, 99], [None, ""] * 20 + ["a", "b", "c"]
+    rows = [
+        scrobble(dice.choice(listeners), dice.moment(), *dice.names(), dice.choice(ALBUMS), dice.choice(ids))
+        for _ in range(500)
+    ]
+    edges = [scrobble(1, None), scrobble(5, None), scrobble(6, 0), scrobble(4, 9_999_999_999), scrobble(10, 5, None)]
+    return rows + edges + rows[:30]
+
+
+def _exports(dice: _Dice) -> list[tuple]:
+    lengths = [None, 30_001, 120_000, 180_000, 180_999, 240_000]
+    rows = [
+        export(dice.choice([1, 2, 7]), clock(dice.moment() + 180), *dice.names(), dice.choice(lengths))
+        for _ in range(200)
+    ]
+    times = [None, "1969-12-31 23:59:59.5", "1969-12-31 23:59:59.25", "2024-03-10 02:30"]
+    edges = [export(8, None), export(23, "2024-01-01 10:00"), export(21, "2024-01-01 10:00", ms=5)]
+    return rows + [export(2, time) for time in times] + edges + rows[:15]
+
+
+def _landed(dice: _Dice) -> list[tuple]:
+    arrivals = ["03-25 11:00", "03-25 12:00", "03-25 12:00:00.000250", "03-28 11:00", "04-02 08:00"]
+    rows = []
+    for listener in (1, 2, 5, 6, 9):
+        for arrival in arrivals:
+            rows += batch(listener, f"2025-{arrival}", *(dice.record() for _ in range(dice.choice([1, 3, 14]))))
+    rows += rows[::9]
+    for number, bad in enumerate(BAD_TIMES):
+        rows += batch(9, f"2025-03-24 0{number}:00", record(bad), record(1_900_000_000 + number))
+    return [
+        *rows,
+        *batch(11, "2025-03-24 09:00", None, {"name": "Intro"}, {"date": {"uts": None}}),
+        *batch(11, "2025-03-30 09:00", record("0000000007"), {"date": {"uts": "8"}}),
+        *batch(12, "2025-03-30 09:00", record("x")),
+    ]
+
+
 def _listeners() -> list[tuple]:
-    zones = ["America/New_York", "Asia/Kathmandu", "europe/london", "+02:00", None, "", "EST", "PST", "UTC", "Mars/Base"]
-    return [(n, f"user{n}", zone, [None, "", "shelf", " "][n % 4] if n > 1 else "shelf") for n, zone in enumerate(zones, 1)]
+    zones = ["America/New_York", "Asia/Kathmandu", "europe/london", "+02:00", None, "", "EST", "PST", "UTC", "Mars"]
+    destinations = ["shelf", "shelf", " ", None, ""] * 2
+    return [(n, f"user{n}", *settings) for n, settings in enumerate(zip(zones, destinations), 1)]
 
 
-def _pages(some_record) -> list[tuple]:
+def _pages(dice: _Dice) -> list[tuple]:
     one = page_body([record(1_800_000_000)])
     unreadable = [
         *(None, "", "<html>Back soon</html>", '{"error": 8}', one[:-1], one[:40], one + "}", one + " x", f"[{one}]"),
@@ -184,7 +202,7 @@ def _pages(some_record) -> list[tuple]:
     pages = [page(20, f"2025-04-07 08:{minute:02d}", 1, body) for minute, body in enumerate(unreadable)]
     for listener in (1, 5, 6, 9):
         for run_at in ("2025-04-07 08:00", "2025-04-08 08:00:00.000125", "2025-04-10 08:00"):
-            pages += [page(listener, run_at, n, page_body([some_record() for _ in range(4)], 2, 7)) for n in (1, 2, 3)]
+            pages += [page(listener, run_at, n, page_body([dice.record() for _ in range(4)], 2, 7)) for n in (1, 2, 3)]
             pages.append(pages[-2])
     strange = [{"name": 7, "artist": "text", "date": {"uts": 1_800_000_001}, "extra": [1]}, {}]
     return [
@@ -206,14 +224,14 @@ def _pages(some_record) -> list[tuple]:
 
 
 def _export_files(stored: list[tuple]) -> list[tuple]:
-    again = [listen(f"{ended:%Y-%m-%d %H:%M}", artist, track, ms) for who, artist, track, ms, ended in stored[:90] if who == 1]
+    again = [listen(f"{ended:%Y-%m-%d %H:%M}", *heard) for listener, *heard, ended in stored[:90] if listener == 1]
     edges = [
         *(listen("2025-2-3 4:5", ms=ms) for ms in (0, 30_000, 30_001, "0030001", None, 9_999_999_999)),
         *(listen(artist=artist) for artist in (None, "", "Unknown Artist", "unknown artist")),
         *(listen(None), listen(track=None), listen("2024-02-29 23:59"), {}, {**listen(), "offline": True}),
     ]
     malformed = [
-        *(listen(ended) for ended in ("2025-02-30 10:00", "2025-01-15 10:00:30", "25-01-15 10:00", "2025-01-15 24:00", "")),
+        *map(listen, ["2025-02-30 10:00", "2025-01-15 10:00:30", "25-01-15 10:00", "2025-01-15 24:00", ""]),
         *(listen(ms=ms) for ms in ("3 min", -1, 1.5, "", True, 12_345_678_901)),
     ]
     unreadable = [None, "", "{}", json.dumps(listen()), "[null]", "[1]", "[[]]", "[] x", "[{}", '"[]"']
@@ -231,11 +249,10 @@ def _export_files(stored: list[tuple]) -> list[tuple]:
     ]
 
 
-def _requests(chance: random.Random) -> list[tuple]:
-    dates = [None, date.min, date.max, *(clock(moment).date() + timedelta(shift) for moment in MOMENTS for shift in (0, 1))]
-    sizes = [None, -1, 0, 3, 4, 10, 11, 40]
-    settings = [
-        (chance.choice([1, 1, 2, 3, 4, 7, 8, 10, 404]), *chance.sample(dates, 2), *chance.choices(sizes, k=2)) for _ in range(70)
-    ]
+def _requests(dice: _Dice) -> list[tuple]:
+    near_plays = [clock(moment).date() + timedelta(shift) for moment in MOMENTS for shift in (0, 1)]
+    dates, sizes = [None, date.min, date.max, *near_plays], [None, -1, 0, 3, 4, 10, 11, 40]
+    listeners = [1, 1, 2, 3, 4, 7, 8, 10, 404]
+    settings = [(dice.choice(listeners), *dice.sample(dates, 2), *dice.choices(sizes, k=2)) for _ in range(70)]
     settings += [(listener, None, None, 40, 40) for listener in (1, 1, 4, 10)] + [(1, date.min, date.max, 3, 3)]
     return [(number, *chosen) for number, chosen in enumerate(settings + settings[:5])]

@@ -63,14 +63,15 @@ def test_bad_runs_are_reported_and_the_next_day_reads_only_new_files(refresh, wa
 
 
 def test_a_restart_after_a_stop_at_any_step_gives_the_same_tables(spark, refresh, warehouse, tmp_path):
-    commits = ["landing/_versions", "warehouse/_versions/000000000002", "warehouse/_versions/000000000003", "snapshot/_"]
-    for commit in commits:
+    destination = str(tmp_path / "snapshot")
+    load, transform = (f"warehouse/_versions/{number:012d}" for number in (2, 3))
+    for commit in ("landing/_versions", load, transform, "snapshot/_versions"):
         with failing(Files, "create_text", lambda _, path, text, commit=commit: commit in path), pytest.raises(Stopped):
             refresh(retries=0)
         with pytest.raises(FileNotFoundError):
-            open_snapshot(spark, None, str(tmp_path / "snapshot"))
+            open_snapshot(spark, None, destination)
     refresh()
-    assert artist_plays(warehouse) == artist_plays(open_snapshot(spark, None, str(tmp_path / "snapshot"))) == ARTIST_PLAYS
+    assert artist_plays(warehouse) == artist_plays(open_snapshot(spark, None, destination)) == ARTIST_PLAYS
     assert warehouse.read(schemas.RAW_SCROBBLES).count() == warehouse.read(schemas.STAGED_PLAYS).count() == 3
     assert warehouse.read(scrobble_load.REJECTED_BATCHES).count() == 2
 

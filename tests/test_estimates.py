@@ -138,9 +138,10 @@ def test_twins_on_the_threshold_and_in_crowds(spark):
     collections = [range(30)] * 12 + [range(1, 32)] * 3 + [range(19)] * 2
     collections += [chance.sample(range(100, 140), 36) for _ in range(25)]
     for number, scale in enumerate([2] * 60 + [10] * 30 + [100] * 3, 1):
-        collections += [range(number * 10_000 + shift * scale, number * 10_000 + (shift + 17) * scale) for shift in (0, 3)]
+        union = range(number * 10_000, number * 10_000 + 20 * scale)
+        collections += [union[: 17 * scale], union[3 * scale :]]
     chance.shuffle(collections)
-    rows = [scrobble(listener, None, track=str(track)) for listener, tracks in enumerate(collections) for track in tracks]
+    rows = [scrobble(who, None, track=str(track)) for who, tracks in enumerate(collections) for track in tracks]
     with mock.patch.object(twins, "_TILE", 4):
         found = rows_of(twins.twin_listeners(made_up.table(spark, schemas.SCROBBLES, rows + rows[:50]), keep))
     assert_twins(found, {listener: set(tracks) for listener, tracks in enumerate(collections)})

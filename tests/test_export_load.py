@@ -17,10 +17,11 @@ def titles(warehouse):
 
 
 def test_a_folder_reads_as_a_table_of_files_with_the_empty_ones(spark, tmp_path):
-    rows = [*delivery(1, "2025-04-01 08:30", [listen(artist="Çedar")], ""), (2, at("2025-04-02"), "a+b 100%.txt", "x\ny")]
-    made_up.write_export_folder(tmp_path / "new exports", rows)
+    rows = delivery(1, "2025-04-01 08:30", [listen(artist="Çedar")], "")
+    rows.append((2, at("2025-04-02"), "a+b 100%.txt", "x\né"))
+    folder = made_up.write_export_folder(tmp_path / "new exports", rows)
     (tmp_path / "new exports" / "notes.txt").write_text("not part of a delivery")
-    assert rows_of(read_export_folder(spark, str(tmp_path / "new exports"))) == [(*row[:3], row[3] or None) for row in rows]
+    assert rows_of(read_export_folder(spark, folder)) == [(*row[:3], row[3] or None) for row in rows]
 
 
 def test_only_a_newer_sound_delivery_replaces_a_history(spark, warehouse):

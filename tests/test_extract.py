@@ -41,8 +41,8 @@ def test_a_failed_run_lands_nothing_and_is_reported(spark, landing):
 
 
 def test_a_rerun_replaces_only_what_that_run_landed(spark, landing):
-    runs = [whole_run(1, MONDAY, 100, 101), whole_run(2, MONDAY, 200), whole_run(3, MONDAY, 300), whole_run(4, TUESDAY, 400)]
-    extract(recorded(spark, *runs), landing)
+    runs = [whole_run(1, MONDAY, 100, 101), whole_run(2, MONDAY, 200), whole_run(3, MONDAY, 300)]
+    extract(recorded(spark, *runs, whole_run(4, TUESDAY, 400)), landing)
     reruns = recorded(spark, whole_run(1, MONDAY, 102), page(3, MONDAY, 1, None, status=500), whole_run(4, TUESDAY))
     with stopped_before_commit(), pytest.raises(Stopped):
         extract(reruns, landing)

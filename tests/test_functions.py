@@ -49,7 +49,8 @@ def test_minute_time_takes_real_times_without_seconds(spark):
 def test_parse_json_takes_exactly_one_document_of_the_type(spark):
     # Made-up texts, broken on purpose.
     bad = ['[{"a": 1}] x', '[{"a": 1}]}', '[{"a": 1}', '{"a": 1}', "[{'a': 1}]", '[{"a": NaN}]', "[1]", "", None]
-    parsed = evaluate(spark, lambda value: text.parse_json(value, "array<struct<a string>>"), "string", [' [{"a": 1}]\n', *bad])
+    texts = [' [{"a": 1}]\n', *bad]
+    parsed = evaluate(spark, lambda value: text.parse_json(value, "array<struct<a string>>"), "string", texts)
     assert parsed == [[("1",)], *(None for _ in bad)]
 
 

@@ -25,7 +25,8 @@ def groups_of(labelled):
 
 def favourite_sets(folder):
     statement = f"""
-        WITH {PLAYS}, counted AS (SELECT listener_id, artist_name, count(*) AS n FROM timed WHERE artist_name <> '' GROUP BY ALL)
+        WITH {PLAYS},
+        counted AS (SELECT listener_id, artist_name, count(*) AS n FROM timed WHERE artist_name <> '' GROUP BY ALL)
         SELECT list(artist_name ORDER BY n DESC, artist_name)[:20] FROM counted GROUP BY listener_id"""
     return [sorted(artists) for (artists,) in run_sql(statement, folder)[1]]
 

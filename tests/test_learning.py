@@ -28,7 +28,8 @@ def select(statement, folder):
 
 
 def area_under_curve(rows, label):
-    positive, negative = (np.array([row.probability for row in rows if row[label] is wanted]) for wanted in (True, False))
+    positive = np.array([row.probability for row in rows if row[label]])
+    negative = np.array([row.probability for row in rows if not row[label]])
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 
@@ -63,7 +64,7 @@ def test_recommendations_beat_popularity(spark, sample_tables, tmp_path):
 
     listeners = Counter(artist for artists in heard.values() for artist in artists)
     popular = sorted(listeners, key=lambda artist: (-listeners[artist], artist))
-    baseline = {listener: [artist for artist in popular if artist not in known][:10] for listener, known in heard.items()}
+    baseline = {who: [artist for artist in popular if artist not in known][:10] for who, known in heard.items()}
     hits = {
         "model_hits": sum(artist in later.get(listener, ()) for listener, _, artist, _ in rows),
         "baseline_hits": sum(len(later.get(listener, set()).intersection(baseline[listener])) for listener in heard),
@@ -81,10 +82,12 @@ def test_recommendations_run_out_only_with_the_candidates(spark, awkward_tables,
 
 def test_segments(spark, sample_tables, tmp_path):
     counts = defaultdict(lambda: np.zeros(31))
-    for listener, hour, weekday in select("SELECT listener_id, hour(played_at), isodow(played_at) FROM timed", sample_tables):
+    times = select("SELECT listener_id, hour(played_at), isodow(played_at) FROM timed", sample_tables)
+    for listener, hour, weekday in times:
         counts[listener][[hour, 23 + weekday]] += 1
     rows = rows_of(segments.segment_listeners(stored_plays(spark, sample_tables), str(tmp_path)))
-    assert [row[:2] for row in rows] == sorted((who, cells.sum() / 2) for who, cells in counts.items() if cells.sum() >= 100)
+    totals = Counter(listener for listener, *_ in times)
+    assert [row[:2] for row in rows] == sorted((listener, plays) for listener, plays in totals.items() if plays >= 50)
 
     profiles = np.array([counts[listener] / plays for listener, plays, *_ in rows])
     own = np.array([row[2] for row in rows])
@@ -100,8 +103,9 @@ def test_segments(spark, sample_tables, tmp_path):
 def test_skips_are_predicted_without_seeing_the_outcome(spark, sample_tables, tmp_path):
     starts = keep(exports.track_starts(exports.parse_files(Dataset(spark, sample_tables).read("export_files"))))
     outcome = skips.predict_skips(starts, date(2025, 2, 1), str(tmp_path))
-    expected = f"""WITH {DELIVERED} SELECT listener_id, artist_name, track_name, played_at, ms_played <= 30000 FROM delivered
-                   WHERE played_at >= '2025-02-01' AND ms_played IS NOT NULL AND artist_name <> 'Unknown Artist'"""
+    expected = f"""
+        WITH {DELIVERED} SELECT listener_id, artist_name, track_name, played_at, ms_played <= 30000 FROM delivered
+        WHERE played_at >= '2025-02-01' AND ms_played IS NOT NULL AND artist_name <> 'Unknown Artist'"""
     assert_same_rows(outcome.rows.drop("probability"), run_sql(expected, sample_tables)[1])
     area = area_under_curve(outcome.rows.collect(), "skipped")
     assert area >= 0.6 and outcome.quality["auc"] == pytest.approx(area, abs=0.002)
@@ -127,10 +131,12 @@ def test_lapses_are_predicted_from_the_past_alone(spark, sample_tables, tmp_path
 def test_forecasts_beat_both_baselines_from_the_past_alone(spark, sample_tables, tmp_path):
     cut, plays = date(2025, 2, 3), stored_plays(spark, sample_tables)
     outcome = forecast.forecast_weeks(plays, cut, str(tmp_path / "all"))
-    weekly = Counter((who, (day - cut).days // 7) for who, day in select("SELECT listener_id, played_date FROM timed", sample_tables))
+    days = select("SELECT listener_id, played_date FROM timed", sample_tables)
+    weekly = Counter((listener, (day - cut).days // 7) for listener, day in days)
     active = sorted({listener for listener, week in weekly if -12 <= week < 0})
     rows = rows_of(outcome.rows)
-    assert [row[:3] for row in rows] == [(who, cut + timedelta(weeks=n), weekly[who, n]) for who in active for n in range(4)]
+    expected = [(listener, cut + timedelta(weeks=n), weekly[listener, n]) for listener in active for n in range(4)]
+    assert [row[:3] for row in rows] == expected
     errors = {
         "model_error": sum((actual - guess) ** 2 for *_, actual, guess in rows),
         "zero_error": sum(actual**2 for *_, actual, _ in rows),
@@ -145,7 +151,8 @@ def test_forecasts_beat_both_baselines_from_the_past_alone(spark, sample_tables,
 
 def test_embeddings_know_what_is_played_next(spark, sample_tables, tmp_path):
     cut = seconds("2025-01-01")
-    learned = embeddings.learn_embeddings(Dataset(spark, sample_tables).scrobbles().where(f"played_at_ts < {cut}"), str(tmp_path))
+    earlier = Dataset(spark, sample_tables).scrobbles().where(F.col("played_at_ts") < cut)
+    learned = embeddings.learn_embeddings(earlier, str(tmp_path))
     vectors = {(row.artist_name, row.track_name): np.array(row.embedding) for row in learned.collect()}
     _, later = run_sql(
         f"SELECT DISTINCT listener_id, played_at_ts, artist_name, track_name FROM stored_scrobbles "
@@ -158,7 +165,7 @@ def test_embeddings_know_what_is_played_next(spark, sample_tables, tmp_path):
         if a[0] == b[0] and b[1] - a[1] <= 1800 and a[2] != b[2] and a[2:] in vectors and b[2:] in vectors
     ]
     decoys = random.Random(0).sample([following for _, following in steps], len(steps))
-    wins = [vectors[track] @ (vectors[following] - vectors[decoy]) > 0 for (track, following), decoy in zip(steps, decoys)]
+    wins = [vectors[track] @ (vectors[real] - vectors[decoy]) > 0 for (track, real), decoy in zip(steps, decoys)]
     assert len(wins) > 500 and np.mean(wins) >= 0.7
 
     queue = list(steps[0])
@@ -169,7 +176,8 @@ def test_embeddings_know_what_is_played_next(spark, sample_tables, tmp_path):
 
 def test_every_named_track_gets_a_unit_vector(spark, awkward_tables):
     learned = predictions.track_embeddings(spark, awkward_tables)
-    expected = "SELECT artist_name, track_name, count(*) FROM stored_scrobbles WHERE artist_name <> '' AND track_name <> '' GROUP BY ALL"
+    expected = """SELECT artist_name, track_name, count(*) FROM stored_scrobbles
+                  WHERE artist_name <> '' AND track_name <> '' GROUP BY ALL"""
     assert_same_rows(learned.drop("embedding"), run_sql(expected, awkward_tables)[1])
     assert np.allclose(np.linalg.norm([row.embedding for row in learned.collect()], axis=1), 1, atol=1e-4)
 

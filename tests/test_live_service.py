@@ -24,20 +24,23 @@ def answers(service, *requests):
     defaults = {"listener_id": 1, "run_at": 0, "page_no": 1, "user_name": "ann", "from_ts": None, "to_ts": 900}
     batch = pa.RecordBatch.from_pylist([{**defaults, **request} for request in requests])
     with mock.patch.dict(os.environ, {service.key_variable: KEY}), mock.patch("time.sleep") as sleep:
-        rows = [(row["http_status"], row["body"]) for answered in service.answer(iter([batch])) for row in answered.to_pylist()]
-    return rows, [call.args[0] for call in sleep.call_args_list]
+        rows = pa.Table.from_batches(service.answer(iter([batch]))).to_pylist()
+    return [(row["http_status"], row["body"]) for row in rows], [call.args[0] for call in sleep.call_args_list]
 
 
 def test_requests_carry_the_page_size_and_bounds_and_are_paced():
     transport = mock.Mock(return_value=(200, "{}"))
     _, pauses = answers(Service(ENDPOINT, transport=transport), {}, {"page_no": 2, "from_ts": 50})
-    always = {"method": "user.getrecenttracks", "format": "json", "user": "ann", "limit": 200, "to": 900, "api_key": KEY}
-    assert [call.args[1] for call in transport.call_args_list] == [{**always, "page": 1}, {**always, "page": 2, "from": 50}]
+    always = {"method": "user.getrecenttracks", "format": "json", "api_key": KEY, "user": "ann", "limit": 200}
+    first, second = (call.args[1] for call in transport.call_args_list)
+    assert first == {**always, "page": 1, "to": 900}
+    assert second == {**always, "page": 2, "from": 50, "to": 900}
     assert pauses == [0.25, 0.25]
 
 
 def test_only_passing_failures_are_tried_again_with_longer_pauses():
-    transport = mock.Mock(side_effect=[(None, None), (429, "Slow down"), (200, "{}"), (403, "No"), *[(503, "Down")] * 3])
+    replies = [(None, None), (429, "Slow down"), (200, "{}"), (403, "No"), *[(503, "Down")] * 3]
+    transport = mock.Mock(side_effect=replies)
     rows, pauses = answers(Service(ENDPOINT, transport=transport), {}, {}, {})
     assert rows == [(200, "{}"), (403, "No"), (503, "Down")]
     assert pauses == [0.25, 0.5, 1.0, 0.25, 0.25, 0.5, 1.0]

@@ -103,8 +103,8 @@ def test_averages_round_half_up(spark):
 
 
 def test_track_shares_are_of_all_plays_and_ties_go_by_name(plays):
-    expected = [(1, "Intro", "Alder", 3, 300 / 11), (2, "Intro", "Birch", 2, 200 / 11), (3, "Tide", "Alder", 2, 200 / 11)]
-    assert_same_rows(charts.track_leaderboard(plays, limit=3), expected)
+    leaders = [(1, "Intro", "Alder", 3), (2, "Intro", "Birch", 2), (3, "Tide", "Alder", 2)]
+    assert_same_rows(charts.track_leaderboard(plays, limit=3), [(*row, 100 * row[3] / 11) for row in leaders])
 
 
 def test_leaderboards_follow_the_range(plays):

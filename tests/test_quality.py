@@ -8,7 +8,8 @@ BOOKS = [("a", "x", 1), ("a", "x", 1), ("a", "x", 1), ("a", None, 1), ("a", None
 
 def test_a_failing_or_impossible_test_does_not_stop_the_others(spark):
     books = made_up.table(spark, SCHEMA, BOOKS)
-    report = run_checks(books, not_null=["title", "missing", "copy"], unique={"book": ["title", "copy"], "lost": ["missing"]})
+    keys = {"book": ["title", "copy"], "lost": ["missing"]}
+    report = run_checks(books, not_null=["title", "missing", "copy"], unique=keys)
     assert rows_of(report) == [
         ("not_null", "copy", 7, 0, True),
         ("not_null", "missing", 7, None, False),

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from spinledger import schemas
+from spinledger.operators.scrobbles import flatten
 from spinledger.plans import scrobble_load
 from spinledger.plans.scrobble_load import LoadReport, load_scrobbles, merge_late_scrobbles, raw_scrobbles
 from spinledger.schemas import RAW_EXPORTS, RAW_SCROBBLES
@@ -29,7 +30,7 @@ def test_indented_arrays_and_lines_read_alike(spark, tmp_path):
     write_landed(from_arrays, str(tmp_path / "lines"))
 
     for read in (from_arrays, read_landed(spark, str(tmp_path / "lines"))):
-        assert rows_of(read.select("listener_id", "landed_at", "track.name", "track.artist.`#text`", "track.date.uts")) == [
+        assert rows_of(flatten(read).select("listener_id", "landed_at", "track_name", "artist_name", "uts")) == [
             (7, at("2025-04-01 08:00"), *fields)
             for fields in (("", "Çedar\n", "100"), ("Bare", None, "200"), ("Intro", "Alder", None))
         ]
@@ -95,7 +96,8 @@ def test_merging_recovers_late_plays_and_can_be_repeated(spark, warehouse):
     assert stored_times(warehouse) == [10, 20]
 
     for changes in (["inserted", "updated", "kept", "inserted"], ["kept"] * 4):
-        assert [row.change for row in merge_late_scrobbles(warehouse, late).orderBy("played_at_ts").collect()] == changes
+        merged = merge_late_scrobbles(warehouse, late).orderBy("played_at_ts")
+        assert [row.change for row in merged.collect()] == changes
         table = warehouse.read(RAW_SCROBBLES)
         assert ", ".join(map(" ".join, table.dtypes)) == schemas.SCROBBLES
         assert rows_of(table.select("played_at_ts", "album_name", "album_mbid", "url")) == [

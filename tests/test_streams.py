@@ -85,8 +85,9 @@ def test_only_scrobbles_that_first_land_late_are_set_aside(warehouse, inbox):
     second = batch(1, "2025-04-04 10:30", record(limit), record(limit - 1), record(limit + 1800))
     for rows in (first, second):
         arrive(activity.HOURLY_ACTIVITY, inbox, warehouse, rows)
-    assert rows_of(activity.hourly_activity(warehouse.current())) == [(at("2025-04-01 10:00"), 2, 1), (at("2031-01-01"), 1, 1)]
-    assert rows_of(warehouse.read(activity.LATE_SCROBBLES)) == [(1, limit - 1, "Alder", "Intro", at("2025-04-04 10:00"))]
+    hours, late = activity.hourly_activity(warehouse.current()), warehouse.read(activity.LATE_SCROBBLES)
+    assert rows_of(hours) == [(at("2025-04-01 10:00"), 2, 1), (at("2031-01-01"), 1, 1)]
+    assert rows_of(late) == [(1, limit - 1, "Alder", "Intro", at("2025-04-04 10:00"))]
 
 
 def test_each_newer_delivery_shows_at_once_and_an_older_one_never(warehouse, inbox):

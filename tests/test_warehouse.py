@@ -9,7 +9,7 @@ import pytest
 from spinledger.sources import scratch
 from spinledger.sources.warehouse import MissingTable, Warehouse
 from tests import made_up
-from tests.support import Stopped, files_under, rows_of, stopped_before_commit
+from tests.support import Stopped, rows_of, stopped_before_commit
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -76,6 +76,17 @@ def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
     assert all("/elsewhere/" in path for path in copy.inputFiles())
 
 
+def test_unused_folders_are_those_of_old_versions_and_stopped_jobs(spark, warehouse):
+    for number in range(3):
+        with warehouse.change() as change:
+            change.replace("t", made_up.table(spark, "month date, n int", [(JANUARY, number)]), partition_by="month")
+            change.append("log", spark.range(1))
+    with stopped_before_commit(), pytest.raises(Stopped), warehouse.change() as change:
+        change.append("log", spark.range(1))
+    unused = [folder.removeprefix(warehouse.root).partition("-")[0] for folder in warehouse.unused_folders(2)]
+    assert unused == ["/log/write=v4", "/t/write=v1"]
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     lasting = scratch.keep(spark.range(3))
     with scratch.Scratch(spark) as passing:
