@@ -1 +1 @@
-"""Models learned from listening history with MLlib."""
+"""Models learned from listening history."""

@@ -6,10 +6,12 @@ regression learns from those how recency and volume foretell silence.
 
 from datetime import date, timedelta
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.learning.models import Outcome, classifier_quality, report, store, train_classifier, with_probability
+from spinledger.learning.models import Outcome, classifier_quality, feature_vector, report, store
 from spinledger.operators.staging import count_plays, in_range
 from spinledger.sources.scratch import Scratch
 
@@ -18,6 +20,7 @@ SILENT_DAYS = 60
 
 # How many days before the real cut the training cuts lie. None looks past the real one.
 _TRAINING_CUTS = range(SILENT_DAYS, SILENT_DAYS + 300, 30)
+_PRIOR_WEIGHT = 0.01
 
 
 def _examples(plays: DataFrame, cut: date) -> DataFrame:
@@ -52,6 +55,23 @@ def _features() -> list[Column]:
     return [*map(F.log1p, counts), F.log1p(missed_days), F.col("idle_days") / ACTIVE_DAYS]
 
 
+def _train(examples: DataFrame, path: str) -> None:
+    """A faint prior for both outcomes keeps the fit defined, whatever the examples."""
+    features = _features()
+    observed = examples.select(feature_vector(features), F.col("lapsed").cast("double"), F.lit(1.0))
+    prior = examples.sparkSession.range(2, numPartitions=1).select(
+        feature_vector([F.lit(0)] * len(features)), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
+    )
+    estimator = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4, weightCol="weight", family="binomial")
+    estimator.fit(observed.union(prior).toDF("features", "label", "weight")).save(path)
+
+
+def _score(examples: DataFrame, path: str) -> DataFrame:
+    scored = LogisticRegressionModel.load(path).transform(examples.withColumn("features", feature_vector(_features())))
+    probability = vector_to_array(F.col("probability"))[1].alias("probability")
+    return scored.select("listener_id", "recent_plays", "idle_days", "lapsed", probability)
+
+
 def predict_lapses(plays: DataFrame, cut: date, folder: str) -> Outcome:
     """For each listener active before `cut`, the `probability` of no play in the 60 days from it.
 
@@ -59,8 +79,6 @@ def predict_lapses(plays: DataFrame, cut: date, folder: str) -> Outcome:
     """
     with Scratch(plays.sparkSession) as scratch:
         examples = scratch.keep(_examples(plays, cut))
-        train_classifier(examples.where("days_back > 0"), _features(), "lapsed", folder)
-        scored = with_probability(examples.where("days_back = 0"), _features(), folder)
-        answers = scored.select("listener_id", "recent_plays", "idle_days", "lapsed", "probability")
-        stored = store(answers, folder, "predictions")
-    return report(stored, folder, classifier_quality(stored, "lapsed"))
+        _train(examples.where("days_back > 0"), f"{folder}/classifier")
+        scored = store(_score(examples.where("days_back = 0"), f"{folder}/classifier"), folder, "predictions")
+    return report(scored, folder, classifier_quality(scored, "lapsed"))

@@ -1,19 +1,16 @@
-"""What the learning jobs share: their result, and a logistic regression that is saved and loaded again."""
+"""What the learning jobs share: their result, their folder of tables, and how quality is reported."""
 
 import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.sources.files import Files
 
-_PRIOR_WEIGHT = 0.01
-
 log = logging.getLogger(__name__)
 
 
@@ -43,27 +40,6 @@ def feature_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
 
 
-def train_classifier(examples: DataFrame, features: Sequence[Column], label: str, folder: str) -> None:
-    """Fit and save a logistic regression. A faint prior for both outcomes keeps it defined for any examples."""
-    weighted = examples.select(
-        feature_vector(features).alias("features"),
-        F.col(label).cast("double").alias("label"),
-        F.lit(1.0).alias("weight"),
-    )
-    prior = examples.sparkSession.range(0, 2, 1, 1).select(
-        feature_vector([F.lit(0)] * len(features)), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
-    )
-    estimator = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4, weightCol="weight", family="binomial")
-    estimator.fit(weighted.union(prior)).save(f"{folder}/classifier")
-
-
-def with_probability(rows: DataFrame, features: Sequence[Column], folder: str) -> DataFrame:
-    """`rows` with the `probability` that the saved classifier gives them."""
-    model = LogisticRegressionModel.load(f"{folder}/classifier")
-    scored = model.transform(rows.withColumn("features", feature_vector(features)))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
-
-
 def classifier_quality(scored: DataFrame, label: str) -> dict:
     """Rows, positives, and the area under the ROC curve, which is None without both outcomes.
 

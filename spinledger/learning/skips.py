@@ -1,67 +1,71 @@
 """How likely a listener is to skip a track.
 
-The model is a set of skip counts, per listener, artist, track, and listener and artist, and a logistic
-regression over the smoothed rates and the time of day.
+The probability is the overall skip rate plus one effect each for the listener, the artist, the two together
+and the track. Each effect is a group's mean of what the earlier ones left unexplained, shrunk towards zero
+by as much as the spread between groups looks like chance (empirical Bayes). Fitting takes only aggregates.
 """
 
-import math
+import json
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.learning.models import Outcome, classifier_quality, report, store, train_classifier, with_probability
+from spinledger.learning.models import Outcome, classifier_quality, report, store
 from spinledger.operators.joins import join_on
-from spinledger.plans.steps import side_by_side
 from spinledger.schemas import TRACK
-from spinledger.sources.scratch import Scratch
+from spinledger.sources.files import Files
 
-_GRAINS = {
+_GROUPS = {
     "listener": ("listener_id",),
     "artist": ("artist_name",),
-    "track": TRACK,
     "taste": ("listener_id", "artist_name"),
+    "track": TRACK,
 }
 
-# A rate is pulled towards the overall one as if by this many more starts.
-_SMOOTHING = 10
+# When the spread between groups is estimated, those well above this size all count about the same.
+_FULL_SAY_STARTS = 10
+_LEAST_PROBABILITY = 0.001
 
 
-def _count_skips(starts: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:
-    return starts.groupBy(*key).agg(F.count("*").alias(f"{name}_starts"), F.count_if("skipped").alias(f"{name}_skips"))
+def _with_effect(starts: DataFrame, name: str, groups: DataFrame, signal: float) -> DataFrame:
+    """Add a group's effect to `probability`. `signal` is the variance between groups over that of single starts."""
+    effect = signal * F.col("residual") / (signal * F.col("starts") + 1)
+    looked_up = join_on(starts, groups.select(*_GROUPS[name], effect.alias("effect")), _GROUPS[name], "left")
+    return looked_up.withColumn("probability", F.col("probability") + F.coalesce("effect", F.lit(0))).drop("effect")
 
 
-def _with_features(starts: DataFrame, folder: str, counted: bool) -> tuple[DataFrame, list[Column]]:
-    """Look up the saved counts. Starts that were `counted` leave themselves out, or they would see their label."""
-    spark = starts.sparkSession
-    all_starts, all_skips = spark.read.parquet(f"{folder}/overall").first()
-    overall = (all_skips + 1) / (all_starts + 2)
-    own_start, own_skip = (1, F.col("skipped").cast("int")) if counted else (0, 0)
-
-    angle = F.hour("played_at") * (2 * math.pi / 24)
-    features = [F.sin(angle), F.cos(angle)]
-    for name, key in _GRAINS.items():
-        starts = join_on(starts, spark.read.parquet(f"{folder}/{name}"), key, "left")
-        skips = F.coalesce(F.col(f"{name}_skips") - own_skip, F.lit(0))
-        total = F.coalesce(F.col(f"{name}_starts") - own_start, F.lit(0))
-        features.append((skips + _SMOOTHING * overall) / (total + _SMOOTHING) - overall)
-    return starts, features
+def _signal() -> Column:
+    """Aggregate over groups: how strongly two starts of the same group go together."""
+    weight = 1 / (F.col("starts") + _FULL_SAY_STARTS) ** 2
+    products, pairs = F.col("residual") ** 2 - F.col("squares"), F.col("starts") ** 2 - F.col("starts")
+    covariance = F.try_divide(F.sum(weight * products), F.sum(weight * pairs))
+    return F.greatest(F.try_divide(covariance * F.sum("starts"), F.sum("squares")), F.lit(0.0))
 
 
 def train(starts: DataFrame, folder: str) -> None:
-    """Learn from timed `exports.track_starts` and save the model to a new folder."""
-    counts = {name: _count_skips(starts, name, key) for name, key in {"overall": (), **_GRAINS}.items()}
-    side_by_side(starts.sparkSession, *(partial(store, rows, folder, name) for name, rows in counts.items()))
-    examples, features = _with_features(starts, folder, counted=True)
-    with Scratch(starts.sparkSession) as scratch:
-        train_classifier(scratch.keep(examples), features, "skipped", folder)
+    """Learn from `exports.track_starts` and save the model to a new folder."""
+    overall = starts.agg((F.count_if("skipped") + 1) / (F.count("*") + 2)).first()[0]
+    fitted, signals = starts.withColumn("probability", F.lit(overall)), {}
+    residual = F.col("skipped").cast("double") - F.col("probability")
+    sums = [F.count("*").alias("starts"), F.sum(residual).alias("residual"), F.sum(residual**2).alias("squares")]
+    for name, key in _GROUPS.items():
+        groups = store(fitted.groupBy(*key).agg(*sums), folder, name)
+        signals[name] = groups.agg(_signal()).first()[0]
+        fitted = _with_effect(fitted, name, groups, signals[name])
+    model = json.dumps({"overall": overall, "signals": signals})
+    Files(starts.sparkSession, folder).create_text(f"{folder}/model.json", model)
 
 
 def score(starts: DataFrame, folder: str) -> DataFrame:
-    """Timed starts with the `probability` of a skip. Unseen listeners and tracks get the overall rate."""
-    rows, features = _with_features(starts, folder, counted=False)
-    return with_probability(rows, features, folder).select(*starts.columns, "probability")
+    """Starts with the saved model's `probability` of a skip. Unseen listeners and tracks have no effect."""
+    spark = starts.sparkSession
+    model = json.loads(Files(spark, folder).read_text(f"{folder}/model.json"))
+    scored = starts.withColumn("probability", F.lit(model["overall"]))
+    for name, signal in model["signals"].items():
+        scored = _with_effect(scored, name, spark.read.parquet(f"{folder}/{name}"), signal)
+    bounded = F.least(F.greatest("probability", F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
+    return scored.withColumn("probability", bounded)
 
 
 def predict_skips(starts: DataFrame, cut: date, folder: str) -> Outcome:

@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has more generated stages than the default cache holds, and streams and iterations reuse theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression takes longer than building the plans does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
