@@ -137,7 +137,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in what has arrived in an inbox and end, or keep watching it."""
     job, warehouse = STREAMS[args.name], Warehouse(spark, args.warehouse)
     if args.every:
-        job.start(args.inbox, warehouse, processingTime=args.every).awaitTermination()
+        job.watch(args.inbox, warehouse, args.every).awaitTermination()
     else:
         job.catch_up(args.inbox, warehouse)
 

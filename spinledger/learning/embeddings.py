@@ -26,6 +26,13 @@ def _dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
 
+def _unit(vector: str) -> Column:
+    def scaled(squares: Column) -> Column:
+        return F.transform(vector, lambda x: F.when(squares > 0, x / F.sqrt(squares)).otherwise(x).cast("float"))
+
+    return F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x.cast("double") * x, scaled)
+
+
 def _numbered_tracks(scrobbles: DataFrame, keep: Keep) -> DataFrame:
     """Tracks with a positive `id`, and a negative `artist_id` that the tracks of one artist share."""
     tracks = number_all(count_plays(scrobbles.where(has_text(*TRACK)), *TRACK), TRACK, "id", keep)
@@ -63,9 +70,7 @@ def learn_embeddings(scrobbles: DataFrame, folder: str, dimensions: int = DIMENS
             estimator.setUserCol("track").setItemCol("context").setRatingCol("strength")
             estimator.setNumBlocks(spark.sparkContext.defaultParallelism)
             vectors = tracks.join(estimator.fit(scratch.keep(_contexts(steps, tracks))).userFactors, "id")
-        unit = F.transform("features", lambda x: F.coalesce(F.try_divide(x, F.col("length")), F.lit(0)).cast("float"))
-        measured = vectors.withColumn("length", F.sqrt(_dot("features", "features")))
-        return store(measured.select(*TRACK, "play_count", unit.alias("embedding")), folder, "embeddings")
+        return store(vectors.select(*TRACK, "play_count", _unit("features").alias("embedding")), folder, "embeddings")
 
 
 def nearest_tracks(embeddings: DataFrame, queue: list[tuple[str, str]], count: int = 10) -> DataFrame:

@@ -24,9 +24,18 @@ def _in_every_month(rows: DataFrame, counted: DataFrame) -> DataFrame:
     return rows.withColumn("months", months.scalar()).select(*rows.columns, F.explode("months").alias("month"))
 
 
+def _histories(counted: DataFrame) -> DataFrame:
+    return panels.artist_histories(panels.monthly_artists(counted))
+
+
+def _racers(counted: DataFrame, artists: int) -> DataFrame:
+    """The histories of the most played artists. Plays without an artist don't compete."""
+    return top(_histories(counted.where(F.col("artist_name").isNotNull())), artists, "play_count", ["artist_name"])
+
+
 def kpis(plays: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """One row with the six headline figures and the first and last day."""
-    return panels.kpis(_counted(plays, start, end))
+    return panels.kpis(panels.kpi_facts(_counted(plays, start, end)))
 
 
 def artist_leaderboard(
@@ -74,8 +83,9 @@ def weekday_hour_matrix(plays: DataFrame, start: date | None = None, end: date |
 def artist_trend(
     plays: DataFrame, start: date | None = None, end: date | None = None, artists: int = panels.TREND_ARTISTS.default
 ) -> DataFrame:
-    """Monthly plays of the most played artists. Months in which an artist was silent are absent."""
-    points = panels.trend_leaders(_counted(plays, start, end), artists).select("artist_name", F.inline("history"))
+    """Monthly plays of the most played artists, without gaps filled. The null artist takes a place but no rows."""
+    leaders = top(_histories(_counted(plays, start, end)), artists, "play_count", ["artist_name"])
+    points = leaders.where(F.col("artist_name").isNotNull()).select("artist_name", F.inline("history"))
     return points.select("month", "artist_name", "play_count").orderBy("month", "artist_name")
 
 
@@ -83,7 +93,7 @@ def cumulative_plays(plays: DataFrame, start: date | None = None, end: date | No
     """Every artist's running total in every month in which anything was played. The null artist stays at 0."""
     counted = _counted(plays, start, end)
     total = F.when(F.col("artist_name").isNull(), 0).otherwise(panels.plays_through(F.col("history"), F.col("month")))
-    grid = _in_every_month(panels.artist_histories(counted), counted)
+    grid = _in_every_month(_histories(counted), counted)
     return grid.select("month", "artist_name", total.alias("cumulative_plays"))
 
 
@@ -92,7 +102,7 @@ def artist_race(
 ) -> DataFrame:
     """Month by month standings of the artists who lead at the end. They are chosen before gaps are filled."""
     counted = _counted(plays, start, end)
-    standings = _in_every_month(panels.race_leaders(counted, artists), counted).select(
+    standings = _in_every_month(_racers(counted, artists), counted).select(
         "month", "artist_name", panels.plays_through(F.col("history"), F.col("month")).alias("cumulative_plays")
     )
     return top(standings, artists, "cumulative_plays", ["artist_name"], per=["month"]).orderBy("month", "position")
@@ -103,5 +113,5 @@ def race_frames(
 ) -> DataFrame:
     """`artist_race` as one animation frame per month, with the largest total for scaling the axis."""
     counted = _counted(plays, start, end)
-    field = panels.race_leaders(counted, artists).agg(panels.race_field()).where(F.size("field") > 0)
+    field = _racers(counted, artists).agg(panels.race_field()).where(F.size("field") > 0)
     return panels.race_frames(_in_every_month(field, counted)).orderBy("month_label")

@@ -1,31 +1,29 @@
 """Every dashboard panel for a whole table of requests at once.
 
-A request names a listener and a date range. Requests that agree on both share a *scope*, which is worked
-out once and handed to each of them at the end.
+A request names a listener and a date range. Requests that agree on both share a scope, which is worked out
+once and handed to each of them at the end.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import day_name, day_no, month_start
-from spinledger.operators import panels
+from spinledger.operators import panels, ranges
 from spinledger.operators.joins import join_on
+from spinledger.operators.panels import TRACK_NAMES
+from spinledger.operators.ranges import SCOPE
 from spinledger.operators.staging import count_plays, timed
 from spinledger.sources.scratch import Keep
 
-SCOPE = ("listener_id", "first_day", "last_day")
+# Listeners with more requests than this are answered by families of ranges.
+MUCH_VIEWED = 100
 
 # Day numbers beyond any date, for requests without a complete range.
 _OPEN_START, _OPEN_END = -(2**31), 2**31 - 1
 
-# The calendar is dealt into stripes. Plays meet scopes by listener and stripe, so a busy listener is spread
-# over many tasks and a short range is compared only with the plays near it.
-_STRIPE_DAYS = 30
-_STRIPES = 24
-
 
 def date_bounds(plays: DataFrame, listeners: DataFrame) -> DataFrame:
     """Each listener's first and last day with plays, which bound the date picker; null without plays."""
@@ -45,99 +43,101 @@ def _with_scope(requests: DataFrame) -> DataFrame:
     )
 
 
-def _period(day: Column) -> Column:
-    return F.floor(day / _STRIPE_DAYS)
-
-
-def _covered_plays(plays: DataFrame, requests: DataFrame, *details: str) -> DataFrame:
-    """Counted plays per scope, date and `details`."""
-    first, last = _period(F.col("first_day")), _period(F.col("last_day"))
-    scopes = (
-        requests.select(*SCOPE)
-        .where(F.col("first_day") <= F.col("last_day"))
-        .distinct()
-        .withColumn("period", F.explode(F.sequence(first, F.least(last, first + _STRIPES - 1))))
-        .select(*SCOPE, F.pmod("period", F.lit(_STRIPES)).alias("stripe"))
-    )
-    day = F.unix_date("played_date")
-    hourly = timed(plays).withColumn("hour_of_day", F.hour("played_at"))
-    return (
-        count_plays(hourly, "listener_id", "played_date", *details)
-        .withColumn("stripe", F.pmod(_period(day), F.lit(_STRIPES)))
-        .transform(join_on, scopes, ["listener_id", "stripe"])
-        .where(day.between(F.col("first_day"), F.col("last_day")))
-        .select(*SCOPE, "played_date", *details, "play_count")
-    )
-
-
-@dataclass(frozen=True)
 class Dashboard:
-    """The panels of all requests. `covered(*details)` gives the counted plays per scope, date and details."""
+    """The panels of all `requests`. With `share`, what several panels need is computed and kept once."""
 
-    requests: DataFrame
-    covered: Callable[..., DataFrame]
-
-    @classmethod
-    def of(cls, plays: DataFrame, requests: DataFrame) -> "Dashboard":
-        """Lazy panels, each of which reads just the columns it needs."""
-        scoped = _with_scope(requests)
-        return cls(scoped, lambda *details: _covered_plays(plays, scoped, *details))
-
-    def shared(self, keep: Keep) -> "Dashboard":
-        """For answering all panels: match plays with requests once, in full detail, and `keep` the result."""
-        detailed = keep(self.covered("hour_of_day", *panels.TRACK_NAMES))
-        return Dashboard(self.requests, lambda *_: detailed)
+    def __init__(self, plays: DataFrame, requests: DataFrame, keep: Keep, share: bool = False):
+        self._plays = timed(plays).withColumn("hour_of_day", F.hour("played_at"))
+        self._requests = _with_scope(requests)
+        self._scopes = self._requests.select(*SCOPE).where(F.col("first_day") <= F.col("last_day")).distinct()
+        self._keep = keep
+        self._shared = keep if share else lambda rows: rows
 
     def kpis(self) -> DataFrame:
         """One row per request with the six headline figures; zero counts and null averages without plays."""
-        figures = panels.kpis(self.covered(*panels.TRACK_NAMES), SCOPE)
-        answered = join_on(self.requests, figures, SCOPE, "left").fillna(0, list(panels.KPI_COUNTS))
-        return answered.select("request_id", *panels.KPI_COUNTS, *panels.KPI_AVERAGES)
-
-    def top_artists(self, limit: int = panels.TOP_ARTISTS) -> DataFrame:
+        ordinary, much_viewed = self._scopes_by_demand
+        tracks = self._daily(*TRACK_NAMES)
+        facts = panels.kpi_facts(ranges.within(tracks, ordinary), SCOPE)
+        if much_viewed is not None:
+            names = much_viewed.distinct_counts(tracks, panels.DISTINCT_NAMES)
+            for more in (names, ranges.within(self._daily(), much_viewed.scopes)):
+                facts = facts.unionByName(more, allowMissingColumns=True)
+        answered = join_on(self._requests, panels.kpis(facts, SCOPE), SCOPE, "left")
+        return answered.fillna(0, panels.KPI_COUNTS).select("request_id", *panels.KPI_COUNTS, *panels.KPI_AVERAGES)
+
+    def top_artists(self) -> DataFrame:
         """Each request's most played artists."""
-        ranked = panels.most_played(self.covered("artist_name"), ["artist_name"], limit, SCOPE)
-        return self._answer(ranked).select("request_id", "position", "artist_name", "play_count")
+        return self._answer(self._top_artists).select("request_id", "position", "artist_name", "play_count")
 
-    def top_tracks(self, limit: int = panels.TOP_TRACKS) -> DataFrame:
+    def top_tracks(self) -> DataFrame:
         """Each request's most played tracks, with their percentage of all its plays."""
-        ranked = panels.most_played(self.covered(*panels.TRACK_NAMES), panels.TRACK_NAMES, limit, SCOPE)
-        totals = panels.sum_plays(self.covered(), *SCOPE).withColumnRenamed("play_count", "total_plays")
-        return self._answer(ranked.join(totals, list(SCOPE))).select(
-            "request_id", "position", *panels.TRACK_NAMES, "play_count", panels.share_of(F.col("total_plays"))
-        )
+        totals = panels.sum_plays(self._days, *SCOPE).withColumnRenamed("play_count", "total_plays")
+        ranked = self._most_played(TRACK_NAMES, panels.TOP_TRACKS).join(totals, list(SCOPE))
+        share = panels.share_of(F.col("total_plays"))
+        return self._answer(ranked).select("request_id", "position", *TRACK_NAMES, "play_count", share)
 
     def daily_activity(self) -> DataFrame:
         """Each request's plays per day, without the silent days."""
-        days = panels.sum_plays(self.covered(), *SCOPE, "played_date")
         weekday = day_name(day_no("played_date")).alias("day_of_week")
-        return self._answer(days).select("request_id", "played_date", "play_count", weekday)
+        return self._answer(self._days).select("request_id", "played_date", "play_count", weekday)
 
     def heatmap(self) -> DataFrame:
         """Seven rows per request, one per weekday, with a column for each clock hour."""
-        cells = panels.hours_by_weekday(self.covered("hour_of_day"), SCOPE)
-        grid = self.requests.select("*", panels.every_weekday())
+        cells = panels.hours_by_weekday(ranges.within(self._daily("hour_of_day"), self._scopes), SCOPE)
+        grid = self._requests.select("*", panels.every_weekday())
         return panels.heatmap(join_on(grid, cells, [*SCOPE, "day_no"], "left"), "request_id")
 
     def artist_trend(self) -> DataFrame:
         """Monthly plays of each request's `trend_n` most played artists."""
-        leaders = panels.trend_leaders(self.covered("artist_name"), panels.TREND_ARTISTS.most, SCOPE)
-        return (
-            self._answer(leaders)
-            .where(F.col("position") <= F.col("trend_n"))
-            .select("request_id", "artist_name", F.inline("history"))
-            .select("request_id", "month", "artist_name", "play_count")
-        )
+        monthly = self._answer(self._leaders_by_month).where(F.col("position") <= F.col("trend_n"))
+        return monthly.select("request_id", "month", "artist_name", "play_count")
 
     def race_frames(self) -> DataFrame:
         """For every month with plays, the running totals of each request's `race_n` most played artists."""
-        leaders = panels.race_leaders(self.covered("artist_name"), panels.RACE_ARTISTS.most, SCOPE)
-        fields = leaders.groupBy(*SCOPE).agg(panels.race_field())
-        months = self.covered().groupBy(*SCOPE).agg(F.collect_set(month_start("played_date")).alias("months"))
+        # A scope has few leaders and months, so one shuffle by scope can serve both aggregates and the join.
+        histories = panels.artist_histories(self._leaders_by_month.repartition(*SCOPE), [*SCOPE, "position"])
+        fields = histories.groupBy(*SCOPE).agg(panels.race_field())
+        months = self._days.groupBy(*SCOPE).agg(F.collect_set(month_start("played_date")).alias("months"))
         races = self._answer(fields.join(months, list(SCOPE))).select(
             "request_id", F.slice("field", 1, F.col("race_n")).alias("field"), F.explode("months").alias("month")
         )
         return panels.race_frames(races, "request_id")
 
+    def _daily(self, *details: str) -> DataFrame:
+        return count_plays(self._plays, "listener_id", "played_date", *details)
+
     def _answer(self, per_scope: DataFrame) -> DataFrame:
-        return join_on(self.requests, per_scope, SCOPE)
+        return join_on(self._requests, per_scope, SCOPE)
+
+    def _most_played(self, names: Sequence[str], limit: int) -> DataFrame:
+        ordinary, much_viewed = self._scopes_by_demand
+        daily = self._daily(*names)
+        counted = ranges.within(daily, ordinary).drop("played_date")
+        if much_viewed is not None:
+            counted = counted.unionByName(much_viewed.contenders(daily, names, limit))
+        return panels.most_played(counted, names, limit, SCOPE)
+
+    @cached_property
+    def _scopes_by_demand(self) -> tuple[DataFrame, ranges.Families | None]:
+        """The scopes of ordinary listeners, and those of much viewed ones if there are any."""
+        listeners = self._requests.groupBy("listener_id").count().where(F.col("count") > MUCH_VIEWED)
+        if listeners.isEmpty():
+            return self._scopes, None
+        theirs = join_on(self._scopes, listeners, ["listener_id"], "left_semi")
+        return join_on(self._scopes, listeners, ["listener_id"], "left_anti"), ranges.Families(theirs, self._keep)
+
+    @cached_property
+    def _days(self) -> DataFrame:
+        return self._shared(ranges.within(self._daily(), self._scopes))
+
+    @cached_property
+    def _top_artists(self) -> DataFrame:
+        return self._shared(self._most_played(["artist_name"], panels.TOP_ARTISTS))
+
+    @cached_property
+    def _leaders_by_month(self) -> DataFrame:
+        """Enough named artists for any trend or race. The null artist can take a place in the trend only."""
+        places = max(panels.TREND_ARTISTS.most, panels.RACE_ARTISTS.most + 1)
+        leaders = self._top_artists.where((F.col("position") <= places) & F.col("artist_name").isNotNull())
+        days = ranges.of_names(self._daily("artist_name"), leaders.drop("play_count"), ["artist_name"])
+        return self._shared(panels.monthly_artists(days, [*SCOPE, "position"]))

@@ -65,6 +65,8 @@ def plays_on_same_days(plays: DataFrame, new_plays: DataFrame) -> DataFrame:
 def upsert_listening(mart: DataFrame, key: Sequence[str], new_plays: DataFrame, same_days: DataFrame) -> DataFrame:
     """The artist or track mart as a rebuild would give it after `new_plays`, which are all timed.
 
+    A last column, `change`, says whether each row was `inserted`, `updated` or `kept`.
+
     Listening days don't add up, because a day may have old and new plays. `same_days` holds both kinds for
     the days in question, so a day is new to a group exactly when all its plays there are new.
     """
@@ -81,14 +83,18 @@ def upsert_listening(mart: DataFrame, key: Sequence[str], new_plays: DataFrame,
         .where(F.col("play_count") > 0)
         .withColumn("days_listened", (F.col("play_count") == F.col("old_and_new")).cast("long"))
     )
+    gains = per_day.select(*mart.columns, F.lit(True).alias("is_new"))
+    change = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated").otherwise("kept")
     return (
-        mart.unionByName(per_day.select(*mart.columns))
+        mart.withColumn("is_new", F.lit(False))
+        .unionByName(gains)
         .groupBy(*key)
         .agg(
             F.sum("play_count").alias("play_count"),
             F.sum("days_listened").alias("days_listened"),
             F.min("first_listened").alias("first_listened"),
             F.max("last_listened").alias("last_listened"),
+            change.alias("change"),
         )
     )
 
@@ -97,11 +103,3 @@ def upsert_daily(mart: DataFrame, new_plays: DataFrame) -> DataFrame:
     """The daily mart as a rebuild would give it after `new_plays`."""
     days = mart.select(*DAY_KEY, "play_count").unionByName(new_plays.select(*DAY_KEY, F.lit(1).alias("play_count")))
     return _with_calendar(days.groupBy(*DAY_KEY).agg(F.sum("play_count").alias("play_count")))
-
-
-def with_change(after: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A mart with a `change` column that says whether an upsert inserted, updated or kept each row."""
-    earlier = F.col("earlier_plays")
-    change = F.when(earlier.isNull(), "inserted").when(earlier < F.col("play_count"), "updated").otherwise("kept")
-    compared = join_on(after, before.select(*key, F.col("play_count").alias("earlier_plays")), key, "left")
-    return compared.select(*after.columns, change.alias("change"))

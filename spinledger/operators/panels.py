@@ -16,6 +16,7 @@ from spinledger.operators.ranking import top
 TOP_ARTISTS = 20
 TOP_TRACKS = 50
 TRACK_NAMES = ("track_name", "artist_name")
+DISTINCT_NAMES = {"artist_name": "unique_artists", "track_name": "unique_tracks"}
 KPI_COUNTS = ("total_plays", "unique_artists", "unique_tracks", "active_days")
 KPI_AVERAGES = ("avg_per_day", "avg_per_month")
 HOUR_COLUMNS = tuple(f"h{hour:02d}" for hour in range(24))
@@ -42,28 +43,34 @@ def sum_plays(counted: DataFrame, *keys: Column | str) -> DataFrame:
     return counted.groupBy(*keys).agg(F.sum("play_count").alias("play_count"))
 
 
-def kpis(counted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The six headline figures and the date bounds. Titles count whatever their artist.
+def kpi_facts(counted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per date with its plays, and one per distinct artist and title that adds 1 to their count.
 
-    The averages divide by the days and months that have plays. Grouping sets list the distinct artists, titles
-    and dates from three copies of each row, where separate distinct counts would make five.
+    Grouping sets need three copies of each row for this, where separate distinct counts would make five.
     """
-    listed = ("artist_name", "track_name", "played_date")
-    plays = F.coalesce(F.sum(F.when(F.col("played_date").isNotNull(), F.col("play_count"))), F.lit(0))
-    days, months = F.count("played_date"), F.count_distinct(month_start("played_date"))
+    listed = ("played_date", *DISTINCT_NAMES)
+    ones = [F.col(column).isNotNull().cast("long").alias(name) for column, name in DISTINCT_NAMES.items()]
     return (
         counted.groupingSets([(*per, column) for column in listed], *per, *listed)
         .agg(F.sum("play_count").alias("play_count"))
-        .groupBy(*per)
-        .agg(
-            plays.alias("total_plays"),
-            F.count("artist_name").alias("unique_artists"),
-            F.count("track_name").alias("unique_tracks"),
-            days.alias("active_days"),
-            F.round(F.try_divide(plays, days), 1).alias("avg_per_day"),
-            F.round(F.try_divide(plays, months), 1).alias("avg_per_month"),
-            *date_bound_measures(),
-        )
+        .select(*per, "played_date", "play_count", *ones)
+    )
+
+
+def kpis(facts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """From `kpi_facts`, the six headline figures and the date bounds.
+
+    Titles count whatever their artist. The averages divide by the days and months that have plays.
+    """
+    plays = F.coalesce(F.sum(F.when(F.col("played_date").isNotNull(), F.col("play_count"))), F.lit(0))
+    days, months = F.count("played_date"), F.count_distinct(month_start("played_date"))
+    return facts.groupBy(*per).agg(
+        plays.alias("total_plays"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in DISTINCT_NAMES.values()),
+        days.alias("active_days"),
+        F.round(F.try_divide(plays, days), 1).alias("avg_per_day"),
+        F.round(F.try_divide(plays, months), 1).alias("avg_per_month"),
+        *date_bound_measures(),
     )
 
 
@@ -99,27 +106,20 @@ def heatmap(grid: DataFrame, *carried: str) -> DataFrame:
     return grid.fillna(0, list(HOUR_COLUMNS)).select(*carried, F.col("day_no").cast("long"), weekday, *HOUR_COLUMNS)
 
 
-def artist_histories(counted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Each artist's `play_count`, and as `history` one (month, play_count) entry per month with plays."""
-    monthly = sum_plays(counted, *per, "artist_name", month_start("played_date").alias("month"))
+def monthly_artists(counted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Plays per artist and `month`."""
+    return sum_plays(counted, *per, "artist_name", month_start("played_date").alias("month"))
+
+
+def artist_histories(monthly: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """From `monthly_artists`, each artist's `play_count` and a `history` of (month, play_count) entries."""
     return monthly.groupBy(*per, "artist_name").agg(
         F.collect_list(F.struct("month", "play_count")).alias("history"), F.sum("play_count").alias("play_count")
     )
 
 
-def trend_leaders(counted: DataFrame, limit: int, per: Sequence[str] = ()) -> DataFrame:
-    """The histories of the most played artists. Plays without an artist can take a place but draw no line."""
-    ranked = top(artist_histories(counted, per), limit, "play_count", ["artist_name"], per)
-    return ranked.where(F.col("artist_name").isNotNull())
-
-
-def race_leaders(counted: DataFrame, limit: int, per: Sequence[str] = ()) -> DataFrame:
-    """The histories of the most played artists. Plays without an artist don't compete."""
-    return trend_leaders(counted.where(F.col("artist_name").isNotNull()), limit, per)
-
-
 def race_field() -> Column:
-    """Aggregate over `race_leaders`: all of them in one array, best first."""
+    """Aggregate over the histories of a few leaders with a `position`: all of them in one array, best first."""
     entries = F.collect_list(F.struct("position", "artist_name", "play_count", "history"))
     return F.sort_array(entries).alias("field")
 

@@ -119,5 +119,5 @@ def merge_late_scrobbles(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
             lambda: append_unseen(change, REJECTED_RECORDS, malformed, BATCH),
         )
         written = change.read(RAW_SCROBBLES)
-        change.drop_column(RAW_SCROBBLES, "change")
+        change.hide_column(RAW_SCROBBLES, "change")
     return written

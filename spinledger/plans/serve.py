@@ -39,7 +39,7 @@ def serve_dashboard(snapshot: Snapshot, requests: DataFrame, output: Warehouse)
     if requests.count() <= FEW_REQUESTS:
         plays = plays.join(F.broadcast(listeners), "listener_id", "left_semi")
     with Scratch(output.spark) as scratch, output.change() as change:
-        dashboard = Dashboard.of(plays, requests).shared(scratch.keep)
+        dashboard = Dashboard(plays, requests, scratch.keep, share=True)
         results = {name: panel(dashboard) for name, (panel, _) in PANELS.items()}
         results[DATE_BOUNDS] = date_bounds(plays, listeners)
         side_by_side(output.spark, *(partial(change.replace, name, rows) for name, rows in results.items()))

@@ -8,6 +8,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from spinledger.functions.clock import HOME_ZONE
 from spinledger.operators import marts
@@ -39,6 +40,7 @@ MODELS = (STAGED_PLAYS, *MARTS)
 _EXPORT_SOURCES = (RAW_EXPORTS, INCOMING_EXPORTS)
 _SOURCES = (RAW_SCROBBLES, *_EXPORT_SOURCES)
 _SETTINGS_NOTE = "model_settings"
+_CHANGE = StructField("change", StringType())
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,11 @@ def listener_rows(version: Version, name: str, listener_id: int) -> DataFrame:
     return rows.orderBy(F.desc_nulls_last(mart.shown_by), *map(F.asc_nulls_last, mart.key))
 
 
+def with_last_change(version: Version, name: str) -> DataFrame:
+    """The artist or track mart with the `change` that its last upsert made to each row; `kept` after a build."""
+    return version.read_with(name, _CHANGE).fillna({_CHANGE.name: "kept"})
+
+
 def stale_models(version: Version, names: Collection[str] = MODELS) -> list[str]:
     """The tables among `names` that are missing or lag behind the raw tables."""
     tables = [name for name in MODELS if name in names and name not in ModelSettings.of(version).views]
@@ -189,6 +196,7 @@ def _write(change: Change, name: str, rows: DataFrame) -> None:
     else:
         # Sorted files let a lookup by listener skip nearly all Parquet pages.
         change.replace(name, rows.sortWithinPartitions("listener_id"))
+        change.hide_column(name, _CHANGE.name)
     change.mark_built_from(name, *_SOURCES)
 
 

@@ -10,10 +10,11 @@ from spinledger.plans import publish, serve, transform
 from spinledger.queries.inputs import empty_warehouse, stored_plays, stored_warehouse
 from spinledger.schemas import STAGED_PLAYS
 from spinledger.sources.dataset import Dataset
+from spinledger.sources.scratch import keep
 
 
 def _dashboard(spark: SparkSession, folder: str) -> Dashboard:
-    return Dashboard.of(stored_plays(spark, folder), Dataset(spark, folder).read("dashboard_requests"))
+    return Dashboard(stored_plays(spark, folder), Dataset(spark, folder).read("dashboard_requests"), keep)
 
 
 def serve_dashboard(spark: SparkSession, folder: str) -> DataFrame:

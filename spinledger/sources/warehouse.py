@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from spinledger.sources.dataset import no_rows
 from spinledger.sources.files import Files
@@ -74,6 +74,10 @@ class Version:
         """The rows of a table that lie outside the folders `seen` earlier."""
         return self._scan(name, sorted(set(self.folders(name)) - set(seen)))
 
+    def read_with(self, name: str, hidden: StructField) -> DataFrame:
+        """A table's rows with one more column, which is null where the files lack it."""
+        return self._scan(name, self.folders(name), hidden)
+
     def is_current(self, name: str, source: str) -> bool:
         """Whether table `name` was built from exactly the rows that `source` has now."""
         return name in self and self.tables[name].built_from.get(source) == self.folders(source)
@@ -85,9 +89,9 @@ class Version:
             return None
         return self.read_beyond(source, seen)
 
-    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, name: str, folders: Sequence[str], *hidden: StructField) -> DataFrame:
         table = self.tables[name]
-        schema = StructType.fromJson(table.schema)
+        schema = StructType([*StructType.fromJson(table.schema), *hidden])
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.format(table.file_format).schema(schema).options(**_READ_OPTIONS[table.file_format])
@@ -127,8 +131,8 @@ class Change(Version):
         untouched = [folder for folder in self.folders(name) if folder.rpartition("=")[2] not in replaced]
         self._set(name, folders=untouched + self._write(name, self.tables[name], rows))
 
-    def drop_column(self, name: str, column: str) -> None:
-        """Stop reading a column. The files keep it."""
+    def hide_column(self, name: str, column: str) -> None:
+        """Take a column out of a table's schema. The files keep it, and `read_with` can still get at it."""
         others = [other for other in StructType.fromJson(self.tables[name].schema) if other.name != column]
         self._set(name, schema=StructType(others).jsonValue())
 

@@ -28,7 +28,11 @@ def _load_batches(change: Change, landed: DataFrame) -> None:
 
 # Loads each landed batch past its listener's watermark, then brings the staged table and the marts up to date.
 INCREMENTAL_REFRESH = StreamJob(
-    "incremental_refresh", schemas.LANDED_SCROBBLES, store=_load_batches, settle=transform.refresh_models
+    "incremental_refresh",
+    schemas.LANDED_SCROBBLES,
+    store=_load_batches,
+    settle=transform.refresh_models,
+    settle_every=1,
 )
 
 

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,8 +33,8 @@ class StreamJob:
     """A stream over rows of `schema`.
 
     `track` is the streaming query, run in update mode. `store` writes what one trigger put out, at a cost
-    that follows the trigger's size. `settle` does the work that costs as much as a whole table, and
-    therefore runs only now and then.
+    that follows the trigger's size. `settle` does the work that costs as much as a whole table: at the end
+    of a run that ends, and after every `settle_every` triggers of one that doesn't.
     """
 
     name: str
@@ -41,27 +42,21 @@ class StreamJob:
     store: Callable[[Change, DataFrame], None]
     track: Callable[[DataFrame], DataFrame] = lambda rows: rows
     settle: Callable[[Warehouse], None] = lambda warehouse: None
+    settle_every: int = 10
 
-    def start(self, inbox: str, warehouse: Warehouse, settle_every: int = 10, **trigger) -> StreamingQuery:
-        """Start or resume the stream. `trigger` takes the arguments of `DataStreamWriter.trigger`.
-
-        Triggers have no size limit, so the files of one `deliver` call always share a trigger.
-        """
-        spark = warehouse.spark
+    def watch(self, inbox: str, warehouse: Warehouse, interval: str) -> StreamingQuery:
+        """Start or resume the stream and leave it running, with a trigger every `interval`."""
 
         def on_trigger(rows: DataFrame, number: int) -> None:
             self._commit(warehouse, rows, number)
-            if (number + 1) % settle_every == 0:
+            if (number + 1) % self.settle_every == 0:
                 self.settle(warehouse)
 
-        arriving = spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(inbox)
-        writer = self.track(arriving).writeStream.outputMode("update").foreachBatch(on_trigger).trigger(**trigger)
-        with _defaults(spark, _STATE_DEFAULTS):
-            return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}").start()
+        return self._start(inbox, warehouse, on_trigger, processingTime=interval)
 
     def take_in(self, inbox: str, warehouse: Warehouse) -> None:
         """Process what has arrived since the last checkpoint, then stop."""
-        self.start(inbox, warehouse, availableNow=True).awaitTermination()
+        self._start(inbox, warehouse, partial(self._commit, warehouse), availableNow=True).awaitTermination()
 
     def catch_up(self, inbox: str, warehouse: Warehouse) -> None:
         """Take in what has arrived, settle the tables and end."""
@@ -78,6 +73,14 @@ class StreamJob:
             self.take_in(inbox, warehouse)
         self.settle(warehouse)
 
+    def _start(self, inbox: str, warehouse: Warehouse, on_trigger: Callable, **trigger) -> StreamingQuery:
+        """Triggers have no size limit, so the files of one `deliver` call always share a trigger."""
+        spark = warehouse.spark
+        arriving = spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(inbox)
+        writer = self.track(arriving).writeStream.outputMode("update").foreachBatch(on_trigger).trigger(**trigger)
+        with _defaults(spark, _STATE_DEFAULTS):
+            return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}").start()
+
     def _commit(self, warehouse: Warehouse, rows: DataFrame, number: int) -> None:
         note = f"last_trigger_of_{self.name}"
         with warehouse.change() as change:

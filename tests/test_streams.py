@@ -1,3 +1,4 @@
+import dataclasses
 import random
 from collections import defaultdict
 
@@ -6,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from spinledger import schemas
 from spinledger.plans.export_load import REJECTED_DELIVERIES, raw_exports
+from spinledger.plans.transform import stale_models
 from spinledger.queries import streams_sql
 from spinledger.queries.inputs import stored_warehouse
 from spinledger.sources.files import Files
@@ -46,6 +48,14 @@ def inbox(tmp_path):
     return str(tmp_path / "inbox")
 
 
+@pytest.fixture
+def send(spark, inbox):
+    def send_batch(*times):
+        deliver(made_up.table(spark, schemas.LANDED_SCROBBLES, batch(1, "2025-04-01", *map(record, times))), inbox)
+
+    return send_batch
+
+
 def arrive(job, inbox, warehouse, rows):
     deliver(made_up.table(warehouse.spark, job.schema, rows), inbox)
     job.take_in(inbox, warehouse)
@@ -63,12 +73,9 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, awkward_tables, i
     assert_matches_sql(result(warehouse.current()), getattr(streams_sql, f"STREAM_{name.upper()}"), awkward_tables)
 
 
-def test_a_late_scrobble_joins_two_sessions_in_a_running_stream(spark, warehouse, inbox):
-    def send(*times):
-        deliver(made_up.table(spark, schemas.LANDED_SCROBBLES, batch(1, "2025-04-01", *map(record, times))), inbox)
-
+def test_a_late_scrobble_joins_two_sessions_in_a_running_stream(warehouse, inbox, send):
     send(1000, 4600, 9000)
-    running = activity.SESSIONS.start(inbox, warehouse, settle_every=2, processingTime="0 seconds")
+    running = dataclasses.replace(activity.SESSIONS, settle_every=2).watch(inbox, warehouse, "0 seconds")
     try:
         running.processAllAvailable()
         assert activity.SESSION_TABLE.read(warehouse.current()).count() == 3
@@ -79,6 +86,30 @@ def test_a_late_scrobble_joins_two_sessions_in_a_running_stream(spark, warehouse
     assert rows_of(warehouse.read(activity.SESSION_TABLE.name)) == [(1, 500, 4600, 4), (1, 9000, 9000, 1)]
 
 
+def test_a_running_refresh_updates_the_models_after_every_trigger(warehouse, inbox, send):
+    def artist_mart():
+        running.processAllAvailable()
+        assert stale_models(warehouse.current()) == []
+        return rows_of(warehouse.read(schemas.TOP_ARTISTS).select("play_count", "days_listened"))
+
+    send(1000)
+    running = loads.INCREMENTAL_REFRESH.watch(inbox, warehouse, "0 seconds")
+    try:
+        assert artist_mart() == [(1, 1)]
+        send(1000, 2000, 200_000)
+        assert artist_mart() == [(3, 2)]
+    finally:
+        running.stop()
+
+
+def test_a_checkpoint_older_than_the_tables_is_refused(warehouse, inbox, send):
+    with warehouse.change() as change:
+        change.notes["last_trigger_of_distinct_scrobbles"] = 5
+    send(1000)
+    with pytest.raises(StreamingQueryException, match="older than the tables"):
+        activity.DISTINCT_SCROBBLES.catch_up(inbox, warehouse)
+
+
 def test_only_scrobbles_that_first_land_late_are_set_aside(warehouse, inbox):
     limit, ahead = seconds("2025-04-01 10:00"), seconds("2031-01-01 00:00")
     first = batch(1, "2025-04-04 10:00", record(limit), record(limit - 1), record(ahead))
