@@ -4,8 +4,6 @@ Edges are rows of `source`, `target` and, where it matters, `weight`. No node's
 in a list, and iterations are stored with `keep` as they go, so a lost executor costs only the last few.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +29,9 @@ def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     is_link = F.col("source") != F.col("target")
     edges = keep(edges.select("source", "target").where(is_link))
     moves = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        hashed = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in edges.columns]
+    while not edges.isEmpty():
+        seed = F.lit(len(moves))
+        hashed = [F.struct(F.xxhash64(seed, end), F.col(end).alias("node")) for end in edges.columns]
         ends = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*hashed).alias("lesser"))
         moves.append(keep(ends.groupBy("node").agg(F.min("lesser")["node"].alias("label"))))
         edges = keep(_relabel(_relabel(edges, "source", moves[-1]), "target", moves[-1]).where(is_link).distinct())

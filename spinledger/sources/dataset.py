@@ -45,7 +45,7 @@ class Dataset:
         path = self.path(name)
         rows = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
         if name in _JSON_TABLES and Files(self.spark, path).is_file(path):
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *rows.drop("body").columns)
+            return rows.repartition(self.spark.sparkContext.defaultParallelism)
         return rows
 
     def scrobbles(self) -> DataFrame:

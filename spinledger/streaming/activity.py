@@ -75,7 +75,8 @@ def _count_hours(change: Change, sightings: DataFrame) -> None:
     with Scratch(change.spark) as scratch:
         sightings = scratch.keep(sightings)
         is_scrobble = F.col("is_scrobble")
-        gains = sightings.where(_on_time()).select(
+        is_late = is_scrobble & ~_on_time()
+        gains = sightings.where(~is_late).select(
             clock_time(_hour_start()), is_scrobble.cast("long"), (~is_scrobble).cast("long")
         )
         hours = (
@@ -84,7 +85,7 @@ def _count_hours(change: Change, sightings: DataFrame) -> None:
             .groupBy("hour_start")
             .agg(F.sum("play_count").alias("play_count"), F.sum("listener_count").alias("listener_count"))
         )
-        late = sightings.where(is_scrobble & ~_on_time()).drop("is_scrobble")
+        late = sightings.where(is_late).drop("is_scrobble")
         side_by_side(change.spark, lambda: change.replace(_HOURLY, hours), lambda: change.append(LATE_SCROBBLES, late))
 
 

@@ -114,10 +114,11 @@ def test_only_scrobbles_that_first_land_late_are_set_aside(warehouse, inbox):
     limit, ahead = seconds("2025-04-01 10:00"), seconds("2031-01-01 00:00")
     first = batch(1, "2025-04-04 10:00", record(limit), record(limit - 1), record(ahead))
     second = batch(1, "2025-04-04 10:30", record(limit), record(limit - 1), record(limit + 1800))
+    second += batch(2, "2025-04-04 10:30", record(limit + 1800))
     for rows in (first, second):
         arrive(activity.HOURLY_ACTIVITY, inbox, warehouse, rows)
     hours, late = activity.hourly_activity(warehouse.current()), warehouse.read(activity.LATE_SCROBBLES)
-    assert rows_of(hours) == [(at("2025-04-01 10:00"), 2, 1), (at("2031-01-01"), 1, 1)]
+    assert rows_of(hours) == [(at("2025-04-01 10:00"), 3, 2), (at("2031-01-01"), 1, 1)]
     assert rows_of(late) == [(1, limit - 1, "Alder", "Intro", at("2025-04-04 10:00"))]
 
 
