@@ -3,6 +3,7 @@
 Every function covers the plays dated `start` to `end` inclusive, or all timed plays if either is missing.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -89,6 +90,12 @@ def artist_trend(
     return points.select("month", "artist_name", "play_count").orderBy("month", "artist_name")
 
 
+def trend_of(plays: DataFrame, names: Sequence[str], start: date | None = None, end: date | None = None) -> DataFrame:
+    """`artist_trend` for artists of the caller's choice."""
+    monthly = panels.monthly_artists(_counted(plays.where(F.col("artist_name").isin(list(names))), start, end))
+    return monthly.select("month", "artist_name", "play_count").orderBy("month", "artist_name")
+
+
 def cumulative_plays(plays: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """Every artist's running total in every month in which anything was played. The null artist stays at 0."""
     counted = _counted(plays, start, end)

@@ -64,11 +64,9 @@ class Version:
 
     def read(self, name: str, default_schema: StructType | str | None = None) -> DataFrame:
         """A table's rows. With `default_schema`, a missing table reads as empty."""
-        if name in self:
-            return self._scan(name, self.folders(name))
-        if default_schema is None:
-            raise MissingTable(f"no table {name!r} in {self.root}")
-        return no_rows(self.spark, default_schema)
+        if name not in self and default_schema is not None:
+            return no_rows(self.spark, default_schema)
+        return self._scan(name, self.folders(name))
 
     def read_beyond(self, name: str, seen: Sequence[str]) -> DataFrame:
         """The rows of a table that lie outside the folders `seen` earlier."""
@@ -90,6 +88,8 @@ class Version:
         return self.read_beyond(source, seen)
 
     def _scan(self, name: str, folders: Sequence[str], *hidden: StructField) -> DataFrame:
+        if name not in self:
+            raise MissingTable(f"no table {name!r} in {self.root}")
         table = self.tables[name]
         schema = StructType([*StructType.fromJson(table.schema), *hidden])
         if not folders:

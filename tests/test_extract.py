@@ -6,6 +6,7 @@ import pytest
 from spinledger import schemas
 from spinledger.plans.extract import RECORDS, RUNS, ExtractReport, extract, landed_batches
 from spinledger.sources.pages import RecordedPages, lower_bounds
+from spinledger.sources.warehouse import MissingTable
 from tests import made_up
 from tests.made_up import page, page_body, record
 from tests.support import Stopped, rows_of, stopped_before_commit
@@ -51,6 +52,11 @@ def test_a_rerun_replaces_only_what_that_run_landed(spark, landing):
     assert landed_times(landing) == [(1, "102"), (2, "200"), (3, "300")]
 
 
+def test_reading_a_landing_zone_that_does_not_exist_says_so(landing):
+    with pytest.raises(MissingTable, match="landing"):
+        landed_batches(landing.current())
+
+
 def test_a_missing_or_zero_watermark_gives_no_bound(spark):
     marks = made_up.table(spark, "listener_id bigint, stored_ts bigint", [(1, 50), (2, 0), (3, None)])
     assert rows_of(lower_bounds(marks)) == [(1, 50)]

@@ -135,6 +135,12 @@ def test_race_fills_only_the_months_with_plays(plays):
     assert charts.race_frames(plays, artists=3).collect()[3] == ("2024-10", ["Birch", "Çedar", "Alder"], [2, 2, 5], 5)
 
 
+def test_the_trend_of_chosen_artists(plays):
+    expected = [(MONTHS[2], "unknown artist", 1), (MONTHS[3], "Çedar", 2)]
+    assert charts.trend_of(plays, ["Çedar", "unknown artist", "Nobody"]).collect() == expected
+    assert charts.trend_of(plays, []).isEmpty()
+
+
 def test_a_range_without_plays_gives_empty_charts(plays):
     for chart in (charts.track_leaderboard, charts.artist_trend, charts.cumulative_plays, charts.race_frames):
         assert chart(plays, *SILENT_RANGE).isEmpty()
