@@ -41,13 +41,20 @@ def twin_listeners(
     members = keep(join_on(sets.drop("sample"), firsts, ["fingerprint"]).drop("fingerprint"))
 
     representatives = sets.join(members.where("listener_id = representative"), "listener_id", "left_semi")
-    bucket = F.explode(_band_keys(F.col("sample"))).alias("bucket")
-    buckets = keep(representatives.select("listener_id", "size", bucket))
+    candidates = keep(_candidates(representatives, min_similarity, keep))
+    return _with_copies(_measure(candidates, tracks).where(F.col("similarity") >= min_similarity), members)
+
+
+def _candidates(sets: DataFrame, min_similarity: float, keep: Keep) -> DataFrame:
+    """The pairs that agree on enough bands and are close enough in size to be similar."""
+    buckets = keep(sets.select("listener_id", "size", F.explode(_band_keys(F.col("sample"))).alias("bucket")))
     comparable = F.least("size_a", "size_b") >= min_similarity * F.greatest("size_a", "size_b")
-    meetings = _meeting(buckets, "bucket").where(comparable)
-    candidates = keep(meetings.groupBy(*meetings.columns).count().where(F.col("count") >= _AGREEING_BANDS))
-    similar = _measure(candidates, tracks).where(F.col("similarity") >= min_similarity)
+    agreements = _meeting(buckets, "bucket").where(comparable).groupBy(*_PAIR).count()
+    return agreements.where(F.col("count") >= _AGREEING_BANDS).select(*_PAIR)
+
 
+def _with_copies(similar: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn pairs of representatives into pairs of all they stand for, and add the pairs of identical sets."""
     for side in _PAIR:
         copies = members.select(F.col("representative").alias(side), "listener_id")
         similar = join_on(copies, similar, [side]).withColumn(side, F.col("listener_id")).drop("listener_id")
@@ -97,8 +104,8 @@ def _band_keys(sample: Column) -> Column:
 def _meeting(listeners: DataFrame, key: str) -> DataFrame:
     """The pairs of listeners that meet on `key`, with their sizes.
 
-    Only near copies meet in numbers, and each of their pairs belongs in the result. A crowded key is
-    therefore not capped but cut into tiles, and every two tiles are joined under a key of their own.
+    A crowded key is usually a crowd of near copies, each of whose pairs belongs in the result. It is therefore
+    not capped but cut into tiles, and every two tiles are joined under a key of their own.
     """
     tiles = F.ceil(F.col("count") / _TILE).alias("tiles")
     crowds = listeners.groupBy(key).count().where(F.col("count") > 1).select(key, tiles)
@@ -122,7 +129,7 @@ def _measure(candidates: DataFrame, tracks: DataFrame) -> DataFrame:
     sides = candidates.withColumn("listener_id", F.explode(F.array(*_PAIR)))
     shared = F.count_if(F.col("count") == 2)
     return (
-        join_on(tracks, sides.select(*_PAIR, "listener_id"), ["listener_id"])
+        join_on(tracks, sides, ["listener_id"])
         .groupBy(*_PAIR, *TRACK)
         .count()
         .groupBy(*_PAIR)

@@ -196,7 +196,7 @@ class Warehouse:
         """
         used = {
             "/".join(folder.split("/")[:2])
-            for listing in self._files.names(self._versions, _LISTINGS)[-keep_versions:]
+            for listing in self._files.names(self._versions, _LISTINGS)[-max(keep_versions, 1) :]
             for table in self._version(listing).tables.values()
             for folder in table.folders
         }

@@ -145,8 +145,7 @@ def _update_sessions(change: Change, scrobbles: DataFrame) -> None:
     """Merge the new scrobbles' spans with their listeners' sessions, and log only the sessions that change."""
     with Scratch(change.spark) as scratch:
         fresh = scratch.keep(sessions.spans(scrobbles).drop("slot"))
-        listeners = fresh.select("listener_id").distinct()
-        known = join_on(SESSION_TABLE.read(change), listeners, ["listener_id"], "left_semi")
+        known = SESSION_TABLE.read(change, among=fresh.select("listener_id").distinct())
         SESSION_TABLE.upsert(change, sessions.session_changes(known, fresh), deleted=F.col("superseded"))
 
 

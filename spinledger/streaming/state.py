@@ -51,13 +51,17 @@ class KeyedTable:
         marks = {"deleted": F.lit(False) if deleted is None else deleted, "version": F.lit(change.number)}
         change.append(self._log, rows.withColumns(marks))
 
-    def read(self, version: Version) -> DataFrame:
-        """The current rows, settled or not."""
-        settled = version.read(self.name, self.schema)
+    def read(self, version: Version, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, settled or not. `among` narrows them to its values of some key columns."""
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if among is None else join_on(rows, among, among.columns, "left_semi")
+
+        settled = narrowed(version.read(self.name, self.schema))
         if self._log not in version:
             return settled
         values = F.struct("deleted", *(column for column in settled.columns if column not in self.key))
-        latest = version.read(self._log).groupBy(*self.key).agg(F.max_by(values, "version").alias("latest"))
+        latest = narrowed(version.read(self._log)).groupBy(*self.key).agg(F.max_by(values, "version").alias("latest"))
         changed = latest.select(*self.key, "latest.*").where(~F.col("deleted")).drop("deleted")
         return join_on(settled, latest, self.key, "left_anti").unionByName(changed)
 
