@@ -14,7 +14,6 @@ from spinledger.functions.clock import (
     time_bucket,
 )
 from spinledger.operators import sessions
-from spinledger.operators.joins import join_on
 from spinledger.operators.panels import TOP_ARTISTS, most_played, sum_plays
 from spinledger.operators.scrobbles import flatten
 from spinledger.operators.staging import count_plays, timed

@@ -96,9 +96,19 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert lasting.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://somewhere:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
+def session_without_shared_folder(master):
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = master
+    return session
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://somewhere:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(session)
+        scratch.shared_folder(session_without_shared_folder(master))
+
+
+def test_a_local_session_gets_a_temporary_shared_folder():
+    session = session_without_shared_folder("local[2]")
+    scratch.shared_folder(session)
+    assert Path(session.sparkContext.setCheckpointDir.call_args.args[0]).is_dir()
