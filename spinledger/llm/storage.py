@@ -1,0 +1,50 @@
+"""Files that tasks read and write themselves, in any store that PyArrow reaches from every executor."""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import SparkSession
+
+from spinledger.sources.files import Files
+
+# Hadoop's schemes that PyArrow knows by another name.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def new_location(spark: SparkSession, folder: str) -> str:
+    """The absolute form of a folder that must not exist yet."""
+    files = Files(spark, folder)
+    if files.exists(folder):
+        raise FileExistsError(f"{folder} exists already")
+    return files.qualified(folder)
+
+
+def open_file(location: str) -> pa.NativeFile:
+    """A file whose `read_at(length, offset)` fetches only that range."""
+    system, path = _locate(location)
+    return system.open_input_file(path)
+
+
+@contextmanager
+def create_file(location: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears whole or not at all. If another attempt of the task was first, its file stays."""
+    system, path = _locate(location)
+    system.create_dir(posixpath.dirname(path))
+    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, buffer_size=1 << 20) as stream:
+        yield stream
+    if system.get_file_info(path).is_file:
+        system.delete_file(draft)
+    else:
+        system.move(draft, path)
+
+
+def _locate(location: str) -> tuple[pa.fs.FileSystem, str]:
+    scheme, colon, rest = location.partition(":/")
+    if not colon or scheme == "file":
+        return pa.fs.LocalFileSystem(), "/" + rest.lstrip("/") if colon else location
+    return pa.fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:/{rest}")
