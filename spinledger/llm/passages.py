@@ -204,7 +204,10 @@ def _join_intervals(rows: pa.RecordBatch, repeats: Repeats) -> Iterator[pa.Recor
     yield runs(doc_ids[starts >> 32], pa.nulls(len(starts), pa.int64()), 0, starts, ends)
 
     starts, ends = _covered(*on_axis, repeats.min_collisions)
-    joined = np.flatnonzero(starts.searchsorted(on_axis[1]) > ends.searchsorted(on_axis[0], "right"))
+    is_joined = starts.searchsorted(on_axis[1]) > ends.searchsorted(on_axis[0], "right")
+    # A stretch is compared only where the source has as many words, so none may start before the source does.
+    firsts = np.maximum(firsts, -shifts)
+    joined = np.flatnonzero(is_joined & (firsts < stops))
     joined = joined[np.lexsort((shifts[joined], source_ids[joined], document[joined]))]
     is_new = run_starts(document[joined], source_ids[joined], shifts[joined])
     alignment = is_new.cumsum() - 1
@@ -262,8 +265,10 @@ def _verify_document(
     size, passages = repeats.min_words, []
     is_unanimous, is_settled = np.zeros((2, len(words) - size + 1), bool)
     for run in runs:
-        for first in run["firsts"]:
-            own, starts = words[first : first + run["length"]], slice(first, first + run["length"] - size + 1)
+        # A source that ends early sends fewer words than were asked for.
+        length = run["length"] if run["words"] is None else len(run["words"]) // _WORD.itemsize
+        for first in run["firsts"] if length >= size else ():
+            own, starts = words[first : first + length], slice(first, first + length - size + 1)
             if run["source_id"] is None:
                 is_unanimous[starts] = True
                 continue
@@ -277,11 +282,12 @@ def _verify_document(
             passages += [(first + start, first + end, run["source_id"]) for start, end in matches]
 
     def findings(starts: np.ndarray, ends: np.ndarray, last: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.full_like(last, doc_id), starts, ends, byte_spans[starts, 0], byte_spans[ends - 1, 1], last])
+        in_bytes = byte_spans[starts, 0], byte_spans[ends - 1, 1]
+        return np.column_stack([np.full(len(starts), doc_id), starts, ends, *in_bytes, last.view(np.int64)])
 
     unsettled = np.flatnonzero(is_unanimous & ~is_settled)
     contents = sliding_hashes(mix(words.astype(np.uint64)), size)[unsettled] if len(unsettled) else unsettled
-    return findings(*np.array(passages, np.int64).reshape(-1, 3).T), findings(unsettled, unsettled + size, contents.view(np.int64))
+    return findings(*np.array(passages, np.int64).reshape(-1, 3).T), findings(unsettled, unsettled + size, contents)
 
 
 def _similar_spans(own: np.ndarray, source: np.ndarray, repeats: Repeats) -> list[tuple[int, int]]:

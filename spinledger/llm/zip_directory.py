@@ -7,12 +7,32 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 
+
+class BrokenArchive(ValueError):
+    """A package, an index or a record is not what its format says."""
+
+
+@dataclass(frozen=True)
+class _Layout:
+    mark: bytes
+    format: str
+
+    @property
+    def size(self) -> int:
+        return struct.calcsize(self.format)
+
+    def fields(self, data: bytes, at: int = 0) -> tuple:
+        if len(data) < at + self.size or not data.startswith(self.mark, at):
+            raise BrokenArchive(f"a ZIP record {self.mark!r} is missing")
+        return struct.unpack_from(self.format, data, at)
+
+
 # The signatures of the ZIP format's records, and of each record the fields that are needed here.
-_END_MARK, _END = b"PK\x05\x06", struct.Struct("<4xH6xIIH")
-_LOCATOR_MARK, _LOCATOR = b"PK\x06\x07", struct.Struct("<8xQ4x")
-_END64_MARK, _END64 = b"PK\x06\x06", struct.Struct("<16xI20xQQ")
-_ENTRY_MARK, _ENTRY = b"PK\x01\x02", struct.Struct("<8xHH8xIIHHH8xI")
-_LOCAL_MARK, _LOCAL = b"PK\x03\x04", struct.Struct("<26xHH")
+_END = _Layout(b"PK\x05\x06", "<4xH6xIIH")
+_LOCATOR = _Layout(b"PK\x06\x07", "<8xQ4x")
+_END64 = _Layout(b"PK\x06\x06", "<16xI20xQQ")
+_ENTRY = _Layout(b"PK\x01\x02", "<8xHH8xIIHHH8xI")
+_LOCAL = _Layout(b"PK\x03\x04", "<26xHH")
 _STORED, _DEFLATED = 0, 8
 _ENCRYPTED, _UTF8_NAME = 0x1, 0x800
 _ZIP64_FIELD, _SEE_ZIP64 = 0x1, 0xFFFFFFFF
@@ -23,10 +43,6 @@ _RAW, GZIP = -15, 31
 _CHUNK_BYTES = 1 << 20
 
 
-class BrokenArchive(ValueError):
-    """A package, an index or a record is not what its format says."""
-
-
 @dataclass(frozen=True)
 class Member:
     name: str
@@ -41,7 +57,7 @@ class Member:
 
     def data_offset(self, file: pa.NativeFile) -> int:
         """The local header may have other extra fields than the directory, so it has to be read."""
-        name_bytes, extra_bytes = _fields(_LOCAL_MARK, _LOCAL, read_range(file, self.header_offset, _LOCAL.size))
+        name_bytes, extra_bytes = _LOCAL.fields(read_range(file, self.header_offset, _LOCAL.size))
         return self.header_offset + _LOCAL.size + name_bytes + extra_bytes
 
     def chunks(self, file: pa.NativeFile) -> Iterator[bytes]:
@@ -79,9 +95,7 @@ def list_members(file: pa.NativeFile) -> list[Member]:
     """The members in the order of the central directory."""
     directory, members, at = read_range(file, *_directory_range(file)), [], 0
     while at < len(directory):
-        flags, method, stored_bytes, size, name_bytes, extra_bytes, comment_bytes, offset = _fields(
-            _ENTRY_MARK, _ENTRY, directory[at : at + _ENTRY.size]
-        )
+        flags, method, stored_bytes, size, name_bytes, extra_bytes, comment_bytes, offset = _ENTRY.fields(directory, at)
         extra_at = at + _ENTRY.size + name_bytes
         name = directory[at + _ENTRY.size : extra_at].decode("utf-8" if flags & _UTF8_NAME else "cp437", "replace")
         if flags & _ENCRYPTED:
@@ -92,24 +106,18 @@ def list_members(file: pa.NativeFile) -> list[Member]:
     return members
 
 
-def _fields(mark: bytes, layout: struct.Struct, record: bytes) -> tuple:
-    if len(record) < layout.size or not record.startswith(mark):
-        raise BrokenArchive(f"a ZIP record {mark!r} is missing")
-    return layout.unpack_from(record)
-
-
 def _directory_range(file: pa.NativeFile) -> tuple[int, int]:
     """The end record is the one whose comment reaches the end of the file. A ZIP64 locator before it prevails."""
     reach = min(file.size(), _LOCATOR.size + _END.size + _LONGEST_COMMENT)
     tail = read_range(file, file.size() - reach, reach)
-    at = max(len(tail) - _END.size + len(_END_MARK), 0)
-    while (at := tail.rfind(_END_MARK, 0, at)) >= 0:
-        disk, length, offset, comment_bytes = _END.unpack_from(tail, at)
+    at = max(len(tail) - _END.size + len(_END.mark), 0)
+    while (at := tail.rfind(_END.mark, 0, at)) >= 0:
+        disk, length, offset, comment_bytes = _END.fields(tail, at)
         if at + _END.size + comment_bytes != len(tail):
             continue
-        if at >= _LOCATOR.size and tail.startswith(_LOCATOR_MARK, at - _LOCATOR.size):
-            (end64,) = _LOCATOR.unpack_from(tail, at - _LOCATOR.size)
-            disk, length, offset = _fields(_END64_MARK, _END64, read_range(file, end64, _END64.size))
+        if at >= _LOCATOR.size and tail.startswith(_LOCATOR.mark, at - _LOCATOR.size):
+            (end64,) = _LOCATOR.fields(tail, at - _LOCATOR.size)
+            disk, length, offset = _END64.fields(read_range(file, end64, _END64.size))
         if disk:
             raise BrokenArchive("the ZIP file is split over several disks")
         return offset, length
