@@ -9,7 +9,6 @@ from unittest import mock
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from spinledger.sources.dataset import INPUT_SCHEMAS
 from spinledger.sources.files import Files
 
 
@@ -42,10 +41,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 def run_sql(statement: str, folder: str | Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the input tables in `folder`."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = database.sql(statement)
         return list(result.columns), result.fetchall()
 
