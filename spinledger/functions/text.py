@@ -31,13 +31,16 @@ def minute_time(text: Column) -> Column:
 def parse_json(text: Column, data_type: str) -> Column:
     """The value of a text that is exactly one JSON document of `data_type`, otherwise null.
 
-    On its own `from_json` ignores whatever follows the first value and takes a lone object for an array.
-    Parsing the text as a field, with a marker behind it, rules out both.
+    On its own `from_json` ignores whatever follows the first value and takes a lone object for an array. So the
+    text is parsed as the value of a field, with a marker behind it, and must also be the only element of an array.
+    A tail that carries on or closes one of those two wrappers breaks the other.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"value {data_type}, complete boolean", _STRICT_JSON)
+    as_field = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    parsed = F.from_json(as_field, f"value {data_type}, complete boolean", _STRICT_JSON)
+    is_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     # The one-element array names the parsed struct, so that the text is parsed once for both fields.
-    return F.transform(F.array(parsed), lambda document: F.when(document["complete"], document["value"]))[0]
+    value = F.transform(F.array(parsed), lambda document: F.when(document["complete"], document["value"]))[0]
+    return F.when(is_alone, value)
 
 
 def only_objects(records: Column) -> Column:

@@ -14,22 +14,30 @@ from spinledger.schemas import RUN, SCROBBLE_RECORD
 
 PAGE = (*RUN, "page_no")
 
-# `track` is taken as text first, because the service sends a lone record without the surrounding array.
-_ENVELOPE = "struct<recenttracks struct<`@attr` struct<totalPages string, total string>, track string>>"
+_ENVELOPE = "struct<recenttracks struct<`@attr` struct<totalPages string, total string>, track {}>>"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Each page with `good`, its announced `total_pages` and `total_tracks`, and its `records`."""
-    answer = F.when(F.col("http_status") == 200, parse_json(F.col("body"), _ENVELOPE)["recenttracks"])
-    track, counters = F.col("answer.track"), F.col("answer")["@attr"]
-    as_array = F.when(track.startswith("{"), F.concat(F.lit("["), track, F.lit("]"))).otherwise(track)
-    content = F.struct(
-        whole_number(counters["totalPages"]).alias("total_pages"),
-        whole_number(counters["total"]).alias("total_tracks"),
-        parse_json(as_array, f"array<struct<{SCROBBLE_RECORD}>>").alias("records"),
+
+    def answer(track_type: str, wanted: Column) -> Column:
+        parsed = parse_json(F.col("body"), _ENVELOPE.format(track_type))["recenttracks"]
+        # Filters cannot move below a generator, so none of them makes Spark parse a body again.
+        return F.explode(F.array(F.when(wanted & (F.col("http_status") == 200), parsed)))
+
+    # The service sends a lone record without the surrounding array. Only such pages are parsed a second time.
+    is_lone = F.col("lone.track").isNotNull()
+    counters = F.when(is_lone, F.col("lone")["@attr"]).otherwise(F.col("listed")["@attr"])
+    parsed = (
+        pages.withColumn("listed", answer(f"array<struct<{SCROBBLE_RECORD}>>", F.lit(True)))
+        .withColumn("lone", answer(f"struct<{SCROBBLE_RECORD}>", F.col("listed.track").isNull()))
+        .select(
+            *PAGE,
+            whole_number(counters["totalPages"]).alias("total_pages"),
+            whole_number(counters["total"]).alias("total_tracks"),
+            F.when(is_lone, F.array("lone.track")).otherwise(F.col("listed.track")).alias("records"),
+        )
     )
-    # Filters cannot move below a generator, so none of them makes Spark parse a body again.
-    parsed = pages.select(*PAGE, F.explode(F.array(answer)).alias("answer")).select(*PAGE, F.inline(F.array(content)))
     announced = F.col("total_pages").isNotNull() & F.col("total_tracks").isNotNull()
     return parsed.withColumn("good", announced & only_objects(F.col("records")))
 
