@@ -1,7 +1,7 @@
 """Each active listener's plays in the coming weeks.
 
 A linear regression weighs a listener's recent and longer-term weekly averages. It learns from forecasts
-made at earlier Mondays, all of whose weeks had passed by the cut.
+made at every earlier Monday whose weeks had all passed by the cut, however long ago.
 """
 
 from datetime import date, timedelta
@@ -11,31 +11,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.learning.models import Outcome, feature_vector, report, store
-from spinledger.operators.staging import count_plays, in_range
+from spinledger.operators.staging import count_plays
 from spinledger.sources.scratch import Scratch
 
 ACTIVE_WEEKS = 12
 WEEKS_AHEAD = 4
 
-# The spans, in weeks before a cut, whose averages are the features; and how many weeks back the training cuts lie.
+# The spans, in weeks before a cut, whose averages are the features.
 _SPANS = (1, 4, ACTIVE_WEEKS)
-_TRAINING_CUTS = range(WEEKS_AHEAD, WEEKS_AHEAD + 40, 2)
 
 
 def _examples(plays: DataFrame, cut: date) -> DataFrame:
     """One row per cut, as `weeks_back` from the real one, listener active before it, and week `ahead`."""
-    first = cut - timedelta(weeks=max(_TRAINING_CUTS) + ACTIVE_WEEKS)
-    recent = in_range(plays, first, cut + timedelta(weeks=WEEKS_AHEAD, days=-1))
-    weeks = count_plays(recent, "listener_id", F.floor(F.datediff("played_date", F.lit(cut)) / 7).alias("week"))
+    known = plays.where(F.col("played_date") < cut + timedelta(weeks=WEEKS_AHEAD))
+    weeks = count_plays(known, "listener_id", F.floor(F.datediff("played_date", F.lit(cut)) / 7).alias("week"))
+    # A week matters to the few cuts around it, so the examples grow with the plays and not with their span.
+    cuts_around = F.sequence(-F.col("week") - ACTIVE_WEEKS, -F.col("week") + WEEKS_AHEAD - 1)
 
     def plays_between(start: int, end: int) -> Column:
         return F.sum(F.when(F.col("week").between(start, end), F.col("play_count")).otherwise(0))
 
     averages = [f"mean_{span}" for span in _SPANS]
     return (
-        weeks.withColumn("weeks_back", F.explode(F.lit([0, *_TRAINING_CUTS])))
+        weeks.withColumn("weeks_back", F.explode(cuts_around))
+        .where((F.col("weeks_back") == 0) | (F.col("weeks_back") >= WEEKS_AHEAD))
         .withColumn("week", F.col("week") + F.col("weeks_back"))
-        .where(F.col("week").between(-ACTIVE_WEEKS, WEEKS_AHEAD - 1))
         .groupBy("listener_id", "weeks_back")
         .agg(
             *((plays_between(-span, -1) / span).alias(name) for span, name in zip(_SPANS, averages)),

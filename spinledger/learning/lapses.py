@@ -12,30 +12,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.learning.models import Outcome, classifier_quality, feature_vector, report, store
-from spinledger.operators.staging import count_plays, in_range
+from spinledger.operators.staging import count_plays
 from spinledger.sources.scratch import Scratch
 
 ACTIVE_DAYS = 90
 SILENT_DAYS = 60
 
-# How many days before the real cut the training cuts lie. None looks past the real one.
-_TRAINING_CUTS = range(SILENT_DAYS, SILENT_DAYS + 300, 30)
+# Training cuts lie this far apart, back to the first play. None looks past the real cut.
+_DAYS_BETWEEN_CUTS = 30
 _PRIOR_WEIGHT = 0.01
 
 
 def _examples(plays: DataFrame, cut: date) -> DataFrame:
     """One row per cut, as `days_back` from the real one, and listener who was active before it."""
-    first = cut - timedelta(max(_TRAINING_CUTS) + ACTIVE_DAYS)
-    days = count_plays(in_range(plays, first, cut + timedelta(SILENT_DAYS - 1)), "listener_id", "played_date")
-    age = F.col("age")
+    days = count_plays(plays.where(F.col("played_date") < cut + timedelta(SILENT_DAYS)), "listener_id", "played_date")
+    age, age_at_cut = F.col("age"), F.datediff(F.lit(cut), "played_date")
+    # A day matters to the few cuts around it, so the examples grow with the plays and not with their span.
+    latest = F.ceil((age_at_cut - ACTIVE_DAYS) / _DAYS_BETWEEN_CUTS) * _DAYS_BETWEEN_CUTS
+    cuts_around = F.sequence(latest, age_at_cut + SILENT_DAYS - 1, F.lit(_DAYS_BETWEEN_CUTS))
 
     def plays_within(span: int) -> Column:
         return F.sum(F.when(age.between(1, span), F.col("play_count")).otherwise(0))
 
     return (
-        days.withColumn("days_back", F.explode(F.lit([0, *_TRAINING_CUTS])))
-        .withColumn("age", F.datediff(F.lit(cut), "played_date") - F.col("days_back"))
-        .where(age.between(1 - SILENT_DAYS, ACTIVE_DAYS))
+        days.withColumn("days_back", F.explode(cuts_around))
+        .where((F.col("days_back") == 0) | (F.col("days_back") >= SILENT_DAYS))
+        .withColumn("age", age_at_cut - F.col("days_back"))
         .groupBy("listener_id", "days_back")
         .agg(
             plays_within(ACTIVE_DAYS).alias("recent_plays"),

@@ -1,57 +1,92 @@
-"""Unheard artists for each listener, from an item-to-item neighbourhood model.
+"""Unheard artists for each listener, from clusters of similar taste.
 
-The model lists for every artist the others that its fans like unusually often. A listener's favourites
-vote for their neighbours, weighted by plays. Scoring is a join, whereas a factor model would have to hold
-every listener against every artist.
+Listeners are clustered by the cosine of their play counts, and every cluster has a chart of all artists that its
+members play. A listener is offered the best of their cluster's chart that they have not heard. Every count takes
+part, and no step pairs artists or holds a listener against the whole catalogue, so the work is linear.
 """
 
+import math
+from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.learning.models import Outcome, report, store
-from spinledger.operators.affinity import artist_plays, favourites, shared_fans, with_fan_counts
+from spinledger.operators.affinity import artist_plays
 from spinledger.operators.joins import join_on
 from spinledger.operators.ranking import number_all, top
 from spinledger.plans.steps import side_by_side
+from spinledger.sources.dataset import no_rows
 from spinledger.sources.scratch import Keep, Scratch
 
 RECOMMENDATIONS = 10
+# The size of the model: the dimensions that artists are hashed into for clustering, and the most clusters.
+TASTE_DIMENSIONS = 1024
+MOST_CLUSTERS = 1000
 
-_NEIGHBOURS = 50
-# 0 would rank neighbours by how many of an artist's fans like them, 0.5 by cosine similarity.
-_POPULARITY_DISCOUNT = 0.3
 _PAIR = ["listener_id", "artist_name"]
+_RESULT = "listener_id bigint, position bigint, artist_name string, score double"
 
 
 def train(heard: DataFrame, folder: str, keep: Keep) -> None:
-    """Learn from `affinity.artist_plays`, and save the tables `neighbours` and `popularity` to a new folder."""
+    """Learn from a non-empty `affinity.artist_plays`, and save `tastes`, `charts` and `popularity` to a new folder.
 
-    def neighbours() -> None:
-        liked = keep(favourites(heard))
-        expected = F.col("source_fans") ** (1 - _POPULARITY_DISCOUNT) * F.col("target_fans") ** _POPULARITY_DISCOUNT
-        pull = (F.col("weight") / expected).alias("pull")
-        ties = with_fan_counts(shared_fans(liked), liked).select("source", "target", pull)
-        store(top(ties, _NEIGHBOURS, "pull", ["target"], per=["source"]).drop("position"), folder, "neighbours")
+    There are as many clusters as the square root of the listeners.
+    """
+
+    def charts() -> None:
+        profiles = keep(_profiles(heard))
+        clusters = min(max(math.isqrt(profiles.count()), 2), MOST_CLUSTERS)
+        model = KMeans(k=clusters, seed=0, distanceMeasure="cosine", predictionCol="taste", tol=0.01).fit(profiles)
+        model.save(f"{folder}/tastes")
+        members = model.transform(profiles).drop("features")
+        liked = join_on(heard, members, ["listener_id"]).groupBy("taste", "artist_name")
+        scored = liked.agg(F.round(F.sum(F.log1p("play_count")), 6).alias("score"))
+        # Charts are numbered one after another, so that no task has to hold a whole one.
+        placed = keep(number_all(scored, ["taste", F.desc("score"), "artist_name"], "place", keep))
+        starts = placed.groupBy("taste").agg(F.min("place").alias("start"))
+        rank = (F.col("place") - F.col("start") + 1).alias("rank")
+        store(placed.join(F.broadcast(starts), "taste").select("taste", rank, "artist_name", "score"), folder, "charts")
 
     def popularity() -> None:
         audiences = heard.groupBy("artist_name").agg(F.count("*").alias("listeners"))
         store(number_all(audiences, [F.desc("listeners"), "artist_name"], "rank", keep), folder, "popularity")
 
-    side_by_side(heard.sparkSession, neighbours, popularity)
+    side_by_side(heard.sparkSession, charts, popularity)
+
+
+def _profiles(heard: DataFrame) -> DataFrame:
+    """Each listener's logarithmic play counts as `features`. Rows are sorted, since k-means draws by position."""
+    dimension = F.pmod(F.hash("artist_name"), F.lit(TASTE_DIMENSIONS)).alias("dimension")
+    sums = heard.groupBy("listener_id", dimension).agg(F.sum(F.log1p("play_count")).alias("weight"))
+    sparse = sums.groupBy("listener_id").agg(F.sort_array(F.collect_list(F.struct("dimension", "weight"))).alias("entries"))
+    after_zeros = F.zip_with(
+        "entries",
+        F.array_prepend(F.slice("entries.dimension", 1, F.size("entries") - 1), -1),
+        lambda entry, before: F.array_append(F.array_repeat(F.lit(0.0), entry.dimension - before - 1), entry.weight),
+    )
+    rest = F.array_repeat(F.lit(0.0), TASTE_DIMENSIONS - 1 - F.array_max("entries.dimension"))
+    features = array_to_vector(F.concat(F.flatten(after_zeros), rest)).alias("features")
+    return sparse.sortWithinPartitions("listener_id").select("listener_id", features)
 
 
-def _popular_unheard(heard: DataFrame, folder: str, count: int) -> DataFrame:
-    """Each listener's `count` most popular unheard artists, with negative scores that fall with the rank.
+def _first_unheard(heard: DataFrame, askers: DataFrame, chart: DataFrame, by: Sequence[str], count: int) -> DataFrame:
+    """For each of `askers`, the first `count` artists of their chart, chosen `by` these columns, not yet `heard`.
 
     Someone who has heard n artists finds them among the first n + `count`, so no more are looked at.
     """
     ranks = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank")
-    wanted = heard.groupBy("listener_id").count().select("listener_id", ranks)
-    offers = join_on(wanted, heard.sparkSession.read.parquet(f"{folder}/popularity"), ["rank"])
-    unheard = offers.join(heard, _PAIR, "left_anti").select(*_PAIR, (-F.col("rank")).cast("double").alias("score"))
-    return _best(unheard, count)
+    wanted = heard.groupBy("listener_id").count().join(askers, "listener_id").select("listener_id", *by, ranks)
+    return _best(join_on(wanted, chart, [*by, "rank"]).join(heard, _PAIR, "left_anti"), count)
+
+
+def _popular_unheard(heard: DataFrame, askers: DataFrame, folder: str, count: int) -> DataFrame:
+    """The most popular unheard artists, with negative scores that fall with the rank."""
+    chart = heard.sparkSession.read.parquet(f"{folder}/popularity").withColumn("score", -F.col("rank").cast("double"))
+    return _first_unheard(heard, askers, chart, [], count)
 
 
 def _best(scored: DataFrame, count: int) -> DataFrame:
@@ -61,22 +96,21 @@ def _best(scored: DataFrame, count: int) -> DataFrame:
 
 def recommend(heard: DataFrame, folder: str, keep: Keep, count: int = RECOMMENDATIONS) -> DataFrame:
     """Each listener's best unheard artists by the saved model. Popular ones fill in where it knows too few."""
-    neighbours = heard.sparkSession.read.parquet(f"{folder}/neighbours")
-    votes = (
-        join_on(favourites(heard).withColumnRenamed("artist_name", "source"), neighbours, ["source"])
-        .groupBy("listener_id", F.col("target").alias("artist_name"))
-        .agg(F.sum(F.log1p("play_count") * F.col("pull")).alias("score"))
-    )
-    personal = keep(_best(votes.join(heard, _PAIR, "left_anti"), count))
-    served = personal.where(F.col("position") == count).select("listener_id")
-    fillers = _popular_unheard(join_on(heard, served, ["listener_id"], "left_anti"), folder, count)
-    return _best(personal.union(fillers).groupBy(*_PAIR).agg(F.max("score").alias("score")), count)
+    members = keep(KMeansModel.load(f"{folder}/tastes").transform(_profiles(heard)).drop("features"))
+    charts = heard.sparkSession.read.parquet(f"{folder}/charts")
+    personal = keep(_first_unheard(heard, members, charts, ["taste"], count))
+    short = join_on(members, personal.where(F.col("position") == count), ["listener_id"], "left_anti")
+    offers = personal.union(_popular_unheard(heard, short, folder, count))
+    return _best(offers.groupBy(*_PAIR).agg(F.max("score").alias("score")), count)
 
 
 def recommend_artists(plays: DataFrame, cut: date, folder: str, count: int = RECOMMENDATIONS) -> Outcome:
     """Recommend from the plays before `cut`. Later plays only count the hits of the model and of popularity."""
-    with Scratch(plays.sparkSession) as scratch:
+    spark = plays.sparkSession
+    with Scratch(spark) as scratch:
         heard = scratch.keep(artist_plays(plays.where(F.col("played_date") < cut)))
+        if heard.isEmpty():
+            return report(no_rows(spark, _RESULT), folder, {"model_hits": 0, "baseline_hits": 0})
         later = artist_plays(plays.where(F.col("played_date") >= cut))
         train(heard, folder, scratch.keep)
 
@@ -84,8 +118,8 @@ def recommend_artists(plays: DataFrame, cut: date, folder: str, count: int = REC
             return offered.join(later, _PAIR, "left_semi").count()
 
         recommended, baseline_hits = side_by_side(
-            plays.sparkSession,
+            spark,
             lambda: store(recommend(heard, folder, scratch.keep, count), folder, "predictions"),
-            lambda: hits(_popular_unheard(heard, folder, count)),
+            lambda: hits(_popular_unheard(heard, heard.select("listener_id").distinct(), folder, count)),
         )
     return report(recommended, folder, {"model_hits": hits(recommended), "baseline_hits": baseline_hits})

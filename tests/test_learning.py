@@ -17,7 +17,8 @@ from spinledger.queries.inputs import stored_plays
 from spinledger.queries.inputs_sql import DELIVERED, PLAYS
 from spinledger.sources.dataset import Dataset
 from spinledger.sources.scratch import keep
-from tests.made_up import seconds
+from tests import made_up
+from tests.made_up import scrobble, seconds
 from tests.support import assert_same_rows, rows_of, run_sql
 
 NEW_YEAR = date(2025, 1, 1)
@@ -209,3 +210,22 @@ def test_awkward_rows_give_finite_answers(spark, awkward_tables, query, most):
 )
 def test_no_plays_give_no_rows(spark, empty_tables, query):
     assert query(spark, empty_tables).isEmpty()
+
+
+def test_a_listeners_least_played_artist_is_recommended_to_those_like_them(spark, tmp_path):
+    rows = [scrobble(who, 100, f"{who % 2} {artist}") for who in range(6) for artist in range(25)] * 3
+    rows += [scrobble(who, 100, f"{who % 2} rare") for who in (0, 1)]
+    offered = recommendations.recommend_artists(made_up.plays(spark, rows), NEW_YEAR, str(tmp_path)).rows
+    assert rows_of(offered.where("score > 0").drop("score")) == [(who, 1, f"{who % 2} rare") for who in range(2, 6)]
+
+
+@pytest.mark.parametrize("predict", [forecast.forecast_weeks, lapses.predict_lapses])
+def test_plays_of_years_ago_still_teach_the_models(spark, tmp_path, predict):
+    cut, day = date(2025, 2, 3), 86400
+    recent = [scrobble(1, seconds(str(cut)) - days * day) for days in range(1, 200, 3)]
+    long_ago = [scrobble(2, seconds("2021-06-01") + days * day) for days in range(60)]
+    without, with_them = (
+        rows_of(predict(made_up.plays(spark, rows), cut, str(tmp_path / str(len(rows)))).rows)
+        for rows in (recent, recent + long_ago)
+    )
+    assert without[0][:-1] == with_them[0][:-1] and without[0][-1] != pytest.approx(with_them[0][-1])
