@@ -1,16 +1,18 @@
 """Graph algorithms as repeated joins and aggregates.
 
 Edges are rows of `source`, `target` and, where it matters, `weight`. No node's neighbours are ever gathered
-in a list, and iterations are stored with `keep` as they go, so a lost executor costs only the last few.
+in a list, and iterations are stored with `keep` as they go, so a lost executor costs only the last.
 """
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.joins import join_on
 from spinledger.sources.scratch import Keep
 
-_ITERATIONS_PER_KEEP = 5
+log = logging.getLogger(__name__)
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -45,45 +47,29 @@ def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, keep: Keep, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank `score` of each non-null `node`. Nodes without outgoing edges spread theirs over all.
 
-    A score is what flows in along edges plus a base that all nodes share. The base is kept as the inflow of
-    an extra, null node, so an iteration is one join and one sum, and no total has to be fetched in between.
+    A score is what flows in along edges plus a base that all nodes share. Scores sum to 1, so the base is one
+    number per iteration: an even share of whatever did not flow along an edge.
     """
-    nodes = keep(nodes)
+    nodes, edges = keep(nodes), keep(edges)
     even_share = 1 / max(nodes.count(), 1)
+
+    def score(inflows: DataFrame) -> Column:
+        return F.zeroifnull("inflow") + inflows.agg((1 - F.zeroifnull(F.sum("inflow"))) * even_share).scalar()
+
+    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
+    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
+    shares = keep(join_on(edges, leaving, ["source"]).select(F.col("source").alias("node"), "target", share))
     # Cached in the partitioning of the join, the edges stay where they are while the inflows come to them.
-    shares = keep(_flow_shares(nodes, keep(edges), damping, even_share)).repartition("source").persist()
-    base_node = F.struct(F.lit(None).cast(nodes.schema["node"].dataType).alias("node"))
-    inflows = nodes.sparkSession.range(1).select(base_node.alias("source"), F.lit(even_share).alias("inflow"))
-    passed_on = F.sum(F.col("share") * F.col("inflow")).alias("inflow")
+    shares = shares.repartition("node").persist()
+    inflows = nodes.withColumn("inflow", F.lit(0.0)).limit(0)
     try:
-        for remaining in reversed(range(iterations)):
-            flows = shares.join(inflows.hint("shuffle_hash"), "source")
-            inflows = flows.groupBy("target").agg(passed_on).withColumnRenamed("target", "source")
-            if remaining % _ITERATIONS_PER_KEEP == 0:
-                inflows = keep(inflows)
+        for _ in range(iterations):
+            flows = shares.join(inflows.hint("shuffle_hash"), "node", "left").withColumn("score", score(inflows))
+            passed_on = F.sum(F.col("share") * F.col("score")).alias("inflow")
+            inflows = keep(flows.groupBy(F.col("target").alias("node")).agg(passed_on))
     finally:
         shares.unpersist()
-    inflows = inflows.select("source.node", "inflow")
-    base = inflows.where(F.col("node").isNull()).agg(F.sum("inflow")).scalar()
-    return nodes.join(inflows, "node", "left").select("node", (F.coalesce("inflow", F.lit(0.0)) + base).alias("score"))
-
-
-def _flow_shares(nodes: DataFrame, edges: DataFrame, damping: float, even_share: float) -> DataFrame:
-    """The `share` of a source's inflow that reaches a target. Nodes are wrapped in structs, so that null joins."""
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    along_edges = join_on(edges, leaving, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
-    )
-    spread = F.when(F.col("leaving").isNull(), 1.0).otherwise(1 - damping) * even_share
-    into_base = nodes.toDF("source").join(leaving, "source", "left").select("source", F.lit(None), spread)
-    # Every node also passes on the base, so each share counts once more for the null node.
-    return (
-        along_edges.union(into_base)
-        .withColumn("source", F.explode(F.array("source", F.lit(None))))
-        .groupBy("source", "target")
-        .agg(F.sum("share").alias("share"))
-        .withColumns({end: F.struct(F.col(end).alias("node")) for end in ("source", "target")})
-    )
+    return nodes.join(inflows, "node", "left").select("node", score(inflows).alias("score"))
 
 
 def communities(edges: DataFrame, keep: Keep, max_sweeps: int = 30, settled: float = 0.995) -> DataFrame:
@@ -91,7 +77,8 @@ def communities(edges: DataFrame, keep: Keep, max_sweeps: int = 30, settled: flo
 
     Label propagation under modularity (Barber and Clark, 2009): every node picks the neighbouring group that
     it gains most from. A fifth of the nodes, chosen by hash, sit out each sweep, so that two neighbours don't
-    swap groups forever. It ends when the nodes that want to stay hold the fraction `settled` of all weight.
+    swap groups forever. It ends when the nodes that want to stay hold the fraction `settled` of all weight,
+    or with a warning after `max_sweeps`.
     Sums are exact and ties are broken by label, so the same graph always gives the same groups.
     """
     edges = keep(edges)
@@ -105,7 +92,11 @@ def communities(edges: DataFrame, keep: Keep, max_sweeps: int = 30, settled: flo
         members = keep(choices.withColumn("label", label))
         content = members.where(F.col("own") == F.col("best")).agg(F.sum("degree")).first()[0] or 0
         if content >= settled * total:
+            log.info("the groups settled after %d sweeps", sweep + 1)
             break
+        if sweep + 1 == max_sweeps:
+            restless = 100 - 100 * content / total
+            log.warning("after %d sweeps, nodes with %.1f%% of the weight still want to move", max_sweeps, restless)
     return members.select("node", "label")
 
 

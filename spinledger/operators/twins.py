@@ -4,7 +4,7 @@
    permutation hashing; Li, Owen and Zhang, 2012). That sample is small however large the set.
 2. Listeners with identical sets are represented by one of them, so a crowd of copies costs nothing more.
 3. Representatives whose samples agree on all bins of at least two bands are candidates.
-4. The shared tracks of the candidates are counted by a join.
+4. The shared tracks of the candidates are counted by intersecting arrays of track hashes, of bounded length.
 """
 
 import numpy as np
@@ -27,6 +27,7 @@ _BANDS = 64
 _BAND_WIDTH = 6
 _BINS = 512
 _TILE = 500
+_TRACKS_PER_ARRAY = 4096
 
 _PAIR = ("listener_a", "listener_b")
 
@@ -35,7 +36,8 @@ def twin_listeners(
     scrobbles: DataFrame, keep: Keep, min_tracks: int = MIN_TRACKS, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """Pairs of listeners with their exact `shared_tracks` and Jaccard `similarity`. Some below 0.7 are missed."""
-    tracks = keep(scrobbles.where(has_text(*TRACK)).select("listener_id", *TRACK).distinct())
+    hashes = F.xxhash64(*TRACK).alias("hash"), F.xxhash64(F.lit(1), *TRACK).alias("check")
+    tracks = keep(scrobbles.where(has_text(*TRACK)).select("listener_id", *hashes).distinct())
     sets = keep(_summarise_sets(tracks).where(F.col("size") >= min_tracks))
     firsts = sets.groupBy("fingerprint").agg(F.min("listener_id").alias("representative"))
     members = keep(join_on(sets.drop("sample"), firsts, ["fingerprint"]).drop("fingerprint"))
@@ -49,8 +51,8 @@ def _candidates(sets: DataFrame, min_similarity: float, keep: Keep) -> DataFrame
     """The pairs that agree on enough bands and are close enough in size to be similar."""
     buckets = keep(sets.select("listener_id", "size", F.explode(_band_keys(F.col("sample"))).alias("bucket")))
     comparable = F.least("size_a", "size_b") >= min_similarity * F.greatest("size_a", "size_b")
-    agreements = _meeting(buckets, "bucket").where(comparable).groupBy(*_PAIR).count()
-    return agreements.where(F.col("count") >= _AGREEING_BANDS).select(*_PAIR)
+    agreements = _meeting(buckets, "bucket").where(comparable).groupBy(*_PAIR, "size_a", "size_b").count()
+    return agreements.where(F.col("count") >= _AGREEING_BANDS).drop("count")
 
 
 def _with_copies(similar: DataFrame, members: DataFrame) -> DataFrame:
@@ -66,8 +68,7 @@ def _with_copies(similar: DataFrame, members: DataFrame) -> DataFrame:
 def _summarise_sets(tracks: DataFrame) -> DataFrame:
     """Each listener's `size`, `sample`, and a 128-bit `fingerprint` that equal sets share."""
     return (
-        tracks.select("listener_id", F.xxhash64(*TRACK).alias("hash"), F.xxhash64(F.lit(1), *TRACK).alias("check"))
-        .groupBy("listener_id", F.pmod("hash", F.lit(_BINS)))
+        tracks.groupBy("listener_id", F.pmod("hash", F.lit(_BINS)))
         .agg(
             F.count("*").alias("size"),
             F.min("hash").alias("least"),
@@ -87,16 +88,26 @@ def _band_keys(sample: Column) -> Column:
     """One key per band. Each place in a band takes the first filled bin in its own fixed order of the bins."""
     random = np.random.default_rng(0)
     shape = (_BANDS, _BAND_WIDTH)
-    precedence = random.random((_BINS, _BANDS * _BAND_WIDTH)).argsort(axis=0).astype(np.int16)
+    orders = random.random((_BINS, _BANDS * _BAND_WIDTH)).argsort(axis=0).argsort(axis=0)
     multipliers = random.integers(2**62, size=shape) | 1
 
     @F.pandas_udf("array<long>")
     def band_keys(samples: pd.Series) -> pd.Series:
-        def keys(hashes: np.ndarray) -> np.ndarray:
-            signature = hashes[precedence[hashes % len(precedence)].argmin(axis=0)]
-            return (signature.reshape(shape) * multipliers).sum(axis=1)
-
-        return samples.map(keys)
+        hashes = np.concatenate(samples.to_numpy())
+        cells = hashes % len(orders), np.repeat(np.arange(len(samples)), samples.str.len())
+        bins, is_filled = np.zeros((len(orders), len(samples)), np.int64), np.zeros((len(orders), len(samples)), bool)
+        bins[cells], is_filled[cells] = hashes, True
+        keys = np.zeros((len(samples), shape[0]), np.int64)
+        for band, band_orders in enumerate(np.split(orders, shape[0], axis=1)):
+            rows, places = np.divmod(np.arange(len(samples) * shape[1]), shape[1])
+            for tried in band_orders:
+                found = is_filled[tried[places], rows]
+                terms = bins[tried[places[found]], rows[found]] * multipliers[band, places[found]]
+                np.add.at(keys[:, band], rows[found], terms)
+                rows, places = rows[~found], places[~found]
+                if not len(rows):
+                    break
+        return pd.Series(list(keys))
 
     return band_keys(sample)
 
@@ -125,13 +136,22 @@ def _meeting(listeners: DataFrame, key: str) -> DataFrame:
 
 
 def _measure(candidates: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Count the tracks that both listeners of a pair have. Only the candidates' tracks are looked at."""
-    sides = candidates.withColumn("listener_id", F.explode(F.array(*_PAIR)))
-    shared = F.count_if(F.col("count") == 2)
-    return (
-        join_on(tracks, sides, ["listener_id"])
-        .groupBy(*_PAIR, *TRACK)
-        .count()
-        .groupBy(*_PAIR)
-        .agg(shared.alias("shared_tracks"), (shared / F.count("*")).alias("similarity"))
+    """Count the tracks that both listeners of a pair have. Only the candidates' tracks are looked at.
+
+    Both deal their tracks by hash into the same number of arrays, a power of two, so a pair is a few rows.
+    """
+    doublings = F.ceil(F.log2(F.greatest("size_a", "size_b", F.lit(_TRACKS_PER_ARRAY)) / _TRACKS_PER_ARRAY))
+    pairs = candidates.withColumn("parts", F.pow(2, doublings).cast("long"))
+    wanted = pairs.select(F.explode(F.array(*_PAIR)).alias("listener_id"), "parts").distinct()
+    arrays = (
+        join_on(tracks, wanted, ["listener_id"])
+        .groupBy("listener_id", "parts", F.pmod("hash", "parts"))
+        .agg(F.collect_list("hash"))
+    )
+    pairs = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    for side in _PAIR:
+        pairs = join_on(pairs, arrays.toDF(side, "parts", "part", f"tracks_of_{side}"), [side, "parts", "part"])
+    shared = F.sum(F.size(F.array_intersect(*(f"tracks_of_{side}" for side in _PAIR))))
+    return pairs.groupBy(*_PAIR).agg(
+        shared.alias("shared_tracks"), (shared / (F.max(F.col("size_a") + F.col("size_b")) - shared)).alias("similarity")
     )
