@@ -6,7 +6,7 @@ Every function covers the plays dated `start` to `end` inclusive, or all timed p
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import day_name, day_no, hour_label, month_start
@@ -64,9 +64,11 @@ def daily_activity(plays: DataFrame, start: date | None = None, end: date | None
 
 
 def weekday_hour_counts(plays: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """Plays per weekday and clock hour, without the empty cells."""
+    """Plays per weekday and clock hour, without the empty cells, by hour and then from Monday."""
     cells = panels.sum_plays(_counted(plays, start, end), day_no("played_date").alias("day_no"), "hour_of_day")
-    return cells.select(
+    # There are at most 168 cells, so one task can order them without another shuffle.
+    ordered = cells.coalesce(1).sortWithinPartitions("hour_of_day", "day_no")
+    return ordered.select(
         day_name(F.col("day_no")).alias("day_of_week"),
         F.col("hour_of_day").cast("long"),
         hour_label("hour_of_day").alias("hour_label"),
@@ -96,12 +98,20 @@ def trend_of(plays: DataFrame, names: Sequence[str], start: date | None = None,
     return monthly.select("month", "artist_name", "play_count").orderBy("month", "artist_name")
 
 
-def cumulative_plays(plays: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """Every artist's running total in every month in which anything was played. The null artist stays at 0."""
+def cumulative_plays(
+    plays: DataFrame, start: date | None = None, end: date | None = None, ordered: bool = False
+) -> DataFrame:
+    """Every artist's running total in every month in which anything was played. The null artist stays at 0.
+
+    With `ordered`, rows come by month and then with the greatest total first, which costs a sort of them all.
+    """
     counted = _counted(plays, start, end)
-    total = F.when(F.col("artist_name").isNull(), 0).otherwise(panels.plays_through(F.col("history"), F.col("month")))
-    grid = _in_every_month(_histories(counted), counted)
-    return grid.select("month", "artist_name", total.alias("cumulative_plays"))
+    histories = _histories(counted).select("artist_name", F.map_from_entries("history").alias("history"))
+    gain = F.when(F.col("artist_name").isNotNull(), F.try_element_at("history", "month")).alias("gain")
+    grid = _in_every_month(histories, counted).select("month", "artist_name", gain)
+    total = F.zeroifnull(F.sum("gain").over(Window.partitionBy("artist_name").orderBy("month")))
+    totals = grid.select("month", "artist_name", total.alias("cumulative_plays"))
+    return totals.orderBy("month", F.desc("cumulative_plays"), F.asc_nulls_last("artist_name")) if ordered else totals
 
 
 def artist_race(

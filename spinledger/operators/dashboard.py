@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.dates import day_name, day_no, month_start
+from spinledger.functions.dates import day_name, day_no
 from spinledger.operators import panels, ranges
 from spinledger.operators.joins import join_on
 from spinledger.operators.panels import TRACK_NAMES
@@ -26,8 +26,8 @@ _OPEN_START, _OPEN_END = -(2**31), 2**31 - 1
 
 
 def date_bounds(plays: DataFrame, listeners: DataFrame) -> DataFrame:
-    """Each listener's first and last day with plays, which bound the date picker; null without plays."""
-    bounds = timed(plays).groupBy("listener_id").agg(*panels.date_bound_measures())
+    """Each listener's first and last `played_date`, which bound the date picker; null without plays."""
+    bounds = plays.groupBy("listener_id").agg(*panels.date_bound_measures())
     return listeners.select("listener_id").join(bounds, "listener_id", "left")
 
 
@@ -47,7 +47,10 @@ class Dashboard:
     """The panels of all `requests`. With `share`, what several panels need is computed and kept once."""
 
     def __init__(self, plays: DataFrame, requests: DataFrame, keep: Keep, share: bool = False):
-        self._plays = timed(plays).withColumn("hour_of_day", F.hour("played_at"))
+        # Every branch of a plan gets the same filter, so that they can share one scan and its first shuffle.
+        dated = timed(plays).where(F.col("played_date").isNotNull()).withColumn("hour_of_day", F.hour("played_at"))
+        finest = ("listener_id", "played_date", "hour_of_day", *TRACK_NAMES)
+        self._counted = keep(count_plays(dated, *finest)) if share else dated.withColumn("play_count", F.lit(1))
         self._requests = _with_scope(requests)
         self._scopes = self._requests.select(*SCOPE).where(F.col("first_day") <= F.col("last_day")).distinct()
         self._keep = keep
@@ -71,7 +74,7 @@ class Dashboard:
 
     def top_tracks(self) -> DataFrame:
         """Each request's most played tracks, with their percentage of all its plays."""
-        totals = panels.sum_plays(self._days, *SCOPE).withColumnRenamed("play_count", "total_plays")
+        totals = panels.sum_plays(self._months(*TRACK_NAMES), *SCOPE).withColumnRenamed("play_count", "total_plays")
         ranked = self._most_played(TRACK_NAMES, panels.TOP_TRACKS).join(totals, list(SCOPE))
         share = panels.share_of(F.col("total_plays"))
         return self._answer(ranked).select("request_id", "position", *TRACK_NAMES, "play_count", share)
@@ -79,13 +82,14 @@ class Dashboard:
     def daily_activity(self) -> DataFrame:
         """Each request's plays per day, without the silent days."""
         weekday = day_name(day_no("played_date")).alias("day_of_week")
-        return self._answer(self._days).select("request_id", "played_date", "play_count", weekday)
+        days = ranges.within(self._daily(), self._scopes)
+        return self._answer(days).select("request_id", "played_date", "play_count", weekday)
 
     def heatmap(self) -> DataFrame:
         """Seven rows per request, one per weekday, with a column for each clock hour."""
-        cells = panels.hours_by_weekday(ranges.within(self._daily("hour_of_day"), self._scopes), SCOPE)
-        grid = self._requests.select("*", panels.every_weekday())
-        return panels.heatmap(join_on(grid, cells, [*SCOPE, "day_no"], "left"), "request_id")
+        days = panels.hours_by_weekday(self._daily("hour_of_day"), ["listener_id", "played_date"])
+        grid = self._requests.select("request_id", *SCOPE, panels.every_weekday())
+        return panels.heatmap(ranges.sums(days, grid, ["day_no"], panels.HOUR_COLUMNS), "request_id")
 
     def artist_trend(self) -> DataFrame:
         """Monthly plays of each request's `trend_n` most played artists."""
@@ -97,14 +101,18 @@ class Dashboard:
         # A scope has few leaders and months, so one shuffle by scope can serve both aggregates and the join.
         histories = panels.artist_histories(self._leaders_by_month.repartition(*SCOPE), [*SCOPE, "position"])
         fields = histories.groupBy(*SCOPE).agg(panels.race_field())
-        months = self._days.groupBy(*SCOPE).agg(F.collect_set(month_start("played_date")).alias("months"))
+        months = self._months("artist_name").groupBy(*SCOPE).agg(F.collect_list("month").alias("months"))
         races = self._answer(fields.join(months, list(SCOPE))).select(
             "request_id", F.slice("field", 1, F.col("race_n")).alias("field"), F.explode("months").alias("month")
         )
         return panels.race_frames(races, "request_id")
 
     def _daily(self, *details: str) -> DataFrame:
-        return count_plays(self._plays, "listener_id", "played_date", *details)
+        return panels.sum_plays(self._counted, "listener_id", "played_date", *details)
+
+    def _months(self, *details: str) -> DataFrame:
+        """Each scope's plays per month, summed from the daily counts by `details` that the panel needs anyway."""
+        return ranges.monthly(panels.sum_plays(self._daily(*details), "listener_id", "played_date"), self._scopes)
 
     def _answer(self, per_scope: DataFrame) -> DataFrame:
         return join_on(self._requests, per_scope, SCOPE)
@@ -126,10 +134,6 @@ class Dashboard:
         theirs = join_on(self._scopes, listeners, ["listener_id"], "left_semi")
         return join_on(self._scopes, listeners, ["listener_id"], "left_anti"), ranges.Families(theirs, self._keep)
 
-    @cached_property
-    def _days(self) -> DataFrame:
-        return self._shared(ranges.within(self._daily(), self._scopes))
-
     @cached_property
     def _top_artists(self) -> DataFrame:
         return self._shared(self._most_played(["artist_name"], panels.TOP_ARTISTS))
@@ -139,5 +143,4 @@ class Dashboard:
         """Enough named artists for any trend or race. The null artist can take a place in the trend only."""
         places = max(panels.TREND_ARTISTS.most, panels.RACE_ARTISTS.most + 1)
         leaders = self._top_artists.where((F.col("position") <= places) & F.col("artist_name").isNotNull())
-        days = ranges.of_names(self._daily("artist_name"), leaders.drop("play_count"), ["artist_name"])
-        return self._shared(panels.monthly_artists(days, [*SCOPE, "position"]))
+        return self._shared(ranges.monthly(self._daily("artist_name"), leaders.drop("play_count"), ["artist_name"]))

@@ -3,6 +3,9 @@
 A *scope* is a listener and an inclusive range of day numbers. `daily` tables hold counted plays per listener,
 `played_date` and any further columns.
 
+Counts add up, so `sums` answers a scope with two lookups in running totals, and `monthly` with one row a month.
+
+Rankings and distinct counts don't add up.
 `within` pairs each scope with all its plays, which is the cheapest way while a listener has few scopes. A much
 viewed listener would cost scopes times plays. Their scopes are therefore grouped into *families* of similar
 ranges, which share a *core* of days and differ only in the *fringe* around it. A day lies in at most twelve
@@ -15,6 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.functions.dates import month_start
 from spinledger.operators.joins import join_on
 from spinledger.operators.panels import sum_plays
 from spinledger.operators.ranking import top
@@ -55,6 +59,55 @@ def of_names(daily: DataFrame, chosen: DataFrame, names: Sequence[str]) -> DataF
     return join_on(daily, chosen, ["listener_id", *names]).where(_in_scope())
 
 
+def sums(daily: DataFrame, asked: DataFrame, per: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The rows of `asked`, which have a scope and the columns `per`, with the sums of `measures` in that scope.
+
+    A sum is the running total at the scope's last day less that before its first. A listener's totals run over
+    their days and the distinct days asked about, so the calendar bounds them however many scopes there are.
+    """
+    keys = ["listener_id", *per]
+    ends = {"through": F.col("last_day"), "before": F.least(F.col("first_day").cast("long") - 1, F.col("last_day"))}
+    lookups = asked.withColumns({name: day.cast("long") for name, day in ends.items()})
+    marks = lookups.select(*keys, F.explode(F.array(*ends)).alias("day")).distinct()
+    days = daily.select(*keys, F.unix_date("played_date").alias("day"), F.lit(True).alias("is_played"), *measures)
+    so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY day)"
+    running = ", ".join(f"coalesce(sum({measure}) {so_far}, 0)" for measure in measures)
+    totals = (
+        days.unionByName(marks, allowMissingColumns=True)
+        .selectExpr(*keys, "day", "is_played", f"array({running}) AS totals")
+        .where("is_played IS NULL")
+        .drop("is_played")
+    )
+    for end in ends:
+        lookups = join_on(lookups, totals.toDF(*keys, end, f"totals_{end}"), [*keys, end])
+    differences = (f"totals_through[{at}] - totals_before[{at}] AS {measure}" for at, measure in enumerate(measures))
+    return lookups.selectExpr(*asked.columns, *differences)
+
+
+def monthly(daily: DataFrame, chosen: DataFrame, names: Sequence[str] = ()) -> DataFrame:
+    """The rows of `chosen`, which have a scope and `names`, once for each `month` with plays, and its `play_count`.
+
+    A month meets a scope as one row. Its days travel inside it, and are looked at only where the scope cuts it.
+    """
+    day = F.unix_date("played_date").alias("day")
+    months = daily.groupBy("listener_id", *names, month_start("played_date").alias("month")).agg(
+        F.min(day).alias("first_played"),
+        F.max(day).alias("last_played"),
+        F.sum("play_count").alias("whole"),
+        F.collect_list(F.struct(day, "play_count")).alias("days"),
+    )
+    first, last = map(F.col, _ENDS)
+    inside = F.filter("days", lambda entry: entry["day"].between(first, last))["play_count"]
+    part = F.aggregate(inside, F.lit(0).cast("long"), lambda total, count: total + count)
+    is_whole = (first <= F.col("first_played")) & (F.col("last_played") <= last)
+    return (
+        join_on(chosen, months, ["listener_id", *names])
+        .where((first <= F.col("last_played")) & (F.col("first_played") <= last))
+        .select(*chosen.columns, "month", F.when(is_whole, F.col("whole")).otherwise(part).alias("play_count"))
+        .where(F.col("play_count") > 0)
+    )
+
+
 class Families:
     """Distinct `scopes` grouped into families.
 

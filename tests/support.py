@@ -1,12 +1,14 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.sources.files import Files
@@ -74,6 +76,32 @@ def files_under(root: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(root).rglob("*") if path.is_file()}
 
 
+def rows_written(root: str | Path, before: dict[Path, int]) -> dict[str, int]:
+    """For each table of a warehouse, the rows in the files that are new since `files_under` gave `before`."""
+    counts = Counter()
+    for path in files_under(root).keys() - before.keys():
+        if path.suffix == ".parquet":
+            counts[path.relative_to(root).parts[0]] += pq.read_metadata(path).num_rows
+    return dict(counts)
+
+
+def rows_joined(result: DataFrame) -> int:
+    """Compute `result` and give the number of rows that its largest join put out."""
+
+    def counts(node) -> Iterable[int]:
+        if "Join" in node.nodeName():
+            yield node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from counts(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from counts(node.plan())
+        for number in range(node.children().size()):
+            yield from counts(node.children().apply(number))
+
+    result.collect()
+    return max(counts(result._jdf.queryExecution().executedPlan()))
+
+
 class Stopped(RuntimeError):
     """Stands for a job that is killed."""
 

@@ -1,7 +1,7 @@
 """What keeps the jobs fast on large tables: pruned scans, early limits, split hot keys and no Python."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 from unittest import mock
 
 import pytest
@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from spinledger import schemas
 from spinledger.cli import QUERIES
-from spinledger.operators import charts, feeds
+from spinledger.operators import charts, feeds, ranges, twins
+from spinledger.operators.dashboard import Dashboard
 from spinledger.operators.joins import join_on
 from spinledger.plans.transform import build_models
 from spinledger.queries import dashboard, ingest, listening
 from spinledger.queries.inputs import stored_warehouse
+from spinledger.sources.scratch import keep
 from tests import made_up
 from tests.made_up import export, scrobble, seconds
-from tests.support import settings
+from tests.support import rows_joined, settings
 
 # The reports that return their own plan, not a scan of something they wrote.
 LAZY = [
@@ -90,3 +92,24 @@ def test_a_crowd_of_copies_comes_back_whole_from_several_tasks(spark):
         rows = feeds.cross_feed_matches(scrobbles, exports).withColumn("task", F.spark_partition_id()).collect()
     assert [row.scrobble_ts for row in rows] == [seconds(ended) - 180] * 1001
     assert len({row.task for row in rows}) > 3
+
+
+def test_sums_over_ranges_do_not_pair_requests_with_days(spark):
+    days = [date(2023, 1, 1) + timedelta(number) for number in range(365)]
+    plays = made_up.plays(spark, [scrobble(1, seconds(f"{day} 12:00")) for day in days])
+    requests = [(number, 1, days[number], days[-1 - number], 5, 5) for number in range(30)]
+    heatmap = Dashboard(plays, made_up.table(spark, schemas.DASHBOARD_REQUESTS, requests), keep).heatmap()
+    assert rows_joined(heatmap) == 30 * 7
+
+    scopes = spark.range(30).selectExpr("1L AS listener_id", "19358 + id AS first_day", "19722 - id AS last_day")
+    months = ranges.monthly(plays.withColumn("play_count", F.lit(1)), scopes)
+    assert rows_joined(months) == 30 * 12
+    assert months.agg(F.sum("play_count")).first()[0] == sum(365 - 2 * number for number in range(30))
+
+
+def test_twins_are_measured_without_a_row_for_each_pair_and_track(spark):
+    rows = [scrobble(who, None, track=str(track)) for who in range(20) for track in [*range(200), 1000 + who]]
+    with mock.patch.object(twins, "_TRACKS_PER_ARRAY", 64):
+        found = twins.twin_listeners(made_up.table(spark, schemas.SCROBBLES, rows), keep)
+    assert rows_joined(found) == len(rows) < 190 * 200
+    assert [row.shared_tracks for row in found.collect()] == [200] * 190
