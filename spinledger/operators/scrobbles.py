@@ -102,10 +102,10 @@ def rejected_records(records: DataFrame, batches: DataFrame) -> DataFrame:
     return with_reason(join_on(records, batches.where(F.col("malformed") > 0), BATCH, "left_semi"))
 
 
-def audit_load(stored: DataFrame, landed: DataFrame) -> DataFrame:
-    """Account for every landed record: per batch, what an incremental load adds, drops and rejects."""
+def audit_load(marks: DataFrame, landed: DataFrame) -> DataFrame:
+    """Account for every landed record: per batch, what a load on top of these `watermarks` adds, drops and rejects."""
     records = flatten(landed)
-    batches = with_watermark(tally_batches(records), watermarks(stored))
+    batches = with_watermark(tally_batches(records), marks)
     facts = ["watermark", "rows_read", "now_playing", "malformed"]
     so_far = Window.partitionBy("listener_id").orderBy("landed_at")
     remaining = F.col("rows_read") - F.col("now_playing") - F.col("not_newer")

@@ -9,6 +9,7 @@ from spinledger.queries.inputs import empty_warehouse, stored_warehouse
 from spinledger.schemas import EXPORT_FEED, SCROBBLE_FEED
 from spinledger.sources.dataset import Dataset
 from spinledger.sources.landing import read_landed, write_landed
+from spinledger.sources.live import ReplayedPages
 from spinledger.sources.pages import RecordedPages, lower_bounds
 from spinledger.sources.scratch import Scratch, keep, new_folder
 
@@ -25,9 +26,23 @@ def extract_since_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Extract only the scrobbles after each listener's newest stored one."""
     data = Dataset(spark, folder)
     bounds = lower_bounds(scrobbles.watermarks(data.scrobbles()))
-    newer = RecordedPages(data.read("api_pages")).scrobbles_since(Scratch(spark), bounds)
-    run_at = F.col("landed_at").alias("run_at")
-    return newer.select("listener_id", run_at, "from_ts", "played_at_ts", "track_name", "artist_name")
+    with Scratch(spark) as scratch:
+        newer = RecordedPages(data.read("api_pages")).scrobbles_since(scratch, bounds)
+        run_at = F.col("landed_at").alias("run_at")
+        return keep(newer.select("listener_id", run_at, "from_ts", "played_at_ts", "track_name", "artist_name"))
+
+
+def extract_live_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Page through every listener's scrobbles after their watermark as a live extract does, as raw table rows.
+
+    The requests are answered from the recorded `service_responses`. The job `extract --endpoint` sends the same
+    ones to the service itself.
+    """
+    data = Dataset(spark, folder)
+    source = ReplayedPages(data.read("listeners"), data.read("service_responses"))
+    with Scratch(spark) as scratch:
+        bounds = scratch.keep(lower_bounds(scrobbles.watermarks(data.scrobbles())))
+        return keep(source.scrobbles_since(scratch, bounds).select(*scrobbles.RAW_COLUMNS))
 
 
 def extract_run_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +68,7 @@ def load_scrobbles_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def scrobble_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed batch, the watermark it meets and what the incremental load adds, drops and rejects."""
     data = Dataset(spark, folder)
-    return scrobbles.audit_load(data.scrobbles(), data.read("landed_scrobbles"))
+    return scrobbles.audit_load(scrobbles.watermarks(data.scrobbles()), data.read("landed_scrobbles"))
 
 
 def late_scrobble_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,10 +106,12 @@ def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 def export_refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Per listener, the rows that an export refresh would keep, add and lose."""
     data = Dataset(spark, folder)
-    return exports.refresh_diff(data.exports(), keep(exports.parse_files(data.read("export_files"))))
+    with Scratch(spark) as scratch:
+        return keep(exports.refresh_diff(data.exports(), scratch.keep(exports.parse_files(data.read("export_files")))))
 
 
 def skip_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often each track is skipped, from the export records that the load throws away."""
-    parsed = keep(exports.parse_files(Dataset(spark, folder).read("export_files")))
-    return exports.skip_rates(exports.track_starts(parsed))
+    with Scratch(spark) as scratch:
+        parsed = scratch.keep(exports.parse_files(Dataset(spark, folder).read("export_files")))
+        return keep(exports.skip_rates(exports.track_starts(parsed)))

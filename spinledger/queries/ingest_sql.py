@@ -15,6 +15,22 @@ FROM extracted LEFT JOIN bounds USING (listener_id)
 WHERE played_at_ts IS NOT NULL AND (from_ts IS NULL OR played_at_ts > from_ts)
 """
 
+EXTRACT_LIVE_SERVICE = f"""
+WITH bounds AS (
+    SELECT listener_id, user_name, nullif(max(played_at_ts), 0) AS from_ts
+    FROM listeners LEFT JOIN stored_scrobbles USING (listener_id) GROUP BY ALL
+),
+api_pages AS (
+    SELECT listener_id, TIMESTAMP '2025-04-11' AS run_at, page_no, http_status, body
+    FROM bounds b JOIN service_responses r ON r.user_name = b.user_name AND r.from_ts IS NOT DISTINCT FROM b.from_ts
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY listener_id, page_no ORDER BY coalesce(http_status = 429 OR http_status >= 500, true), response_id
+    )
+),
+{EXTRACTED}
+SELECT {RAW_SCROBBLE_COLUMNS} FROM extracted JOIN bounds USING (listener_id) WHERE played_at_ts > coalesce(from_ts, -1)
+"""
+
 EXTRACT_RUN_AUDIT = f"""
 WITH {EXTRACTED},
 page_facts AS (

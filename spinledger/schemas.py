@@ -28,6 +28,8 @@ SCROBBLES = (
 EXPORTS = "listener_id bigint, artist_name string, track_name string, ms_played bigint, played_at timestamp_ntz"
 LANDED_SCROBBLES = f"listener_id bigint, landed_at timestamp_ntz, track struct<{SCROBBLE_RECORD}>"
 API_PAGES = "listener_id bigint, run_at timestamp_ntz, page_no int, http_status int, body string"
+SERVICE_RESPONSES = "response_id bigint, user_name string, from_ts bigint, page_no int, http_status int, body string"
+IMPORTS = "path string, listener_id bigint, arrived_at timestamp_ntz"
 EXPORT_FILES = "listener_id bigint, received_at timestamp_ntz, file_name string, body string"
 DASHBOARD_REQUESTS = "request_id bigint, listener_id bigint, start_date date, end_date date, trend_n int, race_n int"
 

@@ -15,6 +15,7 @@ INPUT_SCHEMAS = {
     "stored_exports": schemas.EXPORTS,
     "landed_scrobbles": schemas.LANDED_SCROBBLES,
     "api_pages": schemas.API_PAGES,
+    "service_responses": schemas.SERVICE_RESPONSES,
     "export_files": schemas.EXPORT_FILES,
     "dashboard_requests": schemas.DASHBOARD_REQUESTS,
 }

@@ -1,7 +1,8 @@
 """Pages fetched from the scrobbling service by Spark tasks.
 
-A first pass asks for page 1 of every listener. The page counts in those answers become a table of the
-remaining requests, which a second pass works off, so even one very long history is shared among all tasks.
+A first pass asks for page 1 of every listener. The page counts in those answers become tables of the
+remaining requests, in waves of growing size, so even one very long history is shared among all tasks. A run that
+has failed is left out of later waves.
 """
 
 import http.client
@@ -14,6 +15,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -35,7 +37,11 @@ PAUSE_SECONDS = 0.25
 # Takes the endpoint and the request's parameters; gives status and body, both None if nothing came back.
 Transport = Callable[[str, Mapping[str, str | int]], tuple[int | None, str | None]]
 
+# A run that announces more pages, 20 million scrobbles, cannot be meant. It fails without further requests.
+MOST_PAGES = 100_000
+
 _ANSWERS_PER_BATCH = 100
+_WAVE_GROWTH = 16
 
 # Tasks carry this module's code with them, so the executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,8 +63,9 @@ class Service:
     """How a task talks to the service.
 
     The key is read from the executor's environment variable `key_variable` when a task starts, so it never
-    appears in a plan, a row or a serialised task. Every request is followed by a pause, which doubles each
-    time that the same request is tried again after a timeout, a rate limit or a server error.
+    appears in a plan, a row or a serialised task. `pause_seconds` is the time between requests on the key,
+    so each of several connections waits that many times as long. The pause doubles each time that the same
+    request is tried again after a timeout, a rate limit or a server error.
     """
 
     endpoint: str
@@ -75,22 +82,22 @@ class Service:
         bounds = {name: seconds for name, seconds in window.items() if seconds}
         return {"method": METHOD, "format": "json", "user": request["user_name"], **paging, **bounds}
 
-    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn one task's requests into rows of `schemas.API_PAGES`."""
+    def answer(self, batches: Iterator[pa.RecordBatch], connections: int = 1) -> Iterator[pa.RecordBatch]:
+        """Turn the requests of one of `connections` tasks into rows of `schemas.API_PAGES`."""
         key = os.environ.get(self.key_variable)
         if not key:
             raise RuntimeError(f"the executors need the service key in {self.key_variable}")
         for batch in batches:
             for start in range(0, len(batch), _ANSWERS_PER_BATCH):
                 requests = batch.slice(start, _ANSWERS_PER_BATCH)
-                statuses, bodies = zip(*(self._ask(request, key) for request in requests.to_pylist()))
+                statuses, bodies = zip(*(self._ask(request, key, connections) for request in requests.to_pylist()))
                 answered = requests.select(list(PAGE)).append_column("http_status", pa.array(statuses, pa.int32()))
                 yield answered.append_column("body", pa.array(bodies, pa.string()))
 
-    def _ask(self, request: Mapping, key: str) -> tuple[int | None, str | None]:
+    def _ask(self, request: Mapping, key: str, connections: int) -> tuple[int | None, str | None]:
         for attempt in range(self.attempts):
             status, body = self.transport(self.endpoint, {**self.parameters(request), "api_key": key})
-            time.sleep(self.pause_seconds * 2**attempt)
+            time.sleep(self.pause_seconds * connections * 2**attempt)
             if status is not None and status != 429 and status < 500:
                 break
         return status, body and body.replace(key, "[key]")
@@ -98,33 +105,76 @@ class Service:
 
 @dataclass(frozen=True)
 class LivePages(PagedSource):
-    """One run for each row of `listeners`, over `connections` tasks that each keep the service's pause.
+    """One run for each row of `listeners`, over `connections` tasks that together keep the service's pace.
 
     The run's start, which is now unless `run_at` gives an instant, is sent as the upper time bound. Scrobbles
-    that arrive during the run therefore cannot shift records from one page to the next.
+    that arrive during the run therefore cannot shift records from one page to the next. Answers are stored after
+    about `requests_per_task`, which is all that a lost task has to ask again.
     """
 
     listeners: DataFrame
     service: Service
     connections: int = 4
     run_at: datetime | None = None
+    requests_per_task: int = 1000
+
+    def pages(self, scratch: Scratch, bounds: DataFrame | None = None) -> DataFrame:
+        return _work_off(_runs(self.listeners, bounds, self.run_at), partial(self._fetch, scratch), scratch)
+
+    def _fetch(self, scratch: Scratch, requests: DataFrame) -> DataFrame:
+        requests = scratch.keep(requests)
+        shifts = requests.count() // (self.connections * self.requests_per_task) + 1
+        answer = partial(self.service.answer, connections=self.connections)
+
+        def work(shift: int) -> DataFrame:
+            own = requests.where(F.pmod(F.xxhash64(*PAGE), F.lit(shifts)) == shift)
+            shared_out = own.repartition(self.connections, *PAGE).sortWithinPartitions(*PAGE)
+            return scratch.keep(shared_out.mapInArrow(answer, schemas.API_PAGES))
+
+        return reduce(DataFrame.union, map(work, range(shifts)))
+
+
+@dataclass(frozen=True)
+class ReplayedPages(PagedSource):
+    """The requests that `LivePages` would make, answered from recorded rows of `schemas.SERVICE_RESPONSES`.
+
+    A request gets its first recording that is not a passing failure, as after retries. One that was never
+    recorded times out.
+    """
+
+    listeners: DataFrame
+    responses: DataFrame
+    run_at: datetime | None = None
 
     def pages(self, scratch: Scratch, bounds: DataFrame | None = None) -> DataFrame:
-        started = int((self.run_at or datetime.now(UTC)).timestamp())
-        runs = self.listeners.select(
-            "listener_id", "user_name", clock_time(F.lit(started)).alias("run_at"), F.lit(started).alias("to_ts")
-        )
-        if bounds is None:
-            runs = runs.withColumn("from_ts", F.lit(None).cast("long"))
-        else:
-            runs = join_on(runs, bounds, ["listener_id"], "left")
-        first = self._fetch(runs.withColumn("page_no", F.lit(1)), scratch)
-        longer = parse_pages(first).where("good AND total_pages > 1").select("listener_id", "total_pages")
-        page_numbers = F.explode(F.sequence(F.lit(2), F.col("total_pages").try_cast("int")))
-        rest = runs.join(longer, "listener_id").withColumn("page_no", page_numbers)
-        return first.unionByName(self._fetch(rest, scratch))
-
-    def _fetch(self, requests: DataFrame, scratch: Scratch) -> DataFrame:
-        """Answers are stored at once, so that no later step asks the service again."""
-        shared_out = requests.repartition(self.connections, *PAGE).sortWithinPartitions(*PAGE)
-        return scratch.keep(shared_out.mapInArrow(self.service.answer, schemas.API_PAGES))
+        return _work_off(_runs(self.listeners, bounds, self.run_at), partial(self._fetch, scratch), scratch)
+
+    def _fetch(self, scratch: Scratch, requests: DataFrame) -> DataFrame:
+        status = F.col("http_status")
+        preference = F.struct(status.isNull() | (status == 429) | (status >= 500), "response_id")
+        recorded = join_on(requests, self.responses, ["user_name", "from_ts", "page_no"], "left")
+        chosen = recorded.groupBy(*PAGE).agg(F.min_by(F.struct(status, "body"), preference).alias("answer"))
+        return scratch.keep(chosen.select(*PAGE, "answer.*"))
+
+
+def _runs(listeners: DataFrame, bounds: DataFrame | None, run_at: datetime | None) -> DataFrame:
+    started = F.lit(int((run_at or datetime.now(UTC)).timestamp()))
+    runs = listeners.select("listener_id", "user_name", clock_time(started).alias("run_at"), started.alias("to_ts"))
+    if bounds is None:
+        return runs.withColumn("from_ts", F.lit(None).cast("long"))
+    return join_on(runs, bounds, ["listener_id"], "left")
+
+
+def _work_off(runs: DataFrame, fetch: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
+    """The answers to all requests of `runs`. `fetch` stores them at once, so that no later step asks again."""
+    answers, done = fetch(runs.withColumn("page_no", F.lit(1))), 1
+    longer = parse_pages(answers).where(F.col("good") & F.col("total_pages").between(2, MOST_PAGES))
+    going = scratch.keep(runs.join(longer.select("listener_id", F.col("total_pages").try_cast("int")), "listener_id"))
+    while not going.isEmpty():
+        page_numbers = F.sequence(F.lit(done + 1), F.least("total_pages", F.lit(done * _WAVE_GROWTH)))
+        wave = fetch(going.withColumn("page_no", F.explode(page_numbers)))
+        answers, done = answers.unionByName(wave), done * _WAVE_GROWTH
+        going = going.where(F.col("total_pages") > done)
+        failed = parse_pages(wave.join(going, "listener_id", "left_semi")).where(~F.col("good"))
+        going = scratch.keep(going.join(failed, "listener_id", "left_anti"))
+    return answers

@@ -143,6 +143,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "api_pages": _pages(dice),
         "export_files": _export_files(exports),
         "dashboard_requests": _requests(dice),
+        "service_responses": _responses(dice),
     }
 
 
@@ -194,7 +195,7 @@ def _pages(dice: _Dice) -> list[tuple]:
     one = page_body([record(1_800_000_000)])
     unreadable = [
         *(None, "", "<html>Back soon</html>", '{"error": 8}', one[:-1], one[:40], one + "}", one + " x", f"[{one}]"),
-        one.replace('"', "'"),
+        *(one.replace('"', "'"), one + ',"x":1', one + ',"complete":true} x', page_body("[]", 0, 0), page_body("{}")),
         *(page_body(records, total=1) for records in (None, "text", 5, [None], [1], [[record(5)]], [record(5), "x"])),
         *(page_body([], pages=pages) for pages in (None, "", "1.0", -1, 9_999_999_999)),
         page_body([], total="many"),
@@ -223,6 +224,23 @@ def _pages(dice: _Dice) -> list[tuple]:
     ]
 
 
+def _responses(dice: _Dice) -> list[tuple]:
+    """Only the tenth listener has a lower bound, of 5. The ninth has enough pages for more than one wave."""
+
+    def body(pages: int) -> str:
+        return page_body([dice.record(), record(5), record(6)], pages)
+
+    rows = [
+        *[("user5", None, 1, 503, body(1)), ("user5", None, 1, 200, body(1)), ("user5", None, 1, 200, body(1))],
+        *[("user6", None, 1, 200, body(9_999_999_999)), ("user6", None, 2, 200, body(2))],
+        *[("user7", None, 1, 200, body(3)), ("user7", None, 3, 200, body(3))],
+        *[("user8", None, 1, 404, body(1)), ("user8", None, 1, 200, body(1)), ("nobody", None, 1, 200, body(1))],
+        *(("user9", None, number, 200, body(18)) for number in range(1, 20)),
+        *[("user10", None, 1, 200, body(1)), ("user10", 5, 1, 200, body(1))],
+    ]
+    return [(number, *row) for number, row in enumerate(rows)]
+
+
 def _export_files(stored: list[tuple]) -> list[tuple]:
     again = [listen(f"{ended:%Y-%m-%d %H:%M}", *heard) for listener, *heard, ended in stored[:90] if listener == 1]
     edges = [
@@ -235,6 +253,7 @@ def _export_files(stored: list[tuple]) -> list[tuple]:
         *(listen(ms=ms) for ms in ("3 min", -1, 1.5, "", True, 12_345_678_901)),
     ]
     unreadable = [None, "", "{}", json.dumps(listen()), "[null]", "[1]", "[[]]", "[] x", "[{}", '"[]"']
+    unreadable += ['[],"x":1', '[],"complete":true} garbage', '[],"value":[]', "[]]", "[],[]", '[{"msPlayed": tru}]']
     unsound = [[item] for item in malformed] + unreadable
     return [
         *delivery(1, "2025-03-25 08:00", [listen()]),

@@ -3,6 +3,7 @@
 import io
 import json
 import os
+import time
 import urllib.error
 from datetime import UTC, datetime
 from unittest import mock
@@ -20,11 +21,11 @@ ENDPOINT = "https://scrobbles.invalid/2.0/"
 KEY = "made-up-key"
 
 
-def answers(service, *requests):
+def answers(service, *requests, connections=1):
     defaults = {"listener_id": 1, "run_at": 0, "page_no": 1, "user_name": "ann", "from_ts": None, "to_ts": 900}
     batch = pa.RecordBatch.from_pylist([{**defaults, **request} for request in requests])
     with mock.patch.dict(os.environ, {service.key_variable: KEY}), mock.patch("time.sleep") as sleep:
-        rows = pa.Table.from_batches(service.answer(iter([batch]))).to_pylist()
+        rows = pa.Table.from_batches(service.answer(iter([batch]), connections)).to_pylist()
     return [(row["http_status"], row["body"]) for row in rows], [call.args[0] for call in sleep.call_args_list]
 
 
@@ -38,6 +39,10 @@ def test_requests_carry_the_page_size_and_bounds_and_are_paced():
     assert pauses == [0.25, 0.25]
 
 
+def test_each_of_several_connections_waits_that_many_times_as_long():
+    assert answers(Service(ENDPOINT, transport=lambda *_: (200, "{}")), {}, {}, connections=4)[1] == [1.0, 1.0]
+
+
 def test_only_passing_failures_are_tried_again_with_longer_pauses():
     replies = [(None, None), (429, "Slow down"), (200, "{}"), (403, "No"), *[(503, "Down")] * 3]
     transport = mock.Mock(side_effect=replies)
@@ -72,7 +77,7 @@ def test_tasks_fetch_every_page_between_the_bounds(spark, landing, tmp_path):
             log.write(f"{asked['user']}:{asked['page']}\n")
         if (asked["user"], asked["page"]) == ("broken", 2):
             return 404, "Gone"
-        times = [time for time in reversed(histories[asked["user"]]) if asked.get("from", 0) < time <= asked["to"]]
+        times = [uts for uts in reversed(histories[asked["user"]]) if asked.get("from", 0) < uts <= asked["to"]]
         shown = times[(asked["page"] - 1) * asked["limit"] : asked["page"] * asked["limit"]]
         counters = {"totalPages": -(-len(times) // asked["limit"]), "total": len(times)}
         return 200, json.dumps({"recenttracks": {"track": [{"date": {"uts": t}} for t in shown], "@attr": counters}})
@@ -85,6 +90,28 @@ def test_tasks_fetch_every_page_between_the_bounds(spark, landing, tmp_path):
 
     assert report == ExtractReport(landed_runs=3, failed_runs=1)
     landed = landed_batches(landing.current()).selectExpr("listener_id", "int(track.date.uts)")
-    assert rows_of(landed) == [*((0, time) for time in range(1, 11)), (1, 9), (1, 10)]
+    assert rows_of(landed) == [*((0, uts) for uts in range(1, 11)), (1, 9), (1, 10)]
     pages = {"broken": 3, "known": 1, "long": 4, "silent": 1}
     assert sorted(request_log.read_text().split()) == [f"{user}:{n + 1}" for user in pages for n in range(pages[user])]
+
+
+def test_the_pace_holds_over_all_connections_and_an_absurd_page_count_fails_only_its_run(spark, landing, tmp_path):
+    announced, request_log = {"absurd": 9_999_999_999, "breaks off": 5000, "fine": 20}, tmp_path / "requests"
+
+    def transport(_, asked):
+        with request_log.open("a") as log:
+            log.write(f"{time.time()}\n")
+        if asked["user"] == "breaks off" and asked["page"] > 3:
+            return 404, "Gone"
+        counters = {"totalPages": announced[asked["user"]], "total": 20}
+        return 200, json.dumps({"recenttracks": {"track": {"date": {"uts": asked["page"]}}, "@attr": counters}})
+
+    listeners = made_up.table(spark, schemas.LISTENERS, [(n, name, None, None) for n, name in enumerate(announced)])
+    service = Service(ENDPOINT, pause_seconds=0.05, transport=transport)
+    with mock.patch.dict(spark.sparkContext.environment, {service.key_variable: KEY}):
+        report = extract(LivePages(listeners, service, connections=3, requests_per_task=6), landing)
+
+    assert report == ExtractReport(landed_runs=1, failed_runs=2) and landed_batches(landing.current()).count() == 20
+    moments = sorted(map(float, request_log.read_text().split()))
+    assert len(moments) == 1 + 16 + 20
+    assert all(later - earlier >= 3 * 0.05 for earlier, later in zip(moments, moments[3:]))
