@@ -1,33 +1,64 @@
-"""Delivered export files as they lie on disk."""
+"""Delivered export files as they lie on disk. Tasks list and read them, and only music files are opened."""
+
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinledger.operators.exports import MUSIC_FILE
+from spinledger.sources.files import Files
+from spinledger.sources.scratch import keep
+from spinledger.sources.task_files import for_each_path, names_in, read_file, spread_out
+
 # A delivered file's path, with the listener, the time of arrival and the file's name as groups.
 _LAYOUT = r"/listener_id=(-?[0-9]+)/received_at=([^/]+)/([^/]+)\z"
 
+log = logging.getLogger(__name__)
+
+
+def music_body(path: Column, file_name: Column) -> Column:
+    """The text of a music file. It is null for other files, and for an empty one, which is as good as cut off."""
+    content = for_each_path(read_file, "binary", F.when(file_name.rlike(MUSIC_FILE), path))
+    return F.nullif(content.cast("string"), F.lit(""))
+
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row of `schemas.EXPORT_FILES` per file under `folder/listener_id=.../received_at=.../`.
 
-    A scan passes over files without content, but an empty music file is a cut-off one and has to spoil its
-    delivery. So the files that the scan listed but gave no row for are added, with a null body.
+    A music file that lies anywhere else is an error, since nobody can tell whose it is. Other stray files are
+    logged, apart from hidden ones.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    found = _located(scan.select("_metadata.file_path", F.col("content").cast("string")).toDF("path", "body"))
-    listed = _located(spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string"))
-    return listed.join(found, listed.columns, "left_anti").unionByName(found, allowMissingColumns=True)
+    files = keep(_located(_paths_under(spark, Files(spark, folder).qualified(folder))))
+    is_placed = F.col("listener_id").isNotNull() & F.col("received_at").isNotNull()
+    strays = files.where(~is_placed & ~F.col("file_name").rlike("^[._]"))
+    music = F.when(F.col("file_name").rlike(MUSIC_FILE), F.col("path"))
+    count, example, stray_music = strays.agg(F.count("*"), F.min("path"), F.min(music)).first()
+    if stray_music:
+        raise ValueError(f"{stray_music} is not under listener_id=.../received_at=.../; import it with its listener")
+    if count:
+        log.warning("%d files belong to no delivery and are not loaded, such as %s", count, example)
+    body = music_body(F.col("path"), F.col("file_name")).alias("body")
+    return spread_out(files.where(is_placed)).select("listener_id", "received_at", "file_name", body)
+
+
+def _paths_under(spark: SparkSession, root: str) -> DataFrame:
+    """Every file's `path`. One task lists the top level, and the folders there are shared out."""
+
+    def inside(folders: DataFrame, recursive: bool) -> DataFrame:
+        listed = folders.withColumn("names", for_each_path(names_in, "array<string>", F.col("path"), F.lit(recursive)))
+        return listed.select("path", F.explode_outer("names").alias("name")).selectExpr("concat_ws('', path, name) path")
+
+    top = spark.range(1, numPartitions=1).select(F.lit(f"{root}/").alias("path"))
+    return inside(spread_out(inside(top, False)), True).where(~F.col("path").endswith("/"))
 
 
 def _located(files: DataFrame) -> DataFrame:
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    # Paths come as URIs, and the folder's name has its colons escaped on top of that.
-    listener, arrival, name = (unescaped(F.regexp_extract("path", _LAYOUT, group)) for group in (1, 2, 3))
-    located = {
-        "listener_id": listener.cast("long"),
-        "received_at": unescaped(arrival).cast("timestamp_ntz"),
-        "file_name": name,
-    }
-    return files.where(F.col("path").rlike(_LAYOUT)).withColumns(located).drop("path")
+    listener, arrival = (F.regexp_extract("path", _LAYOUT, group) for group in (1, 2))
+    return files.withColumns(
+        {
+            "listener_id": listener.try_cast("long"),
+            # A folder's name has its colons escaped.
+            "received_at": F.try_url_decode(F.replace(arrival, F.lit("+"), F.lit("%2B"))).try_cast("timestamp_ntz"),
+            "file_name": F.substring_index("path", "/", -1),
+        }
+    )

@@ -1,10 +1,16 @@
 """The few file operations that DataFrame readers and writers lack, on any file system Spark can reach."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Size(NamedTuple):
+    files: int
+    bytes: int
+
+
 class Files:
     """The Hadoop file system that holds `location`, with the session's settings and credentials."""
 
@@ -16,6 +22,12 @@ class Files:
         """The absolute form of a path, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def unused(self, path: str) -> str:
+        """The absolute form of a path that must not exist yet."""
+        if self.exists(path):
+            raise FileExistsError(f"{path} exists already")
+        return self.qualified(path)
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -31,6 +43,11 @@ class Files:
         matches = self._glob(folder, pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def data_size(self, folder: str) -> Size:
+        """The files at or below a location and their bytes, without Spark's success marker."""
+        summary = self._system.getContentSummary(self._path(folder))
+        return Size(summary.getFileCount() - self.exists(f"{folder}/_SUCCESS"), summary.getLength())
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -30,6 +30,9 @@ def read_landed(spark: SparkSession, folder: str, arrays: bool = False) -> DataF
 
     `listener_id` and `landed_at` may be fields of the records or folders such as `listener_id=7/landed_at=...`.
     The layout has to be named, because Spark would read just the first line of a lines file as an array file.
-    Broken JSON fails the read.
+    Broken JSON fails the read, and so does a record without a listener or a time of landing.
     """
-    return from_file_shape(spark.read.schema(FILE_SCHEMA).options(multiLine=arrays, **JSON_READ_OPTIONS).json(folder))
+    records = spark.read.schema(FILE_SCHEMA).options(multiLine=arrays, **JSON_READ_OPTIONS).json(folder)
+    advice = "plain files are imported with their listener and arrival time"
+    required = {name: F.coalesce(name, F.raise_error(f"a record in {folder} has no {name}; {advice}")) for name in BATCH}
+    return from_file_shape(records.withColumns(required))

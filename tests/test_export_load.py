@@ -1,8 +1,11 @@
 import pytest
+from pyspark.errors import PySparkException
 
 from spinledger import schemas
 from spinledger.plans.export_load import REJECTED_DELIVERIES, load_exports
+from spinledger.plans.scrobble_load import load_scrobbles
 from spinledger.sources.export_folder import read_export_folder
+from spinledger.sources.landing import read_landed
 from tests import made_up
 from tests.made_up import at, delivery, listen
 from tests.support import Stopped, rows_of, stopped_before_commit
@@ -16,12 +19,30 @@ def titles(warehouse):
     return rows_of(warehouse.read(schemas.RAW_EXPORTS).select("listener_id", "track_name"))
 
 
-def test_a_folder_reads_as_a_table_of_files_with_the_empty_ones(spark, tmp_path):
+def test_a_folder_reads_as_a_table_of_files_with_the_empty_ones(spark, tmp_path, caplog):
     rows = delivery(1, "2025-04-01 08:30", [listen(artist="Çedar")], "")
     rows.append((2, at("2025-04-02"), "a+b 100%.txt", "x\né"))
     folder = made_up.write_export_folder(tmp_path / "new exports", rows)
     (tmp_path / "new exports" / "notes.txt").write_text("not part of a delivery")
-    assert rows_of(read_export_folder(spark, folder)) == [(*row[:3], row[3] or None) for row in rows]
+    assert rows_of(read_export_folder(spark, folder)) == [rows[0], *((*row[:3], None) for row in rows[1:])]
+    assert "notes.txt" in caplog.text
+
+
+def test_music_of_no_listener_is_an_error(spark, warehouse, tmp_path):
+    (tmp_path / "StreamingHistory_music_0.json").write_text('[{"date": {"uts": "5"}}]')
+    with pytest.raises(ValueError, match="StreamingHistory_music_0.json is not under"):
+        read_export_folder(spark, str(tmp_path))
+    with pytest.raises(PySparkException, match="has no listener_id"):
+        load_scrobbles(warehouse, read_landed(spark, str(tmp_path), arrays=True))
+    assert warehouse.current().number == 0
+
+
+def test_text_after_an_empty_array_does_not_erase_a_history(spark, warehouse):
+    load_exports(warehouse, files(spark, *(delivery(listener, "2025-04-05", [listen()]) for listener in (1, 2))))
+    broken = delivery(1, "2025-04-06", '[],"x":1'), delivery(2, "2025-04-06", '[],"complete":true} garbage')
+    load_exports(warehouse, files(spark, *broken))
+    assert titles(warehouse) == [(1, "Intro"), (2, "Intro")]
+    assert warehouse.read(REJECTED_DELIVERIES).count() == 2
 
 
 def test_only_a_newer_sound_delivery_replaces_a_history(spark, warehouse):
