@@ -22,9 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spinledger.llm.batches import Batches
-from spinledger.llm.storage import open_file
 from spinledger.llm.zip_directory import GZIP, BrokenArchive, Member, inflate, list_members, read_range
 from spinledger.operators.joins import join_on
+from spinledger.sources.task_files import open_file, spread_out
 
 _INDEX = "package string, offset long, length long, url string, timestamp string, mime string, error string"
 _RECORDS = """package string, offset long, record_type string, record_id string, refers_to string, url string,
@@ -51,7 +51,7 @@ def read_index(packages: DataFrame) -> DataFrame:
 
     A package or an index line that cannot be used gives a row with an `error`, and the rest is still read.
     """
-    paths = packages.select("package").dropna().distinct().repartition(_tasks(packages.sparkSession))
+    paths = spread_out(packages.select("package").dropna().distinct())
     return _map_rows(paths, lambda rows: (entry for row in rows for entry in _entries(row["package"])), _INDEX)
 
 
@@ -65,7 +65,7 @@ def read_records(index: DataFrame) -> DataFrame:
     Neighbouring records go to the same task and a large package to many. No rows give no rows.
     """
     ranges = index.select("package", "offset", "length", "error")
-    runs = ranges.repartition(_tasks(index.sparkSession), "package", F.expr(f"offset div {_BYTES_PER_RUN}"))
+    runs = spread_out(ranges, "package", F.expr(f"offset div {_BYTES_PER_RUN}"))
     return _map_rows(runs.sortWithinPartitions("package", "offset"), _records, _RECORDS)
 
 
@@ -78,11 +78,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return records.where(~is_revisit).unionByName(resolved)
 
 
-def _tasks(spark: SparkSession) -> int:
-    """Paths and ranges are small for the bytes that they stand for, so their partitions are not left to be merged."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def _map_rows(rows: DataFrame, function, schema: str) -> DataFrame:
     """Apply a function from dictionaries to dictionaries to each partition, in batches of bounded size."""
     columns = to_arrow_schema(StructType.fromDDL(schema))

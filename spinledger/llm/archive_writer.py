@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from spinledger.llm.batches import Batches, slices
 from spinledger.llm.frames import one_per_id
-from spinledger.llm.storage import create_file, new_location
 from spinledger.llm.zip_directory import GZIP
 from spinledger.operators.joins import join_on
+from spinledger.sources.files import Files
+from spinledger.sources.task_files import create_file
 
 # Names that the WACZ and WARC formats fix.
 _ARCHIVE, _INDEX, _DESCRIPTION = "archive/data.warc.gz", "indexes/index.cdxj", "datapackage.json"
@@ -46,7 +47,8 @@ def write_archives(
     that share an id the greatest html counts, other columns are ignored, and no rows give no packages.
     """
     spark = pages.sparkSession
-    writer = _Writer(new_location(spark, folder), package_bytes, (captured_at or datetime.now(UTC)).astimezone(UTC))
+    captured_at = (captured_at or datetime.now(UTC)).astimezone(UTC)
+    writer = _Writer(Files(spark, folder).unused(folder), package_bytes, captured_at)
     rows = one_per_id(pages.select(F.col("page_id").cast("long"), "url", "html"), "page_id", "html")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = rows.select(

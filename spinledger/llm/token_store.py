@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from spinledger.llm.batches import Batches, offsets_of, pack, run_starts
 from spinledger.llm.frames import Steps, running_total
 from spinledger.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
-from spinledger.llm.storage import create_file, new_location, open_file
 from spinledger.llm.tokens import ID, Encoder, TokenStream
 from spinledger.llm.words import mix
 from spinledger.sources.files import Files
+from spinledger.sources.task_files import create_file, open_file, read_file, spread_out
 
 _KEY = np.dtype("<i8")
 _SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<u4"), ("n_tokens", "<u4")])
@@ -55,7 +55,7 @@ def write_token_store(
     empty store.
     """
     spark = documents.sparkSession
-    folder = new_location(spark, folder)
+    folder = Files(spark, folder).unused(folder)
     stream = TokenStream(documents, Encoder(tokenizer_path), end_id, shard_bytes)
     with Steps(spark) as steps:
         places = steps.keep(stream.map_stretches(partial(_write_shard, folder), _PLACES))
@@ -81,8 +81,8 @@ class TokenStore:
 
     @classmethod
     def open(cls, folder: str) -> Self:
-        with open_file(f"{folder}/store.json") as description:
-            return cls(folder, **json.loads(description.read()))
+        """The store at an absolute path or URI."""
+        return cls(folder, **json.loads(read_file(f"{folder}/store.json")))
 
     def get(self, doc_id: int) -> np.ndarray | None:
         """The ids of one document, or None if the store lacks it."""
@@ -104,20 +104,17 @@ class TokenStore:
 
         def read_keys(batches: Batches) -> Batches:
             for shard in (shard for rows in batches for shard in rows["shard"].to_pylist()):
-                with open_file(_file(self.folder, "keys", shard)) as keys:
-                    yield pa.record_batch({"doc_id": np.frombuffer(keys.read(), _KEY)})
+                yield pa.record_batch({"doc_id": np.frombuffer(read_file(_file(self.folder, "keys", shard)), _KEY)})
 
-        return self._shards(spark).repartition(spark.sparkContext.defaultParallelism).mapInArrow(read_keys, "doc_id long")
+        return spread_out(self._shards(spark)).mapInArrow(read_keys, "doc_id long")
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """`doc_id`, `start` in the whole stream, `n_tokens` and 32-bit `ids`, once for each stored id in `keys`."""
         spark = keys.sparkSession
-        # These rows are small for the bytes that they stand for, so their partitions are not left to be merged.
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         asked = keys.select(F.col("doc_id").cast("long")).dropna().distinct()
         asked = asked.withColumn("part", self.part_of(F.col("doc_id"))).repartition("part").sortWithinPartitions("part")
         places = asked.mapInArrow(self._look_up, _PLACES).join(self._shards(spark).select("shard", "start"), "shard")
-        ordered = places.repartition(tasks, "shard", F.expr(f"offset div {_TOKENS_PER_READ}"))
+        ordered = spread_out(places, "shard", F.expr(f"offset div {_TOKENS_PER_READ}"))
         return ordered.sortWithinPartitions("shard", "offset").mapInArrow(
             self._read_ids, "doc_id long, start long, n_tokens long, ids binary"
         )

@@ -7,7 +7,6 @@ import pytest
 from spinledger.llm import queries
 from spinledger.llm.perfect_hash import buckets_of, find_pilots, slots_of
 from spinledger.llm.queries import BYTE_TOKENIZER
-from spinledger.llm.storage import create_file
 from spinledger.llm.token_store import TokenStore, write_token_store
 from spinledger.llm.tokens import ID, tokenizer_file
 from spinledger.llm.words import mix
@@ -57,18 +56,6 @@ def test_no_documents_give_an_empty_store_that_is_not_overwritten(spark, tmp_pat
         write_token_store(*arguments)
 
 
-def test_a_file_appears_whole_and_once_however_often_its_task_runs(tmp_path):
-    path = tmp_path / "shard.bin"
-    with pytest.raises(InterruptedError), create_file(str(path)) as file:
-        file.write(b"ha")
-        raise InterruptedError
-    assert not path.exists()
-    for _ in range(2):
-        with create_file(path.as_uri()) as file:
-            file.write(b"whole")
-    assert path.read_bytes() == b"whole"
-
-
 def test_the_query_reads_back_what_the_library_encodes(spark, sample_tables, sample_texts):
     expected = [(key, start, len(ids), zlib.crc32(np.array(ids, ID))) for key, start, ids in stream_of(sample_texts, 2)]
     assert rows_of(queries.stored_token_ids(spark, sample_tables)) == expected
