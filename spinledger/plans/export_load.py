@@ -55,23 +55,27 @@ def raw_exports(version: Version) -> DataFrame:
     return exports.as_raw_table(untouched).unionByName(exports.as_raw_table(delivered))
 
 
-def accept_deliveries(change: Change, files: DataFrame) -> None:
-    """Check whole deliveries, quarantine the unsound, and take in those newer than the one in force."""
-    with Scratch(change.spark) as scratch:
-        parsed = scratch.keep(exports.parse_files(files))
-        checked = scratch.keep(exports.choose_deliveries(exports.check_deliveries(parsed), deliveries_in_force(change)))
-        accepted, rejected = checked.agg(F.count_if("chosen"), F.count("reason")).first()
-
-        steps = [partial(append_unseen, change, FILE_LOG, exports.audit_files(parsed), exports.FILE)]
-        if accepted:
-            chosen = checked.where("chosen").select(*DELIVERY)
-            steps.append(partial(change.append, ACCEPTED_DELIVERIES, chosen))
-            steps.append(partial(change.append, INCOMING_EXPORTS, exports.kept_rows(parsed, chosen)))
-        if rejected:
-            log.warning("%d deliveries are unsound; see the table %s in %s", rejected, REJECTED_DELIVERIES, change.root)
-            unsound = join_on(files, checked.where(F.col("reason").isNotNull()).drop("chosen"), DELIVERY)
-            steps.append(partial(append_unseen, change, REJECTED_DELIVERIES, unsound, DELIVERY))
-        side_by_side(change.spark, *steps)
+def accept_deliveries(change: Change, files: DataFrame, scratch: Scratch) -> DataFrame:
+    """Check whole deliveries, quarantine the unsound, and take in those newer than the one in force.
+
+    Returns the audit of the files, which can be read for as long as `scratch` lasts.
+    """
+    parsed = scratch.keep(exports.parse_files(files))
+    checked = scratch.keep(exports.choose_deliveries(exports.check_deliveries(parsed), deliveries_in_force(change)))
+    accepted, rejected = checked.agg(F.count_if("chosen"), F.count("reason")).first()
+
+    audit = exports.audit_files(parsed)
+    steps = [partial(append_unseen, change, FILE_LOG, audit, exports.FILE)]
+    if accepted:
+        chosen = checked.where("chosen").select(*DELIVERY)
+        steps.append(partial(change.append, ACCEPTED_DELIVERIES, chosen))
+        steps.append(partial(change.append, INCOMING_EXPORTS, exports.kept_rows(parsed, chosen)))
+    if rejected:
+        log.warning("%d deliveries are unsound; see the table %s in %s", rejected, REJECTED_DELIVERIES, change.root)
+        unsound = join_on(files, checked.where(F.col("reason").isNotNull()).drop("chosen"), DELIVERY)
+        steps.append(partial(append_unseen, change, REJECTED_DELIVERIES, unsound, DELIVERY))
+    side_by_side(change.spark, *steps)
+    return audit
 
 
 def rewrite_exports(change: Change) -> None:
@@ -84,8 +88,8 @@ def rewrite_exports(change: Change) -> None:
 
 def load_exports(warehouse: Warehouse, files: DataFrame) -> ExportReport:
     """Refresh the raw export table from delivered files. Until the job ends, readers see the old table."""
-    with warehouse.change() as change:
-        accept_deliveries(change, files)
+    with Scratch(warehouse.spark) as scratch, warehouse.change() as change:
+        accept_deliveries(change, files, scratch)
         rewrite_exports(change)
     logged = change.read(FILE_LOG).join(files.select(*exports.FILE), list(exports.FILE), "left_semi")
     report = ExportReport(logged, raw_exports(change).count())

@@ -49,10 +49,11 @@ def extract(source: PagedSource, landing: Warehouse, bounds: DataFrame | None =
 
         change.create(RECORDS, records.schema, _DAY, "json")
         change.create(RUNS, runs.schema, _DAY)
+        rerun = _days_with_reruns(change, days, runs)
         side_by_side(
             landing.spark,
-            lambda: _supersede(change, RECORDS, days, landed, records),
-            lambda: _supersede(change, RUNS, days, runs.select(*RUN), runs),
+            lambda: _supersede(change, RECORDS, rerun, landed, records),
+            lambda: _supersede(change, RUNS, rerun, runs.select(*RUN), runs),
         )
     failed = statuses.pop("failed", 0)
     if failed:
@@ -60,7 +61,13 @@ def extract(source: PagedSource, landing: Warehouse, bounds: DataFrame | None =
     return ExtractReport(statuses.total(), failed)
 
 
+def _days_with_reruns(change: Change, days: set[date], runs: DataFrame) -> set[date]:
+    known = change.read(RUNS).where(F.col(_DAY).isin(days))
+    return {day for (day,) in join_on(known, runs.select(*RUN), RUN, "left_semi").select(_DAY).distinct().collect()}
+
+
 def _supersede(change: Change, name: str, days: set[date], keys: DataFrame, rows: DataFrame) -> None:
+    """Add `rows`. Only `days` are written anew, without what they held for `keys`, so a load rereads no other."""
     same_days = change.read(name).where(F.col(_DAY).isin(days))
     others = join_on(same_days, keys, keys.columns, "left_anti")
     change.replace_partitions(name, days, rows.unionByName(others))

@@ -5,16 +5,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.functions.dates import month_start
+from spinledger.functions.spans import in_spans
 from spinledger.operators.dashboard import Dashboard, date_bounds
+from spinledger.operators.joins import join_on
+from spinledger.operators.staging import PLAYED_MONTH, in_range
 from spinledger.plans.publish import Snapshot
 from spinledger.plans.steps import side_by_side
-from spinledger.schemas import STAGED_PLAYS
+from spinledger.plans.transform import stale_models
+from spinledger.schemas import LISTENING_DURATION, STAGED_PLAYS
 from spinledger.sources.scratch import Scratch
 from spinledger.sources.warehouse import Version, Warehouse
 
 DATE_BOUNDS = "date_bounds"
 
-# Up to this many requests, their listeners' ids are broadcast, so that no other play leaves its scan.
+# Up to this many requests, their listeners' ids are broadcast, so that no other play is even shuffled.
 FEW_REQUESTS = 2_000_000
 
 # Each result table, the panel that fills it, and its column in `rows_per_request`.
@@ -32,19 +37,43 @@ PANELS = {
 def serve_dashboard(snapshot: Snapshot, requests: DataFrame, output: Warehouse) -> None:
     """Replace the tables in `output`: one per panel, and the date bounds of the listeners asked about.
 
-    All are answered from the same version of the plays and committed together.
+    All are answered from the same version and committed together. The plays are read once, and only for the
+    months and listeners that some request covers. The date bounds come from the daily mart if that is current.
     """
     listeners = requests.select("listener_id").distinct()
+    wanted = F.broadcast(listeners) if requests.count() <= FEW_REQUESTS else listeners
     plays = snapshot.read(STAGED_PLAYS)
-    if requests.count() <= FEW_REQUESTS:
-        plays = plays.join(F.broadcast(listeners), "listener_id", "left_semi")
+    days = plays if stale_models(snapshot.version, [LISTENING_DURATION]) else snapshot.read(LISTENING_DURATION)
     with Scratch(output.spark) as scratch, output.change() as change:
-        dashboard = Dashboard(plays, requests, scratch.keep, share=True)
+        theirs = join_on(requested_plays(plays, requests), wanted, ["listener_id"], "left_semi")
+        dashboard = Dashboard(theirs, requests, scratch.keep, share=True)
         results = {name: panel(dashboard) for name, (panel, _) in PANELS.items()}
-        results[DATE_BOUNDS] = date_bounds(plays, listeners)
+        results[DATE_BOUNDS] = date_bounds(days, listeners)
         side_by_side(output.spark, *(partial(change.replace, name, rows) for name, rows in results.items()))
 
 
+def requested_plays(plays: DataFrame, requests: DataFrame) -> DataFrame:
+    """`plays` under filters that reach the scan: the span of the requests' listeners and dates, and their months.
+
+    One row is fetched for each month in which ranges start, so the calendar bounds them.
+    """
+    start = F.when(F.col("end_date").isNotNull(), F.col("start_date"))
+    spans = requests.groupBy(month_start(start).alias("month")).agg(
+        F.min(start).alias("start"),
+        F.max("end_date").alias("end"),
+        F.min("listener_id").alias("lowest"),
+        F.max("listener_id").alias("highest"),
+    )
+    if not (spans := spans.collect()):
+        return plays.limit(0)
+    _, starts, ends, lowest, highest = zip(*spans)
+    plays = plays.where(F.col("listener_id").between(min(lowest), max(highest)))
+    if None in starts:
+        return plays
+    months = in_spans(F.col(PLAYED_MONTH), [(span.month, span.end) for span in spans])
+    return in_range(plays, min(starts), max(ends)).where(months)
+
+
 def rows_per_request(results: Version) -> DataFrame:
     """How many rows each panel's table holds for each request."""
     rows = [results.read(name).select("request_id", F.lit(name).alias("panel")) for name in PANELS]

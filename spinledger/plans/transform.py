@@ -1,4 +1,7 @@
-"""Transform job: the staged plays from the two raw tables, then the three marts from the staged plays."""
+"""Transform job: the staged plays from the two raw tables, then the three marts from the staged plays.
+
+A refresh writes only the mart rows that changed, to the mart's log. Read models with `read_model`, which applies it.
+"""
 
 import dataclasses
 from collections.abc import Callable, Collection, Sequence
@@ -8,15 +11,16 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
 from spinledger.functions.clock import HOME_ZONE
 from spinledger.operators import marts
+from spinledger.operators.joins import join_on
 from spinledger.operators.staging import PLAYED_MONTH, stage_plays, stage_scrobbles, with_month
 from spinledger.plans.export_load import INCOMING_EXPORTS, raw_exports
 from spinledger.plans.scrobble_load import raw_scrobbles
 from spinledger.plans.steps import side_by_side
 from spinledger.schemas import LISTENING_DURATION, RAW_EXPORTS, RAW_SCROBBLES, STAGED_PLAYS, TOP_ARTISTS, TOP_TRACKS
+from spinledger.sources.keyed_table import KeyedTable
 from spinledger.sources.scratch import Scratch
 from spinledger.sources.warehouse import Change, MissingTable, Version, Warehouse
 
@@ -37,10 +41,13 @@ MARTS = {
 }
 MODELS = (STAGED_PLAYS, *MARTS)
 
-_EXPORT_SOURCES = (RAW_EXPORTS, INCOMING_EXPORTS)
-_SOURCES = (RAW_SCROBBLES, *_EXPORT_SOURCES)
+# After so many refreshes have each added a folder to a mart's log or to a staged month, the next merges them.
+MOST_FOLDERS = 16
+
+EXPORT_SOURCES = (RAW_EXPORTS, INCOMING_EXPORTS)
+SOURCES = (RAW_SCROBBLES, *EXPORT_SOURCES)
 _SETTINGS_NOTE = "model_settings"
-_CHANGE = StructField("change", StringType())
+_TABLES = {name: KeyedTable(name, mart.key) for name, mart in MARTS.items()}
 
 
 @dataclass(frozen=True)
@@ -70,7 +77,9 @@ def _definition(version: Version, name: str) -> DataFrame:
 
 def read_model(version: Version, name: str) -> DataFrame:
     """A model's rows, whether it is a table or a view."""
-    return _definition(version, name) if name in ModelSettings.of(version).views else version.read(name)
+    if name in ModelSettings.of(version).views:
+        return _definition(version, name)
+    return _TABLES[name].read(version) if name in MARTS else version.read(name)
 
 
 def listener_rows(version: Version, name: str, listener_id: int) -> DataFrame:
@@ -82,13 +91,15 @@ def listener_rows(version: Version, name: str, listener_id: int) -> DataFrame:
 
 def with_last_change(version: Version, name: str) -> DataFrame:
     """The artist or track mart with the `change` that its last upsert made to each row; `kept` after a build."""
-    return version.read_with(name, _CHANGE).fillna({_CHANGE.name: "kept"})
+    rows, key, upserted = read_model(version, name), MARTS[name].key, _TABLES[name].last_upsert(version)
+    kept = rows.withColumn("change", F.lit("kept"))
+    return kept if upserted is None else join_on(kept, upserted, key, "left_anti").union(upserted.select(*kept.columns))
 
 
 def stale_models(version: Version, names: Collection[str] = MODELS) -> list[str]:
     """The tables among `names` that are missing or lag behind the raw tables."""
     tables = [name for name in MODELS if name in names and name not in ModelSettings.of(version).views]
-    return [name for name in tables if not all(version.is_current(name, source) for source in _SOURCES)]
+    return [name for name in tables if not all(version.is_current(name, source) for source in SOURCES)]
 
 
 def build_models(warehouse: Warehouse, settings: ModelSettings | None = None, only: Collection[str] = MODELS) -> None:
@@ -100,11 +111,11 @@ def build_models(warehouse: Warehouse, settings: ModelSettings | None = None, on
     """
     with warehouse.change() as change:
         if settings is not None:
-            _adopt(change, settings)
+            adopt_settings(change, settings)
         tables = [name for name in only if name not in ModelSettings.of(change).views]
         if STAGED_PLAYS in tables or stale_models(change, [STAGED_PLAYS]):
-            _write(change, STAGED_PLAYS, _definition(change, STAGED_PLAYS))
-        failures = _write_marts(change, {name: _definition(change, name) for name in tables if name in MARTS})
+            _rebuild(change, STAGED_PLAYS)
+        failures = _write_marts(change, {name: partial(_rebuild, change, name) for name in tables if name in MARTS})
     _raise_together(failures)
 
 
@@ -112,23 +123,29 @@ def refresh_models(warehouse: Warehouse, only: Collection[str] = MODELS, rewrite
     """Bring the models up to date, with the same result as `build_models`.
 
     Where scrobbles were only appended, just those are staged and merged into the marts; any other change
-    means a rebuild. New plays go into extra files of their month, or with `rewrite_months` into a fresh copy
-    of it, which keeps the number of files down.
+    means a rebuild. Mart rows without new plays are not rewritten. New plays go into extra files of their month,
+    or into a fresh copy of it with `rewrite_months` or once it has `MOST_FOLDERS`.
     """
-    with Scratch(warehouse.spark) as scratch, warehouse.change() as change:
+    with warehouse.change() as change:
+        failures = refresh_within(change, only, rewrite_months)
+    _raise_together(failures)
+
+
+def refresh_within(change: Change, only: Collection[str] = MODELS, rewrite_months: bool = False) -> list[Exception]:
+    """`refresh_models` as part of a larger change. Returns the failures of marts, which keep their old tables."""
+    with Scratch(change.spark) as scratch:
         increments = _increments(change, scratch)
         stale = stale_models(change, {STAGED_PLAYS, *only})
         if STAGED_PLAYS in increments:
             increments[STAGED_PLAYS].restage(rewrite_months)
         elif STAGED_PLAYS in stale:
-            _write(change, STAGED_PLAYS, _definition(change, STAGED_PLAYS))
-        contents = {
-            name: increments[name].merged(name) if name in increments else _definition(change, name)
+            _rebuild(change, STAGED_PLAYS)
+        writers = {
+            name: increments[name].upsert_of(name) if name in increments else partial(_rebuild, change, name)
             for name in stale
             if name in MARTS
         }
-        failures = _write_marts(change, contents)
-    _raise_together(failures)
+        return _write_marts(change, writers)
 
 
 def _increments(change: Change, scratch: Scratch) -> dict[str, "_Increment"]:
@@ -136,7 +153,7 @@ def _increments(change: Change, scratch: Scratch) -> dict[str, "_Increment"]:
     by_last_seen, increments = {}, {}
     for name in stale_models(change):
         appended = change.appended_since(name, RAW_SCROBBLES)
-        if appended is not None and all(change.is_current(name, source) for source in _EXPORT_SOURCES):
+        if appended is not None and all(change.is_current(name, source) for source in EXPORT_SOURCES):
             seen = tuple(change.tables[name].built_from[RAW_SCROBBLES])
             increments[name] = by_last_seen.setdefault(seen, _Increment(change, appended, scratch))
     return increments
@@ -163,55 +180,68 @@ class _Increment:
 
     def restage(self, rewrite_months: bool) -> None:
         """Add the new plays to the staged table."""
-        if rewrite_months:
+        crowded = self._change.crowded_partitions(STAGED_PLAYS, MOST_FOLDERS)
+        if rewrite_months or any(month in self._months for month in crowded):
             rewritten = self._staged_in_same_months().unionByName(self._plays)
             self._change.replace_partitions(STAGED_PLAYS, self._months, rewritten)
         else:
             self._change.append(STAGED_PLAYS, self._plays)
-        self._change.mark_built_from(STAGED_PLAYS, *_SOURCES)
+        self._change.mark_built_from(STAGED_PLAYS, *SOURCES)
 
-    def merged(self, name: str) -> DataFrame:
-        """A mart with the new plays merged into it. They must have been staged already."""
-        mart = self._change.read(name)
+    def upsert_of(self, name: str) -> Callable[[], None]:
+        """The step that logs the rows of a mart that the new plays change. They must have been staged already."""
+        change, table = self._change, _TABLES[name]
+        touched = table.read(change, among=self._plays.select(*table.key).distinct())
         if name == LISTENING_DURATION:
-            return marts.upsert_daily(mart, self._plays)
-        return marts.upsert_listening(mart, MARTS[name].key, self._plays, self._staged_on_same_days)
+            changed = marts.upsert_daily(touched, self._plays)
+        else:
+            changed = marts.upsert_listening(touched, table.key, self._plays, self._staged_on_same_days)
+
+        def upsert() -> None:
+            if len(change.folders(table.log)) >= MOST_FOLDERS:
+                table.replace(change, table.read(change))
+            table.upsert(change, changed)
+            change.mark_built_from(name, *SOURCES)
+
+        return upsert
 
 
-def _adopt(change: Change, settings: ModelSettings) -> None:
+def adopt_settings(change: Change, settings: ModelSettings) -> None:
+    """Make `settings` those of this and later builds. Tables on other clocks then count as stale."""
     if unknown := set(settings.views) - set(MODELS):
         raise ValueError(f"unknown models: {sorted(unknown)}")
     other_clocks = dataclasses.replace(ModelSettings.of(change), views=settings.views) != settings
     for name in MODELS:
         if name in settings.views:
             change.forget(name)
+            if name in MARTS:
+                change.forget(_TABLES[name].log)
         elif other_clocks and name in change:
             change.mark_built_from(name)
     change.notes[_SETTINGS_NOTE] = {**vars(settings), "views": list(settings.views)}
 
 
-def _write(change: Change, name: str, rows: DataFrame) -> None:
+def _rebuild(change: Change, name: str) -> None:
+    """Files are sorted by listener, so that a lookup skips nearly all Parquet pages."""
     if name == STAGED_PLAYS:
-        change.replace(name, rows, partition_by=PLAYED_MONTH)
+        change.replace(name, _definition(change, name), partition_by=PLAYED_MONTH, sort_by="listener_id")
     else:
-        # Sorted files let a lookup by listener skip nearly all Parquet pages.
-        change.replace(name, rows.sortWithinPartitions("listener_id"))
-        change.hide_column(name, _CHANGE.name)
-    change.mark_built_from(name, *_SOURCES)
+        _TABLES[name].replace(change, _definition(change, name))
+    change.mark_built_from(name, *SOURCES)
 
 
-def _write_marts(change: Change, contents: dict[str, DataFrame]) -> list[Exception]:
+def _write_marts(change: Change, writers: dict[str, Callable[[], None]]) -> list[Exception]:
     """Write the marts side by side and return the failures, so that the others can still be committed."""
 
     def attempt(name: str) -> Exception | None:
         try:
-            _write(change, name, contents[name])
+            writers[name]()
         except Exception as failure:
             failure.add_note(f"while building {name}")
             return failure
         return None
 
-    outcomes = side_by_side(change.spark, *(partial(attempt, name) for name in contents))
+    outcomes = side_by_side(change.spark, *(partial(attempt, name) for name in writers))
     return [failure for failure in outcomes if failure is not None]
 
 

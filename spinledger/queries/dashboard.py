@@ -8,7 +8,7 @@ from spinledger.operators import charts
 from spinledger.operators.dashboard import Dashboard, date_bounds
 from spinledger.plans import publish, serve, transform
 from spinledger.queries.inputs import empty_warehouse, stored_plays, stored_warehouse
-from spinledger.schemas import STAGED_PLAYS
+from spinledger.schemas import LISTENING_DURATION, STAGED_PLAYS
 from spinledger.sources.dataset import Dataset
 from spinledger.sources.scratch import keep
 
@@ -20,7 +20,7 @@ def _dashboard(spark: SparkSession, folder: str) -> Dashboard:
 def serve_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Write every panel of every request for the front end, and count the rows written per request."""
     warehouse, output = stored_warehouse(spark, folder), empty_warehouse(spark, "dashboard")
-    transform.build_models(warehouse, only=[STAGED_PLAYS])
+    transform.build_models(warehouse, only=[STAGED_PLAYS, LISTENING_DURATION])
     requests = Dataset(spark, folder).read("dashboard_requests")
     serve.serve_dashboard(publish.open_snapshot(spark, warehouse.root), requests, output)
     return serve.rows_per_request(output.current())

@@ -4,20 +4,21 @@ A plain Parquet append or overwrite can stop half way, and half a batch would ra
 past the rows it lost. So Spark always writes to a fresh folder, and a job ends by creating one small,
 numbered JSON file that lists the folders of every table. Readers follow the highest number.
 
-Nothing is overwritten or deleted: a stopped job leaves only folders that no version lists, and a reader
-keeps its version for as long as it likes. A warehouse takes one writer at a time.
+Nothing is overwritten, and nothing that an earlier run wrote is deleted: a stopped job leaves only folders that
+no version lists, and a reader keeps its version for as long as it likes. A warehouse takes one writer at a time.
 """
 
 import dataclasses
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from spinledger.sources.dataset import no_rows
 from spinledger.sources.files import Files
@@ -28,6 +29,8 @@ JSON_READ_OPTIONS = {"mode": "FAILFAST"}
 _WRITE_OPTIONS = {"parquet": {}, "json": JSON_WRITE_OPTIONS}
 _READ_OPTIONS = {"parquet": {}, "json": JSON_READ_OPTIONS}
 
+VERSIONS = "_versions"
+LISTING = VERSIONS + "/{:012d}.json"
 _LISTINGS = "[0-9]*.json"
 
 
@@ -44,6 +47,7 @@ class Table:
     partition_by: str | None = None
     file_format: str = "parquet"
     built_from: dict[str, list[str]] = field(default_factory=dict)
+    sort_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -62,6 +66,14 @@ class Version:
     def folders(self, name: str) -> list[str]:
         return self.tables[name].folders if name in self else []
 
+    def crowded_partitions(self, name: str, folders: int) -> list[date]:
+        """The dates whose partition is spread over at least that many folders."""
+        counts = Counter(folder.rpartition("=")[2] for folder in self.folders(name))
+        return [date.fromisoformat(day) for day, count in counts.items() if count >= folders and day[0].isdigit()]
+
+    def location(self, folder: str) -> str:
+        return folder if ":/" in folder else f"{self.root}/{folder}"
+
     def read(self, name: str, default_schema: StructType | str | None = None) -> DataFrame:
         """A table's rows. With `default_schema`, a missing table reads as empty."""
         if name not in self and default_schema is not None:
@@ -72,10 +84,6 @@ class Version:
         """The rows of a table that lie outside the folders `seen` earlier."""
         return self._scan(name, sorted(set(self.folders(name)) - set(seen)))
 
-    def read_with(self, name: str, hidden: StructField) -> DataFrame:
-        """A table's rows with one more column, which is null where the files lack it."""
-        return self._scan(name, self.folders(name), hidden)
-
     def is_current(self, name: str, source: str) -> bool:
         """Whether table `name` was built from exactly the rows that `source` has now."""
         return name in self and self.tables[name].built_from.get(source) == self.folders(source)
@@ -87,26 +95,28 @@ class Version:
             return None
         return self.read_beyond(source, seen)
 
-    def _scan(self, name: str, folders: Sequence[str], *hidden: StructField) -> DataFrame:
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         if name not in self:
             raise MissingTable(f"no table {name!r} in {self.root}")
         table = self.tables[name]
-        schema = StructType([*StructType.fromJson(table.schema), *hidden])
+        schema = StructType.fromJson(table.schema)
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.format(table.file_format).schema(schema).options(**_READ_OPTIONS[table.file_format])
         if table.partition_by:
             reader = reader.option("basePath", f"{self.root}/{name}")
-        paths = [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
-        return reader.load(paths).select(*schema.names)
+        return reader.load(list(map(self.location, folders))).select(*schema.names)
 
 
+@dataclass(frozen=True)
 class Change(Version):
     """The next version while a job writes it. Its reads see its own writes; nobody else does yet.
 
-    Different tables may be written from different threads.
+    Different tables may be written from different threads. `written` collects the locations of new folders.
     """
 
+    written: set[str] = field(default_factory=set)
+
     def create(self, name: str, schema: StructType, partition_by: str | None = None, file_format: str = "parquet"):
         """Declare an empty table, unless one of that name exists."""
         self.tables.setdefault(name, Table(schema.jsonValue(), [], partition_by, file_format))
@@ -115,9 +125,9 @@ class Change(Version):
         """Start a table from existing Parquet files, which are neither copied nor ever changed."""
         self.tables[name] = Table(StructType.fromDDL(schema).jsonValue(), [Files(self.spark, path).qualified(path)])
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make `rows` the whole content of a table."""
-        table = Table(rows.schema.jsonValue(), partition_by=partition_by)
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, sort_by: str | None = None) -> None:
+        """Make `rows` the whole content of a table. With `sort_by`, these and all later files are in that order."""
+        table = Table(rows.schema.jsonValue(), partition_by=partition_by, sort_by=sort_by)
         self.tables[name] = dataclasses.replace(table, folders=self._write(name, table, rows))
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -131,8 +141,20 @@ class Change(Version):
         untouched = [folder for folder in self.folders(name) if folder.rpartition("=")[2] not in replaced]
         self._set(name, folders=untouched + self._write(name, self.tables[name], rows))
 
+    def merge_folders(self, name: str, folders: Sequence[str], rows: DataFrame, sort_by: str) -> None:
+        """Put `rows`, which are exactly those of `folders`, in their place, also in what was built from them."""
+        merged, replaced = self._write(name, dataclasses.replace(self.tables[name], sort_by=sort_by), rows), set(folders)
+
+        def exchanged(listed: list[str]) -> list[str]:
+            return merged + [folder for folder in listed if folder not in replaced] if replaced <= set(listed) else listed
+
+        self._set(name, folders=exchanged(self.folders(name)))
+        for other, table in list(self.tables.items()):
+            if name in table.built_from:
+                self._set(other, built_from=table.built_from | {name: exchanged(table.built_from[name])})
+
     def hide_column(self, name: str, column: str) -> None:
-        """Take a column out of a table's schema. The files keep it, and `read_with` can still get at it."""
+        """Take a column out of a table's schema. The files keep it."""
         others = [other for other in StructType.fromJson(self.tables[name].schema) if other.name != column]
         self._set(name, schema=StructType(others).jsonValue())
 
@@ -154,7 +176,10 @@ class Change(Version):
         if table.partition_by:
             # Unlike a repartition, a rebalance spreads a large partition over as many tasks as it needs.
             rows = rows.hint("rebalance", table.partition_by)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [table.partition_by, table.sort_by]))
         rows.write.save(path, table.file_format, partitionBy=table.partition_by, **_WRITE_OPTIONS[table.file_format])
+        self.written.add(path)
         if not table.partition_by:
             return [folder]
         return [f"{folder}/{part}" for part in Files(self.spark, path).names(path, f"{table.partition_by}=*")]
@@ -167,7 +192,8 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
-        self._versions = f"{self.root}/_versions"
+        self._versions = f"{self.root}/{VERSIONS}"
+        self._written: set[str] = set()
 
     def current(self) -> Version:
         """The latest version; number 0, without tables, if nothing was ever committed."""
@@ -182,12 +208,12 @@ class Warehouse:
     def change(self) -> Iterator[Change]:
         """Collect writes and commit them as one version, unless the block raises or changes nothing."""
         base = self.current()
-        change = Change(self.spark, self.root, base.number + 1, dict(base.tables), dict(base.notes))
+        change = Change(self.spark, self.root, base.number + 1, dict(base.tables), dict(base.notes), self._written)
         yield change
         if (change.tables, change.notes) != (base.tables, base.notes):
             tables = {name: dataclasses.asdict(table) for name, table in change.tables.items()}
             listing = json.dumps({"tables": tables, "notes": change.notes})
-            self._files.create_text(f"{self._versions}/{change.number:012d}.json", listing)
+            self._files.create_text(f"{self.root}/{LISTING.format(change.number)}", listing)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The data folders that none of the latest versions reads, for the storage's retention policy to remove.
@@ -207,6 +233,14 @@ class Warehouse:
         )
         return [f"{self.root}/{folder}" for folder in written if folder not in used]
 
+    def free_own_folders(self) -> None:
+        """Remove the folders that this object wrote and the latest version no longer reads.
+
+        Call it only while nobody holds an older version. What earlier runs wrote is left to `unused_folders`.
+        """
+        for folder in self._written.intersection(self.unused_folders(keep_versions=1)):
+            self._files.remove(folder)
+
     def _version(self, listing: str) -> Version:
         stored = json.loads(self._files.read_text(f"{self._versions}/{listing}"))
         tables = {name: Table(**table) for name, table in stored["tables"].items()}

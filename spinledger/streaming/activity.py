@@ -1,5 +1,7 @@
 """Streams over landed scrobbles that count each scrobble once: the plain list, hours, trends and sessions."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,19 @@ from spinledger.functions.clock import (
     shift_to_zone,
     time_bucket,
 )
+from spinledger.functions.dates import month_start
+from spinledger.functions.spans import in_spans
 from spinledger.operators import sessions
 from spinledger.operators.panels import TOP_ARTISTS, most_played, sum_plays
 from spinledger.operators.scrobbles import flatten
 from spinledger.operators.staging import count_plays, timed
 from spinledger.plans.steps import side_by_side
 from spinledger.schemas import SCROBBLE_KEY
+from spinledger.sources.keyed_table import KeyedTable
 from spinledger.sources.scratch import Scratch
 from spinledger.sources.warehouse import Change, Version, Warehouse
 from spinledger.streaming.runner import StreamJob
-from spinledger.streaming.state import KeyedTable, first_sightings, new_scrobbles
+from spinledger.streaming.state import first_sightings, new_scrobbles
 
 LATE_AFTER_SECONDS = 3 * DAY_SECONDS
 TREND_DAYS = 7
@@ -98,13 +103,22 @@ def hourly_activity(version: Version) -> DataFrame:
 
 
 def _update_trends(change: Change, scrobbles: DataFrame) -> None:
-    """Add to the daily counts, and rank again only the windows that hold a day with new scrobbles."""
+    """Add to the daily counts, and rank again only the windows that hold a day with new scrobbles.
+
+    The counts are partitioned by month, and only the days of those windows are read.
+    """
     seen = change.folders(_ARTIST_DAYS)
-    change.append(_ARTIST_DAYS, count_plays(scrobbles, clock_date(F.col("played_at_ts")).alias("day"), "artist_name"))
+    gains = count_plays(scrobbles, clock_date(F.col("played_at_ts")).alias("day"), "artist_name")
+    gains = gains.withColumn("month", month_start("day"))
+    change.create(_ARTIST_DAYS, gains.schema, partition_by="month")
+    change.append(_ARTIST_DAYS, gains)
+    # Ten-digit times span under 116,000 days, which bounds both the list and the broadcast.
     new_days = change.read_beyond(_ARTIST_DAYS, seen).select("day").distinct()
-    # Ten-digit times span under 116,000 days, which bounds the broadcast.
     changed = F.broadcast(new_days.select(_windows_of("day")).distinct())
-    counted = change.read(_ARTIST_DAYS).select("*", _windows_of("day")).join(changed, "window_start", "left_semi")
+    reach = [(day - timedelta(TREND_DAYS - 1), day + timedelta(TREND_DAYS - 1)) for (day,) in new_days.collect()]
+    in_months = in_spans(F.col("month"), [(first.replace(day=1), last) for first, last in reach])
+    near = change.read(_ARTIST_DAYS).where(in_months & in_spans(F.col("day"), reach))
+    counted = near.select("*", _windows_of("day")).join(changed, "window_start", "left_semi")
     ranked = most_played(counted, ["artist_name"], TOP_ARTISTS, per=["window_start"])
     change.replace(_TRENDING, trending_artists(change).join(changed, "window_start", "left_anti").unionByName(ranked))
 
@@ -114,10 +128,11 @@ def _windows_of(day: str) -> Column:
 
 
 def _merge_daily_counts(warehouse: Warehouse) -> None:
+    """Sum up the months that several triggers wrote to."""
     with warehouse.change() as change:
-        if len(change.folders(_ARTIST_DAYS)) > 1:
-            merged = sum_plays(change.read(_ARTIST_DAYS), "day", "artist_name")
-            change.replace(_ARTIST_DAYS, merged.sortWithinPartitions("day"))
+        if months := change.crowded_partitions(_ARTIST_DAYS, 2):
+            counts = change.read(_ARTIST_DAYS).where(F.col("month").isin(months))
+            change.replace_partitions(_ARTIST_DAYS, months, sum_plays(counts, "month", "day", "artist_name"))
 
 
 # Keeps the top artists of every seven-day window, with a window starting at each UTC midnight.
@@ -136,15 +151,24 @@ def trending_artists(version: Version) -> DataFrame:
 
 
 SESSION_TABLE = KeyedTable(
-    "sessions", ("listener_id", "start_ts"), "listener_id bigint, start_ts bigint, end_ts bigint, play_count bigint"
+    "sessions",
+    ("listener_id", "start_ts"),
+    "listener_id bigint, start_ts bigint, end_ts bigint, play_count bigint",
+    sort_by="start_ts",
 )
 
 
 def _update_sessions(change: Change, scrobbles: DataFrame) -> None:
-    """Merge the new scrobbles' spans with their listeners' sessions, and log only the sessions that change."""
+    """Merge the new scrobbles' spans with their listeners' sessions of those days, and log only what changes.
+
+    Sessions are stored in order of time, so the scan skips the others. The calendar bounds the list of days.
+    """
     with Scratch(change.spark) as scratch:
         fresh = scratch.keep(sessions.spans(scrobbles).drop("slot"))
-        known = SESSION_TABLE.read(change, among=fresh.select("listener_id").distinct())
+        days = fresh.select(time_bucket(F.col("start_ts"), DAY_SECONDS) * DAY_SECONDS).distinct().collect()
+        reach = [(start - sessions.GAP_SECONDS, start + DAY_SECONDS + 2 * sessions.GAP_SECONDS) for (start,) in days]
+        theirs = SESSION_TABLE.read(change, among=fresh.select("listener_id").distinct())
+        known = theirs.where(in_spans(F.col("start_ts"), reach, F.col("end_ts")))
         SESSION_TABLE.upsert(change, sessions.session_changes(known, fresh), deleted=F.col("superseded"))
 
 

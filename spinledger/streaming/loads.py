@@ -7,6 +7,7 @@ from spinledger import schemas
 from spinledger.operators import runs
 from spinledger.operators.joins import join_on
 from spinledger.plans import export_load, scrobble_load, transform
+from spinledger.plans.compact import compact
 from spinledger.plans.steps import side_by_side
 from spinledger.sources.scratch import Scratch
 from spinledger.sources.warehouse import Change, Version, Warehouse
@@ -26,19 +27,25 @@ def _load_batches(change: Change, landed: DataFrame) -> None:
         scrobble_load.append_newer(change, scratch.keep(landed))
 
 
+def _refresh_and_compact(warehouse: Warehouse) -> None:
+    transform.refresh_models(warehouse)
+    if len(warehouse.current().folders(schemas.RAW_SCROBBLES)) >= transform.MOST_FOLDERS:
+        compact(warehouse, min_folders=transform.MOST_FOLDERS)
+
+
 # Loads each landed batch past its listener's watermark, then brings the staged table and the marts up to date.
 INCREMENTAL_REFRESH = StreamJob(
     "incremental_refresh",
     schemas.LANDED_SCROBBLES,
     store=_load_batches,
-    settle=transform.refresh_models,
+    settle=_refresh_and_compact,
     settle_every=1,
 )
 
 
 def _accept_deliveries(change: Change, files: DataFrame) -> None:
     with Scratch(change.spark) as scratch:
-        export_load.accept_deliveries(change, scratch.keep(files))
+        export_load.accept_deliveries(change, scratch.keep(files), scratch)
 
 
 def _rewrite_exports(warehouse: Warehouse) -> None:
@@ -71,19 +78,33 @@ def _new_good_pages(pages: DataFrame) -> DataFrame:
 
 
 def _release_runs(change: Change, pages: DataFrame) -> None:
-    """A page gets here once and leaves with its run, so no run can be completed twice."""
+    """Only runs with a new page are assessed, and only the new pages of those still incomplete are written.
+
+    A page gets here once, and the one that completes a run is never stored, so no run can be completed twice.
+    """
     with Scratch(change.spark) as scratch:
-        waiting = scratch.keep(pages).unionByName(change.read(WAITING_PAGES, pages.schema))
-        complete = scratch.keep(runs.complete_runs(waiting))
+        pages = scratch.keep(pages)
+        touched = pages.select(*schemas.RUN).distinct()
+        earlier = join_on(change.read(WAITING_PAGES, pages.schema), touched, schemas.RUN, "left_semi")
+        complete = scratch.keep(runs.complete_runs(pages.unionByName(earlier)))
         side_by_side(
             change.spark,
             lambda: change.append(COMPLETE_RUNS, complete),
-            lambda: change.replace(WAITING_PAGES, join_on(waiting, complete, schemas.RUN, "left_anti")),
+            lambda: change.append(WAITING_PAGES, join_on(pages, complete, schemas.RUN, "left_anti")),
         )
 
 
+def _drop_released_pages(warehouse: Warehouse) -> None:
+    with warehouse.change() as change:
+        if len(change.folders(WAITING_PAGES)) > 1:
+            waiting = join_on(change.read(WAITING_PAGES), released_runs(change), schemas.RUN, "left_anti")
+            change.replace(WAITING_PAGES, waiting)
+
+
 # Assembles runs from pages that come in any order, and releases each when its last needed page has come.
-EXTRACT_RUNS = StreamJob("extract_runs", schemas.API_PAGES, track=_new_good_pages, store=_release_runs)
+EXTRACT_RUNS = StreamJob(
+    "extract_runs", schemas.API_PAGES, track=_new_good_pages, store=_release_runs, settle=_drop_released_pages
+)
 
 
 def released_runs(version: Version) -> DataFrame:

@@ -7,8 +7,8 @@ from spinledger import schemas
 from spinledger.functions.clock import HOUR_SECONDS, clock_time, epoch_seconds, exact_epoch_seconds, time_buckets
 from spinledger.operators.scrobbles import flatten, is_now_playing
 from spinledger.schemas import BATCH, TRACK
+from spinledger.sources.keyed_table import KeyedTable
 from spinledger.streaming.runner import StreamJob
-from spinledger.streaming.state import KeyedTable
 
 CONFIRM_WITHIN_SECONDS = HOUR_SECONDS
 _BUCKET_SECONDS = 6 * CONFIRM_WITHIN_SECONDS

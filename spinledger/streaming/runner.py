@@ -8,7 +8,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +32,8 @@ class StreamJob:
     """A stream over rows of `schema`.
 
     `track` is the streaming query, run in update mode. `store` writes what one trigger put out, at a cost
-    that follows the trigger's size. `settle` does the work that costs as much as a whole table: at the end
-    of a run that ends, and after every `settle_every` triggers of one that doesn't.
+    that follows the trigger's size. `settle` does the work that may cost as much as a whole table: after
+    every `settle_every` triggers, and at the end of a run that ends.
     """
 
     name: str
@@ -46,17 +45,11 @@ class StreamJob:
 
     def watch(self, inbox: str, warehouse: Warehouse, interval: str) -> StreamingQuery:
         """Start or resume the stream and leave it running, with a trigger every `interval`."""
-
-        def on_trigger(rows: DataFrame, number: int) -> None:
-            self._commit(warehouse, rows, number)
-            if (number + 1) % self.settle_every == 0:
-                self.settle(warehouse)
-
-        return self._start(inbox, warehouse, on_trigger, processingTime=interval)
+        return self._start(inbox, warehouse, processingTime=interval)
 
     def take_in(self, inbox: str, warehouse: Warehouse) -> None:
         """Process what has arrived since the last checkpoint, then stop."""
-        self._start(inbox, warehouse, partial(self._commit, warehouse), availableNow=True).awaitTermination()
+        self._start(inbox, warehouse, availableNow=True).awaitTermination()
 
     def catch_up(self, inbox: str, warehouse: Warehouse) -> None:
         """Take in what has arrived, settle the tables and end."""
@@ -73,8 +66,14 @@ class StreamJob:
             self.take_in(inbox, warehouse)
         self.settle(warehouse)
 
-    def _start(self, inbox: str, warehouse: Warehouse, on_trigger: Callable, **trigger) -> StreamingQuery:
+    def _start(self, inbox: str, warehouse: Warehouse, **trigger) -> StreamingQuery:
         """Triggers have no size limit, so the files of one `deliver` call always share a trigger."""
+
+        def on_trigger(rows: DataFrame, number: int) -> None:
+            self._commit(warehouse, rows, number)
+            if (number + 1) % self.settle_every == 0:
+                self.settle(warehouse)
+
         spark = warehouse.spark
         arriving = spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(inbox)
         writer = self.track(arriving).writeStream.outputMode("update").foreachBatch(on_trigger).trigger(**trigger)

@@ -1,16 +1,13 @@
-"""The two kinds of memory that the streams share: keys seen before, and tables updated by key."""
+"""The memory that the streams share: which keys they have seen before."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators.joins import join_on
 from spinledger.operators.scrobbles import flatten
 from spinledger.operators.staging import timed
 from spinledger.schemas import SCROBBLE_KEY
-from spinledger.sources.warehouse import Change, Version, Warehouse
 
 
 def first_sightings(stream: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
@@ -32,42 +29,3 @@ def first_sightings(stream: DataFrame, key: Sequence[str], *measures: Column) ->
 def new_scrobbles(landed: DataFrame) -> DataFrame:
     """The key of every scrobble with a valid time, once, however late or often it lands."""
     return first_sightings(timed(flatten(landed)), SCROBBLE_KEY)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key. Triggers append their changes to a log, which `settle` folds in."""
-
-    name: str
-    key: Sequence[str]
-    schema: str
-
-    @property
-    def _log(self) -> str:
-        return f"{self.name}_changes"
-
-    def upsert(self, change: Change, rows: DataFrame, deleted: Column | None = None) -> None:
-        """Set the row of each key in `rows`, or remove it where `deleted` is true."""
-        marks = {"deleted": F.lit(False) if deleted is None else deleted, "version": F.lit(change.number)}
-        change.append(self._log, rows.withColumns(marks))
-
-    def read(self, version: Version, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, settled or not. `among` narrows them to its values of some key columns."""
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if among is None else join_on(rows, among, among.columns, "left_semi")
-
-        settled = narrowed(version.read(self.name, self.schema))
-        if self._log not in version:
-            return settled
-        values = F.struct("deleted", *(column for column in settled.columns if column not in self.key))
-        latest = narrowed(version.read(self._log)).groupBy(*self.key).agg(F.max_by(values, "version").alias("latest"))
-        changed = latest.select(*self.key, "latest.*").where(~F.col("deleted")).drop("deleted")
-        return join_on(settled, latest, self.key, "left_anti").unionByName(changed)
-
-    def settle(self, warehouse: Warehouse) -> None:
-        """Rewrite the table with its changes applied, and start an empty log."""
-        with warehouse.change() as change:
-            if self._log in change:
-                change.replace(self.name, self.read(change))
-                change.forget(self._log)

@@ -8,8 +8,10 @@ from spinledger.plans.export_load import REJECTED_DELIVERIES
 from spinledger.plans.extract import ExtractReport
 from spinledger.plans.publish import SNAPSHOT_TABLES, open_snapshot
 from spinledger.plans.steps import with_retry
+from spinledger.plans.transform import read_model
 from spinledger.sources.files import Files
 from spinledger.sources.pages import RecordedPages
+from spinledger.sources.warehouse import Warehouse
 from tests import made_up
 from tests.made_up import delivery, listen, page, page_body, record, scrobble
 from tests.support import Stopped, failing, rows_of
@@ -23,8 +25,9 @@ PAGES = [
 ARTIST_PLAYS = [(1, "Alder", 2), (1, "Birch", 1)]
 
 
-def artist_plays(tables):
-    return rows_of(tables.read(schemas.TOP_ARTISTS).select("listener_id", "artist_name", "play_count"))
+def artist_plays(warehouse):
+    artists = read_model(warehouse.current(), schemas.TOP_ARTISTS)
+    return rows_of(artists.select("listener_id", "artist_name", "play_count"))
 
 
 @pytest.fixture
@@ -71,7 +74,7 @@ def test_a_restart_after_a_stop_at_any_step_gives_the_same_tables(spark, refresh
         with pytest.raises(FileNotFoundError):
             open_snapshot(spark, None, destination)
     refresh()
-    assert artist_plays(warehouse) == artist_plays(open_snapshot(spark, None, destination)) == ARTIST_PLAYS
+    assert artist_plays(warehouse) == artist_plays(Warehouse(spark, destination)) == ARTIST_PLAYS
     assert warehouse.read(schemas.RAW_SCROBBLES).count() == warehouse.read(schemas.STAGED_PLAYS).count() == 3
     assert warehouse.read(scrobble_load.REJECTED_BATCHES).count() == 2
 

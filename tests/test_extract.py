@@ -60,3 +60,11 @@ def test_reading_a_landing_zone_that_does_not_exist_says_so(landing):
 def test_a_missing_or_zero_watermark_gives_no_bound(spark):
     marks = made_up.table(spark, "listener_id bigint, stored_ts bigint", [(1, 50), (2, 0), (3, None)])
     assert rows_of(lower_bounds(marks)) == [(1, 50)]
+
+
+def test_a_second_extract_on_the_same_day_adds_only_its_own_files(spark, landing):
+    extract(recorded(spark, whole_run(1, MONDAY, 100)), landing)
+    seen = landing.current().folders(RECORDS)
+    extract(recorded(spark, whole_run(2, MONDAY, 200)), landing)
+    assert landed_times(landing) == [(1, "100"), (2, "200")]
+    assert rows_of(landed_batches(landing.current(), seen).select("listener_id")) == [(2,)]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinledger.functions import clock, text
+from spinledger.functions.spans import in_spans
 from tests import made_up
 from tests.made_up import at, seconds
 from tests.support import settings
@@ -49,6 +50,7 @@ def test_minute_time_takes_real_times_without_seconds(spark):
 def test_parse_json_takes_exactly_one_document_of_the_type(spark):
     # Made-up texts, broken on purpose.
     bad = ['[{"a": 1}] x', '[{"a": 1}]}', '[{"a": 1}', '{"a": 1}', "[{'a': 1}]", '[{"a": NaN}]', "[1]", "", None]
+    bad += ['[],"x":1', '[],"complete":true} x', '[],"value":[]', '[]],"x":[1', "[],[]", '[{"a": tru}]']
     texts = [' [{"a": 1}]\n', *bad]
     parsed = evaluate(spark, lambda value: text.parse_json(value, "array<struct<a string>>"), "string", texts)
     assert parsed == [[("1",)], *(None for _ in bad)]
@@ -57,3 +59,12 @@ def test_parse_json_takes_exactly_one_document_of_the_type(spark):
 def test_fold_name_keeps_accents_and_other_spaces(spark):
     names = [" Çedar\t\r\nROW ", "A B", " \t", None]
     assert evaluate(spark, text.fold_name, "string", names) == ["çedar row", "a b", "", None]
+
+
+def test_a_filter_on_spans_is_exact_for_a_few_and_loses_nothing_of_many(spark):
+    def passing(spans):
+        return {row.id for row in spark.range(1000).where(in_spans(F.col("id"), spans)).collect()}
+
+    assert passing([]) == set() and passing([(5, 7), (6, 6), (7, 8), (20, 20), (40, 30)]) == {5, 6, 7, 8, 20}
+    many = {*range(0, 200, 2), 900}
+    assert many < passing((value, value) for value in many) < {*range(200), 900}

@@ -1,26 +1,34 @@
 import dataclasses
 import random
 from collections import defaultdict
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from spinledger import schemas
+from spinledger.plans import transform
 from spinledger.plans.export_load import REJECTED_DELIVERIES, raw_exports
-from spinledger.plans.transform import stale_models
+from spinledger.plans.transform import read_model, stale_models
 from spinledger.queries import streams_sql
 from spinledger.queries.inputs import stored_warehouse
 from spinledger.sources.files import Files
 from spinledger.streaming import activity, loads, now_playing
 from spinledger.streaming.runner import deliver
 from tests import made_up
-from tests.made_up import at, batch, delivery, listen, record, seconds
-from tests.support import assert_matches_sql, failing, rows_of
+from tests.made_up import at, batch, delivery, listen, page, page_body, record, seconds
+from tests.support import assert_matches_sql, failing, files_under, rows_of, rows_written
+
+
+def artists(version):
+    return read_model(version, schemas.TOP_ARTISTS)
+
 
 # Each job, how its result is read, its input table, and how many leading columns name rows that arrive
 # together. None means that the rows must also arrive in order.
 CASES = {
-    "incremental_refresh": (loads.INCREMENTAL_REFRESH, lambda v: v.read(schemas.TOP_ARTISTS), "landed_scrobbles", None),
+    "incremental_refresh": (loads.INCREMENTAL_REFRESH, artists, "landed_scrobbles", None),
     "hourly_activity": (activity.HOURLY_ACTIVITY, activity.hourly_activity, "landed_scrobbles", None),
     "export_refresh": (loads.EXPORT_REFRESH, loads.export_status, "export_files", 2),
     "extract_runs": (loads.EXTRACT_RUNS, loads.released_runs, "api_pages", 0),
@@ -90,7 +98,7 @@ def test_a_running_refresh_updates_the_models_after_every_trigger(warehouse, inb
     def artist_mart():
         running.processAllAvailable()
         assert stale_models(warehouse.current()) == []
-        return rows_of(warehouse.read(schemas.TOP_ARTISTS).select("play_count", "days_listened"))
+        return rows_of(artists(warehouse.current()).select("play_count", "days_listened"))
 
     send(1000)
     running = loads.INCREMENTAL_REFRESH.watch(inbox, warehouse, "0 seconds")
@@ -132,3 +140,35 @@ def test_each_newer_delivery_shows_at_once_and_an_older_one_never(warehouse, inb
         arrive(loads.EXPORT_REFRESH, inbox, warehouse, rows)
         assert [row.track_name for row in raw_exports(warehouse.current()).collect()] == titles
     assert rows_of(warehouse.read(REJECTED_DELIVERIES).select("received_at", "body")) == [(at("2025-04-09"), "[{")]
+
+
+def test_the_refresh_keeps_the_marts_current_and_the_raw_table_compact_between_triggers(warehouse, inbox):
+    with mock.patch.object(transform, "MOST_FOLDERS", 2):
+        for plays, time in enumerate((1000, 2000, 3000), 1):
+            arrive(loads.INCREMENTAL_REFRESH, inbox, warehouse, batch(1, "2025-04-01", record(time)))
+            version = warehouse.current()
+            assert artists(version).first().play_count == plays and stale_models(version) == []
+            assert len(version.folders(schemas.RAW_SCROBBLES)) == 1
+    assert len(version.folders(f"{schemas.TOP_ARTISTS}_changes")) == 2
+
+
+def test_waiting_pages_are_written_once_and_a_surplus_page_releases_nothing(warehouse, inbox):
+    def pages(number, *listeners):
+        return [page(listener, "2025-04-07 08:00", number, page_body([record(number)], 2, 2)) for listener in listeners]
+
+    arrive(loads.EXTRACT_RUNS, inbox, warehouse, pages(1, *range(20)))
+    files = files_under(warehouse.root)
+    arrive(loads.EXTRACT_RUNS, inbox, warehouse, pages(2, 7, 99))
+    assert rows_written(warehouse.root, files) == {loads.COMPLETE_RUNS: 1, loads.WAITING_PAGES: 1}
+    arrive(loads.EXTRACT_RUNS, inbox, warehouse, pages(3, 7) + pages(2, 7))
+    assert loads.released_runs(warehouse.current()).count() == 1
+
+
+def test_trends_read_only_the_months_around_new_scrobbles(warehouse, inbox):
+    old, new = seconds("2023-06-15 12:00"), seconds("2025-04-01 12:00")
+    arrive(activity.TRENDING_ARTISTS, inbox, warehouse, batch(1, "2025-04-02", record(old), record(new - 86400)))
+    (file,) = Path(warehouse.root).rglob("month=2023-06-01/*.parquet")
+    file.write_text("made unreadable for the test")
+    arrive(activity.TRENDING_ARTISTS, inbox, warehouse, batch(1, "2025-04-03", record(new)))
+    counts = activity.trending_artists(warehouse.current()).groupBy("play_count").count()
+    assert rows_of(counts) == [(1, 7 + 2), (2, 6)]

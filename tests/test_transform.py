@@ -1,4 +1,5 @@
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -14,7 +15,7 @@ from spinledger.sources.dataset import Dataset
 from spinledger.sources.warehouse import Change, MissingTable
 from tests import made_up
 from tests.made_up import at, batch, delivery, export, listen, record, seconds
-from tests.support import Stopped, assert_same_rows, failing, files_under, stopped_before_commit
+from tests.support import Stopped, assert_same_rows, failing, files_under, rows_written, stopped_before_commit
 
 
 @pytest.fixture
@@ -117,3 +118,24 @@ def test_a_refresh_rebuilds_after_exports_were_replaced(spark, loaded):
     load_exports(loaded, made_up.table(spark, schemas.EXPORT_FILES, delivery(1, "2025-05-01", [listen()])))
     refresh_models(loaded)
     assert_equal_to_a_rebuild(loaded)
+
+
+def test_one_new_scrobble_writes_one_row_to_each_model(loaded):
+    build_models(loaded)
+    load(loaded, 1, "2025-03-25 20:00")
+    files = files_under(loaded.root)
+    refresh_models(loaded)
+    assert rows_written(loaded.root, files) == {STAGED_PLAYS: 1, **{f"{name}_changes": 1 for name in transform.MARTS}}
+    assert_equal_to_a_rebuild(loaded)
+
+
+def test_logs_and_staged_months_are_merged_before_they_grow_long(loaded):
+    build_models(loaded)
+    with mock.patch.object(transform, "MOST_FOLDERS", 2):
+        for hour in (10, 11, 12):
+            load(loaded, 1, f"2025-04-30 {hour}:00")
+            refresh_models(loaded)
+    version = loaded.current()
+    assert [len(version.folders(f"{name}_changes")) for name in transform.MARTS] == [1, 1, 1]
+    assert version.crowded_partitions(STAGED_PLAYS, 2) == []
+    assert_equal_to_a_rebuild(loaded)
