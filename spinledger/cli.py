@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,9 @@ from spinledger import schemas
 from spinledger.functions.clock import HOME_ZONE
 from spinledger.operators.quality import check_plays
 from spinledger.plans import daily, export_load, extract, publish, scrobble_load, serve, transform
+from spinledger.plans.compact import TARGET_FILE_BYTES, compact
+from spinledger.plans.destinations import publish_to_destinations
+from spinledger.plans.import_files import import_files, imports_of
 from spinledger.queries import catalogue, dashboard, estimates, ingest, listening, models, predictions, streams
 from spinledger.session import build_session
 from spinledger.sources.export_folder import read_export_folder
@@ -92,6 +95,24 @@ def _load_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{report.rows_stored} rows stored; every file is listed in the table {export_load.FILE_LOG}")
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load flat export folders and bare arrays of scrobbles as the services hand them out, and update the models."""
+    if args.manifest:
+        imports = spark.read.schema(schemas.IMPORTS).parquet(*args.paths)
+    else:
+        arrived_at = args.arrived_at or datetime.now(UTC)
+        in_utc = arrived_at.astimezone(UTC) if arrived_at.tzinfo else arrived_at
+        imports = imports_of(spark, args.paths, args.listener, in_utc.replace(tzinfo=None))
+    report = import_files(Warehouse(spark, args.warehouse), imports)
+    report.files.show(truncate=False)
+    report.imports.show()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a table's small files, and list the folders that it no longer reads."""
+    print(*compact(Warehouse(spark, args.warehouse), args.table, args.target_mb * 2**20).replaced, sep="\n")
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the staged plays and the marts."""
     settings = transform.ModelSettings(args.view, args.scrobble_zone, args.export_zone)
@@ -104,13 +125,21 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the not-null and uniqueness tests on the staged plays."""
-    check_plays(transform.read_model(Warehouse(spark, args.warehouse).current(), schemas.STAGED_PLAYS)).show()
+    """Run the not-null and uniqueness tests on the staged plays, and exit with 1 if any fails."""
+    plays = transform.read_model(Warehouse(spark, args.warehouse).current(), schemas.STAGED_PLAYS)
+    results = check_plays(plays).toPandas()
+    print(results.to_string(index=False))
+    if not results["passed"].all():
+        raise SystemExit(f"{(~results['passed']).sum()} of {len(results)} tests failed")
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish a snapshot for the listeners who set a destination."""
-    publish.publish(Warehouse(spark, args.warehouse), _listeners(spark, args), args.snapshot)
+    """Publish the listeners who set a destination: in one snapshot, or each destination in its own."""
+    warehouse, listeners = Warehouse(spark, args.warehouse), _listeners(spark, args)
+    if args.destinations:
+        publish_to_destinations(warehouse, listeners, args.destinations).groupBy("republished").count().show()
+    else:
+        publish.publish(warehouse, listeners, args.snapshot)
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -195,6 +224,17 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--arrays", action="store_true", help="each file is one JSON array, not JSON lines")
     add("load-exports", _load_exports, "files", "warehouse")
 
+    job = add("import", _import, "warehouse")
+    job.add_argument("paths", nargs="+", help="export folders and files of scrobbles")
+    owner = job.add_mutually_exclusive_group(required=True)
+    owner.add_argument("--listener", type=int, help="whose files they are")
+    owner.add_argument("--manifest", action="store_true", help="the paths are Parquet tables of imports")
+    job.add_argument("--arrived-at", type=datetime.fromisoformat, help="when they came, in UTC; now by default")
+
+    job = add("compact", _compact, "warehouse")
+    job.add_argument("--table", default=schemas.RAW_SCROBBLES, help="a table that loads append to")
+    job.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // 2**20, help="size of a merged file")
+
     job = add("build", _build, "warehouse")
     job.add_argument("--view", action="append", default=[], choices=transform.MODELS, help="keep this model as a view")
     job.add_argument("--scrobble-zone", default=HOME_ZONE, help="clock of the scrobble feed")
@@ -205,7 +245,9 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check, "warehouse")
 
     job = add("publish", _publish, "warehouse", "listeners")
-    job.add_argument("--snapshot", help="where to publish; without it nothing is written")
+    place = job.add_mutually_exclusive_group()
+    place.add_argument("--snapshot", help="folder of the one snapshot; without either option nothing is written")
+    place.add_argument("--destinations", metavar="ROOT", help="folder under which each destination gets its own")
 
     job = add("serve", _serve, "requests", "output")
     job.add_argument("--warehouse", help="local copy, used if it exists")

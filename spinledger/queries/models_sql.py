@@ -93,11 +93,13 @@ SELECT month, rows_after - coalesce(gained, 0) AS rows_before, rows_after, liste
 FROM months LEFT JOIN gains USING (month)
 """
 
-PUBLISH_SNAPSHOT = f"""
-WITH {PLAYS}, {_MODEL_ROWS},
+
+def _snapshot_counts(scrobbles: str) -> str:
+    return f"""
+WITH {plays_of(scrobbles)}, {_MODEL_ROWS},
 table_rows AS (
     SELECT listener_id, model AS table_name FROM model_rows
-    UNION ALL SELECT listener_id, 'raw_scrobbles' FROM stored_scrobbles
+    UNION ALL SELECT listener_id, 'raw_scrobbles' FROM {scrobbles}
     UNION ALL SELECT listener_id, 'raw_spotify' FROM stored_exports
 ),
 expected AS (
@@ -110,6 +112,25 @@ SELECT listener_id, table_name, publish_to, count(table_rows.listener_id) AS row
 FROM expected LEFT JOIN table_rows USING (listener_id, table_name) GROUP BY ALL
 """
 
+
+PUBLISH_SNAPSHOT = _snapshot_counts("stored_scrobbles")
+
+COMPACT_RAW_SCROBBLES = f"""
+WITH {LANDED}, {added_from("landed")}
+SELECT listener_id, count(*) AS row_count, count(DISTINCT loaded) AS distinct_rows,
+       count(*) - count(played_at_ts) AS untimed_rows, max(played_at_ts) AS watermark
+FROM loaded GROUP BY ALL
+"""
+
+PUBLISH_TO_DESTINATIONS = f"""
+WITH {LANDED}, {added_from("landed")},
+earlier AS ({_snapshot_counts("stored_scrobbles")}),
+later AS ({_snapshot_counts("loaded")})
+SELECT publish_to, table_name, sum(earlier.row_count)::BIGINT AS rows_before, sum(later.row_count)::BIGINT AS rows_after,
+       bool_or(listener_id IN (SELECT listener_id FROM added)) AS republished
+FROM earlier JOIN later USING (listener_id, table_name, publish_to) GROUP BY publish_to, table_name
+"""
+
 READ_SNAPSHOT = f"""
 WITH {PLAYS},
 copies AS (

@@ -6,6 +6,9 @@ import pytest
 
 from spinledger import schemas
 from spinledger.cli import main
+from spinledger.plans.destinations import destination_folder
+from spinledger.plans.publish import open_snapshot
+from spinledger.plans.transform import read_model
 from spinledger.sources.warehouse import Warehouse
 from spinledger.streaming.runner import deliver
 from tests import made_up
@@ -59,7 +62,7 @@ def test_the_chained_jobs_and_a_stream_share_a_warehouse(spark, run, tmp_path):
     deliver(made_up.table(spark, schemas.LANDED_SCROBBLES, batch(1, "2025-04-08", record(300))), f"{tmp_path}/inbox")
     run("stream incremental_refresh @inbox @warehouse")
     run("daily @landing @warehouse --pages @api_pages.parquet --listeners @listeners.parquet")
-    artists = Warehouse(spark, tmp_path / "warehouse").read(schemas.TOP_ARTISTS)
+    artists = read_model(Warehouse(spark, tmp_path / "warehouse").current(), schemas.TOP_ARTISTS)
     assert rows_of(artists.select("artist_name", "play_count")) == [("Alder", 3), ("Birch", 1)]
 
 
@@ -68,3 +71,16 @@ def test_a_named_query_takes_only_its_own_dates(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(1, "Alder", 1)]
     with pytest.raises(SystemExit, match="takes no --cut"):
         run("query artist_leaderboard @ --cut 2025-01-01")
+
+
+def test_one_persons_plain_files_reach_their_own_destination(spark, run, tmp_path):
+    (tmp_path / "mine").mkdir()
+    (tmp_path / "mine" / "StreamingHistory_music_0.json").write_text(json.dumps([listen()]))
+    (tmp_path / "mine.json").write_text(json.dumps([record(300)] * 2))
+    run("import @warehouse @mine @mine.json --listener 1 --arrived-at 2025-04-01T08:00")
+    run("compact @warehouse --target-mb 1")
+    run("publish @warehouse @listeners.parquet --destinations @shelves")
+    snapshot = open_snapshot(spark, None, destination_folder(f"{tmp_path}/shelves", "shelf"))
+    assert snapshot.read(schemas.TOP_ARTISTS).first().play_count == 3
+    with pytest.raises(SystemExit, match="1 of 8 tests failed"):
+        run("check @warehouse")

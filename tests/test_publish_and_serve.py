@@ -1,15 +1,21 @@
 from datetime import date
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from spinledger import schemas
-from spinledger.plans import serve
+from spinledger.plans import destinations, serve
+from spinledger.plans.destinations import destination_folder, publish_to_destinations
 from spinledger.plans.publish import SNAPSHOT_TABLES, open_snapshot, publish, read_table
-from spinledger.plans.transform import build_models
+from spinledger.plans.scrobble_load import load_scrobbles
+from spinledger.plans.transform import MARTS, build_models, refresh_models
 from spinledger.queries.inputs import stored_warehouse
+from spinledger.sources.scratch import Scratch
 from spinledger.sources.warehouse import Change, Warehouse
 from tests import made_up
-from tests.support import Stopped, assert_same_rows, failing, files_under, rows_of
+from tests.made_up import batch, record
+from tests.support import Stopped, assert_same_rows, failing, files_under, rows_of, rows_written
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +30,7 @@ def listeners(spark, destinations):
 
 
 def assert_holds_only(listener, snapshot, built):
-    assert set(snapshot.version.tables) == set(SNAPSHOT_TABLES)
+    assert {name.removesuffix("_changes") for name in snapshot.version.tables} == set(SNAPSHOT_TABLES)
     for name in SNAPSHOT_TABLES:
         original = read_table(built.current(), name)
         assert snapshot.read(name).dtypes == original.dtypes
@@ -72,3 +78,67 @@ def test_serving_again_replaces_every_panel(spark, built, tmp_path):
         serve.serve_dashboard(open_snapshot(spark, built.root), requests, output)
     assert rows_of(serve.rows_per_request(output.current())) == [(200, 1, 1, 1, 1, 7, 1, 1)]
     assert rows_of(output.read(serve.DATE_BOUNDS)) == [(6, date(1970, 1, 1), date(1970, 1, 1))]
+
+
+def load_one_scrobble(warehouse, listener):
+    rows = batch(listener, "2025-05-01", record(1_800_000_000))
+    load_scrobbles(warehouse, made_up.table(warehouse.spark, schemas.LANDED_SCROBBLES, rows))
+    refresh_models(warehouse)
+
+
+def test_publishing_again_writes_only_what_changed(spark, awkward_tables, tmp_path):
+    warehouse, audience = stored_warehouse(spark, awkward_tables), listeners(spark, {1: "shelf"})
+    build_models(warehouse)
+    publish(warehouse, audience, str(tmp_path))
+    files = files_under(tmp_path)
+    assert publish(warehouse, audience, str(tmp_path)) and files_under(tmp_path) == files
+
+    load_one_scrobble(warehouse, 1)
+    publish(warehouse, audience, str(tmp_path))
+    changed = [schemas.RAW_SCROBBLES, schemas.STAGED_PLAYS, *(f"{name}_changes" for name in MARTS)]
+    assert rows_written(tmp_path, files) == dict.fromkeys(changed, 1)
+    assert_holds_only(1, open_snapshot(spark, None, str(tmp_path)), warehouse)
+
+
+def test_each_destination_has_its_own_snapshot_and_is_touched_only_when_it_changes(spark, awkward_tables, tmp_path):
+    warehouse, root = stored_warehouse(spark, awkward_tables), str(tmp_path / "destinations")
+    names = {1: "../../escape", 2: "shelf", 3: "Shelf", 404: "shelf/inner"}
+    audience = listeners(spark, names | {4: "", 7: None})
+    build_models(warehouse)
+
+    def snapshot(listener):
+        return open_snapshot(spark, None, destination_folder(root, names[listener]))
+
+    def republished():
+        return [row.publish_to for row in publish_to_destinations(warehouse, audience, root).collect() if row.republished]
+
+    assert publish_to_destinations(warehouse, listeners(spark, {4: ""}), root).isEmpty() and not Path(root).exists()
+    assert len(republished()) == 4
+    assert sorted(map(str, tmp_path.glob("*/destination=*"))) == sorted(destination_folder(root, n) for n in names.values())
+    for listener in (2, 404):
+        assert_holds_only(listener, snapshot(listener), warehouse)
+
+    untouched, old = files_under(destination_folder(root, "shelf")), snapshot(1).version
+    load_one_scrobble(warehouse, 1)
+    with failing(destinations, "_write_table", lambda *given: schemas.STAGED_PLAYS in given), pytest.raises(Stopped):
+        republished()
+    assert snapshot(1).version == old
+    assert republished() == [names[1]] and republished() == []
+    assert files_under(destination_folder(root, "shelf")) == untouched
+    assert_holds_only(1, snapshot(1), warehouse)
+
+
+def test_the_plays_are_read_once_and_only_for_the_requested_months(spark, built, tmp_path):
+    weeks = [(1, 1, date(2024, 3, 28), date(2024, 4, 3), 5, 5), (2, 2, date(2024, 12, 1), date(2024, 12, 7), 5, 5)]
+    requests, output = made_up.table(spark, schemas.DASHBOARD_REQUESTS, weeks), Warehouse(spark, tmp_path)
+    with (
+        mock.patch.object(Scratch, "keep", autospec=True, side_effect=Scratch.keep) as kept,
+        mock.patch.object(Change, "replace", autospec=True, side_effect=Change.replace) as replaced,
+    ):
+        serve.serve_dashboard(open_snapshot(spark, built.root), requests, output)
+    written = [call.args[-1] for call in kept.call_args_list + replaced.call_args_list]
+    (counts,) = [rows for rows in written if any(schemas.STAGED_PLAYS in path for path in rows.inputFiles())]
+    leaves = counts._jdf.queryExecution().sparkPlan().collectLeaves()
+    (scan,) = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "played_month" in leaf.toString()]
+    assert scan.selectedPartitions().partitionCount() == 2 < len(built.current().folders(schemas.STAGED_PLAYS))
+    assert [row.min_date.year for row in output.read(serve.DATE_BOUNDS).orderBy("listener_id").collect()] == [1970, 1969]
