@@ -63,8 +63,9 @@ def plays_on_same_days(plays: DataFrame, new_plays: DataFrame) -> DataFrame:
 
 
 def upsert_listening(mart: DataFrame, key: Sequence[str], new_plays: DataFrame, same_days: DataFrame) -> DataFrame:
-    """The artist or track mart as a rebuild would give it after `new_plays`, which are all timed.
+    """Rows of the artist or track mart as a rebuild would give them after `new_plays`, which are all timed.
 
+    `mart` needs to hold only the rows whose keys have new plays.
     A last column, `change`, says whether each row was `inserted`, `updated` or `kept`.
 
     Listening days don't add up, because a day may have old and new plays. `same_days` holds both kinds for
@@ -100,6 +101,6 @@ def upsert_listening(mart: DataFrame, key: Sequence[str], new_plays: DataFrame,
 
 
 def upsert_daily(mart: DataFrame, new_plays: DataFrame) -> DataFrame:
-    """The daily mart as a rebuild would give it after `new_plays`."""
+    """Rows of the daily mart as a rebuild would give them after `new_plays`."""
     days = mart.select(*DAY_KEY, "play_count").unionByName(new_plays.select(*DAY_KEY, F.lit(1).alias("play_count")))
     return _with_calendar(days.groupBy(*DAY_KEY).agg(F.sum("play_count").alias("play_count")))
