@@ -62,7 +62,8 @@ def _profiles(heard: DataFrame) -> DataFrame:
     """Each listener's logarithmic play counts as `features`. Rows are sorted, since k-means draws by position."""
     dimension = F.pmod(F.hash("artist_name"), F.lit(TASTE_DIMENSIONS)).alias("dimension")
     sums = heard.groupBy("listener_id", dimension).agg(F.sum(F.log1p("play_count")).alias("weight"))
-    sparse = sums.groupBy("listener_id").agg(F.sort_array(F.collect_list(F.struct("dimension", "weight"))).alias("entries"))
+    entries = F.sort_array(F.collect_list(F.struct("dimension", "weight"))).alias("entries")
+    sparse = sums.groupBy("listener_id").agg(entries)
     after_zeros = F.zip_with(
         "entries",
         F.array_prepend(F.slice("entries.dimension", 1, F.size("entries") - 1), -1),

@@ -152,6 +152,5 @@ def _measure(candidates: DataFrame, tracks: DataFrame) -> DataFrame:
     for side in _PAIR:
         pairs = join_on(pairs, arrays.toDF(side, "parts", "part", f"tracks_of_{side}"), [side, "parts", "part"])
     shared = F.sum(F.size(F.array_intersect(*(f"tracks_of_{side}" for side in _PAIR))))
-    return pairs.groupBy(*_PAIR).agg(
-        shared.alias("shared_tracks"), (shared / (F.max(F.col("size_a") + F.col("size_b")) - shared)).alias("similarity")
-    )
+    similarity = shared / (F.max(F.col("size_a") + F.col("size_b")) - shared)
+    return pairs.groupBy(*_PAIR).agg(shared.alias("shared_tracks"), similarity.alias("similarity"))

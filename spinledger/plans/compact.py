@@ -41,8 +41,8 @@ def compact(
         if len(small) < min_folders or present <= wanted:
             return CompactionReport(0, [])
         rows = change.read_beyond(name, list(sizes.keys() - small.keys()))
-        # The second key lets a listener with many rows, even equal ones, span several files.
-        change.merge_folders(name, list(small), rows.repartitionByRange(wanted, "listener_id", F.rand(0)), "listener_id")
+        # Dealing rows in turn gives files of equal size, however many rows one listener has.
+        change.merge_folders(name, list(small), rows.repartition(wanted), sort_by="listener_id")
     report = CompactionReport(present, [locations[folder] for folder in small])
     log.info("merged %d files of %s into %d", present, name, wanted)
     return report

@@ -87,7 +87,8 @@ def _load_arrays(change: Change, paths: DataFrame, scratch: Scratch) -> ImportRe
     texts = spread_out(paths).withColumn("text", for_each_path(read_file, "binary", F.col("path")).cast("string"))
     records = parse_json(F.col("text"), f"array<struct<{schemas.SCROBBLE_RECORD}>>").alias("records")
     files = scratch.keep(texts.select("listener_id", F.col("arrived_at").alias("landed_at"), "path", records))
-    unreadable = files.where("records IS NULL").select(*BATCH, "path", F.lit("not a JSON array of objects").alias("reason"))
+    is_read = F.col("records").isNotNull()
+    unreadable = files.where(~is_read).select(*BATCH, "path", F.lit("not a JSON array of objects").alias("reason"))
     landed = join_on(files, unreadable, BATCH, "left_anti").select(*BATCH, F.explode("records").alias("track"))
     audit = scratch.keep(scrobbles.audit_load(scrobble_load.current_watermarks(change), landed))
     scrobble_load.append_newer(change, landed)
@@ -95,12 +96,12 @@ def _load_arrays(change: Change, paths: DataFrame, scratch: Scratch) -> ImportRe
         log.warning("some files of scrobbles are unreadable; see the table %s in %s", REJECTED_ARRAYS, change.root)
         append_unseen(change, REJECTED_ARRAYS, unreadable, BATCH)
 
-    is_read = F.col("records").isNotNull()
     batches = files.groupBy(*BATCH).agg(F.bool_and(is_read).alias("is_read")).join(audit, list(BATCH), "left")
     status = F.when(F.col("is_read") & (F.zeroifnull("malformed") == 0), "loaded").otherwise("rejected")
+    file_status = F.when(is_read, "read").otherwise("unreadable")
     return ImportReport(
         batches.select(*BATCH, F.lit(SCROBBLE_FEED), status, F.lit(0), F.zeroifnull("rows_added")).toDF(*_OUTCOME),
-        files.select(*BATCH, F.lit(SCROBBLE_FEED), "path", F.when(is_read, "read").otherwise("unreadable")).toDF(*_FILE),
+        files.select(*BATCH, F.lit(SCROBBLE_FEED), "path", file_status).toDF(*_FILE),
     )
 
 
@@ -117,7 +118,8 @@ def _load_folders(change: Change, folders: DataFrame, scratch: Scratch) -> Impor
         F.count_if(is_file & (F.col("status") == "ignored")).alias("ignored"), F.sum("kept").alias("kept")
     )
     in_force = export_load.deliveries_in_force(change).toDF("listener_id", "in_force_at")
-    deliveries = join_on(exports.check_deliveries(audit).join(totals, list(DELIVERY)), in_force, ["listener_id"], "left")
+    checked = exports.check_deliveries(audit).join(totals, list(DELIVERY))
+    deliveries = join_on(checked, in_force, ["listener_id"], "left")
     is_loaded = F.col("reason").isNull() & (F.col("received_at") == F.col("in_force_at"))
     status = F.when(is_loaded, "loaded").when(F.col("reason").isNull(), "superseded").otherwise("rejected")
     rows_loaded = F.when(is_loaded, F.col("kept")).otherwise(0)

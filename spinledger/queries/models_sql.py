@@ -126,7 +126,8 @@ PUBLISH_TO_DESTINATIONS = f"""
 WITH {LANDED}, {added_from("landed")},
 earlier AS ({_snapshot_counts("stored_scrobbles")}),
 later AS ({_snapshot_counts("loaded")})
-SELECT publish_to, table_name, sum(earlier.row_count)::BIGINT AS rows_before, sum(later.row_count)::BIGINT AS rows_after,
+SELECT publish_to, table_name,
+       sum(earlier.row_count)::BIGINT AS rows_before, sum(later.row_count)::BIGINT AS rows_after,
        bool_or(listener_id IN (SELECT listener_id FROM added)) AS republished
 FROM earlier JOIN later USING (listener_id, table_name, publish_to) GROUP BY publish_to, table_name
 """

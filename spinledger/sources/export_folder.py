@@ -46,7 +46,8 @@ def _paths_under(spark: SparkSession, root: str) -> DataFrame:
 
     def inside(folders: DataFrame, recursive: bool) -> DataFrame:
         listed = folders.withColumn("names", for_each_path(names_in, "array<string>", F.col("path"), F.lit(recursive)))
-        return listed.select("path", F.explode_outer("names").alias("name")).selectExpr("concat_ws('', path, name) path")
+        entries = listed.select("path", F.explode_outer("names").alias("name"))
+        return entries.select(F.concat_ws("", "path", "name").alias("path"))
 
     top = spark.range(1, numPartitions=1).select(F.lit(f"{root}/").alias("path"))
     return inside(spread_out(inside(top, False)), True).where(~F.col("path").endswith("/"))

@@ -34,5 +34,5 @@ def read_landed(spark: SparkSession, folder: str, arrays: bool = False) -> DataF
     """
     records = spark.read.schema(FILE_SCHEMA).options(multiLine=arrays, **JSON_READ_OPTIONS).json(folder)
     advice = "plain files are imported with their listener and arrival time"
-    required = {name: F.coalesce(name, F.raise_error(f"a record in {folder} has no {name}; {advice}")) for name in BATCH}
+    required = {key: F.coalesce(key, F.raise_error(f"a record in {folder} has no {key}; {advice}")) for key in BATCH}
     return from_file_shape(records.withColumns(required))

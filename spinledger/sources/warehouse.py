@@ -143,10 +143,12 @@ class Change(Version):
 
     def merge_folders(self, name: str, folders: Sequence[str], rows: DataFrame, sort_by: str) -> None:
         """Put `rows`, which are exactly those of `folders`, in their place, also in what was built from them."""
-        merged, replaced = self._write(name, dataclasses.replace(self.tables[name], sort_by=sort_by), rows), set(folders)
+        merged = self._write(name, dataclasses.replace(self.tables[name], sort_by=sort_by), rows)
+        replaced = set(folders)
 
         def exchanged(listed: list[str]) -> list[str]:
-            return merged + [folder for folder in listed if folder not in replaced] if replaced <= set(listed) else listed
+            others = [folder for folder in listed if folder not in replaced]
+            return merged + others if replaced <= set(listed) else listed
 
         self._set(name, folders=exchanged(self.folders(name)))
         for other, table in list(self.tables.items()):

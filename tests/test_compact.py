@@ -41,8 +41,9 @@ def test_rows_models_and_watermarks_outlast_a_compaction(spark, warehouse):
 
 def test_large_files_stay_and_only_the_folders_of_this_run_are_freed(spark, warehouse):
     def append(target: Warehouse, rows: int, files: int) -> Path:
+        noise = spark.range(0, rows, 1, files).selectExpr("0L AS listener_id", "xxhash64(id) AS noise")
         with target.change() as change:
-            change.append("log", spark.range(0, rows, 1, files).selectExpr("0L AS listener_id", "xxhash64(id) AS noise"))
+            change.append("log", noise)
         return Path(change.location(change.folders("log")[-1]))
 
     earlier_run = Warehouse(spark, warehouse.root)

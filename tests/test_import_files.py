@@ -69,7 +69,8 @@ def test_every_import_and_file_is_accounted_for_and_a_second_import_changes_no_r
 
 
 @pytest.mark.parametrize(
-    ("faulty", "error", "message"), [((None, 1, "[]"), ValueError, "listener"), ((1, 2, None), PythonException, "import 1")]
+    ("faulty", "error", "message"),
+    [((None, 1, "[]"), ValueError, "listener"), ((1, 2, None), PythonException, "import 1")],
 )
 def test_a_path_without_a_listener_or_a_file_stores_nothing(spark, warehouse, tmp_path, faulty, error, message):
     with pytest.raises(error, match=message):

@@ -110,11 +110,11 @@ def test_each_destination_has_its_own_snapshot_and_is_touched_only_when_it_chang
         return open_snapshot(spark, None, destination_folder(root, names[listener]))
 
     def republished():
-        return [row.publish_to for row in publish_to_destinations(warehouse, audience, root).collect() if row.republished]
+        return [name for name, changed in publish_to_destinations(warehouse, audience, root).collect() if changed]
 
     assert publish_to_destinations(warehouse, listeners(spark, {4: ""}), root).isEmpty() and not Path(root).exists()
     assert len(republished()) == 4
-    assert sorted(map(str, tmp_path.glob("*/destination=*"))) == sorted(destination_folder(root, n) for n in names.values())
+    assert set(map(str, tmp_path.glob("*/destination=*"))) == {destination_folder(root, to) for to in names.values()}
     for listener in (2, 404):
         assert_holds_only(listener, snapshot(listener), warehouse)
 
@@ -141,4 +141,4 @@ def test_the_plays_are_read_once_and_only_for_the_requested_months(spark, built,
     leaves = counts._jdf.queryExecution().sparkPlan().collectLeaves()
     (scan,) = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "played_month" in leaf.toString()]
     assert scan.selectedPartitions().partitionCount() == 2 < len(built.current().folders(schemas.STAGED_PLAYS))
-    assert [row.min_date.year for row in output.read(serve.DATE_BOUNDS).orderBy("listener_id").collect()] == [1970, 1969]
+    assert [first.year for _, first, _ in rows_of(output.read(serve.DATE_BOUNDS))] == [1970, 1969]

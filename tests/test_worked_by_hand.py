@@ -132,7 +132,8 @@ EXPECTED = {
     ],
     listening.weekly_chart_moves: [
         *[(date(2024, 1, 29), 1, "x", "A", 2, None, 1, 1), (date(2024, 1, 29), 2, "y", "A", 1, None, 2, 1)],
-        *[(MONDAY, 1, "x", "B", 1, None, 1, 1), (MONDAY, 2, "x", "a", 1, None, 2, 1), (MONDAY, 3, "y", "A", 1, 2, 2, 2)],
+        *[(MONDAY, 1, "x", "B", 1, None, 1, 1), (MONDAY, 2, "x", "a", 1, None, 2, 1)],
+        (MONDAY, 3, "y", "A", 1, 2, 2, 2),
         *[(date(2024, 2, 26), 1, "x", "C", 1, None, 1, 1), (IN_MARCH, 1, "x", "B", 1, None, 1, 2)],
     ],
     listening.listener_retention: [
@@ -140,7 +141,8 @@ EXPECTED = {
     ],
     listening.kpi_rollup: [
         *(("2024-01", source, 4, 1, 1, 1, 2) for source in ("lastfm", "all")),
-        *[("2024-02", "lastfm", 3, 2, 2, 2, 2), ("2024-02", "spotify", 2, 1, 2, 1, 2), ("2024-02", "all", 5, 2, 4, 2, 3)],
+        *[("2024-02", "lastfm", 3, 2, 2, 2, 2), ("2024-02", "spotify", 2, 1, 2, 1, 2)],
+        ("2024-02", "all", 5, 2, 4, 2, 3),
         *(("2024-03", source, 1, 1, 1, 1, 1) for source in ("lastfm", "all")),
         *((period, "lastfm", 8, 2, 2, 2, 5) for period in ("2024", "all")),
         *((period, "spotify", 2, 1, 2, 1, 2) for period in ("2024", "all")),
