@@ -22,7 +22,8 @@ WITH RECURSIVE split AS MATERIALIZED (
 ),
 placed AS (SELECT id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT id, concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    SELECT DISTINCT id,
+           concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
     FROM placed WINDOW w AS (PARTITION BY id ORDER BY place)
     QUALIFY place <= greatest(n_words - 3, 1)
 ),

@@ -30,7 +30,8 @@ def assign_shards(
         raise ValueError("there must be a shard and a dimension, and a curve index has at most 63 bits")
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     load = F.lit(1) if weight is None else F.greatest(weight, F.lit(0))
-    points = documents.select(F.col("doc_id").cast("long"), *dimensions, load.cast("long")).toDF("doc_id", *axes, "load")
+    points = documents.select(F.col("doc_id").cast("long"), *dimensions, load.cast("long"))
+    points = points.toDF("doc_id", *axes, "load")
     with Steps(documents.sparkSession) as steps:
         points = steps.keep(one_per_id(points.withColumn("all", F.struct(*axes, "load")), content="all").drop("all"))
         count, total = points.agg(F.count("*"), F.sum("load")).first()

@@ -67,7 +67,8 @@ def write_token_store(
         parts = spark.range(store.parts, numPartitions=1).toDF("part").groupBy("part")
         dealt = parts.cogroup(places.withColumn("part", store.part_of(F.col("doc_id"))).groupBy("part"))
         steps.keep(dealt.applyInArrow(lambda part, places: _write_index(folder, part, places), "part long"))
-    Files(spark, folder).create_text(f"{folder}/store.json", json.dumps({"id_type": store.id_type, "parts": store.parts}))
+    description = json.dumps({"id_type": store.id_type, "parts": store.parts})
+    Files(spark, folder).create_text(f"{folder}/store.json", description)
     return store
 
 
@@ -136,8 +137,8 @@ class TokenStore:
             if keys:
                 fingerprints = _fingerprints(rows["doc_id"].to_numpy())
                 found = slots[slots_of(fingerprints, pilots[buckets_of(fingerprints, keys)], keys)]
-                places = pa.record_batch({"doc_id": rows["doc_id"], **{name: found[name].astype(_KEY) for name in _PLACE}})
-                yield places.filter(found["fingerprint"] == fingerprints)
+                places = {name: found[name].astype(_KEY) for name in _PLACE}
+                yield pa.record_batch({"doc_id": rows["doc_id"], **places}).filter(found["fingerprint"] == fingerprints)
 
     def _read_ids(self, batches: Batches) -> Batches:
         """Documents that lie side by side are fetched in one read."""

@@ -96,7 +96,8 @@ def test_pages_come_back_whole_and_large_repeats_are_stored_once(spark, tmp_path
     records = resolve_revisits(read_records(read_index(packages)))
     rows = rows_of(records.select(page_id_of("record_id"), "payload", "payload_bytes", page_id_of("refers_to"), "url"))
     payloads = {key: (html or "").encode() for key, _, html in pages}
-    assert [row[:4] for row in rows] == [(key, data, len(data), 36 if key < 36 else None) for key, data in payloads.items()]
+    expected = [(key, data, len(data), 36 if key < 36 else None) for key, data in payloads.items()]
+    assert [row[:4] for row in rows] == expected
     assert [row[4] for row in rows[:3]] == ["http://example.org/a%20b%0D%0AX:%20%C3%A9", "urn:page:-2", "urn:page:-1"]
 
 

@@ -78,7 +78,8 @@ def test_without_labels_everything_is_undetermined(spark):
 
 def test_one_labelled_text_is_enough_for_a_model(spark):
     documents = table(spark, {1: "kalo"}, untidy=False).withColumn("lang", F.lit("aa"))
-    assert identify_languages(documents, fit_language_model(documents, Training(epochs=1))).collect() == [(1, "aa", 1.0)]
+    model = fit_language_model(documents, Training(epochs=1))
+    assert identify_languages(documents, model).collect() == [(1, "aa", 1.0)]
 
 
 def test_the_query_is_accurate_on_the_held_out_quarter(spark, sample_tables):

@@ -55,7 +55,8 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_query_places_every_id_once_with_little_padding(spark, sample_tables, sample_texts):
     expected = {key: [*ids, 1] for key, ids in library_ids(WORD_TOKENIZER, sample_texts).items()}
-    pieces = sorted(queries.packed_pieces(spark, sample_tables).collect(), key=lambda row: (row.sequence_id, row.offset))
+    pieces = queries.packed_pieces(spark, sample_tables).collect()
+    pieces.sort(key=lambda row: (row.sequence_id, row.offset))
     placed, sequences = dict.fromkeys(expected, 0), 0
     for sequences, (_, members) in enumerate(groupby(pieces, lambda row: row.sequence_id), 1):
         filled = 0

@@ -38,7 +38,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in identified) == Counter([*clean, 60, 61, 4, None, 70, 71])
     assert sorted(row.doc_id for row in distinct) == [*clean, 70, 71]
     final = clean | {70: f"{own} "}
-    assert sorted((row.doc_id, row.text, row.n_chars) for row in cut) == [(*item, len(item[1])) for item in final.items()]
+    assert sorted((row.doc_id, row.text) for row in cut) == list(final.items())
+    assert all(row.n_chars == len(row.text) for row in cut)
     assert {row.doc_id: row.doc_tokens - 1 for row in pieces} == {
         key: len(ids) for key, ids in library_ids(WORD_TOKENIZER, final).items()
     }

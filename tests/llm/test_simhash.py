@@ -27,7 +27,7 @@ def simhash(text: str | None) -> int:
 def test_fingerprints_are_the_weighted_votes_and_need_no_python(spark, tmp_path):
     dice = random.Random(0)
     original = prose(dice, 2000)
-    texts = odd_corpus(" ".join(words) for words in (original, edited(dice, original, 3), prose(dice, 2000, "pe qui zu")))
+    texts = odd_corpus(map(" ".join, [original, edited(dice, original, 3), prose(dice, 2000, "pe qui zu")]))
     table(spark, texts).write.parquet(path := str(tmp_path / "documents"))
     prints = fingerprints(spark.read.parquet(path))
     assert rows_of(prints) == [(key, simhash(text)) for key, text in texts.items()]
