@@ -4,6 +4,8 @@ The weights are learned by follow-the-regularised-leader with elastic-net penalt
 the probabilities are calibrated with one temperature (Guo et al., 2017).
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -28,21 +30,27 @@ _ROLL, _SPREAD = np.uint32([0x9E3779B1, 0x85EBCA6B])
 _LETTER = regex.compile(r"\p{L}")
 _MOST_LANGUAGES = 256
 _EXAMPLES_PER_STEP = 8
-_EXAMPLES_PER_LEARNER = 1000
+# Each learner gets about this many examples of every language.
+_EXAMPLES_PER_LEARNER = 250
+# Added in quadrature to a row's length, so that a text of a few words gives weaker evidence than a long one.
+_PIVOT = 30.0
 # One example in so many is kept from the weights, for the temperature.
 _CALIBRATION_EVERY = 5
 
 
 @dataclass(frozen=True)
 class Training:
-    """The weights and the temperature are fitted on at most `examples_per_language` distinct texts of each language."""
+    """The weights and the temperature are fitted on at most `examples_per_language` distinct texts of each language.
+
+    `l1` and `l2` count once for every example of a language that a learner sees, so they suit any sample size.
+    """
 
     examples_per_language: int = 2000
     epochs: int = 3
-    learning_rate: float = 0.5
-    smoothing: float = 0.02
+    learning_rate: float = 3.0
+    smoothing: float = 0.1
     l1: float = 0.002
-    l2: float = 0.001
+    l2: float = 0.00001
 
 
 @dataclass(frozen=True)
@@ -110,9 +118,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    documents: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.65
+    documents: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, that are in a `wanted` language with at least `min_score`; by default in any known one."""
+    """The rows, unchanged, that are in a `wanted` language, by default any known one, with at least `min_score`.
+
+    Odd rows are judged as by `identify_languages`, so texts that are null or have no letter go.
+    """
     shared = Shared(documents.sparkSession, model)
     accepted = pa.array(set(model.languages if wanted is None else wanted) - {UNDETERMINED}, pa.string())
     text = [name.lower() for name in documents.columns].index("text")
@@ -150,10 +161,10 @@ def _count_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _tf_idf(texts: list[str], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse rows of unit length with logarithmic term frequencies: features, values and offsets."""
+    """Sparse rows of nearly unit length with logarithmic term frequencies: features, values and offsets."""
     features, counts, offsets = _count_ngrams(texts)
     values = (1 + np.log(counts.astype(np.float32))) * idf.take(features)
-    lengths = np.sqrt(np.add.reduceat(values * values, offsets[:-1]))
+    lengths = np.sqrt(np.add.reduceat(values * values, offsets[:-1]) + _PIVOT**2)
     return features, values / np.repeat(lengths, np.diff(offsets)), offsets
 
 
@@ -180,12 +191,11 @@ def _examples(labelled: DataFrame, sizes: dict[str, int], most: int) -> DataFram
 
     A filter on the hash leaves a little more than is needed, so the ranking never sees a whole language.
     """
-    shares = [(lang, label, 1.2 * most / sizes[lang]) for label, lang in enumerate(sorted(sizes))]
-    quotas = F.create_map(
-        *(F.lit(item) for lang, label, share in shares for item in (lang, [float(label), share]))
-    )[F.col("lang")]
-    drawn = labelled.select("text", quotas[0].cast("int").alias("label"), F.xxhash64("text").alias("draw"), quotas[1])
-    lucky = drawn.toDF("text", "label", "draw", "share").where("pmod(draw, 1L << 52) < share * (1L << 52)")
+    languages = sorted(sizes)
+    shares = F.lit([1.2 * most / sizes[language] for language in languages])
+    label = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
+    drawn = labelled.select("text", label.alias("label"), (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
+    lucky = drawn.where(F.col("draw") <= shares[F.col("label")])
     turn = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
     return lucky.distinct().select("text", "label", turn.alias("turn")).where(F.col("turn") <= most)
 
@@ -198,28 +208,35 @@ def _leader(gradients: np.ndarray, squares: np.ndarray, training: Training) -> n
 
 def _learn_weights(examples: DataFrame, model: LanguageModel, training: Training) -> np.ndarray:
     """In each epoch, learners go through their own examples from a common state, and their changes are averaged."""
-    idf, learners = model.idf, -(-examples.count() // _EXAMPLES_PER_LEARNER)
-    dealt = examples.groupBy(F.pmod(F.xxhash64("turn"), F.lit(max(learners, 1))))
+    per_language = examples.count() / len(model.languages)
+    learners = max(math.ceil(per_language / _EXAMPLES_PER_LEARNER), 1)
+    seen = training.epochs * per_language / learners
+    training = replace(training, l1=training.l1 * seen, l2=training.l2 * seen)
+    dealt = examples.withColumn("learner", F.pmod(F.xxhash64("turn"), F.lit(learners))).groupBy("learner")
+    # Decimal sums don't depend on the order in which they are taken.
+    change = F.sum(F.col("change").cast("decimal(18, 9)")).cast("double")
     state = np.zeros((2, *model.weights.shape), np.float32)
     for _ in range(training.epochs):
-        start = Shared(examples.sparkSession, state)
-
-        def learn(table: pa.Table, start: Shared = start) -> pa.Table:
-            own = start.get().copy()
-            for rows in table.sort_by([("turn", "ascending"), ("label", "ascending")]).to_batches(_EXAMPLES_PER_STEP):
-                _step(own, *_tf_idf(_decoded(rows["text"]), idf), rows["label"].to_numpy(), training)
-            changes = (own - start.get()).ravel()
-            cells = np.flatnonzero(changes)
-            return pa.table({"cell": cells, "change": changes[cells]})
-
-        # Decimal sums don't depend on the order in which they are taken.
-        change = F.sum(F.col("change").cast("decimal(18, 12)")).cast("double")
-        totals = dealt.applyInArrow(lambda table: learn(table), "cell long, change float").groupBy("cell").agg(change)
+        learn = _learner(Shared(examples.sparkSession, (model.idf, state)), training)
+        totals = dealt.applyInArrow(learn, "cell long, change float").groupBy("cell").agg(change)
         cells, changes = (column.to_numpy() for column in totals.toArrow().columns)
         state.ravel()[cells] += changes / learners
     return _leader(*state, training)
 
 
+def _learner(start: Shared, training: Training) -> Callable[[pa.Table], pa.Table]:
+    def learn(examples: pa.Table) -> pa.Table:
+        idf, common = start.get()
+        own = common.copy()
+        for rows in examples.sort_by([("turn", "ascending"), ("label", "ascending")]).to_batches(_EXAMPLES_PER_STEP):
+            _step(own, *_tf_idf(_decoded(rows["text"]), idf), rows["label"].to_numpy(), training)
+        changes = (own - common).ravel()
+        cells = np.flatnonzero(changes)
+        return pa.table({"cell": cells, "change": changes[cells]})
+
+    return learn
+
+
 def _step(state, features, values, offsets, labels, training: Training) -> None:
     """One proximal update of the summed gradients and squared gradients, for the features of a few examples."""
     touched, column = np.unique(features, return_inverse=True)

@@ -45,7 +45,7 @@ def test_the_model_does_not_depend_on_partitioning(labelled, model):
 
 
 def test_the_l1_penalty_makes_the_model_sparser(labelled, model):
-    sparse = fit_language_model(labelled, Training(examples_per_language=500, epochs=1, l1=1.0))
+    sparse = fit_language_model(labelled, Training(examples_per_language=500, l1=0.01))
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(model.weights) / 1.5
     assert np.array_equal(sparse.idf, model.idf)
 
