@@ -18,19 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.batches import Batches, Shared, as_bytes, pack, slices, unpack
-from spinledger.llm.tokens import ID, SLICE_BYTES, Encoder, steps_of
+from spinledger.llm.tokens import BYTE_SYMBOLS, ID, SLICE_BYTES, Encoder, steps_of
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_FLAGS = ("single_word", "lstrip", "rstrip")
 _MOST_PAIRS = 600_000
 # A character that ends a word is a symbol of its own, this far up in Unicode.
 _WORD_END = 0x1000
-
-# Byte-level vocabularies write these bytes as the character of the same number, and the rest as 256 and up.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
-    chr(0x100 + number): byte for number, byte in enumerate(sorted(set(range(0x100)) - set(_VISIBLE_BYTES)))
-}
+_BYTE_OF = {symbol: byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
 
 
 def encode(documents: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataFrame:
@@ -86,6 +81,9 @@ class BacktrackingEncoder(Encoder):
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        return list(map(self._merges.encode, words))
+
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         normalizer, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer.pre_tokenize_str
         normalise = str if normalizer is None else normalizer.normalize_str

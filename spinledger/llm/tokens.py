@@ -3,10 +3,12 @@
 Columns of ids are binary: unsigned little-endian 32-bit integers, which `numpy.frombuffer(ids, "<u4")` reads.
 """
 
+import codecs
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +40,13 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+# Under those steps, Latin-1 letters after at most one space are a single word, changed only by lower-casing.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+# Byte-level vocabularies write these bytes as the character of the same number, and the rest as 256 and up.
+_VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_OTHER_BYTES = sorted(set(range(256)) - _VISIBLE_BYTES)
+BYTE_SYMBOLS = "".join(chr(byte if byte in _VISIBLE_BYTES else 256 + _OTHER_BYTES.index(byte)) for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,8 +65,8 @@ class Encoder:
     """Gives the ids of the `tokenizers` library without added special tokens, truncation or padding.
 
     Most words of a corpus have been seen before. Texts are therefore cut at word ends that no token can span,
-    and each distinct piece is encoded once and remembered. A tokenizer that is not known to allow such cuts
-    gets whole texts.
+    and each distinct piece is encoded once and remembered. A piece that is one plain word goes straight to the
+    library's model. A tokenizer that is not known to allow either gets whole texts.
     """
 
     def __init__(self, path: str):
@@ -65,7 +74,10 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._may_cut = _respects_word_ends(json.loads(source))
+        definition = json.loads(source)
+        self._may_cut = _respects_word_ends(definition)
+        self._lowers = {"type": "Lowercase"} in steps_of(definition["normalizer"])
+        self._dropped = " " if _WORD_SPLIT in steps_of(definition["pre_tokenizer"]) else ""
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +93,12 @@ class Encoder:
         ids, piece_offsets = unpack(distinct.take(pieces.indices), ID)
         return ids, piece_offsets[cuts.searchsorted(text_offsets)]
 
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of single words that are normalised and written in `BYTE_SYMBOLS`."""
+        return [[token.id for token in tokens] for tokens in map(self.tokenizer.model.tokenize, words)]
+
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of any texts."""
         # A task has one core, so the library's threads would only compete for it.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -94,16 +111,24 @@ class Encoder:
         missing = [number for number, ids in enumerate(found) if ids is None]
         for start in range(0, len(missing), _PIECES_PER_CALL):
             numbers = missing[start : start + _PIECES_PER_CALL]
-            encoded = self.encode_pieces([pieces[number].decode(errors="replace") for number in numbers])
+            encoded = self._encode_new([pieces[number].decode(errors="replace") for number in numbers])
             for number, ids in zip(numbers, _packed(encoded)):
                 found[number] = ids
                 if len(pieces[number]) <= _LONGEST_REMEMBERED:
                     self._remembered[pieces[number]] = ids
         return found
 
+    def _encode_new(self, pieces: list[str]) -> list[list[int]]:
+        is_word = [self._may_cut and _PLAIN_WORD.fullmatch(piece) for piece in pieces]
+        joined = "/".join(piece.lstrip(self._dropped) for piece, plain in zip(pieces, is_word) if plain)
+        spelled, _ = codecs.charmap_decode((joined.lower() if self._lowers else joined).encode(), None, BYTE_SYMBOLS)
+        words = iter(self.encode_words(spelled.split("/") if spelled else []))
+        others = iter(self.encode_pieces([piece for piece, plain in zip(pieces, is_word) if not plain]))
+        return [next(words if plain else others) for plain in is_word]
+
 
 def _packed(encoded: list[list[int]]) -> list[bytes]:
-    ids = np.array([token for piece in encoded for token in piece], ID)
+    ids = np.fromiter(chain.from_iterable(encoded), ID)
     return as_bytes(pack(ids, offsets_of(list(map(len, encoded)))))
 
 
@@ -114,10 +139,11 @@ def _respects_word_ends(definition: dict) -> bool:
         return False
     if splits != ([] if last.get("use_regex", True) else [_WORD_SPLIT]):
         return False
-    return all(step in _LOCAL_NORMALIZERS for step in steps_of(definition["normalizer"])) and not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
-        for token in definition["added_tokens"]
-    )
+    for token in definition["added_tokens"]:
+        is_contained = not re.search(r"[ \n.,]", token["content"]) and not _PLAIN_WORD.fullmatch(token["content"])
+        if token["lstrip"] or token["rstrip"] or token["single_word"] or not is_contained:
+            return False
+    return all(step in _LOCAL_NORMALIZERS for step in steps_of(definition["normalizer"]))
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
@@ -167,7 +193,8 @@ class TokenStream:
 
         def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in groups(batches, ["stretch"]):
-                yield from function(rows["stretch"][0].as_py(), rows["doc_id"].to_numpy(), *unpack(rows["ids"], id_type))
+                number, doc_ids = rows["stretch"][0].as_py(), rows["doc_id"].to_numpy()
+                yield from function(number, doc_ids, *unpack(rows["ids"], id_type))
 
         return self._rows.mapInArrow(apply, schema)
 

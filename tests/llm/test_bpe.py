@@ -1,5 +1,5 @@
-import hashlib
 import random
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,13 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(coders, texts):
     assert decoder.decode(ids, offsets).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 
 
+def test_every_latin_character_is_encoded_as_by_the_library(coders):
+    library, *encoders, _ = coders
+    text = "".join(f" {letter} a{letter}B {letter}{letter}.{letter}" for letter in map(chr, range(0x250)))
+    for encoder in encoders:
+        assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("seed", range(15))
 def test_backtracking_equals_merging_for_any_rules(seed):
     """Random rules over three letters overlap far more than real ones, and many of them can never apply."""
@@ -53,7 +60,8 @@ def test_backtracking_equals_merging_for_any_rules(seed):
 
 def test_every_row_is_encoded_and_decoded_on_its_own(spark, path):
     library, documents = Tokenizer.from_file(path), table(spark, odd_corpus())
-    expected = [(row.doc_id, library.encode(row.text or "", add_special_tokens=False).ids) for row in documents.collect()]
+    rows = documents.select("doc_id", "text").collect()
+    expected = [(key, library.encode(text or "", add_special_tokens=False).ids) for key, text in rows]
     encoded = bpe.encode(documents, path)
     assert rows_of(encoded) == rows_of((key, len(ids), np.array(ids, ID).tobytes()) for key, ids in expected)
     assert rows_of(bpe.decode(encoded, path)) == rows_of((key, library.decode(ids, False)) for key, ids in expected)
@@ -61,7 +69,8 @@ def test_every_row_is_encoded_and_decoded_on_its_own(spark, path):
 
 def test_odd_ids_are_decoded_as_by_the_library(spark, path):
     lists = [[], [2**32 - 1, 70, 60_000], [127], [158, 224, 64], list(range(90, 260))]
-    encoded = spark.createDataFrame([(0, None), *((0, np.array(ids, ID).tobytes()) for ids in lists)], "doc_id long, ids binary")
+    rows = [(0, None), *((0, np.array(ids, ID).tobytes()) for ids in lists)]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids binary")
     expected = Tokenizer.from_file(path).decode_batch([[], *lists], skip_special_tokens=False)
     assert [row.text for row in bpe.decode(encoded, path).collect()] == expected
 
@@ -82,6 +91,6 @@ def test_no_documents_give_no_rows(spark):
 def test_the_query_gives_the_digests_of_the_library(spark, sample_tables, sample_texts):
     library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     assert rows_of(queries.bpe_round_trip(spark, sample_tables)) == rows_of(
-        (key, len(ids), *(hashlib.sha256(data).hexdigest() for data in (np.array(ids, ID), library.decode(ids, False).encode())))
+        (key, len(ids), sha256(np.array(ids, ID)).hexdigest(), sha256(library.decode(ids, False).encode()).hexdigest())
         for key, ids in library_ids(WORD_TOKENIZER, sample_texts).items()
     )
