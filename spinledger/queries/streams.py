@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spinledger.plans.transform import read_model
 from spinledger.queries.inputs import stored_warehouse
 from spinledger.schemas import TOP_ARTISTS
 from spinledger.sources.dataset import Dataset
@@ -21,7 +22,7 @@ def _streamed(spark: SparkSession, folder: str, job: StreamJob, table: str = "la
 
 def stream_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Load landed batches as they arrive, bring the models up to date, and return the artist mart."""
-    return _streamed(spark, folder, loads.INCREMENTAL_REFRESH).read(TOP_ARTISTS)
+    return read_model(_streamed(spark, folder, loads.INCREMENTAL_REFRESH), TOP_ARTISTS)
 
 
 def stream_extract_runs(spark: SparkSession, folder: str) -> DataFrame:

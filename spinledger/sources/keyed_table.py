@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.joins import join_on
-from spinledger.sources.warehouse import Change, Version, Warehouse
+from spinledger.sources.warehouse import LOG_SUFFIX, Change, Version, Warehouse
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class KeyedTable:
 
     @property
     def log(self) -> str:
-        return f"{self.name}_changes"
+        return self.name + LOG_SUFFIX
 
     def replace(self, change: Change, rows: DataFrame) -> None:
         """Make `rows` the whole table, with an empty log."""
@@ -43,7 +43,7 @@ class KeyedTable:
         def narrowed(rows: DataFrame) -> DataFrame:
             return rows if among is None else join_on(rows, among, among.columns, "left_semi")
 
-        settled = narrowed(version.read(self.name, self.schema))
+        settled = narrowed(version.read_settled(self.name, self.schema))
         if self.log not in version:
             return settled
         values = F.struct("deleted", *(column for column in settled.columns if column not in self.key))

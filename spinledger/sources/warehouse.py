@@ -29,6 +29,7 @@ JSON_READ_OPTIONS = {"mode": "FAILFAST"}
 _WRITE_OPTIONS = {"parquet": {}, "json": JSON_WRITE_OPTIONS}
 _READ_OPTIONS = {"parquet": {}, "json": JSON_READ_OPTIONS}
 
+LOG_SUFFIX = "_changes"
 VERSIONS = "_versions"
 LISTING = VERSIONS + "/{:012d}.json"
 _LISTINGS = "[0-9]*.json"
@@ -76,6 +77,12 @@ class Version:
 
     def read(self, name: str, default_schema: StructType | str | None = None) -> DataFrame:
         """A table's rows. With `default_schema`, a missing table reads as empty."""
+        if name + LOG_SUFFIX in self:
+            raise ValueError(f"{name} has logged changes; read it with `transform.read_model` or its `KeyedTable`")
+        return self.read_settled(name, default_schema)
+
+    def read_settled(self, name: str, default_schema: StructType | str | None = None) -> DataFrame:
+        """The rows in a table's own files, whatever changes have been logged beside it since."""
         if name not in self and default_schema is not None:
             return no_rows(self.spark, default_schema)
         return self._scan(name, self.folders(name))

@@ -127,6 +127,8 @@ def test_one_new_scrobble_writes_one_row_to_each_model(loaded):
     refresh_models(loaded)
     assert rows_written(loaded.root, files) == {STAGED_PLAYS: 1, **{f"{name}_changes": 1 for name in transform.MARTS}}
     assert_equal_to_a_rebuild(loaded)
+    with pytest.raises(ValueError, match="read_model"):
+        loaded.read(TOP_ARTISTS)
 
 
 def test_logs_and_staged_months_are_merged_before_they_grow_long(loaded):
