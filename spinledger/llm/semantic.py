@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.llm.batches import Batches, Shared, flatten, offsets_of, owners
+from spinledger.llm.batches import Batches, Shared, flatten, owners
 from spinledger.llm.frames import Steps, one_per_id
 from spinledger.llm.linking import fold_copies, link_items, unfold_copies
 from spinledger.sources.scratch import Keep
@@ -122,11 +122,9 @@ def _assign(items: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
         for rows, _, cosines in _scored(batches, shared.get()):
             lengths = np.diff(flatten(rows["payload"])[1])
             homes = np.argpartition(-cosines, probes - 1)[:, :probes] + cells * lengths[:, None]
-            lists = pa.ListArray.from_arrays(offsets_of(np.full(len(rows), probes)), homes.ravel())
-            yield pa.record_batch({"id": rows["id"], "homes": lists})
+            yield pa.record_batch({"id": np.repeat(rows["id"].to_numpy(), probes), "home": homes.ravel()})
 
-    assigned = items.select("id", "payload").mapInArrow(nearest_cells, "id long, homes array<long>")
-    return assigned.select("id", F.explode("homes").alias("home"), F.lit(1).alias("load"))
+    return items.select("id", "payload").mapInArrow(nearest_cells, "id long, home long").withColumn("load", F.lit(1))
 
 
 def _similar_rows(threshold: float, payloads: pa.ListArray, probes: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -24,7 +24,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rejected = [(50, None, "aa"), (51, "", None), (52, "404 !!!", "bb")]
     copies = [(60, clean[0], "aa"), (61, clean[2] + " kalo", None), rows[4], (None, text(80), "aa")]
     borrowers = [(70, f"{own} {' '.join(clean[6].split()[:70])}", "aa"), (71, " ".join(clean[8].split()[:60]), "aa")]
-    rows = [(*row, None, row[1] and len(row[1])) for row in rows + rejected + copies + borrowers]
+    rows = [(*row, None, len(row[1] or "")) for row in rows + rejected + copies + borrowers]
     docs = with_clashes(spark.createDataFrame(rows, DOCUMENTS))
 
     columns, results = docs.dtypes, []
