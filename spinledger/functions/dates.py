@@ -1,11 +1,18 @@
 """Calendar buckets and their labels."""
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
+def literal(value: dt.date | int) -> Column:
+    """`lit` that also takes dates before the year 1000, which PySpark fails to hand over."""
+    return F.lit(value.isoformat()).cast("date") if isinstance(value, dt.date) else F.lit(value)
+
+
 def day_no(date: Column | str) -> Column:
     """1 for Monday up to 7 for Sunday."""
     return F.weekday(date) + 1

@@ -8,6 +8,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spinledger.functions.dates import literal
+
 _MOST_TERMS = 16
 
 
@@ -24,7 +26,7 @@ def in_spans(start: Column, spans: Iterable[tuple], end: Column | None = None) -
             merged.append([first, last])
     widest = sorted(range(1, len(merged)), key=lambda at: merged[at - 1][1] - merged[at][0])[: _MOST_TERMS - 1]
     terms = [
-        (start <= merged[stop - 1][1]) & ((start if end is None else end) >= merged[first][0])
+        (start <= literal(merged[stop - 1][1])) & ((start if end is None else end) >= literal(merged[first][0]))
         for first, stop in pairwise(sorted({0, *widest, len(merged)}))
     ]
     return reduce(or_, terms, F.lit(False))

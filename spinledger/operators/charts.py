@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinledger.functions.dates import day_name, day_no, hour_label, month_start
+from spinledger.functions.dates import day_name, day_no, hour_label
 from spinledger.operators import panels
 from spinledger.operators.ranking import top
 from spinledger.operators.staging import in_range
@@ -20,8 +20,12 @@ def _counted(plays: DataFrame, start: date | None, end: date | None) -> DataFram
 
 
 def _in_every_month(rows: DataFrame, counted: DataFrame) -> DataFrame:
-    """Each row once per `month` with any play. The calendar bounds the list of those months."""
-    months = counted.select(month_start("played_date").alias("month")).distinct().agg(F.collect_list("month"))
+    """Each row once per `month` with any play. The calendar bounds the list of those months.
+
+    They are read off the counts behind `_histories`. Testing the counts keeps both shuffles alike, so Spark runs one.
+    """
+    played = panels.monthly_artists(counted).where(F.col("play_count") > 0)
+    months = played.agg(F.collect_set("month"))
     return rows.withColumn("months", months.scalar()).select(*rows.columns, F.explode("months").alias("month"))
 
 
@@ -31,7 +35,9 @@ def _histories(counted: DataFrame) -> DataFrame:
 
 def _racers(counted: DataFrame, artists: int) -> DataFrame:
     """The histories of the most played artists. Plays without an artist don't compete."""
-    return top(_histories(counted.where(F.col("artist_name").isNotNull())), artists, "play_count", ["artist_name"])
+    is_named = F.col("artist_name").isNotNull()
+    histories = _histories(counted).withColumn("play_count", F.when(is_named, F.col("play_count")))
+    return top(histories, artists, "play_count", ["artist_name"]).where(is_named)
 
 
 def kpis(plays: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:

@@ -5,12 +5,13 @@ once and handed to each of them at the end.
 """
 
 from collections.abc import Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.dates import day_name, day_no
+from spinledger.functions.dates import day_name, day_no, literal
 from spinledger.operators import panels, ranges
 from spinledger.operators.joins import join_on
 from spinledger.operators.panels import TRACK_NAMES
@@ -47,8 +48,10 @@ class Dashboard:
     """The panels of all `requests`. With `share`, what several panels need is computed and kept once."""
 
     def __init__(self, plays: DataFrame, requests: DataFrame, keep: Keep, share: bool = False):
-        # Every branch of a plan gets the same filter, so that they can share one scan and its first shuffle.
-        dated = timed(plays).where(F.col("played_date").isNotNull()).withColumn("hour_of_day", F.hour("played_at"))
+        # Joins would add null tests to some branches of a plan only, which then could not share one scan. A timed
+        # play always has a date, so saying so up front costs nothing, where a test would work the date out twice.
+        columns = {"played_date": F.coalesce("played_date", literal(date.min)), "hour_of_day": F.hour("played_at")}
+        dated = timed(plays).where(F.col("listener_id").isNotNull()).withColumns(columns)
         finest = ("listener_id", "played_date", "hour_of_day", *TRACK_NAMES)
         self._counted = keep(count_plays(dated, *finest)) if share else dated.withColumn("play_count", F.lit(1))
         self._requests = _with_scope(requests)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.clock import DAY_SECONDS, HOME_ZONE, clock_date, clock_time, epoch_seconds, shift_to_zone
-from spinledger.functions.dates import month_start
+from spinledger.functions.dates import literal, month_start
 from spinledger.schemas import EXPORT_FEED, SCROBBLE_FEED
 
 # The column by which stored plays are partitioned.
@@ -71,8 +71,8 @@ def in_range(plays: DataFrame, start: dt.date | None = None, end: dt.date | None
     if start is None or end is None:
         return timed(plays)
     if PLAYED_MONTH in plays.columns:
-        plays = plays.where(F.col(PLAYED_MONTH).between(start.replace(day=1), end))
-    return plays.where(_near_dates(start, end) & F.col("played_date").between(start, end))
+        plays = plays.where(F.col(PLAYED_MONTH).between(literal(start.replace(day=1)), literal(end)))
+    return plays.where(_near_dates(start, end) & F.col("played_date").between(literal(start), literal(end)))
 
 
 def _near_dates(start: dt.date, end: dt.date) -> Column:

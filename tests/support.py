@@ -85,21 +85,22 @@ def rows_written(root: str | Path, before: dict[Path, int]) -> dict[str, int]:
     return dict(counts)
 
 
-def rows_joined(result: DataFrame) -> int:
-    """Compute `result` and give the number of rows that its largest join put out."""
+def rows_put_out(result: DataFrame, kind: str) -> list[int]:
+    """Compute `result` and give the rows that came from each operator of a `kind`, such as `Join` or `Scan`."""
 
     def counts(node) -> Iterable[int]:
-        if "Join" in node.nodeName():
+        if kind in node.nodeName():
             yield node.metrics().apply("numOutputRows").value()
         if node.nodeName() == "AdaptiveSparkPlan":
             yield from counts(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
             yield from counts(node.plan())
-        for number in range(node.children().size()):
-            yield from counts(node.children().apply(number))
+        for below in (node.children(), node.subqueries()):
+            for number in range(below.size()):
+                yield from counts(below.apply(number))
 
     result.collect()
-    return max(counts(result._jdf.queryExecution().executedPlan()))
+    return list(counts(result._jdf.queryExecution().executedPlan()))
 
 
 class Stopped(RuntimeError):

@@ -18,7 +18,7 @@ from spinledger.queries.inputs import stored_warehouse
 from spinledger.sources.scratch import keep
 from tests import made_up
 from tests.made_up import export, scrobble, seconds
-from tests.support import rows_joined, settings
+from tests.support import rows_put_out, settings
 
 # The reports that return their own plan, not a scan of something they wrote.
 LAZY = [
@@ -99,11 +99,11 @@ def test_sums_over_ranges_do_not_pair_requests_with_days(spark):
     plays = made_up.plays(spark, [scrobble(1, seconds(f"{day} 12:00")) for day in days])
     requests = [(number, 1, days[number], days[-1 - number], 5, 5) for number in range(30)]
     heatmap = Dashboard(plays, made_up.table(spark, schemas.DASHBOARD_REQUESTS, requests), keep).heatmap()
-    assert rows_joined(heatmap) == 30 * 7
+    assert max(rows_put_out(heatmap, "Join")) == 30 * 7
 
     scopes = spark.range(30).selectExpr("1L AS listener_id", "19358 + id AS first_day", "19722 - id AS last_day")
     months = ranges.monthly(plays.withColumn("play_count", F.lit(1)), scopes)
-    assert rows_joined(months) == 30 * 12
+    assert max(rows_put_out(months, "Join")) == 30 * 12
     assert months.agg(F.sum("play_count")).first()[0] == sum(365 - 2 * number for number in range(30))
 
 
@@ -111,5 +111,13 @@ def test_twins_are_measured_without_a_row_for_each_pair_and_track(spark):
     rows = [scrobble(who, None, track=str(track)) for who in range(20) for track in [*range(200), 1000 + who]]
     with mock.patch.object(twins, "_TRACKS_PER_ARRAY", 64):
         found = twins.twin_listeners(made_up.table(spark, schemas.SCROBBLES, rows), keep)
-    assert rows_joined(found) == len(rows) < 190 * 200
+    assert max(rows_put_out(found, "Join")) == len(rows) < 190 * 200
     assert [row.shared_tracks for row in found.collect()] == [200] * 190
+
+
+@pytest.mark.parametrize(
+    "name", ["cumulative_plays", "artist_race", "dashboard_top_tracks", "dashboard_heatmap", "dashboard_race_frames"]
+)
+def test_a_chart_scans_the_scrobbles_once(spark, awkward_tables, name):
+    scrobbles = len(made_up.awkward_tables()["stored_scrobbles"])
+    assert rows_put_out(QUERIES[name](spark, awkward_tables), "Scan").count(scrobbles) == 1
