@@ -3,8 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import functions as F
-
+from spinledger.plans import transform
 from spinledger.schemas import RAW_SCROBBLES
 from spinledger.sources.files import Files
 from spinledger.sources.warehouse import Warehouse
@@ -46,3 +45,9 @@ def compact(
     report = CompactionReport(present, [locations[folder] for folder in small])
     log.info("merged %d files of %s into %d", present, name, wanted)
     return report
+
+
+def compact_when_due(warehouse: Warehouse) -> None:
+    """The last step of jobs that append again and again: merge the raw scrobbles once enough folders are small."""
+    if len(warehouse.current().folders(RAW_SCROBBLES)) >= transform.MOST_FOLDERS:
+        compact(warehouse, min_folders=transform.MOST_FOLDERS)

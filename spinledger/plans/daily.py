@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from spinledger import schemas
 from spinledger.plans import extract, publish, scrobble_load, transform
+from spinledger.plans.compact import compact_when_due
 from spinledger.plans.export_load import load_exports
 from spinledger.plans.steps import side_by_side, with_retry
 from spinledger.sources.pages import PagedSource, lower_bounds
@@ -65,13 +66,15 @@ def daily_refresh(
 ) -> RefreshReport:
     """Extract, load, transform and publish. Each step starts only after the one before has succeeded.
 
-    Failed runs and rejected batches are reported and hold up no other listener.
+    Failed runs and rejected batches are reported and hold up no other listener. Now and then the small
+    files of the daily loads are merged at the end.
     """
     run = partial(with_retry, retries=retries, delay_seconds=retry_delay_seconds)
     extracted = run("extract", lambda: extract_newer(source, landing, warehouse))
     loaded = run("load", lambda: load_landing(landing, warehouse))
     run("transform", lambda: transform.refresh_models(warehouse))
     published = run("publish", lambda: publish.publish(warehouse, listeners, destination))
+    run("compact", lambda: compact_when_due(warehouse))
     return RefreshReport(extracted, loaded, published)
 
 

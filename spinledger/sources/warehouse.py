@@ -41,7 +41,11 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table's rows lie. `built_from` holds the folders that its sources had when it was written."""
+    """Where a table's rows lie.
+
+    `built_from` holds the folders that its sources had when it was written, and `last_merge` the folders that its
+    latest compaction replaced and those that it made.
+    """
 
     schema: dict
     folders: list[str] = field(default_factory=list)
@@ -49,6 +53,7 @@ class Table:
     file_format: str = "parquet"
     built_from: dict[str, list[str]] = field(default_factory=dict)
     sort_by: str | None = None
+    last_merge: list[list[str]] | None = None
 
 
 @dataclass(frozen=True)
@@ -72,6 +77,11 @@ class Version:
         counts = Counter(folder.rpartition("=")[2] for folder in self.folders(name))
         return [date.fromisoformat(day) for day, count in counts.items() if count >= folders and day[0].isdigit()]
 
+    def after_merge(self, name: str, seen: list[str]) -> list[str]:
+        """The folders that now hold the rows of those `seen` before the table's latest compaction."""
+        replaced, merged = name in self and self.tables[name].last_merge or ([], [])
+        return merged + [folder for folder in seen if folder not in replaced] if set(replaced) <= set(seen) else seen
+
     def location(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
@@ -151,16 +161,11 @@ class Change(Version):
     def merge_folders(self, name: str, folders: Sequence[str], rows: DataFrame, sort_by: str) -> None:
         """Put `rows`, which are exactly those of `folders`, in their place, also in what was built from them."""
         merged = self._write(name, dataclasses.replace(self.tables[name], sort_by=sort_by), rows)
-        replaced = set(folders)
-
-        def exchanged(listed: list[str]) -> list[str]:
-            others = [folder for folder in listed if folder not in replaced]
-            return merged + others if replaced <= set(listed) else listed
-
-        self._set(name, folders=exchanged(self.folders(name)))
+        self._set(name, last_merge=[list(folders), merged])
+        self._set(name, folders=self.after_merge(name, self.folders(name)))
         for other, table in list(self.tables.items()):
             if name in table.built_from:
-                self._set(other, built_from=table.built_from | {name: exchanged(table.built_from[name])})
+                self._set(other, built_from=table.built_from | {name: self.after_merge(name, table.built_from[name])})
 
     def hide_column(self, name: str, column: str) -> None:
         """Take a column out of a table's schema. The files keep it."""

@@ -7,7 +7,7 @@ from spinledger import schemas
 from spinledger.operators import runs
 from spinledger.operators.joins import join_on
 from spinledger.plans import export_load, scrobble_load, transform
-from spinledger.plans.compact import compact
+from spinledger.plans.compact import compact_when_due
 from spinledger.plans.steps import side_by_side
 from spinledger.sources.scratch import Scratch
 from spinledger.sources.warehouse import Change, Version, Warehouse
@@ -29,8 +29,7 @@ def _load_batches(change: Change, landed: DataFrame) -> None:
 
 def _refresh_and_compact(warehouse: Warehouse) -> None:
     transform.refresh_models(warehouse)
-    if len(warehouse.current().folders(schemas.RAW_SCROBBLES)) >= transform.MOST_FOLDERS:
-        compact(warehouse, min_folders=transform.MOST_FOLDERS)
+    compact_when_due(warehouse)
 
 
 # Loads each landed batch past its listener's watermark, then brings the staged table and the marts up to date.

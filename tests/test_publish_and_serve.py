@@ -6,6 +6,7 @@ import pytest
 
 from spinledger import schemas
 from spinledger.plans import destinations, serve
+from spinledger.plans.compact import compact
 from spinledger.plans.destinations import destination_folder, publish_to_destinations
 from spinledger.plans.publish import SNAPSHOT_TABLES, open_snapshot, publish, read_table
 from spinledger.plans.scrobble_load import load_scrobbles
@@ -88,11 +89,12 @@ def load_one_scrobble(warehouse, listener):
 
 def test_publishing_again_writes_only_what_changed(spark, awkward_tables, tmp_path):
     warehouse, audience = stored_warehouse(spark, awkward_tables), listeners(spark, {1: "shelf"})
-    build_models(warehouse)
+    load_one_scrobble(warehouse, 2)
     publish(warehouse, audience, str(tmp_path))
     files = files_under(tmp_path)
     assert publish(warehouse, audience, str(tmp_path)) and files_under(tmp_path) == files
 
+    assert compact(warehouse).replaced
     load_one_scrobble(warehouse, 1)
     publish(warehouse, audience, str(tmp_path))
     changed = [schemas.RAW_SCROBBLES, schemas.STAGED_PLAYS, *(f"{name}_changes" for name in MARTS)]
@@ -142,3 +144,10 @@ def test_the_plays_are_read_once_and_only_for_the_requested_months(spark, built,
     (scan,) = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "played_month" in leaf.toString()]
     assert scan.selectedPartitions().partitionCount() == 2 < len(built.current().folders(schemas.STAGED_PLAYS))
     assert [first.year for _, first, _ in rows_of(output.read(serve.DATE_BOUNDS))] == [1970, 1969]
+
+
+def test_the_widest_and_reversed_ranges_are_pruned_rightly(spark, built):
+    plays = built.read(schemas.STAGED_PLAYS)
+    for start, end, expected in ((date.min, date.max, "listener_id = 1"), (date.max, date.min, "false")):
+        requests = made_up.table(spark, schemas.DASHBOARD_REQUESTS, [(1, 1, start, end, 5, 5)])
+        assert serve.requested_plays(plays, requests).count() == plays.where(expected).count()
