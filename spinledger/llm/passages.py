@@ -105,21 +105,27 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tupl
     reached = _sliding(np.maximum, np.concatenate([edge, lows, edge]), width)
     centres = np.flatnonzero(reached[: len(hashes)] == hashes)
 
-    lefts, rights = offsets[texts[centres]].tolist(), (offsets[texts[centres] + 1] - 1).tolist()
-    spine = []
-    for node, (centre, value) in enumerate(zip(centres.tolist(), hashes[centres].tolist())):
-        if spine and spine[-1][1] < lefts[node]:
-            spine.clear()
-        while spine and spine[-1][0] > value:
-            rights[spine.pop()[2]] = centre - 1
-        if spine:
-            lefts[node] = spine[-1][1] + 1
-        spine.append((value, centre, node))
-    lefts, rights = np.array(lefts, np.int64), np.array(rights, np.int64)
+    values, texts, bounds, count = hashes[centres], texts[centres], centres.searchsorted(offsets), len(centres)
+    firsts, stops = bounds[texts], bounds[texts + 1]
+    after = _next_ancestor(values, stops, np.greater_equal)
+    before = count - 1 - _next_ancestor(values[::-1], count - firsts[::-1], np.greater)[::-1]
+    lefts = np.where(before >= firsts, centres.take(before, mode="clip") + 1, offsets[texts])
+    rights = np.where(after < stops, centres.take(after, mode="clip"), offsets[texts + 1]) - 1
     wide = rights - lefts + 1 >= width
     return lefts[wide], centres[wide], rights[wide]
 
 
+def _next_ancestor(values: np.ndarray, stops: np.ndarray, is_below: np.ufunc) -> np.ndarray:
+    """For each node, the first later one that is not below it in the tree, or else its stop, by halving steps."""
+    places, lows = np.arange(len(values)) + 1, [values]
+    while (step := 1 << len(lows) - 1) * 2 <= (stops - places).max(initial=0):
+        lows.append(np.minimum(lows[-1][:-step], lows[-1][step:]))
+    for level in reversed(range(len(lows))):
+        passed = is_below(lows[level].take(places, mode="clip"), values) & (places + (1 << level) <= stops)
+        places += passed * (1 << level)
+    return places
+
+
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every `width` consecutive values, by doubling."""
     values, covered = values.copy(), 1
@@ -267,29 +273,42 @@ def _verify_document(
     for run in runs:
         # A source that ends early sends fewer words than were asked for.
         length = run["length"] if run["words"] is None else len(run["words"]) // _WORD.itemsize
+        verdicts = {}
         for first in run["firsts"] if length >= size else ():
-            own, starts = words[first : first + length], slice(first, first + length - size + 1)
+            own, starts = words[first : first + length].tobytes(), slice(first, first + length - size + 1)
             if run["source_id"] is None:
                 is_unanimous[starts] = True
                 continue
-            if own.tobytes() == run["words"]:
-                is_settled[starts], matches = True, [(0, len(own))]
-            else:
-                source = np.frombuffer(run["words"], _WORD)
-                changes = offsets_of(own != source)
-                is_settled[starts] |= changes[size:] == changes[:-size]
-                matches = _similar_spans(own, source, repeats)
+            if own not in verdicts:
+                verdicts[own] = _compare(own, run["words"], repeats)
+            is_verbatim, matches = verdicts[own]
+            is_settled[starts] |= is_verbatim
             passages += [(first + start, first + end, run["source_id"]) for start, end in matches]
 
-    def findings(starts: np.ndarray, ends: np.ndarray, last: np.ndarray) -> np.ndarray:
+    def findings(starts: np.ndarray, ends: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Overlapping spans with the same label are united, so a text that repeats itself gives few rows."""
+        if len(starts) > 1:
+            labels, number = np.unique(labels, return_inverse=True)
+            starts, ends = _covered(number << 32 | starts, number << 32 | ends, 1)
+            starts, ends, labels = starts & 0xFFFFFFFF, ends & 0xFFFFFFFF, labels[starts >> 32]
         in_bytes = byte_spans[starts, 0], byte_spans[ends - 1, 1]
-        return np.column_stack([np.full(len(starts), doc_id), starts, ends, *in_bytes, last.view(np.int64)])
+        return np.array([np.full(len(starts), doc_id), starts, ends, *in_bytes, labels]).T
 
-    unsettled = np.flatnonzero(is_unanimous & ~is_settled)
-    contents = sliding_hashes(mix(words.astype(np.uint64)), size)[unsettled] if len(unsettled) else unsettled
+    unsettled = contents = np.flatnonzero(is_unanimous & ~is_settled)
+    if len(unsettled):
+        contents = sliding_hashes(mix(words.astype(np.uint64)), size)[unsettled].view(np.int64)
     return findings(*np.array(passages, np.int64).reshape(-1, 3).T), findings(unsettled, unsettled + size, contents)
 
 
+def _compare(own: bytes, source: bytes, repeats: Repeats) -> tuple[np.ndarray | bool, list[tuple[int, int]]]:
+    """For two aligned runs of words, which stretches are equal, and the spans that are alike."""
+    if own == source:
+        return True, [(0, len(own) // _WORD.itemsize)]
+    own, source = np.frombuffer(own, _WORD), np.frombuffer(source, _WORD)
+    changes = offsets_of(own != source)
+    return changes[repeats.min_words :] == changes[: -repeats.min_words], _similar_spans(own, source, repeats)
+
+
 def _similar_spans(own: np.ndarray, source: np.ndarray, repeats: Repeats) -> list[tuple[int, int]]:
     """Where two aligned runs of words are alike: similar stretches united, then trimmed to their shared shingles."""
     width = repeats.width
@@ -301,6 +320,8 @@ def _similar_spans(own: np.ndarray, source: np.ndarray, repeats: Repeats) -> lis
     unions = _sliding_distinct(width, own, source)
     overlaps = _sliding_distinct(width, own) + _sliding_distinct(width, source) - unions
     similar = np.flatnonzero(overlaps / unions >= repeats.similarity)
+    if not len(similar):
+        return []
     starts, ends = _covered(similar, similar + width, 1)
     trimmed = zip(shared[shared.searchsorted(starts)], shared[shared.searchsorted(ends) - 1] + repeats.shingle_words)
     return [(start, end) for start, end in trimmed if end - start >= repeats.min_words]
@@ -332,5 +353,6 @@ def _without(text: Column, passages: Column) -> Column:
     """The bytes of `text` before, between and after the sorted `passages`, or null if that list is."""
     starts = F.array_prepend(passages["end_byte"], F.lit(0).cast("long"))
     ends = F.array_append(passages["start_byte"], F.octet_length(text).cast("long"))
-    gaps = F.zip_with(starts, ends, lambda start, end: text.cast("binary").substr(start + 1, end - start).cast("string"))
+    encoded = text.cast("binary")
+    gaps = F.zip_with(starts, ends, lambda start, end: encoded.substr(start + 1, end - start).cast("string"))
     return F.array_join(gaps, "")
