@@ -25,6 +25,8 @@ _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 # Slices this small stay in the processor's cache, and their row numbers fit above the feature in 32 bits.
 _SLICE_BYTES = 1 << 16
+# A longer text is counted in parts, which bounds the memory that its n-grams take.
+_CHARACTERS_AT_ONCE = 1 << 20
 # Two odd multipliers that spread n-grams over the features.
 _ROLL, _SPREAD = np.uint32([0x9E3779B1, 0x85EBCA6B])
 _LETTER = regex.compile(r"\p{L}")
@@ -148,16 +150,27 @@ def _count_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     row_keys = np.arange(len(texts) + 1, dtype=np.uint32) << _FEATURE_BITS
     rows = np.repeat(row_keys[:-1], list(map(len, texts)))
+    keys, counts = _count_keys(points, rows)
+    for start in range(_CHARACTERS_AT_ONCE, len(points), _CHARACTERS_AT_ONCE):
+        more_keys, more_counts = _count_keys(points[start:], rows[start:])
+        keys, place = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, more_counts]))
+    return (keys % _FEATURES).astype(np.intp), counts, keys.searchsorted(row_keys)
+
+
+def _count_keys(points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys, of row and feature, of the n-grams that start in the first characters, and their counts."""
+    points, rows = (values[: _CHARACTERS_AT_ONCE + _LONGEST_NGRAM] for values in (points, rows))
     keys, hashes = [], np.ones(len(points) + 1, np.uint32)
     for last in range(_LONGEST_NGRAM):
         hashes = hashes[:-1] * _ROLL + points[last:]
-        own_rows = rows[: len(hashes)]
-        keys.append((own_rows | (hashes * _SPREAD >> 32 - _FEATURE_BITS))[own_rows == rows[last:]])
+        counted = rows[: len(hashes)] == rows[last:]
+        counted[_CHARACTERS_AT_ONCE:] = False
+        keys.append((rows[last:] | (hashes * _SPREAD >> 32 - _FEATURE_BITS))[counted])
     keys = np.concatenate(keys)
     keys.sort()
     firsts = np.flatnonzero(run_starts(keys))
-    distinct = keys[firsts]
-    return (distinct % _FEATURES).astype(np.intp), np.diff(firsts, append=len(keys)), distinct.searchsorted(row_keys)
+    return keys[firsts], np.diff(firsts, append=len(keys))
 
 
 def _tf_idf(texts: list[str], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -353,6 +353,9 @@ def _without(text: Column, passages: Column) -> Column:
     """The bytes of `text` before, between and after the sorted `passages`, or null if that list is."""
     starts = F.array_prepend(passages["end_byte"], F.lit(0).cast("long"))
     ends = F.array_append(passages["start_byte"], F.octet_length(text).cast("long"))
-    encoded = text.cast("binary")
-    gaps = F.zip_with(starts, ends, lambda start, end: encoded.substr(start + 1, end - start).cast("string"))
-    return F.array_join(gaps, "")
+
+    def gaps(encoded: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: encoded.substr(start + 1, end - start).cast("string"))
+
+    # The one-element array names the bytes, so that they are copied once and not once a passage.
+    return F.when(passages.isNotNull(), F.array_join(F.transform(F.array(text.cast("binary")), gaps)[0], ""))

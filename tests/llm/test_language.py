@@ -1,10 +1,11 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spinledger.llm import queries
+from spinledger.llm import language, queries
 from spinledger.llm.language import Training, fit_language_model, identify_languages, keep_languages
 from tests.llm.corpus import odd_corpus, prose, table, with_clashes
 
@@ -60,6 +61,14 @@ def test_every_row_gets_a_result_and_texts_without_letters_are_undetermined(spar
         assert row.lang_pred in SYLLABLES if has_letter else (row.lang_pred, row.score) == ("und", 0)
 
 
+@pytest.mark.parametrize("characters", [1, 2, 7])
+def test_counting_a_text_in_parts_changes_nothing(model, characters):
+    texts = [text for text, _ in examples(3, 5)]
+    with mock.patch.object(language, "_CHARACTERS_AT_ONCE", characters):
+        in_parts = model.logits(texts)
+    assert np.array_equal(in_parts, model.logits(texts))
+
+
 def test_the_filter_reads_whole_texts_and_keeps_rows_unchanged(spark, model):
     dice = random.Random(2)
     first, second = (" ".join(prose(dice, count, SYLLABLES[lang])) for count, lang in ((40, "aa"), (40, "bb")))
