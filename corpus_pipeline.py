@@ -3,6 +3,8 @@
 Every stage but the last returns the columns that it was given, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from spinledger.llm.jaccard import drop_near_duplicates
 from spinledger.llm.language import fit_language_model, keep_languages
 from spinledger.llm.passages import remove_repeats
 from spinledger.llm.queries import pack_documents
+from spinledger.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = steps.keep(stage(spark, docs, sf_dir))
         return steps.result(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.tables).write.parquet(args.output)

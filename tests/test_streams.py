@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spinledger import schemas
+from spinledger.operators import sessions
 from spinledger.plans import transform
 from spinledger.plans.export_load import REJECTED_DELIVERIES, raw_exports
 from spinledger.plans.transform import read_model, stale_models
@@ -172,3 +173,13 @@ def test_trends_read_only_the_months_around_new_scrobbles(warehouse, inbox):
     arrive(activity.TRENDING_ARTISTS, inbox, warehouse, batch(1, "2025-04-03", record(new)))
     counts = activity.trending_artists(warehouse.current()).groupBy("play_count").count()
     assert rows_of(counts) == [(1, 7 + 2), (2, 6)]
+
+
+def test_a_new_scrobble_meets_only_the_sessions_of_its_day(warehouse, inbox):
+    midnights = [seconds("2025-01-01") + day * 86400 for day in range(0, 90, 3)]
+    arrive(activity.SESSIONS, inbox, warehouse, batch(1, "2025-04-01", *(record(time - 1) for time in midnights)))
+    met, merge = [], sessions.session_changes
+    with mock.patch.object(sessions, "session_changes", lambda old, new: met.append(old.count()) or merge(old, new)):
+        arrive(activity.SESSIONS, inbox, warehouse, batch(1, "2025-04-02", record(midnights[9] + 1799)))
+    assert met == [1]
+    assert rows_of(activity.SESSION_TABLE.read(warehouse.current()).groupBy("play_count").count()) == [(1, 29), (2, 1)]

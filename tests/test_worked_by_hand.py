@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from spinledger.operators import charts
 from spinledger.queries import catalogue, dashboard, ingest, listening, models
 from tests import made_up
 from tests.made_up import at, batch, delivery, export, listen, page, page_body, record, scrobble, seconds
@@ -177,3 +178,14 @@ def test_the_heatmap_has_seven_rows_a_request_and_these_cells(spark, tables):
     in_both = {("Monday", 10): 2, ("Wednesday", 10): 2, ("Thursday", 0): 1}
     expected = {(request, *cell): count for request in (1, 2) for cell, count in in_both.items()}
     assert filled == expected | {(1, "Tuesday", 10): 2, (1, "Tuesday", 23): 1}
+
+
+def test_charts_come_in_the_order_in_which_they_are_shown(spark):
+    plays = made_up.plays(spark, SCROBBLES)
+    cells = [(row.hour_of_day, row.day_of_week) for row in charts.weekday_hour_counts(plays).collect()]
+    assert cells == [(0, "Thursday"), (10, "Monday"), (10, "Tuesday"), (10, "Wednesday")]
+    assert charts.cumulative_plays(plays, ordered=True).collect() == [
+        (month, artist, total)
+        for month, totals in ((JANUARY, (2, 0, 0)), (FEBRUARY, (4, 1, 0)), (MARCH, (4, 2, 0)))
+        for artist, total in zip(("A", "B", None), totals)
+    ]
