@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spinledger.llm.batches import Batches, offsets_of, owners, pack, ranges, run_starts, slices, unpack
 from spinledger.llm.frames import Steps, keyed_texts, one_per_id, own_columns
-from spinledger.llm.linking import Postings, fold_copies, link_items, unfold_copies
+from spinledger.llm.linking import Postings, connect_items, fold_copies, link_items, unfold_copies
 from spinledger.llm.words import mix, shingles, split_words
 from spinledger.operators.joins import join_on
 from spinledger.sources.scratch import Keep
@@ -32,14 +32,19 @@ _SET_LOAD = 128
 
 
 def jaccard_join(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = 400_000
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_shingles: int = 400_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `n_links` of every document.
 
     Two documents link if the Jaccard similarity of their sets of shingles is at least `threshold`, compared in
     whole numbers. `component_id` is the smallest id that links lead to, and `n_links` counts direct partners.
     Shingles are compared by 64-bit hash. A task holds two blocks of about `block_shingles` at a time, which
-    never changes the result.
+    never changes the result. Without `count_links` there is no `n_links`, and near copies that are known to be
+    connected are not compared, so a crowd of them no longer costs its square.
 
     A text shorter than a shingle is one shingle. A null, empty or blank text has none and links with nothing.
     Texts are read whole however long, and equal ones link. Rows without an id are left out, of rows that share an
@@ -58,14 +63,15 @@ def jaccard_join(
             chosen.mapInArrow(rule.sets, "id long, copies long, spare long, sample array<long>, payload binary")
         )
         homes = steps.keep(_homes(sets, steps.keep))
-        links = link_items(sets, homes, rule.compare, block_shingles, steps.keep)
-        labelled = unfold_copies(profiles, items, links)
-        return steps.result(labelled.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links"))
+        links = (link_items if count_links else connect_items)(sets, homes, rule.compare, block_shingles, steps.keep)
+        labelled = unfold_copies(profiles, items, links).withColumnRenamed("id", "doc_id")
+        return steps.result(labelled.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each component of `jaccard_join`, once and with all its columns."""
-    surplus = jaccard_join(documents, shingle_words, threshold).where("doc_id != component_id").select("doc_id")
+    labelled = jaccard_join(documents, shingle_words, threshold, count_links=False)
+    surplus = labelled.where("doc_id != component_id").select("doc_id")
     return one_per_id(documents).join(surplus, "doc_id", "anti").select(*own_columns(documents))
 
 

@@ -3,13 +3,16 @@
 A join first folds rows of equal content into one *item*. It then gives each item a few *homes*, such that
 items that should be compared have one in common. A home is cut into blocks of bounded load, and a task meets
 two blocks at a time, a *tile*. Tiles return counts and a spanning forest, never the pairs.
+
+Counting links means that all blocks of a home meet. For components alone, items that are already known to be
+connected need not, which makes a crowd of near copies linear work.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.batches import Batches, flatten, groups, owners, ranges
@@ -30,33 +33,84 @@ def fold_copies(digests: DataFrame) -> DataFrame:
     return known.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
 
+def unfold_copies(digests: DataFrame, items: DataFrame, links: DataFrame) -> DataFrame:
+    """`digests` with each row's `n_links` and `component_id`. Copies link with each other."""
+    related = items.join(links, "id", "left").where("copies > 1 OR component_id IS NOT NULL")
+    per_digest = related.select(
+        "digest",
+        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component_id", "id").alias("component_id"),
+    )
+    return join_on(digests, per_digest, ["digest"], "left").withColumns(
+        {"n_links": F.zeroifnull("n_links"), "component_id": F.coalesce("component_id", "id")}
+    )
+
+
 def link_items(items: DataFrame, homes: DataFrame, compare: Compare, block_load: int, keep: Keep) -> DataFrame:
     """`id`, `n_links` and `component_id` of the items that link with another.
 
     `items` has `id`, `copies` and `payload`. `homes` has distinct rows of `id`, `home` and the item's `load`.
     A link counts once for each copy at its other end, in the first home that both ends share.
     """
-    sizes = homes.groupBy("home").agg(F.count("*").alias("items"), F.ceil(F.sum("load") / block_load).alias("blocks"))
-    places = (
-        join_on(homes, sizes.where("items > 1"), ["home"])
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("home", F.least("blocks", "items").alias("blocks"))).alias("places"))
+    return _components(keep(_forest(items, homes.withColumn("is_open", F.lit(True)), compare, block_load)), keep)
+
+
+def connect_items(items: DataFrame, homes: DataFrame, compare: Compare, block_load: int, keep: Keep) -> DataFrame:
+    """The same components as `link_items`, with `n_links` counting only those links that had to be found.
+
+    First, every item meets about one block of its home, which is all of most homes. In a crowded home, only the
+    items that this leaves outside the largest component then meet the rest.
+    """
+    loads = homes.groupBy("home").agg(F.ceil(F.sum("load") / block_load).alias("shares"))
+    is_scout = F.pmod(F.xxhash64("id"), "shares") == 0
+    homes = keep(join_on(homes, loads, ["home"]).withColumn("is_open", is_scout))
+    forest = keep(_forest(items, homes, compare, block_load))
+    linked, rest = _components(forest, keep), homes.where("NOT is_open")
+    if rest.isEmpty():
+        return linked
+    rest = keep(rest.join(linked, "id", "left").withColumn("component_id", F.coalesce("component_id", "id")))
+    sizes = rest.groupBy("home", "component_id").count()
+    largest = sizes.groupBy("home").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
+    rest = join_on(rest, largest, ["home"]).withColumn("is_open", F.col("component_id") != F.col("largest"))
+    return _components(forest.union(keep(_forest(items, rest, compare, block_load))), keep)
+
+
+def _forest(items: DataFrame, homes: DataFrame, compare: Compare, block_load: int) -> DataFrame:
+    """`id`, `n_links` and `root` from all tiles. Two items of a home meet unless neither `is_open` there.
+
+    The open items fill a home's first blocks, which meet every block.
+    """
+
+    def blocks_for(chosen: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(chosen, F.col("load"))) / block_load), F.count_if(chosen))
+
+    is_open, n_open, n_closed, draw = F.col("is_open"), F.col("n_open"), F.col("n_closed"), F.xxhash64("id", "home")
+    sizes = homes.groupBy("home").agg(
+        F.count("*").alias("items"), blocks_for(is_open).alias("n_open"), blocks_for(~is_open).alias("n_closed")
     )
+    place = F.struct(
+        "home",
+        F.when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_closed)).alias("block"),
+        F.when(is_open, n_open + n_closed).otherwise(n_open).alias("blocks_met"),
+    )
+    placed = join_on(homes, sizes.where("items > 1 AND n_open > 0"), ["home"])
     tiles = (
-        items.join(places, "id")
+        items.join(placed.groupBy("id").agg(F.collect_list(place).alias("places")), "id")
         .select("id", "copies", "payload", F.col("places.home").alias("homes"), F.inline("places"))
-        .withColumn("block", F.pmod(F.xxhash64("id", "home"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks_met") - 1)))
         .withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
-        .drop("blocks", "other")
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, "block", "id")
+        .drop("blocks_met", "other")
     )
 
     def link_tiles(batches: Batches) -> Batches:
         return filter(len, (_link_tile(tile, compare) for tile in groups(batches, _TILE)))
 
-    forest = keep(tiles.mapInArrow(link_tiles, "id long, n_links long, root long"))
+    ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "id")
+    return ordered.mapInArrow(link_tiles, "id long, n_links long, root long")
+
+
+def _components(forest: DataFrame, keep: Keep) -> DataFrame:
+    """Most trees are whole components, so only the roots that an item bridges go through the iterations."""
     linked = keep(forest.groupBy("id").agg(F.sum("n_links").alias("n_links"), F.min("root").alias("node")))
     bridges = forest.join(linked, "id").select(F.col("root").alias("source"), F.col("node").alias("target"))
     labels = connected_components(bridges.where("source != target").distinct(), keep)
@@ -66,18 +120,6 @@ def link_items(items: DataFrame, homes: DataFrame, compare: Compare, block_load:
     )
 
 
-def unfold_copies(digests: DataFrame, items: DataFrame, links: DataFrame) -> DataFrame:
-    """`digests` with each row's `n_links` and `component_id`. Copies link with each other."""
-    per_digest = items.join(links, "id", "left").select(
-        "digest",
-        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component_id", "id").alias("component_id"),
-    )
-    return join_on(digests, per_digest.where("n_links > 0"), ["digest"], "left").withColumns(
-        {"n_links": F.zeroifnull("n_links"), "component_id": F.coalesce("component_id", "id")}
-    )
-
-
 class Postings:
     """An inverted index over ragged rows of values."""
 

@@ -2,12 +2,13 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from spinledger.llm import queries, queries_sql
+from spinledger.llm import linking, queries, queries_sql
 from spinledger.llm.batches import offsets_of
 from spinledger.llm.jaccard import SkippingJoin, drop_near_duplicates, jaccard_join
 from spinledger.llm.words import split_words
@@ -47,6 +48,22 @@ def test_links_and_components_are_those_of_brute_force(spark, width, threshold,
     assert rows_of(joined) == brute_force(texts, width, Fraction(threshold))
 
 
+def test_components_are_exact_without_counting_links(spark):
+    texts = odd_corpus(families(7))
+    joined = jaccard_join(table(spark, texts), 4, 0.85, block_shingles=900, count_links=False)
+    assert rows_of(joined) == [row[:3] for row in brute_force(texts, 4, Fraction("0.85"))]
+
+
+def test_a_crowd_of_near_copies_is_connected_in_linear_work(spark):
+    original = " ".join(prose(random.Random(2), 100))
+    documents = table(spark, {number: f"{original} {number}" for number in range(2000)}, untidy=False)
+    met, link_tile = spark.sparkContext.accumulator(0), linking._link_tile
+    with mock.patch.object(linking, "_link_tile", lambda tile, compare: met.add(len(tile)) or link_tile(tile, compare)):
+        joined = jaccard_join(documents, block_shingles=10_000, count_links=False)
+    assert joined.where("component_id = 0").count() == 2000
+    assert 2000 <= met.value <= 4 * 2000
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_the_smallest_id_stays(spark):
     words = prose(random.Random(1), 104)
     documents = table(spark, {5: " ".join(words), 3: " ".join(words[:84]), 9: " ".join(words[21:]), 1: None, 2: None})
