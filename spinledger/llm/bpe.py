@@ -158,12 +158,12 @@ class MergeTables:
     def _are_compatible(self, left: int, right: int) -> bool:
         """The table of all pairs would have billions of cells, so it holds the pairs that came up of late."""
         pair = left * self._stride + right
-        verdict = self._compatible.get(pair)
-        if verdict is None:
+        known = self._compatible.get(pair)
+        if known is None:
             if len(self._compatible) >= _MOST_PAIRS:
                 self._compatible.clear()
-            verdict = self._compatible[pair] = self._stay_apart(left, right)
-        return verdict
+            known = self._compatible[pair] = self._stay_apart(left, right)
+        return known
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges at the seam, latest first, and see whether one across it would have come earlier."""

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.llm.batches import Batches, flatten, offsets_of, owners, pack, run_starts, slices
+from spinledger.llm.cartesian import compact_windows
 from spinledger.llm.frames import Steps, keyed_texts, one_per_id, own_columns, spare_name
 from spinledger.llm.words import mix, shingles, sliding_hashes, split_words
 from spinledger.operators.joins import join_on
@@ -39,7 +40,8 @@ class Repeats:
     """What counts as a repeat: `min_words` words whose shingles have at least `similarity` with an earlier text's.
 
     A stretch is verified if `min_collisions` of its `hashes` min-hashes occur earlier. By default that holds for
-    every verbatim repeat, and for 97 in 100 stretches at the lowest similarity.
+    every verbatim repeat, and for 97 in 100 stretches at the lowest similarity. A near copy is also missed if it
+    resembles only other copies, and none of the texts in which its min-hashes first occur.
     """
 
     min_words: int = 50
@@ -92,49 +94,6 @@ def remove_repeats(documents: DataFrame, repeats: Repeats = Repeats(), report: s
     return (rows.withColumn(report, F.coalesce(listed, F.array())) if report else rows).drop(listed)
 
 
-def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Left end, centre and right end of the nodes of each text's Cartesian tree that span at least `width`.
-
-    Those nodes are the top of the tree, and each is the least of some `width` neighbours. A sliding minimum picks
-    them out, so the tree is built over them alone. Of equal hashes the left one is the ancestor.
-    """
-    texts = owners(offsets)
-    lows = _sliding(np.minimum, hashes, width)
-    lows[texts[: len(lows)] != texts[width - 1 :]] = 0
-    edge = np.zeros(width - 1, np.uint64)
-    reached = _sliding(np.maximum, np.concatenate([edge, lows, edge]), width)
-    centres = np.flatnonzero(reached[: len(hashes)] == hashes)
-
-    values, texts, bounds, count = hashes[centres], texts[centres], centres.searchsorted(offsets), len(centres)
-    firsts, stops = bounds[texts], bounds[texts + 1]
-    after = _next_ancestor(values, stops, np.greater_equal)
-    before = count - 1 - _next_ancestor(values[::-1], count - firsts[::-1], np.greater)[::-1]
-    lefts = np.where(before >= firsts, centres.take(before, mode="clip") + 1, offsets[texts])
-    rights = np.where(after < stops, centres.take(after, mode="clip"), offsets[texts + 1]) - 1
-    wide = rights - lefts + 1 >= width
-    return lefts[wide], centres[wide], rights[wide]
-
-
-def _next_ancestor(values: np.ndarray, stops: np.ndarray, is_below: np.ufunc) -> np.ndarray:
-    """For each node, the first later one that is not below it in the tree, or else its stop, by halving steps."""
-    places, lows = np.arange(len(values)) + 1, [values]
-    while (step := 1 << len(lows) - 1) * 2 <= (stops - places).max(initial=0):
-        lows.append(np.minimum(lows[-1][:-step], lows[-1][step:]))
-    for level in reversed(range(len(lows))):
-        passed = is_below(lows[level].take(places, mode="clip"), values) & (places + (1 << level) <= stops)
-        places += passed * (1 << level)
-    return places
-
-
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every `width` consecutive values, by doubling."""
-    values, covered = values.copy(), 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = extreme(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _candidates(texts: DataFrame, repeats: Repeats, keep: Keep) -> DataFrame:
     """Runs of `length` words, from `first` in `doc_id` and from `source_first` in `source_id`, that may be alike.
 
@@ -273,15 +232,15 @@ def _verify_document(
     for run in runs:
         # A source that ends early sends fewer words than were asked for.
         length = run["length"] if run["words"] is None else len(run["words"]) // _WORD.itemsize
-        verdicts = {}
+        compared = {}
         for first in run["firsts"] if length >= size else ():
             own, starts = words[first : first + length].tobytes(), slice(first, first + length - size + 1)
             if run["source_id"] is None:
                 is_unanimous[starts] = True
                 continue
-            if own not in verdicts:
-                verdicts[own] = _compare(own, run["words"], repeats)
-            is_verbatim, matches = verdicts[own]
+            if own not in compared:
+                compared[own] = _compare(own, run["words"], repeats)
+            is_verbatim, matches = compared[own]
             is_settled[starts] |= is_verbatim
             passages += [(first + start, first + end, run["source_id"]) for start, end in matches]
 
