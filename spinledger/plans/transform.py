@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.clock import HOME_ZONE
+from spinledger.functions.dates import month_start
 from spinledger.operators import marts
 from spinledger.operators.joins import join_on
 from spinledger.operators.staging import PLAYED_MONTH, stage_plays, stage_scrobbles, with_month
@@ -193,7 +194,7 @@ class _Increment:
         change, table = self._change, _TABLES[name]
         touched = table.read(change, among=self._plays.select(*table.key).distinct())
         if name == LISTENING_DURATION:
-            changed = marts.upsert_daily(touched, self._plays)
+            changed = marts.upsert_daily(touched.where(month_start("played_date").isin(self._months)), self._plays)
         else:
             changed = marts.upsert_listening(touched, table.key, self._plays, self._staged_on_same_days)
 

@@ -207,12 +207,19 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
         self._versions = f"{self.root}/{VERSIONS}"
+        self._last_seen = 0
         self._written: set[str] = set()
 
     def current(self) -> Version:
-        """The latest version; number 0, without tables, if nothing was ever committed."""
-        latest = self._files.last_name(self._versions, _LISTINGS)
-        return self._version(latest) if latest else Version(self.spark, self.root)
+        """The latest version; number 0, without tables, if nothing was ever committed.
+
+        Versions are listed once. After that only newer numbers are tried, so a long-running stream keeps its pace.
+        """
+        number = self._last_seen or _number_of(self._files.last_name(self._versions, _LISTINGS) or "0")
+        while self._files.exists(f"{self.root}/{LISTING.format(number + 1)}"):
+            number += 1
+        self._last_seen = number
+        return self._version(number) if number else Version(self.spark, self.root)
 
     def read(self, name: str, default_schema: StructType | str | None = None) -> DataFrame:
         """One table of the latest version. To read several consistently, hold on to `current()`."""
@@ -237,7 +244,7 @@ class Warehouse:
         used = {
             "/".join(folder.split("/")[:2])
             for listing in self._files.names(self._versions, _LISTINGS)[-max(keep_versions, 1) :]
-            for table in self._version(listing).tables.values()
+            for table in self._version(_number_of(listing)).tables.values()
             for folder in table.folders
         }
         written = (
@@ -255,7 +262,11 @@ class Warehouse:
         for folder in self._written.intersection(self.unused_folders(keep_versions=1)):
             self._files.remove(folder)
 
-    def _version(self, listing: str) -> Version:
-        stored = json.loads(self._files.read_text(f"{self._versions}/{listing}"))
+    def _version(self, number: int) -> Version:
+        stored = json.loads(self._files.read_text(f"{self.root}/{LISTING.format(number)}"))
         tables = {name: Table(**table) for name, table in stored["tables"].items()}
-        return Version(self.spark, self.root, int(listing.removesuffix(".json")), tables, stored["notes"])
+        return Version(self.spark, self.root, number, tables, stored["notes"])
+
+
+def _number_of(listing: str) -> int:
+    return int(listing.removesuffix(".json"))
