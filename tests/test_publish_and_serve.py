@@ -122,7 +122,7 @@ def test_each_destination_has_its_own_snapshot_and_is_touched_only_when_it_chang
 
     untouched, old = files_under(destination_folder(root, "shelf")), snapshot(1).version
     load_one_scrobble(warehouse, 1)
-    with failing(destinations, "_write_table", lambda *given: schemas.STAGED_PLAYS in given), pytest.raises(Stopped):
+    with failing(destinations, "spread_out", lambda rows: "folders" in rows.columns), pytest.raises(Stopped):
         republished()
     assert snapshot(1).version == old
     assert republished() == [names[1]] and republished() == []
