@@ -20,9 +20,10 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the documents that are clearly in one of the languages that `lang` names anywhere in the corpus.
 
     Null and empty texts, and those without a letter, go. A document's own `lang` and `doc_id` may be null or
-    repeated. If no document is labelled, no language is known and all go.
+    repeated. If no document is labelled, nothing can be learned, and all that have a letter stay.
     """
-    return keep_languages(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    return keep_languages(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
