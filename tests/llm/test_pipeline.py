@@ -45,6 +45,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     }
 
 
+def test_an_unlabelled_corpus_loses_only_texts_without_letters(spark):
+    docs = spark.createDataFrame([(n, text, None, None, None) for n, text in enumerate(["a", "1", None])], DOCUMENTS)
+    assert [row.text for row in corpus_pipeline.filter_languages(spark, docs, "").collect()] == ["a"]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "kalo mi", "aa", "a", 7)]], ids=["no documents", "one document"])
 def test_a_run_goes_from_the_table_to_pieces(spark, tmp_path, rows):
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
