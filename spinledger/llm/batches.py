@@ -1,6 +1,7 @@
 """Arrow batches inside a task: cutting them to size, and ragged columns as flat NumPy arrays with offsets."""
 
 import pickle
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -97,13 +98,16 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
 
 
 class Shared[Value]:
-    """A value of bounded size that a Python worker loads once and keeps, with its caches, from task to task."""
+    """A value of bounded size that a Python worker loads once and keeps, with its caches, from task to task.
+
+    It is compressed, since Spark leaves a copy on the disk of every machine and models are mostly zeros.
+    """
 
     def __init__(self, spark: SparkSession, value: Value):
-        self._broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+        self._broadcast = spark.sparkContext.broadcast({"pickled": zlib.compress(cloudpickle.dumps(value), 1)})
 
     def get(self) -> Value:
         box = self._broadcast.value
         if "value" not in box:
-            box["value"] = pickle.loads(box["pickled"])
+            box["value"] = pickle.loads(zlib.decompress(box["pickled"]))
         return box["value"]
