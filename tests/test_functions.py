@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from spinledger.functions import clock, text
 from spinledger.functions.spans import in_spans
+from spinledger.session import session_settings
 from tests import made_up
 from tests.made_up import at, seconds
-from tests.support import settings
 
 
 def evaluate(spark, function, data_type, values):
@@ -26,7 +26,7 @@ def test_clock_times_ignore_the_session_zone(spark, session_zone):
         local = clock.shift_to_zone(value, clock.HOME_ZONE)
         return F.struct(clock.clock_time(local), clock.clock_date(local), clock.clock_hour(local))
 
-    with settings(spark, {"spark.sql.session.timeZone": session_zone}):
+    with session_settings(spark, {"spark.sql.session.timeZone": session_zone}):
         assert evaluate(spark, readings, "bigint", instants) == [(time, time.date(), time.hour) for time in expected]
         assert evaluate(spark, clock.epoch_seconds, "timestamp_ntz", map(made_up.clock, instants)) == instants
 

@@ -15,10 +15,11 @@ from spinledger.operators.joins import join_on
 from spinledger.plans.transform import build_models
 from spinledger.queries import dashboard, ingest, listening
 from spinledger.queries.inputs import stored_warehouse
+from spinledger.session import session_settings
 from spinledger.sources.scratch import keep
 from tests import made_up
 from tests.made_up import export, scrobble, seconds
-from tests.support import rows_put_out, settings
+from tests.support import rows_put_out
 
 # The reports that return their own plan, not a scan of something they wrote.
 LAZY = [
@@ -40,7 +41,7 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize("name", LAZY)
 def test_no_report_needs_python_a_cross_join_or_a_broadcast(spark, awkward_tables, plan_of, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert not re.search("Python|Cartesian|Broadcast", plan_of(QUERIES[name](spark, awkward_tables)))
 
 
@@ -75,7 +76,7 @@ def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(spark, plan_of):
         "spark.sql.shuffle.partitions": "40",
     }
     rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load")
-    with settings(spark, small_scale):
+    with session_settings(spark, small_scale):
         joined = join_on(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 90_000
         assert "skew=true" in plan_of(joined)
@@ -87,7 +88,7 @@ def test_a_crowd_of_copies_comes_back_whole_from_several_tasks(spark):
     exports = made_up.table(spark, schemas.EXPORTS, [export(1, ended)] * 1001)
     with (
         mock.patch.object(feeds, "_COPIES_PER_TASK", 50),
-        settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+        session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
     ):
         rows = feeds.cross_feed_matches(scrobbles, exports).withColumn("task", F.spark_partition_id()).collect()
     assert [row.scrobble_ts for row in rows] == [seconds(ended) - 180] * 1001
