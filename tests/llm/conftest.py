@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import settings
+from spinledger.session import session_settings
 
 
 @pytest.fixture(scope="package", autouse=True)
@@ -12,7 +12,7 @@ def several_partitions(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
     }
-    with settings(spark, spread):
+    with session_settings(spark, spread):
         yield
 
 
