@@ -10,10 +10,11 @@ from spinledger.operators import affinity, graphs
 from spinledger.operators.ranking import number_all
 from spinledger.queries import catalogue
 from spinledger.queries.inputs_sql import PLAYS
+from spinledger.session import session_settings
 from spinledger.sources.scratch import keep
 from tests import made_up
 from tests.made_up import scrobble
-from tests.support import assert_same_rows, rows_of, run_sql, settings
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def groups_of(labelled):
@@ -75,7 +76,7 @@ def test_communities_find_planted_groups_whatever_the_partitioning(spark):
     edges = made_up.table(spark, "source string, target string, weight bigint", ties + [(b, a, w) for a, b, w in ties])
     found = rows_of(graphs.communities(edges, keep))
     assert groups_of(found) == set(map(frozenset, planted))
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert rows_of(graphs.communities(edges.repartition(2), keep)) == found
 
 
@@ -115,7 +116,7 @@ def test_bundles_need_one_percent_of_the_listeners_with_a_favourite(spark):
 
 
 def test_numbering_runs_across_blocks(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_all(spark.range(1000).selectExpr("id * 7 % 1000 AS n"), ["n"], "rank", keep)
         assert rows_of(numbered) == [(n, n + 1) for n in range(1000)]
 
