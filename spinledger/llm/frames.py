@@ -6,26 +6,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spinledger.session import session_settings
 from spinledger.sources.files import Files
 from spinledger.sources.scratch import Keep, Scratch
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Spark otherwise holds shuffle files until a garbage collection, so disk use would be the sum of all steps.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches of text lie outside the heap, in the executor and again in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Steps(Scratch):
-    """Scratch space that frees a step's shuffle files as soon as the step is stored.
-
-    Spark otherwise holds them until a garbage collection, so disk use would be the sum of all steps.
-    """
+    """Scratch space whose steps run with small Arrow batches and free their shuffle files once they are stored."""
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(_FREE_SHUFFLES)
-        settings.set(_FREE_SHUFFLES, "true")
-        try:
+        with session_settings(rows.sparkSession, _STEP_SETTINGS):
             return super().keep(rows)
-        finally:
-            settings.set(_FREE_SHUFFLES, before)
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Store `rows` where they outlast these steps."""
