@@ -6,7 +6,7 @@ Every function covers the plays dated `start` to `end` inclusive, or all timed p
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import day_name, day_no, hour_label
@@ -19,14 +19,14 @@ def _counted(plays: DataFrame, start: date | None, end: date | None) -> DataFram
     return in_range(plays, start, end).withColumns({"play_count": F.lit(1), "hour_of_day": F.hour("played_at")})
 
 
-def _in_every_month(rows: DataFrame, counted: DataFrame) -> DataFrame:
-    """Each row once per `month` with any play. The calendar bounds the list of those months.
+def _standings(histories: DataFrame, counted: DataFrame) -> DataFrame:
+    """Each history's `cumulative_plays` in every `month` with any play. The calendar bounds the list of those months.
 
     They are read off the counts behind `_histories`. Testing the counts keeps both shuffles alike, so Spark runs one.
     """
     played = panels.monthly_artists(counted).where(F.col("play_count") > 0)
     months = played.agg(F.collect_set("month"))
-    return rows.withColumn("months", months.scalar()).select(*rows.columns, F.explode("months").alias("month"))
+    return panels.running_plays(histories.withColumn("months", months.scalar()))
 
 
 def _histories(counted: DataFrame) -> DataFrame:
@@ -112,11 +112,8 @@ def cumulative_plays(
     With `ordered`, rows come by month and then with the greatest total first, which costs a sort of them all.
     """
     counted = _counted(plays, start, end)
-    histories = _histories(counted).select("artist_name", F.map_from_entries("history").alias("history"))
-    gain = F.when(F.col("artist_name").isNotNull(), F.try_element_at("history", "month")).alias("gain")
-    grid = _in_every_month(histories, counted).select("month", "artist_name", gain)
-    total = F.zeroifnull(F.sum("gain").over(Window.partitionBy("artist_name").orderBy("month")))
-    totals = grid.select("month", "artist_name", total.alias("cumulative_plays"))
+    total = F.when(F.col("artist_name").isNotNull(), F.col("cumulative_plays")).otherwise(0)
+    totals = _standings(_histories(counted), counted).select("month", "artist_name", total.alias("cumulative_plays"))
     return totals.orderBy("month", F.desc("cumulative_plays"), F.asc_nulls_last("artist_name")) if ordered else totals
 
 
@@ -125,9 +122,7 @@ def artist_race(
 ) -> DataFrame:
     """Month by month standings of the artists who lead at the end. They are chosen before gaps are filled."""
     counted = _counted(plays, start, end)
-    standings = _in_every_month(_racers(counted, artists), counted).select(
-        "month", "artist_name", panels.plays_through(F.col("history"), F.col("month")).alias("cumulative_plays")
-    )
+    standings = _standings(_racers(counted, artists), counted).select("month", "artist_name", "cumulative_plays")
     return top(standings, artists, "cumulative_plays", ["artist_name"], per=["month"]).orderBy("month", "position")
 
 
@@ -136,5 +131,5 @@ def race_frames(
 ) -> DataFrame:
     """`artist_race` as one animation frame per month, with the largest total for scaling the axis."""
     counted = _counted(plays, start, end)
-    field = _racers(counted, artists).agg(panels.race_field()).where(F.size("field") > 0)
-    return panels.race_frames(_in_every_month(field, counted)).orderBy("month_label")
+    fields = panels.race_fields(_standings(_racers(counted, artists), counted))
+    return panels.race_frames(fields).orderBy("month_label")

@@ -101,13 +101,11 @@ class Dashboard:
 
     def race_frames(self) -> DataFrame:
         """For every month with plays, the running totals of each request's `race_n` most played artists."""
-        # A scope has few leaders and months, so one shuffle by scope can serve both aggregates and the join.
+        # A scope has few leaders and months, so one shuffle by scope can serve the aggregates, join and window.
         histories = panels.artist_histories(self._leaders_by_month.repartition(*SCOPE), [*SCOPE, "position"])
-        fields = histories.groupBy(*SCOPE).agg(panels.race_field())
         months = self._months("artist_name").groupBy(*SCOPE).agg(F.collect_list("month").alias("months"))
-        races = self._answer(fields.join(months, list(SCOPE))).select(
-            "request_id", F.slice("field", 1, F.col("race_n")).alias("field"), F.explode("months").alias("month")
-        )
+        fields = panels.race_fields(panels.running_plays(histories.join(months, list(SCOPE)), SCOPE), SCOPE)
+        races = self._answer(fields).withColumn("field", F.slice("field", 1, F.col("race_n")))
         return panels.race_frames(races, "request_id")
 
     def _daily(self, *details: str) -> DataFrame:

@@ -7,7 +7,7 @@ result apart from the next, and is empty when all rows are pooled.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import WEEKDAYS, day_name, day_no, month_label, month_start
@@ -118,30 +118,30 @@ def artist_histories(monthly: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def race_field() -> Column:
-    """Aggregate over the histories of a few leaders with a `position`: all of them in one array, best first."""
-    entries = F.collect_list(F.struct("position", "artist_name", "play_count", "history"))
-    return F.sort_array(entries).alias("field")
+def running_plays(histories: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """From `artist_histories` with a list of `months`, a row for each `month` with the `cumulative_plays` so far."""
+    gains = (
+        histories.withColumn("history", F.map_from_entries("history"))
+        .withColumn("month", F.explode("months"))
+        .withColumn("gain", F.try_element_at("history", "month"))
+        .drop("history", "months")
+    )
+    total = F.sum("gain").over(Window.partitionBy(*per, "artist_name").orderBy("month"))
+    return gains.withColumn("cumulative_plays", F.zeroifnull(total)).drop("gain")
 
 
-def plays_through(history: Column, month: Column) -> Column:
-    """The plays in a history up to the end of `month`."""
-    return F.aggregate(
-        history,
-        F.lit(0).cast("long"),
-        lambda total, entry: total + F.when(entry["month"] <= month, entry["play_count"]).otherwise(0),
-    )
+def race_fields(standings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """From the `running_plays` of a few leaders with a `position`, each month's `field`: all of them, best first."""
+    entries = F.collect_list(F.struct("position", "artist_name", "play_count", "cumulative_plays"))
+    return standings.groupBy(*per, "month").agg(F.sort_array(entries).alias("field"))
 
 
-def race_frames(months: DataFrame, *carried: str) -> DataFrame:
-    """Turn rows with a `month` and a `field` into frames: parallel lists of artists and totals, smallest first."""
+def race_frames(fields: DataFrame, *carried: str) -> DataFrame:
+    """Turn `race_fields` into frames: parallel lists of artists and totals, smallest first."""
     bars = F.transform(
-        "field",
-        lambda artist: F.struct(
-            plays_through(artist["history"], F.col("month")).alias("total"), artist["artist_name"].alias("name")
-        ),
+        "field", lambda artist: F.struct(artist["cumulative_plays"].alias("total"), artist["artist_name"].alias("name"))
     )
-    return months.withColumn("bars", F.sort_array(bars)).select(
+    return fields.withColumn("bars", F.sort_array(bars)).select(
         *carried,
         month_label("month").alias("month_label"),
         F.col("bars.name").alias("artists"),
