@@ -59,12 +59,15 @@ def read_records(index: DataFrame) -> DataFrame:
     """The record of each row of `read_index`: its WARC and HTTP fields, and its `payload` without HTTP headers.
 
     `payload_bytes` and `payload_digest`, a hexadecimal SHA-1, are measured and held against the declared digest.
-    A revisit has no payload, and gives the length and digest that it declares. A damaged record, or a row that
-    came with an error, has only `package`, `offset` and `error`. A record of any length is read whole.
+    A revisit has no payload, and gives the length and digest that it declares. A damaged record has only
+    `package`, `offset` and `error`. So does a row that came with an error, or whose package or range is null.
+    A record of any length is read whole.
 
     Neighbouring records go to the same task and a large package to many. No rows give no rows.
     """
-    ranges = index.select("package", "offset", "length", "error")
+    is_range = F.col("package").isNotNull() & (F.col("offset") >= 0) & (F.col("length") > 0)
+    error = F.coalesce("error", F.when(~is_range.eqNullSafe(True), "the row names no range of a package"))
+    ranges = index.select("package", "offset", "length", error.alias("error"))
     runs = spread_out(ranges, "package", F.expr(f"offset div {_BYTES_PER_RUN}"))
     return _map_rows(runs.sortWithinPartitions("package", "offset"), _records, _RECORDS)
 
@@ -140,11 +143,14 @@ def _entry(line: bytes, archives: dict[str, tuple[Member, int]]) -> dict:
 
 
 def _records(rows: Iterable[dict]) -> Iterator[dict]:
-    for package, ranges in groupby(rows, lambda row: row["package"]):
+    for (package, is_readable), ranges in groupby(rows, lambda row: (row["package"], row["error"] is None)):
+        if not is_readable:
+            yield from ranges
+            continue
         with open_file(package) as file:
             for row in ranges:
                 try:
-                    yield row if row["error"] else row | parse_record(read_range(file, row["offset"], row["length"]))
+                    yield row | parse_record(read_range(file, row["offset"], row["length"]))
                 except _DAMAGE as damage:
                     yield row | {"error": str(damage)}
 

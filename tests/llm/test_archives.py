@@ -108,3 +108,10 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 def test_the_query_matches_its_statement(spark, sample_tables):
     assert_matches_sql(queries.archived_pages(spark, sample_tables), queries_sql.ARCHIVED_PAGES, sample_tables)
+
+
+def test_an_index_row_without_a_range_gets_an_error(spark):
+    rows = [(None, 0, 9, None), ("/a.wacz", None, 9, None), ("/a.wacz", 0, None, None), ("/a.wacz", -1, 9, None)]
+    index = spark.createDataFrame(rows, "package string, offset long, length long, error string")
+    records = read_records(index).select("package", "offset", "payload", "error")
+    assert rows_of(records) == rows_of((*row[:2], None, "the row names no range of a package") for row in rows)
