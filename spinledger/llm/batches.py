@@ -22,13 +22,13 @@ _ROW_BYTES = 64
 def slices(batches: Batches, column: str = "text", size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Consecutive rows with at most `size` bytes in `column`, not counting the last row's."""
     for batch in batches:
-        _return_freed_memory()
+        return_freed_memory()
         starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES)[:-1]
         for start, stop in pairwise([*np.flatnonzero(run_starts(starts // size)), len(batch)]):
             yield batch.slice(start, stop - start)
 
 
-def _return_freed_memory() -> None:
+def return_freed_memory() -> None:
     """Workers outlive their tasks, and their allocators would sit on all that the hungriest one ever needed."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):

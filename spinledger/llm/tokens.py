@@ -8,20 +8,31 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spinledger.llm.batches import Batches, Shared, as_bytes, groups, offsets_of, pack, slices, unpack
+from spinledger.llm.batches import (
+    Batches,
+    Shared,
+    as_bytes,
+    groups,
+    offsets_of,
+    pack,
+    return_freed_memory,
+    slices,
+    unpack,
+)
 from spinledger.llm.frames import Steps, keyed_texts, running_total
 
 ID = np.dtype("<u4")
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 _MOST_REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 48
@@ -78,10 +89,12 @@ class Encoder:
         self._may_cut = _respects_word_ends(definition)
         self._lowers = {"type": "Lowercase"} in steps_of(definition["normalizer"])
         self._dropped = " " if _WORD_SPLIT in steps_of(definition["pre_tokenizer"]) else ""
-        self._remembered: dict[bytes, bytes] = {}
+        # Latest first. In Arrow arrays a piece and its ids take far less memory than they would in a dict.
+        self._remembered = pa.record_batch(dict.fromkeys(["piece", "ids"], pa.array([], pa.binary())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offset in them. Null is empty."""
+        return_freed_memory()
         data, text_offsets = unpack(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
@@ -89,7 +102,7 @@ class Encoder:
             is_cut[:-1] |= _word_ends(data)
         cuts = np.flatnonzero(is_cut)
         pieces = pack(data, cuts).dictionary_encode()
-        distinct = pa.array(self._look_up(as_bytes(pieces.dictionary)), pa.large_binary())
+        distinct = self._look_up(pieces.dictionary).cast(pa.large_binary())
         ids, piece_offsets = unpack(distinct.take(pieces.indices), ID)
         return ids, piece_offsets[cuts.searchsorted(text_offsets)]
 
@@ -103,33 +116,31 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._remembered) > _MOST_REMEMBERED:
-            # Frequent words were met early, so the older half is the one to keep.
-            self._remembered = dict(islice(self._remembered.items(), _MOST_REMEMBERED // 2))
-        found = list(map(self._remembered.get, pieces))
-        missing = [number for number, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            numbers = missing[start : start + _PIECES_PER_CALL]
-            encoded = self._encode_new([pieces[number].decode(errors="replace") for number in numbers])
-            for number, ids in zip(numbers, _packed(encoded)):
-                found[number] = ids
-                if len(pieces[number]) <= _LONGEST_REMEMBERED:
-                    self._remembered[pieces[number]] = ids
-        return found
-
-    def _encode_new(self, pieces: list[str]) -> list[list[int]]:
+    def _look_up(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of distinct pieces. To remember them, those that were not met for the longest time are forgotten."""
+        places = pc.index_in(self._remembered["piece"], pieces)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), known)
+        parts = [self._remembered["ids"].filter(places.is_valid())]
+        self._remembered = self._remembered.filter(places.is_null())
+        for start in range(0, len(new), _PIECES_PER_CALL):
+            parts.append(self._encode_new(pieces.take(new[start : start + _PIECES_PER_CALL])))
+        ids = pa.concat_arrays(parts).take(np.argsort(np.concatenate([known, new])))
+
+        is_short = pc.less_equal(pc.binary_length(pieces), _LONGEST_REMEMBERED)
+        latest = pa.record_batch({"piece": pieces, "ids": ids}).filter(is_short)
+        self._remembered = pa.concat_batches([latest, self._remembered])[:_MOST_REMEMBERED]
+        return ids
+
+    def _encode_new(self, new: pa.BinaryArray) -> pa.BinaryArray:
+        pieces = [piece.decode(errors="replace") for piece in as_bytes(new)]
         is_word = [self._may_cut and _PLAIN_WORD.fullmatch(piece) for piece in pieces]
         joined = "/".join(piece.lstrip(self._dropped) for piece, plain in zip(pieces, is_word) if plain)
         spelled, _ = codecs.charmap_decode((joined.lower() if self._lowers else joined).encode(), None, BYTE_SYMBOLS)
         words = iter(self.encode_words(spelled.split("/") if spelled else []))
         others = iter(self.encode_pieces([piece for piece, plain in zip(pieces, is_word) if not plain]))
-        return [next(words if plain else others) for plain in is_word]
-
-
-def _packed(encoded: list[list[int]]) -> list[bytes]:
-    ids = np.fromiter(chain.from_iterable(encoded), ID)
-    return as_bytes(pack(ids, offsets_of(list(map(len, encoded)))))
+        encoded = [next(words if plain else others) for plain in is_word]
+        return pack(np.fromiter(chain.from_iterable(encoded), ID), offsets_of(list(map(len, encoded))))
 
 
 def _respects_word_ends(definition: dict) -> bool:

@@ -1,5 +1,6 @@
 import random
 from hashlib import sha256
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -7,10 +8,10 @@ import pytest
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from spinledger.llm import bpe, queries
+from spinledger.llm import bpe, queries, tokens
 from spinledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from spinledger.llm.tokens import ID, Encoder, tokenizer_file
-from tests.llm.corpus import library_ids, odd_corpus, table
+from tests.llm.corpus import library_ids, odd_corpus, prose, table
 from tests.support import rows_of
 
 TRICKY = [*" \n\t.,'sA1é漢 \u0085 　́ !", "  ", "'ll", "<|endoftext|>", "the", "Σ"]
@@ -44,6 +45,20 @@ def test_every_latin_character_is_encoded_as_by_the_library(coders):
         assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_a_full_memory_forgets_the_stalest_words_and_changes_no_id(path):
+    dice, encoder = random.Random(0), Encoder(path)
+    texts = [" stale", *(" ".join(["", "steady", *prose(dice, 30)]) for _ in range(10)), " stale steady"]
+    with (
+        mock.patch.object(tokens, "_MOST_REMEMBERED", 50),
+        mock.patch.object(encoder, "encode_words", wraps=encoder.encode_words) as encode_words,
+    ):
+        for text in texts:
+            expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            assert encoder.encode(pa.array([text]))[0].tolist() == expected
+    encoded = " ".join(word for call in encode_words.call_args_list for word in call.args[0])
+    assert (encoded.count("steady"), encoded.count("stale")) == (1, 2)
+
+
 @pytest.mark.parametrize("seed", range(15))
 def test_backtracking_equals_merging_for_any_rules(seed):
     """Random rules over three letters overlap far more than real ones, and many of them can never apply."""
