@@ -10,10 +10,11 @@ hundred are wide enough to hold a passage, and they stand for every stretch of t
 3. There the text is verified against the first occurrences, stretch by stretch.
 4. A first occurrence may share no more than the one shingle. Stretches that are paired under all hash functions
    but equal none of those occurrences are therefore grouped by their content, and no verbatim repeat is missed.
+5. A near copy may resemble only other copies. What is still uncut is therefore compared with all the distinct earlier
+   stretches that share its min-hashes, in `variants`.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,44 +24,21 @@ from pyspark.sql import functions as F
 from spinledger.llm.batches import Batches, flatten, offsets_of, owners, pack, run_starts, slices
 from spinledger.llm.cartesian import compact_windows
 from spinledger.llm.frames import Steps, keyed_texts, one_per_id, own_columns, spare_name
+from spinledger.llm.stretches import WORD, Repeats, covered, similar_spans
+from spinledger.llm.variants import match_variants
 from spinledger.llm.words import mix, shingles, sliding_hashes, split_words
 from spinledger.operators.joins import join_on
 from spinledger.sources.scratch import Keep
 
-_WINDOWS = "doc_id long, min_hash long, centre int, first int, stop int, leads boolean"
+_WINDOWS = "doc_id long, function int, min_hash long, centre int, first int, stop int, leads boolean"
 _CANDIDATES = "doc_id long, source_id long, source_first long, first long, length long"
-_FINDINGS = "doc_id long, start_word long, end_word long, start_byte long, end_byte long, source_id long, content long"
 _SPAN = ("start_word", "end_word", "start_byte", "end_byte", "source_id")
-# Verification compares words by this part of their hashes.
-_WORD = np.dtype(np.uint32)
+_LABELS = ("source_id", "content", "copies")
+_PASSAGES = "doc_id long, start_word long, end_word long, start_byte long, end_byte long, source_id long"
+_FINDINGS = f"{_PASSAGES}, content long, copies long"
 
 
-@dataclass(frozen=True)
-class Repeats:
-    """What counts as a repeat: `min_words` words whose shingles have at least `similarity` with an earlier text's.
-
-    A stretch is verified if `min_collisions` of its `hashes` min-hashes occur earlier. By default that holds for
-    every verbatim repeat, and for 97 in 100 stretches at the lowest similarity. A near copy is also missed if it
-    resembles only other copies, and none of the texts in which its min-hashes first occur.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 4
-    min_collisions: int = 2
-
-    def __post_init__(self):
-        if not (0 < self.shingle_words <= self.min_words and 0 < self.min_collisions <= self.hashes):
-            raise ValueError("a passage must hold a shingle, and no more hashes can collide than there are")
-
-    @property
-    def width(self) -> int:
-        """The shingles in the shortest passage."""
-        return self.min_words - self.shingle_words + 1
-
-
-def find_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
+def find_repeats(documents: DataFrame, repeats: Repeats = Repeats(), block_variants: int = 1024) -> DataFrame:
     """One row for each passage that a document with a smaller id has too. The first occurrence is not listed.
 
     A passage runs from `start_word` up to `end_word` and from `start_byte` up to `end_byte` of the UTF-8 text of
@@ -70,16 +48,23 @@ def find_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFram
     Null, empty and short texts have no passages, long ones are read whole, and of equal texts all but the first
     are one passage. Rows without an id are left out, of rows that share an id the greatest text counts, other
     columns are ignored, and no rows give no rows.
+
+    The variants of a passage meet in blocks of about `block_variants`, which has no bearing on the words found.
     """
     texts = keyed_texts(documents)
     with Steps(documents.sparkSession) as steps:
-        candidates = steps.keep(_candidates(texts, repeats, steps.keep))
-        findings = steps.keep(_verified(texts, candidates, repeats, steps.keep))
+        with Steps(documents.sparkSession) as early:
+            windows = steps.keep(_shared_windows(texts, repeats, early.keep))
+            candidates = early.keep(_candidates(windows, repeats))
+            findings = steps.keep(_verified(texts, candidates, repeats, early.keep))
         unsettled = findings.where("content IS NOT NULL").drop("source_id")
         firsts = unsettled.groupBy("content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
         verbatim = join_on(unsettled, firsts.where("source_id < last_id"), ["content"])
         passages = findings.select("doc_id", *_SPAN).union(verbatim.select("doc_id", *_SPAN))
-        return steps.result(_merged(passages.where("source_id < doc_id")))
+        passages = steps.keep(passages.where("source_id < doc_id"))
+        copies = findings.where("copies IS NOT NULL")
+        matches = match_variants(texts, windows, passages, copies, repeats, block_variants, steps.keep)
+        return steps.result(_merged(passages.union(_located(texts, matches))))
 
 
 def remove_repeats(documents: DataFrame, repeats: Repeats = Repeats(), report: str | None = None) -> DataFrame:
@@ -94,18 +79,15 @@ def remove_repeats(documents: DataFrame, repeats: Repeats = Repeats(), report: s
     return (rows.withColumn(report, F.coalesce(listed, F.array())) if report else rows).drop(listed)
 
 
-def _candidates(texts: DataFrame, repeats: Repeats, keep: Keep) -> DataFrame:
-    """Runs of `length` words, from `first` in `doc_id` and from `source_first` in `source_id`, that may be alike.
-
-    Rows without a source are the runs in which every stretch is paired under all hash functions.
-    """
+def _shared_windows(texts: DataFrame, repeats: Repeats, keep: Keep) -> DataFrame:
+    """Each document's `windows` whose min-hash another has too, with the `source_id` and `shift` to its first place."""
 
     def list_windows(batches: Batches) -> Batches:
         for rows in slices(batches):
             hashes, offsets = shingles(split_words(rows["text"]), repeats.shingle_words)
-            for _ in range(repeats.hashes):
+            for function in range(repeats.hashes):
                 hashes = mix(hashes)
-                yield _windows(rows["doc_id"].to_numpy(), hashes, offsets, repeats.width)
+                yield _windows(rows["doc_id"].to_numpy(), function, hashes, offsets, repeats.width)
 
     windows = texts.mapInArrow(list_windows, _WINDOWS)
     firsts = (
@@ -114,20 +96,27 @@ def _candidates(texts: DataFrame, repeats: Repeats, keep: Keep) -> DataFrame:
         .agg(F.min("doc_id"), F.min_by("centre", "doc_id"), F.count("*"))
         .toDF("min_hash", "source_id", "source_centre", "documents")
     )
-    collisions = (
+    return (
         windows.join(keep(firsts.where("documents > 1").drop("documents")), "min_hash")
         .withColumn("shift", F.col("source_centre") - F.col("centre"))
-        .where("source_id != doc_id OR shift != 0")
+        .select("doc_id", F.struct("source_id", "shift", "first", "stop", "centre", "function").alias("window"))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("source_id", "shift", "first", "stop")).alias("collisions"))
-        .where(F.size("collisions") >= repeats.min_collisions)
+        .agg(F.collect_list("window").alias("windows"))
+        .where(F.size("windows") >= repeats.min_collisions)
     )
-    return collisions.mapInArrow(
+
+
+def _candidates(windows: DataFrame, repeats: Repeats) -> DataFrame:
+    """Runs of `length` words, from `first` in `doc_id` and from `source_first` in `source_id`, that may be alike.
+
+    Rows without a source are the runs in which every stretch is paired under all hash functions.
+    """
+    return windows.mapInArrow(
         lambda batches: (runs for rows in batches for runs in _join_intervals(rows, repeats)), _CANDIDATES
     )
 
 
-def _windows(doc_ids: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, width: int) -> pa.RecordBatch:
+def _windows(doc_ids: np.ndarray, function: int, hashes: np.ndarray, offsets: np.ndarray, width: int) -> pa.RecordBatch:
     """Windows with the starts, `first` up to `stop`, of their shortest passages. One `leads` for its text and hash."""
     lefts, centres, rights = compact_windows(hashes, offsets, width)
     texts, min_hashes = offsets.searchsorted(centres, "right") - 1, hashes[centres].view(np.int64)
@@ -139,15 +128,8 @@ def _windows(doc_ids: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, width
         "stop": np.minimum(centres, rights - width + 1) + 1,
     }
     places = {name: (place - offsets[texts]).astype(np.int32) for name, place in places.items()}
-    return pa.record_batch({"doc_id": doc_ids[texts], "min_hash": min_hashes, **places, "leads": leads})
-
-
-def _covered(firsts: np.ndarray, stops: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The longest intervals in which at least `depth` of the given ones overlap."""
-    points, place = np.unique(np.concatenate([firsts, stops]), return_inverse=True)
-    is_deep = np.bincount(place, np.repeat([1, -1], len(firsts))).cumsum() >= depth
-    edges = points[np.diff(is_deep, prepend=False)]
-    return edges[::2], edges[1::2]
+    names = {"doc_id": doc_ids[texts], "function": np.full(len(texts), function, np.int32), "min_hash": min_hashes}
+    return pa.record_batch({**names, **places, "leads": leads})
 
 
 def _join_intervals(rows: pa.RecordBatch, repeats: Repeats) -> Iterator[pa.RecordBatch]:
@@ -155,9 +137,11 @@ def _join_intervals(rows: pa.RecordBatch, repeats: Repeats) -> Iterator[pa.Recor
 
     The windows of one hash function have no start in common, so the depth at a start counts hash functions.
     """
-    collisions, offsets = flatten(rows["collisions"])
-    source_ids, shifts, firsts, stops = (column.to_numpy().astype(np.int64) for column in collisions.flatten())
+    windows, offsets = flatten(rows["windows"])
+    columns = [windows.field(name).to_numpy().astype(np.int64) for name in ("source_id", "shift", "first", "stop")]
     doc_ids, document = rows["doc_id"].to_numpy(), owners(offsets)
+    collides = (columns[0] != doc_ids[document]) | (columns[1] != 0)
+    document, source_ids, shifts, firsts, stops = (column[collides] for column in (document, *columns))
     on_axis = document << 32 | firsts, document << 32 | stops
 
     def runs(doc_ids, source_ids, shifts, starts, ends) -> pa.RecordBatch:
@@ -165,10 +149,10 @@ def _join_intervals(rows: pa.RecordBatch, repeats: Repeats) -> Iterator[pa.Recor
         places = {"source_first": first + shifts, "first": first, "length": length}
         return pa.record_batch({"doc_id": doc_ids, "source_id": source_ids, **places})
 
-    starts, ends = _covered(*on_axis, repeats.hashes)
+    starts, ends = covered(*on_axis, repeats.hashes)
     yield runs(doc_ids[starts >> 32], pa.nulls(len(starts), pa.int64()), 0, starts, ends)
 
-    starts, ends = _covered(*on_axis, repeats.min_collisions)
+    starts, ends = covered(*on_axis, repeats.min_collisions)
     is_joined = starts.searchsorted(on_axis[1]) > ends.searchsorted(on_axis[0], "right")
     # A stretch is compared only where the source has as many words, so none may start before the source does.
     firsts = np.maximum(firsts, -shifts)
@@ -176,13 +160,13 @@ def _join_intervals(rows: pa.RecordBatch, repeats: Repeats) -> Iterator[pa.Recor
     joined = joined[np.lexsort((shifts[joined], source_ids[joined], document[joined]))]
     is_new = run_starts(document[joined], source_ids[joined], shifts[joined])
     alignment = is_new.cumsum() - 1
-    starts, ends = _covered(alignment << 32 | firsts[joined], alignment << 32 | stops[joined], 1)
+    starts, ends = covered(alignment << 32 | firsts[joined], alignment << 32 | stops[joined], 1)
     example = joined[is_new][starts >> 32]
     yield runs(doc_ids[document[example]], source_ids[example], shifts[example], starts, ends)
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, repeats: Repeats, keep: Keep) -> DataFrame:
-    """Passages with their `source_id`, and unsettled stretches with the hash of their `content`.
+    """Passages with their `source_id`, unsettled stretches with the hash of their `content`, and runs of `copies`.
 
     A source sends only the words that were asked for, once for each document, however often they repeat there.
     """
@@ -190,20 +174,20 @@ def _verified(texts: DataFrame, candidates: DataFrame, repeats: Repeats, keep: K
     def hash_words(batches: Batches) -> Batches:
         for rows in slices(batches):
             words = split_words(rows["text"])
-            yield rows.append_column("words", pack(words.hashes.astype(_WORD), words.offsets))
+            yield rows.append_column("words", pack(words.hashes.astype(WORD), words.offsets))
 
     def verify(batches: Batches) -> Batches:
         for rows in slices(batches):
             words = split_words(rows["text"])
-            texts = np.split(words.hashes.astype(_WORD), words.offsets[1:-1])
+            texts = np.split(words.hashes.astype(WORD), words.offsets[1:-1])
             found = [
                 _verify_document(doc_id, texts[row], words.byte_spans(row), runs, repeats)
                 for row, (doc_id, runs) in enumerate(zip(rows["doc_id"].to_pylist(), rows["runs"].to_pylist()))
             ]
-            for last_column, findings in zip(("source_id", "content"), zip(*found)):
+            for last_column, findings in zip(_LABELS, zip(*found)):
                 *places, last = np.concatenate(findings).T
                 absent = pa.nulls(len(last), pa.int64())
-                columns = dict(zip(("doc_id", *_SPAN, "content"), (*places, absent, absent)))
+                columns = dict(zip(("doc_id", *_SPAN), places)) | dict.fromkeys(_LABELS, absent)
                 yield pa.record_batch(columns | {last_column: last})
 
     ends = candidates.select(F.explode(F.array_compact(F.array("doc_id", "source_id"))).alias("doc_id"))
@@ -212,7 +196,7 @@ def _verified(texts: DataFrame, candidates: DataFrame, repeats: Repeats, keep: K
     asked = candidates.groupBy("doc_id", "source_id", "source_first", "length").agg(
         F.collect_list("first").alias("firsts")
     )
-    source = F.col("words").substr(F.col("source_first") * _WORD.itemsize + 1, F.col("length") * _WORD.itemsize)
+    source = F.col("words").substr(F.col("source_first") * WORD.itemsize + 1, F.col("length") * WORD.itemsize)
     runs = (
         asked.join(involved.select(F.col("doc_id").alias("source_id"), "words"), "source_id")
         .withColumn("words", source)
@@ -225,13 +209,13 @@ def _verified(texts: DataFrame, candidates: DataFrame, repeats: Repeats, keep: K
 
 def _verify_document(
     doc_id: int, words: np.ndarray, byte_spans: np.ndarray, runs: list[dict], repeats: Repeats
-) -> tuple[np.ndarray, np.ndarray]:
-    """The document's passages and its unsettled stretches, as rows of id, words, bytes and source or content."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The document's passages, unsettled stretches and runs of settled ones, as rows of id, words, bytes and label."""
     size, passages = repeats.min_words, []
     is_unanimous, is_settled = np.zeros((2, len(words) - size + 1), bool)
     for run in runs:
         # A source that ends early sends fewer words than were asked for.
-        length = run["length"] if run["words"] is None else len(run["words"]) // _WORD.itemsize
+        length = run["length"] if run["words"] is None else len(run["words"]) // WORD.itemsize
         compared = {}
         for first in run["firsts"] if length >= size else ():
             own, starts = words[first : first + length].tobytes(), slice(first, first + length - size + 1)
@@ -248,52 +232,48 @@ def _verify_document(
         """Overlapping spans with the same label are united, so a text that repeats itself gives few rows."""
         if len(starts) > 1:
             labels, number = np.unique(labels, return_inverse=True)
-            starts, ends = _covered(number << 32 | starts, number << 32 | ends, 1)
+            starts, ends = covered(number << 32 | starts, number << 32 | ends, 1)
             starts, ends, labels = starts & 0xFFFFFFFF, ends & 0xFFFFFFFF, labels[starts >> 32]
+        return as_rows(starts, ends, labels)
+
+    def as_rows(starts: np.ndarray, ends: np.ndarray, labels: np.ndarray) -> np.ndarray:
         in_bytes = byte_spans[starts, 0], byte_spans[ends - 1, 1]
         return np.array([np.full(len(starts), doc_id), starts, ends, *in_bytes, labels]).T
 
     unsettled = contents = np.flatnonzero(is_unanimous & ~is_settled)
     if len(unsettled):
         contents = sliding_hashes(mix(words.astype(np.uint64)), size)[unsettled].view(np.int64)
-    return findings(*np.array(passages, np.int64).reshape(-1, 3).T), findings(unsettled, unsettled + size, contents)
+    firsts, stops = np.flatnonzero(np.diff(np.concatenate([[False], is_settled, [False]]))).reshape(-1, 2).T
+    return (
+        findings(*np.array(passages, np.int64).reshape(-1, 3).T),
+        findings(unsettled, unsettled + size, contents),
+        as_rows(firsts, stops + size - 1, stops - firsts),
+    )
 
 
 def _compare(own: bytes, source: bytes, repeats: Repeats) -> tuple[np.ndarray | bool, list[tuple[int, int]]]:
     """For two aligned runs of words, which stretches are equal, and the spans that are alike."""
     if own == source:
-        return True, [(0, len(own) // _WORD.itemsize)]
-    own, source = np.frombuffer(own, _WORD), np.frombuffer(source, _WORD)
+        return True, [(0, len(own) // WORD.itemsize)]
+    own, source = np.frombuffer(own, WORD), np.frombuffer(source, WORD)
     changes = offsets_of(own != source)
-    return changes[repeats.min_words :] == changes[: -repeats.min_words], _similar_spans(own, source, repeats)
-
-
-def _similar_spans(own: np.ndarray, source: np.ndarray, repeats: Repeats) -> list[tuple[int, int]]:
-    """Where two aligned runs of words are alike: similar stretches united, then trimmed to their shared shingles."""
-    width = repeats.width
-    own, source = sliding_hashes(own, repeats.shingle_words), sliding_hashes(source, repeats.shingle_words)
-    known = np.sort(source)
-    shared = np.flatnonzero(known.take(known.searchsorted(own), mode="clip") == own)
-    if not len(shared) or shared[-1] - shared[0] + 1 < width:
-        return []
-    unions = _sliding_distinct(width, own, source)
-    overlaps = _sliding_distinct(width, own) + _sliding_distinct(width, source) - unions
-    similar = np.flatnonzero(overlaps / unions >= repeats.similarity)
-    if not len(similar):
-        return []
-    starts, ends = _covered(similar, similar + width, 1)
-    trimmed = zip(shared[shared.searchsorted(starts)], shared[shared.searchsorted(ends) - 1] + repeats.shingle_words)
-    return [(start, end) for start, end in trimmed if end - start >= repeats.min_words]
-
-
-def _sliding_distinct(width: int, *rows: np.ndarray) -> np.ndarray:
-    """The number of distinct values in every `width` consecutive columns. Each counts where it first appears."""
-    values, columns = np.column_stack(rows).ravel(), len(rows[0])
-    order = np.argsort(values, kind="stable")
-    column = order // len(rows)
-    previous = np.where(run_starts(values[order]), -1, np.roll(column, 1))
-    enters = np.bincount(np.maximum(previous, column - width) + 1, minlength=columns + 1)
-    return (enters - np.bincount(column + 1)).cumsum()[: columns - width + 1]
+    return changes[repeats.min_words :] == changes[: -repeats.min_words], similar_spans(own, source, repeats)
+
+
+def _located(texts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Spans of words as passages, which also say where they lie in the bytes of their texts."""
+
+    def locate(batches: Batches) -> Batches:
+        for rows in slices(batches):
+            words, (spans, offsets) = split_words(rows["text"]), flatten(rows["spans"])
+            starts, ends, source_ids = (column.to_numpy() for column in spans.flatten())
+            byte_spans, document = np.concatenate([words.byte_spans(row) for row in range(len(rows))]), owners(offsets)
+            before = words.offsets[document]
+            columns = starts, ends, byte_spans[before + starts, 0], byte_spans[before + ends - 1, 1], source_ids
+            yield pa.record_batch({"doc_id": rows["doc_id"].take(document), **dict(zip(_SPAN, columns))})
+
+    spans = matches.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word", "source_id")).alias("spans"))
+    return texts.join(spans, "doc_id").mapInArrow(locate, _PASSAGES)
 
 
 def _merged(passages: DataFrame) -> DataFrame:
