@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -12,6 +13,7 @@ from spinledger.plans.publish import SNAPSHOT_TABLES, open_snapshot, publish, re
 from spinledger.plans.scrobble_load import load_scrobbles
 from spinledger.plans.transform import MARTS, build_models, refresh_models
 from spinledger.queries.inputs import stored_warehouse
+from spinledger.session import session_settings
 from spinledger.sources.scratch import Scratch
 from spinledger.sources.warehouse import Change, Warehouse
 from tests import made_up
@@ -130,6 +132,22 @@ def test_each_destination_has_its_own_snapshot_and_is_touched_only_when_it_chang
     assert_holds_only(1, snapshot(1), warehouse)
 
 
+def test_destinations_follow_the_sessions_file_settings_and_are_counted_over_all_files(spark, built, tmp_path):
+    root, audience = str(tmp_path / "destinations"), listeners(spark, {1: "shelf", 404: "bare"})
+    assert destinations.destination_counts(audience, root).isEmpty()
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        publish_to_destinations(built, audience, root)
+    sizes = {name: read_table(built.current(), name).where("listener_id = 1").count() for name in SNAPSHOT_TABLES}
+    alone = shutil.copytree(destination_folder(root, "shelf"), tmp_path / "alone")
+    assert len(list(alone.rglob("*.parquet"))) == sum(sizes.values()) > len(sizes)
+    assert_holds_only(1, open_snapshot(spark, None, str(alone)), built)
+
+    publish_to_destinations(built, listeners(spark, {2: "bare"}), root)
+    publish_to_destinations(built, audience, root)
+    expected = {("shelf", name, size) for name, size in sizes.items()} | {("bare", name, 0) for name in sizes}
+    assert set(map(tuple, destinations.destination_counts(audience, root).collect())) == expected
+
+
 def test_the_plays_are_read_once_and_only_for_the_requested_months(spark, built, tmp_path):
     weeks = [(1, 1, date(2024, 3, 28), date(2024, 4, 3), 5, 5), (2, 2, date(2024, 12, 1), date(2024, 12, 7), 5, 5)]
     requests, output = made_up.table(spark, schemas.DASHBOARD_REQUESTS, weeks), Warehouse(spark, tmp_path)
