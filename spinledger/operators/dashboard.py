@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.dates import day_name, day_no, literal
 from spinledger.operators import panels, ranges
-from spinledger.operators.joins import join_on
+from spinledger.operators.joins import merge_on
 from spinledger.operators.panels import TRACK_NAMES
 from spinledger.operators.ranges import SCOPE
 from spinledger.operators.staging import count_plays, timed
@@ -29,7 +29,7 @@ _OPEN_START, _OPEN_END = -(2**31), 2**31 - 1
 def date_bounds(plays: DataFrame, listeners: DataFrame) -> DataFrame:
     """Each listener's first and last `played_date`, which bound the date picker; null without plays."""
     bounds = plays.groupBy("listener_id").agg(*panels.date_bound_measures())
-    return listeners.select("listener_id").join(bounds, "listener_id", "left")
+    return listeners.select("listener_id").join(bounds.hint("merge"), "listener_id", "left")
 
 
 def _with_scope(requests: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ class Dashboard:
             names = much_viewed.distinct_counts(tracks, panels.DISTINCT_NAMES)
             for more in (names, ranges.within(self._daily(), much_viewed.scopes)):
                 facts = facts.unionByName(more, allowMissingColumns=True)
-        answered = join_on(self._requests, panels.kpis(facts, SCOPE), SCOPE, "left")
+        answered = merge_on(self._requests, panels.kpis(facts, SCOPE), SCOPE, "left")
         return answered.fillna(0, panels.KPI_COUNTS).select("request_id", *panels.KPI_COUNTS, *panels.KPI_AVERAGES)
 
     def top_artists(self) -> DataFrame:
@@ -78,7 +78,7 @@ class Dashboard:
     def top_tracks(self) -> DataFrame:
         """Each request's most played tracks, with their percentage of all its plays."""
         totals = panels.sum_plays(self._months(*TRACK_NAMES), *SCOPE).withColumnRenamed("play_count", "total_plays")
-        ranked = self._most_played(TRACK_NAMES, panels.TOP_TRACKS).join(totals, list(SCOPE))
+        ranked = self._most_played(TRACK_NAMES, panels.TOP_TRACKS).join(totals.hint("merge"), list(SCOPE))
         share = panels.share_of(F.col("total_plays"))
         return self._answer(ranked).select("request_id", "position", *TRACK_NAMES, "play_count", share)
 
@@ -104,7 +104,8 @@ class Dashboard:
         # A scope has few leaders and months, so one shuffle by scope can serve the aggregates, join and window.
         histories = panels.artist_histories(self._leaders_by_month.repartition(*SCOPE), [*SCOPE, "position"])
         months = self._months("artist_name").groupBy(*SCOPE).agg(F.collect_list("month").alias("months"))
-        fields = panels.race_fields(panels.running_plays(histories.join(months, list(SCOPE)), SCOPE), SCOPE)
+        standings = panels.running_plays(histories.join(months.hint("merge"), list(SCOPE)), SCOPE)
+        fields = panels.race_fields(standings, SCOPE)
         races = self._answer(fields).withColumn("field", F.slice("field", 1, F.col("race_n")))
         return panels.race_frames(races, "request_id")
 
@@ -116,7 +117,7 @@ class Dashboard:
         return ranges.monthly(panels.sum_plays(self._daily(*details), "listener_id", "played_date"), self._scopes)
 
     def _answer(self, per_scope: DataFrame) -> DataFrame:
-        return join_on(self._requests, per_scope, SCOPE)
+        return merge_on(self._requests, per_scope, SCOPE)
 
     def _most_played(self, names: Sequence[str], limit: int) -> DataFrame:
         ordinary, much_viewed = self._scopes_by_demand
@@ -132,8 +133,8 @@ class Dashboard:
         listeners = self._requests.groupBy("listener_id").count().where(F.col("count") > MUCH_VIEWED)
         if listeners.isEmpty():
             return self._scopes, None
-        theirs = join_on(self._scopes, listeners, ["listener_id"], "left_semi")
-        return join_on(self._scopes, listeners, ["listener_id"], "left_anti"), ranges.Families(theirs, self._keep)
+        theirs = merge_on(self._scopes, listeners, ["listener_id"], "left_semi")
+        return merge_on(self._scopes, listeners, ["listener_id"], "left_anti"), ranges.Families(theirs, self._keep)
 
     @cached_property
     def _top_artists(self) -> DataFrame:

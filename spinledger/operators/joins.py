@@ -1,10 +1,13 @@
-"""The join used wherever a large table meets per-key facts."""
+"""The joins used wherever a large table meets per-key facts."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows that `sieve` broadcasts, each with 64 bits.
+SIEVE_WORDS = 2**19
+
 
 def join_on(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on which null equals null, keeping the key columns of `rows`.
@@ -16,3 +19,26 @@ def join_on(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "
     twins = {key: f"{key}__joined" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return rows.join(facts.withColumnsRenamed(twins), equal, how).drop(*twins.values())
+
+
+def merge_on(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_on` for two sides that both grow with the data, so that neither is broadcast.
+
+    Spark judges a side by its compressed files, however many rows a generator then makes of each of theirs.
+    """
+    return join_on(rows, facts.hint("merge"), keys, how)
+
+
+def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without shuffling them, into those that may equal a row of `keys` and those that cannot.
+
+    Each key sets two bits in a table of fixed size. More keys let more strangers into the first part, but never
+    need more memory. Null equals null.
+    """
+    digest = F.xxhash64(*keys.columns).alias("sieve_hash")
+    word = F.pmod(F.shiftright("sieve_hash", 12), F.lit(SIEVE_WORDS))
+    bits = F.expr("shiftleft(1L, int(sieve_hash & 63)) | shiftleft(1L, int(shiftright(sieve_hash, 6) & 63))")
+    words = keys.select(digest).groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    marked = rows.select("*", digest).join(F.broadcast(words), word == F.col("sieve_word"), "left")
+    passes = F.col("sieve_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import month_start
-from spinledger.operators.joins import join_on
+from spinledger.operators.joins import merge_on
 from spinledger.operators.panels import sum_plays
 from spinledger.operators.ranking import top
 from spinledger.sources.scratch import Keep
@@ -51,12 +51,12 @@ def within(daily: DataFrame, scopes: DataFrame) -> DataFrame:
         return rows.withColumn("stripe", period).withColumn("stripe", F.pmod("stripe", F.lit(_STRIPES)))
 
     plays = striped(daily, F.floor(F.unix_date("played_date") / _STRIPE_DAYS))
-    return join_on(plays, striped(scopes, covered), ["listener_id", "stripe"]).where(_in_scope()).drop("stripe")
+    return merge_on(plays, striped(scopes, covered), ["listener_id", "stripe"]).where(_in_scope()).drop("stripe")
 
 
 def of_names(daily: DataFrame, chosen: DataFrame, names: Sequence[str]) -> DataFrame:
     """Like `within`, for rows that each give a scope and one value of `names` whose plays are wanted."""
-    return join_on(daily, chosen, ["listener_id", *names]).where(_in_scope())
+    return merge_on(daily, chosen, ["listener_id", *names]).where(_in_scope())
 
 
 def sums(daily: DataFrame, asked: DataFrame, per: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -79,7 +79,7 @@ def sums(daily: DataFrame, asked: DataFrame, per: Sequence[str], measures: Seque
         .drop("is_played")
     )
     for end in ends:
-        lookups = join_on(lookups, totals.toDF(*keys, end, f"totals_{end}"), [*keys, end])
+        lookups = merge_on(lookups, totals.toDF(*keys, end, f"totals_{end}"), [*keys, end])
     differences = (f"totals_through[{at}] - totals_before[{at}] AS {measure}" for at, measure in enumerate(measures))
     return lookups.selectExpr(*asked.columns, *differences)
 
@@ -101,7 +101,7 @@ def monthly(daily: DataFrame, chosen: DataFrame, names: Sequence[str] = ()) -> D
     part = F.aggregate(inside, F.lit(0).cast("long"), lambda total, count: total + count)
     is_whole = (first <= F.col("first_played")) & (F.col("last_played") <= last)
     return (
-        join_on(chosen, months, ["listener_id", *names])
+        merge_on(chosen, months, ["listener_id", *names])
         .where((first <= F.col("last_played")) & (F.col("first_played") <= last))
         .select(*chosen.columns, "month", F.when(is_whole, F.col("whole")).otherwise(part).alias("play_count"))
         .where(F.col("play_count") > 0)
@@ -126,7 +126,7 @@ class Families:
             F.min("last_day").alias("core_last"),
         )
         own = placed.withColumnsRenamed({"first_day": "own_first", "last_day": "own_last"})
-        self._members = keep(join_on(own, families, ["listener_id", "cells"]).drop("cells"))
+        self._members = keep(merge_on(own, families, ["listener_id", "cells"]).drop("cells"))
         self._families = self._members.select(*_FAMILY).distinct()
         self._keep = keep
         self.scopes = self._members.select(*_own_scope())
@@ -145,7 +145,7 @@ class Families:
         )
         last_leaders = top(bounds, limit, "least", ties=[], per=_FAMILY).where(F.col("position") == limit)
         bars = last_leaders.select(*_FAMILY, F.col("least").alias("bar"))
-        shortlist = join_on(bounds, bars, _FAMILY, "left").where(F.col("most") >= F.coalesce("bar", F.lit(0)))
+        shortlist = merge_on(bounds, bars, _FAMILY, "left").where(F.col("most") >= F.coalesce("bar", F.lit(0)))
 
         digest = sum_plays(of_names(daily, shortlist, names), *_FAMILY, *names, _family_day().alias("day"))
         is_own = F.col("day").between(F.col("own_first"), F.col("own_last"))
@@ -179,13 +179,13 @@ class Families:
 
     def _per_family(self, daily: DataFrame, names: Sequence[str]) -> DataFrame:
         """With a name's days in one task, its copies for the families are summed up where they are made."""
-        theirs = join_on(daily, self._members.select("listener_id").distinct(), ["listener_id"], "left_semi")
+        theirs = merge_on(daily, self._members.select("listener_id").distinct(), ["listener_id"], "left_semi")
         return within(theirs.repartition("listener_id", *names), self._families)
 
     def _per_member(self, digest: DataFrame) -> DataFrame:
         """A digest is small but grows here, so it is spread over all cores whatever its size."""
         cores = digest.sparkSession.sparkContext.defaultParallelism
-        return join_on(digest.repartition(cores, *digest.columns), self._members, _FAMILY)
+        return merge_on(digest.repartition(cores, *digest.columns), self._members, _FAMILY)
 
 
 def _family_day() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.dates import month_start
 from spinledger.functions.spans import in_spans
 from spinledger.operators.dashboard import Dashboard, date_bounds
-from spinledger.operators.joins import join_on
+from spinledger.operators.joins import sieve
 from spinledger.operators.staging import PLAYED_MONTH, in_range
 from spinledger.plans.publish import Snapshot
 from spinledger.plans.steps import side_by_side
@@ -19,9 +19,6 @@ from spinledger.sources.warehouse import Version, Warehouse
 
 DATE_BOUNDS = "date_bounds"
 
-# Up to this many requests, their listeners' ids are broadcast, so that no other play is even shuffled.
-FEW_REQUESTS = 2_000_000
-
 # Each result table, the panel that fills it, and its column in `rows_per_request`.
 PANELS = {
     "kpis": (Dashboard.kpis, "kpi_rows"),
@@ -41,11 +38,10 @@ def serve_dashboard(snapshot: Snapshot, requests: DataFrame, output: Warehouse)
     months and listeners that some request covers. The date bounds come from the daily mart if that is current.
     """
     listeners = requests.select("listener_id").distinct()
-    wanted = F.broadcast(listeners) if requests.count() <= FEW_REQUESTS else listeners
     plays = snapshot.read(STAGED_PLAYS)
     days = plays if stale_models(snapshot.version, [LISTENING_DURATION]) else snapshot.read(LISTENING_DURATION)
     with Scratch(output.spark) as scratch, output.change() as change:
-        theirs = join_on(requested_plays(plays, requests), wanted, ["listener_id"], "left_semi")
+        theirs, _ = sieve(requested_plays(plays, requests), listeners)
         dashboard = Dashboard(theirs, requests, scratch.keep, share=True)
         results = {name: panel(dashboard) for name, (panel, _) in PANELS.items()}
         results[DATE_BOUNDS] = date_bounds(days, listeners)

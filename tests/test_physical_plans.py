@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spinledger import schemas
 from spinledger.cli import QUERIES
-from spinledger.operators import charts, feeds, ranges, twins
+from spinledger.operators import charts, feeds, joins, ranges, twins
 from spinledger.operators.dashboard import Dashboard
 from spinledger.operators.joins import join_on
 from spinledger.plans.transform import build_models
@@ -19,7 +19,7 @@ from spinledger.session import session_settings
 from spinledger.sources.scratch import keep
 from tests import made_up
 from tests.made_up import export, scrobble, seconds
-from tests.support import rows_put_out
+from tests.support import assert_same_rows, rows_put_out
 
 # The reports that return their own plan, not a scan of something they wrote.
 LAZY = [
@@ -122,3 +122,12 @@ def test_twins_are_measured_without_a_row_for_each_pair_and_track(spark):
 def test_a_chart_scans_the_scrobbles_once(spark, awkward_tables, name):
     scrobbles = len(made_up.awkward_tables()["stored_scrobbles"])
     assert rows_put_out(QUERIES[name](spark, awkward_tables), "Scan").count(scrobbles) == 1
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 2000), (joins.SIEVE_WORDS, 200)])
+def test_a_sieve_of_any_size_lets_every_match_through(spark, words, most):
+    rows = spark.range(2000).selectExpr("nullif(id % 1000, 0) AS key", "id")
+    with mock.patch.object(joins, "SIEVE_WORDS", words):
+        possible, others = joins.sieve(rows, rows.where("id < 100").select("key"))
+    assert possible.where("key IS NULL OR key < 100").count() == 200 <= possible.count() <= most
+    assert_same_rows(possible.union(others), rows)

@@ -1,3 +1,4 @@
+import re
 import shutil
 from datetime import date
 from pathlib import Path
@@ -169,3 +170,17 @@ def test_the_widest_and_reversed_ranges_are_pruned_rightly(spark, built):
     for start, end, expected in ((date.min, date.max, "listener_id = 1"), (date.max, date.min, "false")):
         requests = made_up.table(spark, schemas.DASHBOARD_REQUESTS, [(1, 1, start, end, 5, 5)])
         assert serve.requested_plays(plays, requests).count() == plays.where(expected).count()
+
+
+def test_serving_broadcasts_nothing_that_grows_with_the_requests(spark, built, tmp_path, capsys):
+    folder = made_up.write_tables(tmp_path / "input", dashboard_requests=[(1, 1, None, None, 5, 5)])
+    requests, output = spark.read.parquet(f"{folder}/dashboard_requests.parquet"), Warehouse(spark, tmp_path / "panels")
+    with (
+        mock.patch.object(Scratch, "keep", autospec=True, side_effect=Scratch.keep) as kept,
+        mock.patch.object(Change, "replace", autospec=True, side_effect=Change.replace) as replaced,
+    ):
+        serve.serve_dashboard(open_snapshot(spark, built.root), requests, output)
+    for call in kept.call_args_list + replaced.call_args_list:
+        call.args[-1].explain("formatted")
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert [re.findall(r"(\w+)#", columns) for columns in broadcast] == [["sieve_word", "sieve_bits"]]
