@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from spinledger import schemas
 from spinledger.plans import destinations, serve
@@ -184,3 +185,19 @@ def test_serving_broadcasts_nothing_that_grows_with_the_requests(spark, built, t
         call.args[-1].explain("formatted")
     broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert [re.findall(r"(\w+)#", columns) for columns in broadcast] == [["sieve_word", "sieve_bits"]]
+
+
+def test_only_tasks_touch_the_files_of_destinations(spark, built, tmp_path):
+    root, audience = str(tmp_path / "destinations"), listeners(spark, {1: "shared", 2: "shared", 3: "own"})
+    with (
+        session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}),
+        failing(DataFrameWriter, "parquet", lambda _, path: root in path),
+        failing(DataFrameReader, "parquet", lambda _, *paths: any(root in path for path in paths)),
+    ):
+        publish_to_destinations(built, audience, root)
+        counts = {(to, name): count for to, name, count in destinations.destination_counts(audience, root).collect()}
+    shared = open_snapshot(spark, None, destination_folder(root, "shared"))
+    for name in SNAPSHOT_TABLES:
+        expected = read_table(built.current(), name).where("listener_id IN (1, 2)").collect()
+        assert_same_rows(shared.read(name), expected)
+        assert (counts["shared", name], len(shared.version.folders(name))) == (len(expected), 1)
