@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
@@ -9,7 +10,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from spinledger.sources.files import Files
 
@@ -87,6 +88,20 @@ def rows_put_out(result: DataFrame, kind: str) -> list[int]:
     return list(counts(result._jdf.queryExecution().executedPlan()))
 
 
+@contextmanager
+def shuffles_per_table():
+    """Gives, for each warehouse table that the block writes, the number of shuffles in its plan."""
+    original, counts = DataFrameWriter.save, {}
+
+    def count_and_save(writer, path, *arguments, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        counts[Path(path).parent.name] = len(re.findall(r"\bExchange ", plan))
+        original(writer, path, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "save", count_and_save):
+        yield counts
+
+
 class Stopped(RuntimeError):
     """Stands for a job that is killed."""
 

@@ -20,7 +20,7 @@ from spinledger.sources.scratch import Scratch
 from spinledger.sources.warehouse import Change, Warehouse
 from tests import made_up
 from tests.made_up import batch, record
-from tests.support import Stopped, assert_same_rows, failing, files_under, rows_of, rows_written
+from tests.support import Stopped, assert_same_rows, failing, files_under, rows_of, rows_written, shuffles_per_table
 
 
 @pytest.fixture(scope="module")
@@ -201,3 +201,10 @@ def test_only_tasks_touch_the_files_of_destinations(spark, built, tmp_path):
         expected = read_table(built.current(), name).where("listener_id IN (1, 2)").collect()
         assert_same_rows(shared.read(name), expected)
         assert (counts["shared", name], len(shared.version.folders(name))) == (len(expected), 1)
+
+
+def test_a_first_snapshot_is_copied_without_a_shuffle(spark, built, tmp_path):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles_per_table() as shuffles:
+        publish(built, listeners(spark, {1: "shelf"}), str(tmp_path))
+    assert shuffles == dict.fromkeys(SNAPSHOT_TABLES, 0)
+    assert_holds_only(1, open_snapshot(spark, None, str(tmp_path)), built)
