@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.dates import day_name, day_no, week_start
 from spinledger.functions.text import has_text
-from spinledger.operators.joins import join_on
+from spinledger.operators.joins import with_keys
 from spinledger.operators.staging import count_plays
 
 ARTIST_KEY = ("listener_id", "artist_name")
@@ -69,8 +69,7 @@ def _with_calendar(days: DataFrame) -> DataFrame:
 
 def plays_on_same_days(plays: DataFrame, new_plays: DataFrame) -> DataFrame:
     """The rows of `plays` on the days on which their listener also has `new_plays`."""
-    days = new_plays.select(*DAY_KEY).distinct()
-    return join_on(plays.select(*TRACK_KEY, "played_date"), days, DAY_KEY, "left_semi")
+    return with_keys(plays.select(*TRACK_KEY, "played_date"), new_plays.select(*DAY_KEY).distinct())
 
 
 def upsert_listening(mart: DataFrame, key: Sequence[str], new_plays: DataFrame, same_days: DataFrame) -> DataFrame:

@@ -92,9 +92,12 @@ def listener_rows(version: Version, name: str, listener_id: int) -> DataFrame:
 
 def with_last_change(version: Version, name: str) -> DataFrame:
     """The artist or track mart with the `change` that its last upsert made to each row; `kept` after a build."""
-    rows, key, upserted = read_model(version, name), MARTS[name].key, _TABLES[name].last_upsert(version)
-    kept = rows.withColumn("change", F.lit("kept"))
-    return kept if upserted is None else join_on(kept, upserted, key, "left_anti").union(upserted.select(*kept.columns))
+    table, kept = _TABLES[name], F.lit("kept")
+    if (upserted := table.last_upsert(version)) is None:
+        return read_model(version, name).withColumn("change", kept)
+    untouched, logged = table.read_apart(version)
+    others = untouched.unionByName(join_on(logged, upserted, table.key, "left_anti")).withColumn("change", kept)
+    return others.union(upserted.select(*others.columns))
 
 
 def stale_models(version: Version, names: Collection[str] = MODELS) -> list[str]:

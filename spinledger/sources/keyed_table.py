@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators.joins import join_on
+from spinledger.operators.joins import join_on, with_keys, without_keys
 from spinledger.sources.warehouse import LOG_SUFFIX, Change, Version, Warehouse
 
 
@@ -39,17 +39,25 @@ class KeyedTable:
 
     def read(self, version: Version, among: DataFrame | None = None) -> DataFrame:
         """The current rows, settled or not. `among` narrows them to its values of some key columns."""
+        untouched, logged = self.read_apart(version, among)
+        return untouched if logged is None else untouched.unionByName(logged)
+
+    def read_apart(self, version: Version, among: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of `read` that no logged change touches, and the others if there is a log."""
 
         def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if among is None else join_on(rows, among, among.columns, "left_semi")
+            return rows if among is None else with_keys(rows, among)
 
         settled = narrowed(version.read_settled(self.name, self.schema))
         if self.log not in version:
-            return settled
+            return settled, None
+        log = narrowed(version.read(self.log))
         values = F.struct("deleted", *(column for column in settled.columns if column not in self.key))
-        latest = narrowed(version.read(self.log)).groupBy(*self.key).agg(F.max_by(values, "version").alias("latest"))
+        latest = log.groupBy(*self.key).agg(F.max_by(values, "version").alias("latest"))
         changed = latest.select(*self.key, "latest.*").where(~F.col("deleted")).drop("deleted")
-        return join_on(settled, latest, self.key, "left_anti").unionByName(changed)
+        if among is None:
+            return without_keys(settled, log.select(*self.key)), changed
+        return join_on(settled, latest, self.key, "left_anti"), changed
 
     def last_upsert(self, version: Version) -> DataFrame | None:
         """The rows that the latest `upsert` was given, unless they have been folded in."""

@@ -70,12 +70,12 @@ def rows_written(root: str | Path, before: dict[Path, int]) -> dict[str, int]:
     return dict(counts)
 
 
-def rows_put_out(result: DataFrame, kind: str) -> list[int]:
+def rows_put_out(result: DataFrame, kind: str, metric: str = "numOutputRows") -> list[int]:
     """Compute `result` and give the rows that came from each operator of a `kind`, such as `Join` or `Scan`."""
 
     def counts(node) -> Iterable[int]:
-        if kind in node.nodeName():
-            yield node.metrics().apply("numOutputRows").value()
+        if re.search(kind, node.nodeName()):
+            yield node.metrics().apply(metric).value()
         if node.nodeName() == "AdaptiveSparkPlan":
             yield from counts(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
@@ -88,6 +88,11 @@ def rows_put_out(result: DataFrame, kind: str) -> list[int]:
     return list(counts(result._jdf.queryExecution().executedPlan()))
 
 
+def rows_shuffled(result: DataFrame) -> list[int]:
+    """Compute `result` and give the rows that went through each of its shuffles."""
+    return rows_put_out(result, "^Exchange", "shuffleRecordsWritten")
+
+
 @contextmanager
 def shuffles_per_table():
     """Gives, for each warehouse table that the block writes, the number of shuffles in its plan."""

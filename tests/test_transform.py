@@ -11,11 +11,20 @@ from spinledger.plans.export_load import load_exports, raw_exports
 from spinledger.plans.scrobble_load import load_scrobbles, raw_scrobbles
 from spinledger.plans.transform import ModelSettings, build_models, read_model, refresh_models, stale_models
 from spinledger.schemas import LISTENING_DURATION, STAGED_PLAYS, TOP_ARTISTS, TOP_TRACKS
+from spinledger.session import session_settings
 from spinledger.sources.dataset import Dataset
 from spinledger.sources.warehouse import Change, MissingTable
 from tests import made_up
-from tests.made_up import at, batch, delivery, export, listen, record, seconds
-from tests.support import Stopped, assert_same_rows, failing, files_under, rows_written, stopped_before_commit
+from tests.made_up import at, batch, delivery, export, listen, record, scrobble, seconds
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    failing,
+    files_under,
+    rows_shuffled,
+    rows_written,
+    stopped_before_commit,
+)
 
 
 @pytest.fixture
@@ -141,3 +150,15 @@ def test_logs_and_staged_months_are_merged_before_they_grow_long(loaded):
     assert [len(version.folders(f"{name}_changes")) for name in transform.MARTS] == [1, 1, 1]
     assert version.crowded_partitions(STAGED_PLAYS, 2) == []
     assert_equal_to_a_rebuild(loaded)
+
+
+def test_an_upsert_shuffles_only_the_rows_that_it_touches(spark, warehouse, tmp_path):
+    stored = [scrobble(1, seconds("2025-03-01 12:00"), track=str(number)) for number in range(1000)]
+    adopt_tables(warehouse, f"{made_up.write_tables(tmp_path, stored_scrobbles=stored)}/stored_scrobbles.parquet")
+    build_models(warehouse, only=[TOP_TRACKS])
+    load(warehouse, 1, "2025-03-25 20:00")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        refresh_models(warehouse, only=[TOP_TRACKS])
+        merged = transform.with_last_change(warehouse.current(), TOP_TRACKS)
+        assert sum(rows_shuffled(merged)) < 10
+    assert dict(merged.groupBy("change").count().collect()) == {"kept": 1000, "inserted": 1}
