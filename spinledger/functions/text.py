@@ -14,7 +14,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def has_text(*names: str) -> Column:
     """True where none of the columns is null or empty, otherwise false."""
-    return reduce(and_, (F.col(name).isNotNull() & (F.col(name) != "") for name in names))
+    return reduce(and_, (F.col(name).isNotNull() & (F.col(name).cast("string") != "") for name in names))
 
 
 def whole_number(text: Column) -> Column:

@@ -13,9 +13,8 @@ from spinledger.functions.text import has_text
 from spinledger.learning.models import store
 from spinledger.operators.joins import join_on
 from spinledger.operators.ranking import number_all, top
-from spinledger.operators.sessions import transitions
+from spinledger.operators.sessions import named_plays, transitions
 from spinledger.operators.staging import count_plays
-from spinledger.plans.steps import side_by_side
 from spinledger.schemas import TRACK
 from spinledger.sources.scratch import Keep, Scratch
 
@@ -40,10 +39,14 @@ def _numbered_tracks(scrobbles: DataFrame, keep: Keep) -> DataFrame:
     return keep(join_on(tracks, artists, ["artist_name"]))
 
 
+def _steps(scrobbles: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Transitions between ids, which are in the order of the names but far smaller to shuffle."""
+    ids = tracks.select(*TRACK, "id", "artist_id").hint("shuffle_hash")
+    return transitions(join_on(named_plays(scrobbles, TRACK), ids, TRACK), ["id", "artist_id"])
+
+
 def _contexts(steps: DataFrame, tracks: DataFrame) -> DataFrame:
-    ids = tracks.select(*TRACK, "id", "artist_id")
-    following = join_on(steps, ids, TRACK).select("next.*", "id", "artist_id", "transitions")
-    pairs = join_on(following, ids.toDF(*TRACK, "next_id", "next_artist_id"), TRACK)
+    pairs = steps.withColumns({"next_id": F.col("next.id"), "next_artist_id": F.col("next.artist_id")})
     sightings = [("id", "next_id"), ("id", "next_artist_id"), ("next_id", "id"), ("next_id", "artist_id")]
     around = [F.struct(F.col(track).alias("track"), F.col(context).alias("context")) for track, context in sightings]
     return (
@@ -58,18 +61,15 @@ def learn_embeddings(scrobbles: DataFrame, folder: str, dimensions: int = DIMENS
     """Every named track with its plays and an `embedding` of length 1, also written to a new folder."""
     spark = scrobbles.sparkSession
     with Scratch(spark) as scratch:
-        tracks, steps = side_by_side(
-            spark,
-            lambda: _numbered_tracks(scrobbles, scratch.keep),
-            lambda: scratch.keep(transitions(scrobbles, TRACK)),
-        )
+        tracks = _numbered_tracks(scrobbles, scratch.keep)
         if tracks.isEmpty():
             vectors = tracks.withColumn("features", F.lit(None).cast("array<float>"))
         else:
             estimator = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=10.0, regParam=0.3, seed=0)
             estimator.setUserCol("track").setItemCol("context").setRatingCol("strength")
             estimator.setNumBlocks(spark.sparkContext.defaultParallelism)
-            vectors = tracks.join(estimator.fit(scratch.keep(_contexts(steps, tracks))).userFactors, "id")
+            contexts = scratch.keep(_contexts(_steps(scrobbles, tracks), tracks))
+            vectors = tracks.join(estimator.fit(contexts).userFactors, "id")
         return store(vectors.select(*TRACK, "play_count", _unit("features").alias("embedding")), folder, "embeddings")
 
 

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spinledger import schemas
 from spinledger.learning import embeddings, forecast, lapses, recommendations, segments, skips
-from spinledger.operators import exports
+from spinledger.operators import exports, sessions
 from spinledger.queries import predictions
 from spinledger.queries.inputs import stored_plays
 from spinledger.queries.inputs_sql import DELIVERED, PLAYS
@@ -229,3 +230,12 @@ def test_plays_of_years_ago_still_teach_the_models(spark, tmp_path, predict):
         for rows in (recent, recent + long_ago)
     )
     assert without[0][:-1] == with_them[0][:-1] and without[0][-1] != pytest.approx(with_them[0][-1])
+
+
+def test_steps_between_track_ids_are_those_between_the_names(spark, awkward_tables):
+    scrobbles = Dataset(spark, awkward_tables).scrobbles()
+    tracks = embeddings._numbered_tracks(scrobbles, keep)
+    ids = {(row.artist_name, row.track_name): (row.id, row.artist_id) for row in tracks.collect()}
+    named = sessions.transitions(scrobbles, schemas.TRACK).collect()
+    expected = [(*ids[artist, title], ids[following], count) for artist, title, following, count in named]
+    assert expected and rows_of(embeddings._steps(scrobbles, tracks)) == rows_of(expected)
