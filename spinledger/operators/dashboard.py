@@ -6,7 +6,7 @@ once and handed to each of them at the end.
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from spinledger.operators import panels, ranges
 from spinledger.operators.joins import merge_on
 from spinledger.operators.panels import TRACK_NAMES
 from spinledger.operators.ranges import SCOPE
-from spinledger.operators.staging import count_plays, timed
+from spinledger.operators.staging import timed
 from spinledger.sources.scratch import Keep
 
 # Listeners with more requests than this are answered by families of ranges.
@@ -53,22 +53,23 @@ class Dashboard:
         columns = {"played_date": F.coalesce("played_date", literal(date.min)), "hour_of_day": F.hour("played_at")}
         dated = timed(plays).where(F.col("listener_id").isNotNull()).withColumns(columns)
         finest = ("listener_id", "played_date", "hour_of_day", *TRACK_NAMES)
-        self._counted = keep(count_plays(dated, *finest)) if share else dated.withColumn("play_count", F.lit(1))
+        self._counted = (keep(dated.select(*finest)) if share else dated).withColumn("play_count", F.lit(1))
         self._requests = _with_scope(requests)
         self._scopes = self._requests.select(*SCOPE).where(F.col("first_day") <= F.col("last_day")).distinct()
         self._keep = keep
+        self._share = share
         self._shared = keep if share else lambda rows: rows
 
     def kpis(self) -> DataFrame:
         """One row per request with the six headline figures; zero counts and null averages without plays."""
-        ordinary, much_viewed = self._scopes_by_demand
-        tracks = self._daily(*TRACK_NAMES)
-        facts = panels.kpi_facts(ranges.within(tracks, ordinary), SCOPE)
+        _, much_viewed = self._scopes_by_demand
+        parts = [self._pairing.first_sightings(panels.DISTINCT_NAMES)]
+        parts += [panels.kpi_facts(counted, SCOPE) for counted in self._pairing.spread(TRACK_NAMES)]
         if much_viewed is not None:
-            names = much_viewed.distinct_counts(tracks, panels.DISTINCT_NAMES)
-            for more in (names, ranges.within(self._daily(), much_viewed.scopes)):
-                facts = facts.unionByName(more, allowMissingColumns=True)
-        answered = merge_on(self._requests, panels.kpis(facts, SCOPE), SCOPE, "left")
+            names = much_viewed.distinct_counts(self._daily(*TRACK_NAMES), panels.DISTINCT_NAMES)
+            parts.append(names.unionByName(ranges.within(self._daily(), much_viewed.scopes), allowMissingColumns=True))
+        figures = reduce(DataFrame.union, (panels.kpis(facts, SCOPE) for facts in parts))
+        answered = merge_on(self._requests, figures, SCOPE, "left")
         return answered.fillna(0, panels.KPI_COUNTS).select("request_id", *panels.KPI_COUNTS, *panels.KPI_AVERAGES)
 
     def top_artists(self) -> DataFrame:
@@ -136,6 +137,10 @@ class Dashboard:
         theirs = merge_on(self._scopes, listeners, ["listener_id"], "left_semi")
         return merge_on(self._scopes, listeners, ["listener_id"], "left_anti"), ranges.Families(theirs, self._keep)
 
+    @cached_property
+    def _pairing(self) -> ranges.Pairing:
+        return ranges.Pairing(self._counted, self._scopes_by_demand[0])
+
     @cached_property
     def _top_artists(self) -> DataFrame:
         return self._shared(self._most_played(["artist_name"], panels.TOP_ARTISTS))

@@ -6,7 +6,7 @@ A *scope* is a listener and an inclusive range of day numbers. `daily` tables ho
 Counts add up, so `sums` answers a scope with two lookups in running totals, and `monthly` with one row a month.
 
 Rankings and distinct counts don't add up.
-`within` pairs each scope with all its plays, which is the cheapest way while a listener has few scopes. A much
+`Pairing` pairs each scope with all its plays, which is the cheapest way while a listener has few scopes. A much
 viewed listener would cost scopes times plays. Their scopes are therefore grouped into *families* of similar
 ranges, which share a *core* of days and differ only in the *fringe* around it. A day lies in at most twelve
 families per doubling of the range's length, however many scopes there are. Plays are gone through once per
@@ -15,7 +15,7 @@ family, and the scopes then need only a small digest of that.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import month_start
@@ -30,6 +30,9 @@ SCOPE = ("listener_id", *_ENDS)
 # A family is the scope that spans all its members, and their common core.
 _FAMILY = (*SCOPE, "core_first", "core_last")
 
+# About so many pairs of a play and a scope are left to one task.
+PAIRS_PER_TASK = 1_000_000
+
 _STRIPE_DAYS = 30
 _STRIPES = 24
 
@@ -108,6 +111,65 @@ def monthly(daily: DataFrame, chosen: DataFrame, names: Sequence[str] = ()) -> D
     )
 
 
+class Pairing:
+    """`counted` plays and distinct `scopes`, dealt out so that a task's share does not grow with the data.
+
+    Each listener lies whole in one task, where their scopes are summed and ranked without another shuffle, and the
+    number of tasks follows the pairs. Only *busy* listeners, who would fill a task alone, are spread by `within`.
+    Their ids are fetched, which is one for at least a task's worth of work.
+    """
+
+    def __init__(self, counted: DataFrame, scopes: DataFrame):
+        both = counted.selectExpr("listener_id", "true AS is_play").union(scopes.selectExpr("listener_id", "false"))
+        loads = both.groupBy("listener_id").agg(F.expr("count_if(is_play) * (count_if(NOT is_play) + 1) AS pairs"))
+        fits = F.col("pairs") <= PAIRS_PER_TASK
+        pairs, busy = loads.agg(
+            F.zeroifnull(F.sum(F.when(fits, F.col("pairs")))), F.collect_list(F.when(~fits, F.col("listener_id")))
+        ).first()
+        tasks = max(pairs // PAIRS_PER_TASK + 1, counted.sparkSession.sparkContext.defaultParallelism)
+        is_busy = F.col("listener_id").isin(busy)
+        self._counted = counted.where(~is_busy).repartition(tasks, "listener_id")
+        self._scopes = scopes.where(~is_busy).repartition(tasks, "listener_id")
+        self._busy = [(counted.where(is_busy), scopes.where(is_busy))] if busy else []
+
+    def daily(self, names: Sequence[str]) -> DataFrame:
+        """The plays of all listeners per day and `names`, from the shuffles that pairing them needs anyway."""
+        rows = _per_day(self._counted, names)
+        for counted, _ in self._busy:
+            rows = rows.union(_per_day(counted, names))
+        return rows
+
+    def whole(self, names: Sequence[str]) -> DataFrame:
+        """Like `within`, for the `daily` plays of the listeners who lie whole in a task."""
+        return self._beside_scopes(_per_day(self._counted, names))
+
+    def spread(self, names: Sequence[str]) -> list[DataFrame]:
+        """The same for busy listeners, if there are any."""
+        return [within(_per_day(counted, names), scopes) for counted, scopes in self._busy]
+
+    def first_sightings(self, counted: Mapping[str, str]) -> DataFrame:
+        """For listeners who lie whole in a task, each scope's plays per day and the values that are new to it then.
+
+        The non-null values of each column in `counted` are counted under its mapped name. One is new if its play
+        before lies outside the scope, so no scope has to remember its values.
+        """
+        day_before = F.lag(F.unix_date("played_date").cast("long"), default=-(2**32))
+        marked = self._counted
+        for column, name in counted.items():
+            in_order = Window.partitionBy("listener_id", column).orderBy("played_date")
+            marked = marked.withColumn(name, F.when(F.col(column).isNotNull(), day_before.over(in_order)))
+        new = [F.count_if(F.col(name) < F.col("first_day")).alias(name) for name in counted.values()]
+        days = self._beside_scopes(marked).groupBy(*SCOPE, "played_date")
+        return days.agg(F.sum("play_count").alias("play_count"), *new)
+
+    def _beside_scopes(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._scopes.hint("shuffle_hash"), "listener_id").where(_in_scope())
+
+
+def _per_day(counted: DataFrame, names: Sequence[str]) -> DataFrame:
+    return sum_plays(counted, "listener_id", "played_date", *names)
+
+
 class Families:
     """Distinct `scopes` grouped into families.
 
