@@ -113,20 +113,20 @@ class Dashboard:
     def _daily(self, *details: str) -> DataFrame:
         return panels.sum_plays(self._counted, "listener_id", "played_date", *details)
 
-    def _months(self, *details: str) -> DataFrame:
-        """Each scope's plays per month, summed from the daily counts by `details` that the panel needs anyway."""
-        return ranges.monthly(panels.sum_plays(self._daily(*details), "listener_id", "played_date"), self._scopes)
+    def _months(self, *names: str) -> DataFrame:
+        """Each scope's plays per month. A lone panel sums them from the daily counts by `names` that it has anyway."""
+        counted = self._counted if self._share else self._pairing.daily(names)
+        return ranges.monthly(panels.sum_plays(counted, "listener_id", "played_date"), self._scopes)
 
     def _answer(self, per_scope: DataFrame) -> DataFrame:
         return merge_on(self._requests, per_scope, SCOPE)
 
     def _most_played(self, names: Sequence[str], limit: int) -> DataFrame:
-        ordinary, much_viewed = self._scopes_by_demand
-        daily = self._daily(*names)
-        counted = ranges.within(daily, ordinary).drop("played_date")
+        _, much_viewed = self._scopes_by_demand
+        parts = [self._pairing.whole(names), *self._pairing.spread(names)]
         if much_viewed is not None:
-            counted = counted.unionByName(much_viewed.contenders(daily, names, limit))
-        return panels.most_played(counted, names, limit, SCOPE)
+            parts.append(much_viewed.contenders(self._daily(*names), names, limit))
+        return reduce(DataFrame.union, (panels.most_played(counted, names, limit, SCOPE) for counted in parts))
 
     @cached_property
     def _scopes_by_demand(self) -> tuple[DataFrame, ranges.Families | None]:
@@ -150,4 +150,5 @@ class Dashboard:
         """Enough named artists for any trend or race. The null artist can take a place in the trend only."""
         places = max(panels.TREND_ARTISTS.most, panels.RACE_ARTISTS.most + 1)
         leaders = self._top_artists.where((F.col("position") <= places) & F.col("artist_name").isNotNull())
-        return self._shared(ranges.monthly(self._daily("artist_name"), leaders.drop("play_count"), ["artist_name"]))
+        daily = self._pairing.daily(["artist_name"])
+        return self._shared(ranges.monthly(daily, leaders.drop("play_count"), ["artist_name"]))
