@@ -52,6 +52,10 @@ def test_races_are_ranked_where_the_plays_lie(spark, tables):
     assert_exact_without_shuffling_pairs(spark, tables, "dashboard_race_frames")
 
 
+def test_top_artists_are_ranked_where_the_plays_lie(spark, tables):
+    assert_exact_without_shuffling_pairs(spark, tables, "dashboard_top_artists")
+
+
 def test_more_listeners_make_more_tasks_not_larger_ones(spark):
     plays = spark.range(600_000).selectExpr("id % 6000 AS listener_id", "DATE '1970-01-02' AS played_date")
     scopes = spark.range(6000).selectExpr("id AS listener_id", "0 AS first_day", "9 AS last_day")
