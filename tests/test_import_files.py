@@ -9,11 +9,11 @@ from spinledger import schemas
 from spinledger.plans.export_load import REJECTED_DELIVERIES
 from spinledger.plans.import_files import REJECTED_ARRAYS, import_files
 from spinledger.plans.scrobble_load import REJECTED_BATCHES
-from spinledger.plans.transform import read_model
+from spinledger.plans.transform import MARTS, MODELS, read_model
 from spinledger.sources.task_files import create_file
 from tests import made_up
 from tests.made_up import at, listen, record
-from tests.support import Stopped, rows_of
+from tests.support import Stopped, rows_of, shuffles_per_table
 
 MUSIC = "StreamingHistory_music_0.json"
 
@@ -88,3 +88,10 @@ def test_a_file_appears_whole_and_once_however_often_its_task_runs(tmp_path):
         with create_file(path.as_uri()) as file:
             file.write(b"whole")
     assert path.read_bytes() == b"whole"
+
+
+def test_an_import_rebuilds_the_models_with_one_shuffle_for_each_mart(spark, warehouse, tmp_path):
+    with shuffles_per_table() as shuffles:
+        report = import_files(warehouse, manifest(spark, tmp_path, (1, 1, {MUSIC: json.dumps([listen()] * 2)})))
+    assert {name: shuffles[name] for name in MODELS} == {schemas.STAGED_PLAYS: 0, **dict.fromkeys(MARTS, 1)}
+    assert rows_of(report.imports.select("status", "staged_plays")) == [("loaded", 2)]
