@@ -14,12 +14,13 @@ from spinledger.plans.export_load import REJECTED_DELIVERIES, raw_exports
 from spinledger.plans.transform import read_model, stale_models
 from spinledger.queries import streams_sql
 from spinledger.queries.inputs import stored_warehouse
+from spinledger.session import session_settings
 from spinledger.sources.files import Files
 from spinledger.streaming import activity, loads, now_playing
 from spinledger.streaming.runner import deliver
 from tests import made_up
-from tests.made_up import at, batch, delivery, listen, page, page_body, record, seconds
-from tests.support import assert_matches_sql, failing, files_under, rows_of, rows_written
+from tests.made_up import at, batch, delivery, listen, page, page_body, record, scrobble, seconds
+from tests.support import assert_matches_sql, failing, files_under, rows_of, rows_shuffled, rows_written
 
 
 def artists(version):
@@ -183,3 +184,16 @@ def test_a_new_scrobble_meets_only_the_sessions_of_its_day(warehouse, inbox):
         arrive(activity.SESSIONS, inbox, warehouse, batch(1, "2025-04-02", record(midnights[9] + 1799)))
     assert met == [1]
     assert rows_of(activity.SESSION_TABLE.read(warehouse.current()).groupBy("play_count").count()) == [(1, 29), (2, 1)]
+
+
+def test_a_refreshed_mart_is_read_without_shuffling_its_untouched_rows(spark, tmp_path):
+    stored = [scrobble(1, 100, f"Band {number}") for number in range(1000)]
+    warehouse = stored_warehouse(spark, made_up.write_tables(tmp_path / "stored", stored_scrobbles=stored))
+    transform.build_models(warehouse)
+    inbox = str(tmp_path / "inbox")
+    deliver(made_up.table(spark, schemas.LANDED_SCROBBLES, batch(1, "2025-04-01", record(200, "Band 7"))), inbox)
+    loads.INCREMENTAL_REFRESH.catch_up(inbox, warehouse)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mart = artists(warehouse.current())
+        assert sum(rows_shuffled(mart)) < 10
+    assert sorted(row.play_count for row in mart.collect()) == [1] * 999 + [2]
