@@ -23,6 +23,7 @@ from tests.support import (
     files_under,
     rows_shuffled,
     rows_written,
+    shuffles_per_table,
     stopped_before_commit,
 )
 
@@ -162,3 +163,10 @@ def test_an_upsert_shuffles_only_the_rows_that_it_touches(spark, warehouse, tmp_
         merged = transform.with_last_change(warehouse.current(), TOP_TRACKS)
         assert sum(rows_shuffled(merged)) < 10
     assert dict(merged.groupBy("change").count().collect()) == {"kept": 1000, "inserted": 1}
+
+
+def test_a_build_shuffles_once_for_each_mart_and_not_for_staging(loaded):
+    with shuffles_per_table() as shuffles:
+        build_models(loaded)
+    assert shuffles == {STAGED_PLAYS: 0, **dict.fromkeys(transform.MARTS, 1)}
+    assert_equal_to_a_rebuild(loaded)
