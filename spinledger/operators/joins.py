@@ -35,7 +35,9 @@ def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     Each key sets two bits in a table of fixed size. More keys let more strangers into the first part, but never
     need more memory. Null equals null.
     """
-    digest = F.xxhash64(*keys.columns).alias("sieve_hash")
+    # Equal numbers of different widths hash differently, so both sides are hashed as their common type.
+    common = rows.select(*keys.columns).union(keys).schema
+    digest = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common)).alias("sieve_hash")
     word = F.pmod(F.shiftright("sieve_hash", 12), F.lit(SIEVE_WORDS))
     bits = F.expr("shiftleft(1L, int(sieve_hash & 63)) | shiftleft(1L, int(shiftright(sieve_hash, 6) & 63))")
     words = keys.select(digest).groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spinledger import schemas
 from spinledger.operators import exports
-from spinledger.operators.joins import join_on
+from spinledger.operators.joins import join_on, sieve, without_keys
 from spinledger.plans.steps import append_unseen, side_by_side
 from spinledger.schemas import DELIVERY, RAW_EXPORTS
 from spinledger.sources.scratch import Scratch
@@ -50,7 +50,7 @@ def raw_exports(version: Version) -> DataFrame:
         return exports.as_raw_table(stored)
     waiting = version.appended_since(RAW_EXPORTS, ACCEPTED_DELIVERIES)
     newest = exports.latest(version.read(ACCEPTED_DELIVERIES) if waiting is None else waiting)
-    untouched = join_on(stored, newest, ["listener_id"], "left_anti")
+    untouched = without_keys(stored, newest.select("listener_id"))
     delivered = join_on(version.read(INCOMING_EXPORTS), newest, DELIVERY, "left_semi")
     return exports.as_raw_table(untouched).unionByName(exports.as_raw_table(delivered))
 
@@ -72,7 +72,9 @@ def accept_deliveries(change: Change, files: DataFrame, scratch: Scratch) -> Dat
         steps.append(partial(change.append, INCOMING_EXPORTS, exports.kept_rows(parsed, chosen)))
     if rejected:
         log.warning("%d deliveries are unsound; see the table %s in %s", rejected, REJECTED_DELIVERIES, change.root)
-        unsound = join_on(files, checked.where(F.col("reason").isNotNull()).drop("chosen"), DELIVERY)
+        reasons = checked.where(F.col("reason").isNotNull()).drop("chosen")
+        suspects, _ = sieve(files, reasons.select(*DELIVERY))
+        unsound = join_on(suspects, reasons, DELIVERY)
         steps.append(partial(append_unseen, change, REJECTED_DELIVERIES, unsound, DELIVERY))
     side_by_side(change.spark, *steps)
     return audit

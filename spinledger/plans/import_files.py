@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spinledger import schemas
 from spinledger.functions.text import parse_json
 from spinledger.operators import exports, scrobbles
-from spinledger.operators.joins import join_on
+from spinledger.operators.joins import join_on, without_keys
 from spinledger.operators.staging import count_plays
 from spinledger.plans import export_load, scrobble_load, transform
 from spinledger.plans.steps import append_unseen
@@ -89,10 +89,12 @@ def _load_arrays(change: Change, paths: DataFrame, scratch: Scratch) -> ImportRe
     files = scratch.keep(texts.select("listener_id", F.col("arrived_at").alias("landed_at"), "path", records))
     is_read = F.col("records").isNotNull()
     unreadable = files.where(~is_read).select(*BATCH, "path", F.lit("not a JSON array of objects").alias("reason"))
-    landed = join_on(files, unreadable, BATCH, "left_anti").select(*BATCH, F.explode("records").alias("track"))
+    all_read = unreadable.isEmpty()
+    readable = files if all_read else without_keys(files, unreadable.select(*BATCH))
+    landed = readable.select(*BATCH, F.explode("records").alias("track"))
     audit = scratch.keep(scrobbles.audit_load(scrobble_load.current_watermarks(change), landed))
     scrobble_load.append_newer(change, landed)
-    if not unreadable.isEmpty():
+    if not all_read:
         log.warning("some files of scrobbles are unreadable; see the table %s in %s", REJECTED_ARRAYS, change.root)
         append_unseen(change, REJECTED_ARRAYS, unreadable, BATCH)
 

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from spinledger.session import session_settings
 from spinledger.sources.files import Files
 
 
@@ -70,11 +71,14 @@ def rows_written(root: str | Path, before: dict[Path, int]) -> dict[str, int]:
     return dict(counts)
 
 
-def rows_put_out(result: DataFrame, kind: str, metric: str = "numOutputRows") -> list[int]:
-    """Compute `result` and give the rows that came from each operator of a `kind`, such as `Join` or `Scan`."""
+def rows_put_out(result: DataFrame, kind: str, metric: str = "numOutputRows", column: str = "") -> list[int]:
+    """Compute `result` and give the rows that came from each operator of a `kind`, such as `Join` or `Scan`.
+
+    With a `column`, only the operators that put it out count.
+    """
 
     def counts(node) -> Iterable[int]:
-        if re.search(kind, node.nodeName()):
+        if re.search(kind, node.nodeName()) and column in node.output().mkString(" "):
             yield node.metrics().apply(metric).value()
         if node.nodeName() == "AdaptiveSparkPlan":
             yield from counts(node.executedPlan())
@@ -107,6 +111,24 @@ def shuffles_per_table():
         yield counts
 
 
+@contextmanager
+def rows_shuffled_with(column: str, table: str):
+    """Gives, for each write of a warehouse table in the block, the rows that carried `column` through a shuffle.
+
+    Joins are planned as for large tables, which Spark does not broadcast.
+    """
+    original, counts = DataFrameWriter.save, []
+
+    def count_and_save(writer, path, *arguments, **options):
+        if Path(path).parent.name == table:
+            with session_settings(writer._df.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+                counts.append(sum(rows_put_out(writer._df, "^Exchange", "shuffleRecordsWritten", column)))
+        original(writer, path, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "save", count_and_save):
+        yield counts
+
+
 class Stopped(RuntimeError):
     """Stands for a job that is killed."""
 

@@ -6,14 +6,15 @@ import pytest
 from pyspark.errors import PythonException
 
 from spinledger import schemas
+from spinledger.plans.daily import adopt_tables
 from spinledger.plans.export_load import REJECTED_DELIVERIES
 from spinledger.plans.import_files import REJECTED_ARRAYS, import_files
 from spinledger.plans.scrobble_load import REJECTED_BATCHES
 from spinledger.plans.transform import MARTS, MODELS, read_model
 from spinledger.sources.task_files import create_file
 from tests import made_up
-from tests.made_up import at, listen, record
-from tests.support import Stopped, rows_of, shuffles_per_table
+from tests.made_up import at, export, listen, record
+from tests.support import Stopped, rows_of, rows_shuffled_with, shuffles_per_table
 
 MUSIC = "StreamingHistory_music_0.json"
 
@@ -95,3 +96,23 @@ def test_an_import_rebuilds_the_models_with_one_shuffle_for_each_mart(spark, war
         report = import_files(warehouse, manifest(spark, tmp_path, (1, 1, {MUSIC: json.dumps([listen()] * 2)})))
     assert {name: shuffles[name] for name in MODELS} == {schemas.STAGED_PLAYS: 0, **dict.fromkeys(MARTS, 1)}
     assert rows_of(report.imports.select("status", "staged_plays")) == [("loaded", 2)]
+
+
+def test_an_import_does_not_shuffle_the_exports_of_other_listeners(spark, warehouse, tmp_path):
+    stored = made_up.write_tables(
+        tmp_path / "stored", stored_exports=[export(listener, "2024-05-05 10:03") for listener in range(1000)]
+    )
+    adopt_tables(warehouse, f"{stored}/stored_scrobbles.parquet", f"{stored}/stored_exports.parquet")
+    with rows_shuffled_with("track_name", schemas.RAW_EXPORTS) as shuffled:
+        import_files(warehouse, manifest(spark, tmp_path, (1, 1, {MUSIC: json.dumps([listen()] * 2)})))
+    assert max(shuffled) < 10
+    counts = warehouse.read(schemas.RAW_EXPORTS).groupBy("listener_id").count()
+    assert dict(counts.collect()) == {**dict.fromkeys(range(1000), 1), 1: 2}
+
+
+def test_only_unsound_files_are_shuffled_for_the_quarantine(spark, warehouse, tmp_path):
+    sound = [(listener, 1, {MUSIC: json.dumps([listen()])}) for listener in range(1, 20)]
+    with rows_shuffled_with("body", REJECTED_DELIVERIES) as shuffled:
+        import_files(warehouse, manifest(spark, tmp_path, (0, 1, {MUSIC: "[{"}), *sound))
+    assert shuffled == [1]
+    assert rows_of(warehouse.read(REJECTED_DELIVERIES).select("listener_id", "body")) == [(0, "[{")]
