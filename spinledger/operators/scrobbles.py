@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.clock import exact_epoch_seconds
 from spinledger.functions.text import has_text, whole_number
-from spinledger.operators.joins import join_on
+from spinledger.operators.joins import join_on, with_keys
 from spinledger.operators.staging import timed
 from spinledger.schemas import BATCH, SCROBBLE_KEY
 
@@ -99,7 +99,7 @@ def new_rows(records: DataFrame, batches: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame, batches: DataFrame) -> DataFrame:
     """All records of the rejected batches, each with the `reason` why it was set aside."""
-    return with_reason(join_on(records, batches.where(F.col("malformed") > 0), BATCH, "left_semi"))
+    return with_reason(with_keys(records, batches.where(F.col("malformed") > 0).select(*BATCH)))
 
 
 def audit_load(marks: DataFrame, landed: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from spinledger import schemas
 from spinledger.operators import sessions
 from spinledger.plans import transform
 from spinledger.plans.export_load import REJECTED_DELIVERIES, raw_exports
+from spinledger.plans.scrobble_load import REJECTED_BATCHES
 from spinledger.plans.transform import read_model, stale_models
 from spinledger.queries import streams_sql
 from spinledger.queries.inputs import stored_warehouse
@@ -20,7 +21,15 @@ from spinledger.streaming import activity, loads, now_playing
 from spinledger.streaming.runner import deliver
 from tests import made_up
 from tests.made_up import at, batch, delivery, listen, page, page_body, record, scrobble, seconds
-from tests.support import assert_matches_sql, failing, files_under, rows_of, rows_shuffled, rows_written
+from tests.support import (
+    assert_matches_sql,
+    failing,
+    files_under,
+    rows_of,
+    rows_shuffled,
+    rows_shuffled_with,
+    rows_written,
+)
 
 
 def artists(version):
@@ -197,3 +206,14 @@ def test_a_refreshed_mart_is_read_without_shuffling_its_untouched_rows(spark, tm
         mart = artists(warehouse.current())
         assert sum(rows_shuffled(mart)) < 10
     assert sorted(row.play_count for row in mart.collect()) == [1] * 999 + [2]
+
+
+def test_only_rejected_batches_are_shuffled_for_the_quarantine(warehouse, inbox):
+    accepted = batch(1, "2025-04-01", *map(record, range(100, 600)))
+    # The unreadable time is made up for the test.
+    rejected = batch(2, "2025-04-01", record(100), record("soon"))
+    with rows_shuffled_with("track_name", REJECTED_BATCHES) as shuffled:
+        arrive(loads.INCREMENTAL_REFRESH, inbox, warehouse, accepted + rejected)
+    assert shuffled == [2]
+    assert rows_of(warehouse.read(REJECTED_BATCHES).select("listener_id", "uts")) == [(2, "100"), (2, "soon")]
+    assert rows_of(artists(warehouse.current()).select("listener_id", "play_count")) == [(1, 500)]
