@@ -22,6 +22,9 @@ from spinledger.sources.scratch import Keep
 # Listeners with more requests than this are answered by families of ranges.
 MUCH_VIEWED = 100
 
+# A race has a row for every leader in every month, so one task works out only about so many races.
+RACES_PER_TASK = 5_000
+
 # Day numbers beyond any date, for requests without a complete range.
 _OPEN_START, _OPEN_END = -(2**31), 2**31 - 1
 
@@ -103,8 +106,11 @@ class Dashboard:
     def race_frames(self) -> DataFrame:
         """For every month with plays, the running totals of each request's `race_n` most played artists."""
         # A scope has few leaders and months, so one shuffle by scope can serve the aggregates, join and window.
-        histories = panels.artist_histories(self._leaders_by_month.repartition(*SCOPE), [*SCOPE, "position"])
-        months = self._months("artist_name").groupBy(*SCOPE).agg(F.collect_list("month").alias("months"))
+        cores = self._requests.sparkSession.sparkContext.defaultParallelism
+        tasks = max(self._requests.count() // RACES_PER_TASK + 1, cores)
+        histories = panels.artist_histories(self._leaders_by_month.repartition(tasks, *SCOPE), [*SCOPE, "position"])
+        played = self._months("artist_name").repartition(tasks, *SCOPE)
+        months = played.groupBy(*SCOPE).agg(F.collect_list("month").alias("months"))
         standings = panels.running_plays(histories.join(months.hint("merge"), list(SCOPE)), SCOPE)
         fields = panels.race_fields(standings, SCOPE)
         races = self._answer(fields).withColumn("field", F.slice("field", 1, F.col("race_n")))

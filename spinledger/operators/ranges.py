@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import month_start
-from spinledger.operators.joins import merge_on
+from spinledger.operators.joins import join_on, merge_on
 from spinledger.operators.panels import sum_plays
 from spinledger.operators.ranking import top
 from spinledger.sources.scratch import Keep
@@ -91,6 +91,7 @@ def monthly(daily: DataFrame, chosen: DataFrame, names: Sequence[str] = ()) -> D
     """The rows of `chosen`, which have a scope and `names`, once for each `month` with plays, and its `play_count`.
 
     A month meets a scope as one row. Its days travel inside it, and are looked at only where the scope cuts it.
+    A task holds only its `chosen` rows, and the months stream past them.
     """
     day = F.unix_date("played_date").alias("day")
     months = daily.groupBy("listener_id", *names, month_start("played_date").alias("month")).agg(
@@ -104,7 +105,7 @@ def monthly(daily: DataFrame, chosen: DataFrame, names: Sequence[str] = ()) -> D
     part = F.aggregate(inside, F.lit(0).cast("long"), lambda total, count: total + count)
     is_whole = (first <= F.col("first_played")) & (F.col("last_played") <= last)
     return (
-        merge_on(chosen, months, ["listener_id", *names])
+        join_on(chosen.hint("shuffle_hash"), months, ["listener_id", *names])
         .where((first <= F.col("last_played")) & (F.col("first_played") <= last))
         .select(*chosen.columns, "month", F.when(is_whole, F.col("whole")).otherwise(part).alias("play_count"))
         .where(F.col("play_count") > 0)

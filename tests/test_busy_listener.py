@@ -10,7 +10,7 @@ from spinledger.operators import ranges
 from spinledger.queries import dashboard, dashboard_sql
 from tests import made_up
 from tests.made_up import scrobble
-from tests.support import assert_matches_sql, rows_shuffled
+from tests.support import assert_matches_sql, rows_put_out, rows_shuffled
 
 PLAYS = {1: 1200, **dict.fromkeys(range(2, 32), 400)}
 PAIRS_PER_TASK = 10_000
@@ -64,3 +64,10 @@ def test_more_listeners_make_more_tasks_not_larger_ones(spark):
     shares = pairs.selectExpr("spark_partition_id() AS task", "play_count").groupBy("task").sum("play_count").collect()
     assert max(share for _, share in shares) <= PAIRS_PER_TASK
     assert sum(share for _, share in shares) == 600_000
+
+
+def test_more_requests_make_more_tasks_for_their_races(spark, tables):
+    with mock.patch("spinledger.operators.dashboard.RACES_PER_TASK", 10):
+        frames = dashboard.dashboard_race_frames(spark, tables)
+    assert max(rows_put_out(frames, "^Exchange", "numPartitions")) > len(PLAYS)
+    assert_matches_sql(frames, dashboard_sql.DASHBOARD_RACE_FRAMES, tables)
