@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.dates import day_name, day_no, literal
 from spinledger.operators import panels, ranges
-from spinledger.operators.joins import merge_on
+from spinledger.operators.joins import join_on, merge_on
 from spinledger.operators.panels import TRACK_NAMES
 from spinledger.operators.ranges import SCOPE
 from spinledger.operators.staging import timed
@@ -125,7 +125,8 @@ class Dashboard:
         return ranges.monthly(panels.sum_plays(counted, "listener_id", "played_date"), self._scopes)
 
     def _answer(self, per_scope: DataFrame) -> DataFrame:
-        return merge_on(self._requests, per_scope, SCOPE)
+        """A task holds only its requests. The far larger answers stream past them, unsorted."""
+        return join_on(self._requests.hint("shuffle_hash"), per_scope, SCOPE)
 
     def _most_played(self, names: Sequence[str], limit: int) -> DataFrame:
         _, much_viewed = self._scopes_by_demand

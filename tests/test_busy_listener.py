@@ -1,6 +1,7 @@
 """Many made-up listeners who each fit in a task, beside one who does not."""
 
 import random
+import re
 from datetime import date, timedelta
 from unittest import mock
 
@@ -71,3 +72,11 @@ def test_more_requests_make_more_tasks_for_their_races(spark, tables):
         frames = dashboard.dashboard_race_frames(spark, tables)
     assert max(rows_put_out(frames, "^Exchange", "numPartitions")) > len(PLAYS)
     assert_matches_sql(frames, dashboard_sql.DASHBOARD_RACE_FRAMES, tables)
+
+
+def test_rankings_reach_their_requests_without_being_sorted_again(spark, tables, capsys):
+    with mock.patch.object(ranges, "PAIRS_PER_TASK", 10 * PAIRS_PER_TASK):
+        artists = dashboard.dashboard_top_artists(spark, tables)
+    assert_matches_sql(artists, dashboard_sql.DASHBOARD_TOP_ARTISTS, tables)
+    artists.explain()
+    assert not re.search("SortMergeJoin|Broadcast", capsys.readouterr().out)
