@@ -1,6 +1,6 @@
 """Per-listener summary tables, built in full or brought up to date from new plays."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +15,46 @@ TRACK_KEY = ("listener_id", "track_name", "artist_name")
 ALBUM_KEY = ("listener_id", "artist_name", "album_name")
 DAY_KEY = ("listener_id", "played_date")
 
+# About so many plays are summed up by one task.
+PLAYS_PER_TASK = 300_000
 
-def _listening_measures(days: Column) -> list[Column]:
-    return [
-        F.count("*").alias("play_count"),
-        days.alias("days_listened"),
-        F.min("played_at").alias("first_listened"),
-        F.max("played_at").alias("last_listened"),
-    ]
+
+def by_listener(summarise: Callable[[DataFrame], DataFrame], plays: DataFrame) -> DataFrame:
+    """A summary whose groups lie within a listener, computed in tasks whose size does not grow with the plays.
+
+    Listeners are dealt whole to as many tasks as their plays need, so all of the summary's groupings share one
+    shuffle and fit in memory. Those who would fill a task alone are left to the groupings' own shuffles, which
+    combine and spread their plays. Their ids are fetched, which is one for at least a task's worth of plays.
+    """
+    fits = F.col("play_count") <= PLAYS_PER_TASK
+    totals = F.zeroifnull(F.sum(F.when(fits, F.col("play_count")))), F.collect_list(F.when(~fits, F.col("listener_id")))
+    dealt, busy = count_plays(plays, "listener_id").agg(*totals).first()
+    tasks = max(dealt // PLAYS_PER_TASK + 1, plays.sparkSession.sparkContext.defaultParallelism)
+    is_busy = F.col("listener_id").isin(busy).eqNullSafe(True)
+    rows = summarise(plays.where(~is_busy).repartition(tasks, "listener_id"))
+    return rows.union(summarise(plays.where(F.col("listener_id").isin(busy)))) if busy else rows
 
 
 def _listening_per(plays: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A group's days travel with it as a set, which the calendar bounds. A distinct count would shuffle twice.
+    """A group's days are bits, in one number for every 64 days of the calendar.
 
-    Tasks sort their groups to gather the sets. With the names first, equal names leave side by side and compress.
+    Unlike sets of days, numbers have a fixed width, so Spark gathers them without sorting the plays.
     """
-    measures = _listening_measures(F.size(F.collect_set("played_date")).cast("long"))
-    grouped = plays.groupBy(*reversed(key)).agg(*measures)
-    return grouped.select(*key, *grouped.columns[len(key) :])
+    stretches = plays.groupBy(*key, F.shiftright(F.unix_date("played_date"), 6)).agg(
+        F.count("*").alias("play_count"),
+        F.expr("bit_or(shiftleft(1L, unix_date(played_date) & 63))").alias("days"),
+        *_first_and_last_listen(),
+    )
+    return stretches.groupBy(*key).agg(
+        F.zeroifnull(F.sum("play_count")).alias("play_count"),
+        F.zeroifnull(F.sum(F.bit_count("days"))).alias("days_listened"),
+        F.min("first_listened").alias("first_listened"),
+        F.max("last_listened").alias("last_listened"),
+    )
+
+
+def _first_and_last_listen() -> list[Column]:
+    return [F.min("played_at").alias("first_listened"), F.max("played_at").alias("last_listened")]
 
 
 def top_artists(plays: DataFrame) -> DataFrame:
@@ -47,9 +69,13 @@ def top_tracks(plays: DataFrame) -> DataFrame:
 
 def top_albums(plays: DataFrame) -> DataFrame:
     """The measures of `top_artists`, and the number of titles, per listener and named album."""
-    titles = F.count_distinct("track_name").alias("unique_tracks")
-    measures = _listening_measures(F.count_distinct("played_date"))
-    return plays.where(has_text("album_name")).groupBy(*ALBUM_KEY).agg(titles, *measures)
+    albums = plays.where(has_text("album_name")).groupBy(*ALBUM_KEY)
+    return albums.agg(
+        F.count_distinct("track_name").alias("unique_tracks"),
+        F.count("*").alias("play_count"),
+        F.count_distinct("played_date").alias("days_listened"),
+        *_first_and_last_listen(),
+    )
 
 
 def listening_duration(plays: DataFrame) -> DataFrame:

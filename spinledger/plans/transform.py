@@ -21,6 +21,7 @@ from spinledger.plans.export_load import INCOMING_EXPORTS, raw_exports
 from spinledger.plans.scrobble_load import raw_scrobbles
 from spinledger.plans.steps import side_by_side
 from spinledger.schemas import LISTENING_DURATION, RAW_EXPORTS, RAW_SCROBBLES, STAGED_PLAYS, TOP_ARTISTS, TOP_TRACKS
+from spinledger.session import session_settings
 from spinledger.sources.keyed_table import KeyedTable
 from spinledger.sources.scratch import Scratch
 from spinledger.sources.warehouse import Change, MissingTable, Version, Warehouse
@@ -45,6 +46,10 @@ MODELS = (STAGED_PLAYS, *MARTS)
 # After so many refreshes have each added a folder to a mart's log or to a staged month, the next merges them.
 MOST_FOLDERS = 16
 
+# A task that stages plays sorts them by month, so it reads only about so many, however well their files compress.
+PLAYS_PER_SORT = 1_000_000
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
 EXPORT_SOURCES = (RAW_EXPORTS, INCOMING_EXPORTS)
 SOURCES = (RAW_SCROBBLES, *EXPORT_SOURCES)
 _SETTINGS_NOTE = "model_settings"
@@ -236,7 +241,21 @@ def adopt_settings(change: Change, settings: ModelSettings) -> None:
 
 
 def _rebuild(change: Change, name: str) -> None:
-    replace_model(change, name, _definition(change, name))
+    if name == STAGED_PLAYS:
+        _stage_all(change)
+    elif name == LISTENING_DURATION:
+        # Many plays share a day, so they are counted before they are shuffled.
+        replace_model(change, name, _definition(change, name))
+    else:
+        replace_model(change, name, marts.by_listener(MARTS[name].build, read_model(change, STAGED_PLAYS)))
+
+
+def _stage_all(change: Change) -> None:
+    spark, plays = change.spark, _definition(change, STAGED_PLAYS)
+    usual = int(spark.conf.get(_LEAST_SPLITS, None) or spark.sparkContext.defaultParallelism)
+    needed = plays.count() // PLAYS_PER_SORT + 1
+    with session_settings(spark, {_LEAST_SPLITS: str(needed)} if needed > usual else {}):
+        replace_model(change, STAGED_PLAYS, plays)
 
 
 def replace_model(change: Change, name: str, rows: DataFrame) -> None:

@@ -4,12 +4,15 @@ from unittest import mock
 import pytest
 
 from spinledger import schemas
+from spinledger.operators import marts
 from spinledger.operators.staging import stage_plays, with_month
 from spinledger.plans import transform
 from spinledger.plans.daily import adopt_tables
 from spinledger.plans.export_load import load_exports, raw_exports
 from spinledger.plans.scrobble_load import load_scrobbles, raw_scrobbles
 from spinledger.plans.transform import ModelSettings, build_models, read_model, refresh_models, stale_models
+from spinledger.queries import models_sql
+from spinledger.queries.inputs import stored_warehouse
 from spinledger.schemas import LISTENING_DURATION, STAGED_PLAYS, TOP_ARTISTS, TOP_TRACKS
 from spinledger.session import session_settings
 from spinledger.sources.dataset import Dataset
@@ -18,9 +21,11 @@ from tests import made_up
 from tests.made_up import at, batch, delivery, export, listen, record, scrobble, seconds
 from tests.support import (
     Stopped,
+    assert_matches_sql,
     assert_same_rows,
     failing,
     files_under,
+    rows_put_out,
     rows_shuffled,
     rows_written,
     shuffles_per_table,
@@ -170,3 +175,36 @@ def test_a_build_shuffles_once_for_each_mart_and_not_for_staging(loaded):
         build_models(loaded)
     assert shuffles == {STAGED_PLAYS: 0, **dict.fromkeys(transform.MARTS, 1)}
     assert_equal_to_a_rebuild(loaded)
+
+
+def test_listening_days_are_counted_without_sorting_the_plays(spark):
+    plays = made_up.plays(spark, [scrobble(1, number * 86400, track=str(number % 500)) for number in range(1500)])
+    tracks = marts.top_tracks(plays.coalesce(1))
+    assert set(rows_put_out(tracks, "HashAggregate", "numTasksFallBacked")) == {0}
+    assert [row.days_listened for row in tracks.collect()] == [3] * 500
+
+
+def test_marts_are_exact_beside_a_listener_who_fills_a_task(spark, tmp_path):
+    days = {1: [*range(200), *range(0, 200, 3)], 2: [0, 63, 63, 64, 127, 128]}
+    tables = made_up.write_tables(
+        tmp_path,
+        stored_scrobbles=[scrobble(who, day * 86400, track=str(day % 2)) for who in days for day in days[who]],
+        stored_exports=[export(who, time) for who in days for time in (None, "1969-12-31 12:00", "1969-10-28 12:00")],
+    )
+    warehouse = stored_warehouse(spark, tables)
+    with mock.patch.object(marts, "PLAYS_PER_TASK", 100):
+        build_models(warehouse, only=[TOP_ARTISTS, TOP_TRACKS])
+    assert_matches_sql(warehouse.read(TOP_ARTISTS), models_sql.TOP_ARTISTS, tables)
+    assert_matches_sql(warehouse.read(TOP_TRACKS), models_sql.TOP_TRACKS, tables)
+
+
+def test_more_plays_make_more_tasks_not_larger_ones(spark, warehouse):
+    plays = made_up.table(spark, schemas.SCROBBLES, [scrobble(listener, 100) for listener in range(6400)])
+    with warehouse.change() as change:
+        change.replace(schemas.RAW_SCROBBLES, plays.repartition(64))
+    with mock.patch.object(marts, "PLAYS_PER_TASK", 200), mock.patch.object(transform, "PLAYS_PER_SORT", 200):
+        build_models(warehouse, only=[TOP_TRACKS])
+    for name in (STAGED_PLAYS, TOP_TRACKS):
+        files = warehouse.read(name).selectExpr("input_file_name() AS file").groupBy("file").count().collect()
+        assert max(rows for _, rows in files) < 300
+        assert sum(rows for _, rows in files) == 6400
